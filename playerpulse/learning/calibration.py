@@ -4,7 +4,7 @@ All genres are fitted together by Newton's method. A pass over the reviews adds
 curvature, so no task ever holds a genre's reviews, and the coefficients stay in a table with a row per genre.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
@@ -30,9 +30,8 @@ def calibrate_score_to_vote(reviews: DataFrame, games: DataFrame, tolerance: flo
     start = {f"{name}{axis}": F.lit(0.0) for name in ("w", "kept") for axis in _AXES}
     trials = examples.withColumns({**start, "kept_cost": F.lit(float("inf"))})
     for _ in range(max_passes):
-        progress = Observation()
-        fit = stage(_newton_pass(trials).observe(progress, F.count_if(F.col("move") > tolerance).alias("moving")))
-        if not progress.get["moving"]:
+        fit = stage(_newton_pass(trials))
+        if fit.where(F.col("move") > tolerance).isEmpty():
             weights = [F.col(f"w{axis}").alias(name) for axis, name in enumerate(COEFFICIENTS)]
             return fit.select("genre", "n_reviews", *weights, "log_loss")
         trials = lookup_join(examples, fit, ["genre"], null_safe=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playerpulse.functions.conditions import present
 from playerpulse.functions.text import is_blank
 from playerpulse.reports.agreement import area_under_curve, vote_histogram
+from playerpulse.sources.tables import VersionedTable
 
 HOLD_OUT_ONE_IN = 5
 
@@ -22,9 +23,10 @@ def has_text_and_vote() -> Column:
     return present("voted_up") & ~is_blank(F.col("review_text"))
 
 
-def held_out_quality(predictions: DataFrame, scores: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
-    """The area under the ROC curve of each ``{scorer: column}`` against the held-out votes, per group."""
+def publish_quality(predictions: DataFrame, folder: str, scores: Mapping[str, str], keys: Sequence[str] = ()) -> None:
+    """Write the table ``quality``: per group, the area under the ROC curve of each ``{scorer: column}``."""
     by_scorer = F.map_from_arrays(F.lit(list(scores)), F.array(*scores.values()))
     rows = predictions.where(is_held_out()).select(*keys, "voted_up", F.explode(by_scorer).alias("scorer", "score"))
     group = [*keys, "scorer"]
-    return area_under_curve(vote_histogram(rows, group, F.col("score")), group)
+    quality = area_under_curve(vote_histogram(rows, group, F.col("score")), group)
+    VersionedTable(predictions.sparkSession, f"{folder}/quality").publish(quality)

@@ -7,17 +7,17 @@ published model as a table. Without one, a skip-gram language model is pretraine
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, Word2Vec
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
+from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.scores import label_for
-from playerpulse.functions.text import lower_each, tokens
-from playerpulse.learning.evaluation import held_out_quality, is_held_out
-from playerpulse.learning.vote_models import predict_votes
+from playerpulse.learning.evaluation import is_held_out, publish_quality
+from playerpulse.learning.terms import english_terms
 from playerpulse.sources.tables import VersionedTable
 from playerpulse.workspace import checkpoint
 
@@ -30,26 +30,26 @@ def neural_sentiment_model(
     ``pretrained`` has a ``word`` and a ``vector`` array per row. The new ``folder`` receives the model, the
     predictions, and held-out quality beside that of the stored score.
     """
-    terms = F.coalesce(lower_each(tokens(F.col("review_text"))), F.array()).alias("terms")
+    terms = F.coalesce(english_terms(F.col("review_text")), F.array()).alias("terms")
     rows = checkpoint(reviews.select("review_id", is_held_out().alias("held_out"), "voted_up", "sentiment_compound", terms))
     has_text = F.array_size("terms") > 0
     model = _train(rows.where(has_text & ~F.col("held_out")), pretrained, vocabulary_size, seed)
+    scored, score = rows, F.lit(0.0)
     if model:
         model.save(f"{folder}/model")
-    scored = predict_votes(rows, f"{folder}/model") if model else rows.withColumn("p_up", F.lit(0.5))
-    scored = scored.withColumn("neural_score", F.when(has_text, 2 * F.col("p_up") - 1)).drop("terms", "p_up")
+        scored = PipelineModel.load(f"{folder}/model").transform(rows)
+        score = 2 * vector_to_array(F.col("probability"))[1] - 1
 
-    spark = reviews.sparkSession
-    predictions = VersionedTable(spark, f"{folder}/predictions").publish(scored).read()
-    quality = held_out_quality(predictions, {"model": "neural_score", "stored_score": "sentiment_compound"})
-    VersionedTable(spark, f"{folder}/quality").publish(quality)
+    scored = scored.select(*rows.columns, F.when(has_text, score).alias("neural_score")).drop("terms")
+    predictions = VersionedTable(reviews.sparkSession, f"{folder}/predictions").publish(scored).read()
+    publish_quality(predictions, folder, {"model": "neural_score", "stored_score": "sentiment_compound"})
     label = label_for(F.col("neural_score")).alias("neural_label")
     return predictions.select("review_id", "held_out", "voted_up", "neural_score", label)
 
 
 def pretrain_vectors(texts: DataFrame, vocabulary: list[str], size: int = 16, seed: int = 7) -> DataFrame:
     """Learn a vector for each word of the vocabulary by predicting its neighbours in ``terms``. No votes are used."""
-    known = texts.select(F.filter("terms", lambda term: term.isin(vocabulary)).alias("terms"))
+    known = texts.select(F.filter("terms", constant_map(dict.fromkeys(vocabulary, True), "boolean")).alias("terms"))
     tasks = texts.sparkSession.sparkContext.defaultParallelism
     skip_gram = Word2Vec(vectorSize=size, minCount=1, windowSize=2, numPartitions=tasks, seed=seed, inputCol="terms")
     return skip_gram.fit(known).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
@@ -61,7 +61,8 @@ def _train(texts: DataFrame, pretrained: DataFrame | None, vocabulary_size: int,
     counts = texts.select(F.explode("terms").alias("word")).groupBy("word").count()
     if pretrained is not None:
         counts = counts.join(pretrained, "word", "left_semi")
-    vocabulary = [row["word"] for row in counts.orderBy(F.desc("count"), "word").take(vocabulary_size)]
+    uses = dict(counts.orderBy(F.desc("count"), "word").take(vocabulary_size))
+    vocabulary = list(uses)
     if not vocabulary or voted.isEmpty():
         return None
 
@@ -69,16 +70,21 @@ def _train(texts: DataFrame, pretrained: DataFrame | None, vocabulary_size: int,
         pretrained = pretrain_vectors(texts, vocabulary, seed=seed)
     vectors = dict(pretrained.where(F.col("word").isin(vocabulary)).groupBy("word").agg(F.min("vector")).collect())
     embedding = np.array([vectors[word] for word in vocabulary])
-    network = MultilayerPerceptronClassifier(
-        layers=[*embedding.shape, 2], initialWeights=_starting_weights(embedding, seed), maxIter=25
-    )
-    bag_of_words = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True)
-    return Pipeline(stages=[bag_of_words, Normalizer(inputCol="counts", outputCol="features"), network]).fit(voted)
+    # Rare words are amplified at the input. Otherwise the optimiser would hardly move their vectors.
+    gain = np.sqrt(max(uses.values()) / np.array(list(uses.values())))
+    weights = _starting_weights(embedding, gain, seed)
+    stages = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True),
+        Normalizer(inputCol="counts", outputCol="shares"),
+        ElementwiseProduct(scalingVec=DenseVector(gain), inputCol="shares", outputCol="features"),
+        MultilayerPerceptronClassifier(layers=[*embedding.shape, 2], initialWeights=weights, maxIter=15),
+    ]
+    return Pipeline(stages=stages).fit(voted)
 
 
-def _starting_weights(embedding: np.ndarray, seed: int) -> DenseVector:
+def _starting_weights(embedding: np.ndarray, gain: np.ndarray, seed: int) -> DenseVector:
     """The network's weights, layer by layer with biases last: standardised word vectors, then a random head."""
     hidden = embedding.shape[1]
-    first_layer = (embedding - embedding.mean(axis=0)) / (embedding.std() or 1.0)
+    first_layer = (embedding - embedding.mean(axis=0)) / (embedding.std() or 1.0) / gain[:, None]
     head = np.random.default_rng(seed).normal(size=2 * hidden)
     return DenseVector(np.concatenate([first_layer.ravel(), np.zeros(hidden), head, np.zeros(2)]))

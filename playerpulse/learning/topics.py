@@ -13,6 +13,8 @@ from playerpulse.workspace import checkpoint
 
 MAX_VOCABULARY = 20_000
 WORDS_PER_TOPIC = 10
+UPDATES = 12
+MIN_BATCH = 4_000
 
 # A word in fewer reviews than this share is too rare to mark a theme that many reviews have in common.
 MIN_WORD_SHARE = 0.005
@@ -31,12 +33,15 @@ def discover_topics(reviews: DataFrame, folder: str, topics: int = 8, seed: int
 
 
 def _assign(bags: DataFrame, topics: int, seed: int) -> DataFrame:
-    vocabulary = _vocabulary(bags)
+    size = bags.count()
+    vocabulary = _vocabulary(bags, size * MIN_WORD_SHARE)
     if not vocabulary:
         return bags.withColumns({"topic": F.lit(0), "topic_weight": F.lit(1 / topics)})
 
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags)
-    model = LDA(k=topics, seed=seed, maxIter=12, subsamplingRate=1.0, learningOffset=1.0).fit(counted)
+    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
+    batch_share = min(1.0, max(1 / UPDATES, MIN_BATCH / size))
+    model = LDA(k=topics, seed=seed, maxIter=UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
     shares = F.col("shares")
     # A review with no word of the vocabulary has no shares. All topics are then equally likely.
     return (
@@ -50,7 +55,7 @@ def _assign(bags: DataFrame, topics: int, seed: int) -> DataFrame:
     )
 
 
-def _vocabulary(bags: DataFrame) -> list[str]:
+def _vocabulary(bags: DataFrame, min_reviews: float) -> list[str]:
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     word = F.col("word")
     common = (
@@ -58,7 +63,7 @@ def _vocabulary(bags: DataFrame) -> list[str]:
         .where(~word.isin(stop_words) & (F.length(word) > 2))
         .groupBy(word)
         .count()
-        .where(F.col("count") >= bags.agg(F.count("*")).scalar() * MIN_WORD_SHARE)
+        .where(F.col("count") >= min_reviews)
     )
     return [row["word"] for row in common.orderBy(F.desc("count"), word).take(MAX_VOCABULARY)]
 

@@ -1,50 +1,67 @@
-"""Linear sentiment models that learn from the players' own votes instead of a lexicon."""
+"""Sentiment learned from the players' own votes instead of a lexicon.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The model is a calibrated naive Bayes classifier. Training is one count over the texts, with no iterations, and
+what it learns is a readable table of terms and weights that is applied like a lexicon.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.functions.lookup import bind
 from playerpulse.functions.scores import label_for
-from playerpulse.functions.text import adjacent_pairs, lower_each, tokens
-from playerpulse.learning.evaluation import has_text_and_vote, held_out_quality, is_held_out
+from playerpulse.learning.evaluation import has_text_and_vote, is_held_out, publish_quality
+from playerpulse.learning.terms import english_terms, multilingual_terms
 from playerpulse.operators.deliveries import filter_language
+from playerpulse.operators.scoring import DEFAULT_INLINE_TOKENS, with_lexicon_entries
+from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.schemas import SCORED_LANGUAGE
 from playerpulse.sources.tables import VersionedTable
 from playerpulse.workspace import checkpoint
 
-# Features are hashed, so the model has this size however large the vocabulary grows.
-HASHED_FEATURES = 2**18
+# Every term is credited with this much evidence of being neutral, which keeps rare terms near zero.
+SMOOTHING = 3.0
+_MIN_VARIANCE = 1e-3
+
 
-# Scripts that are written without spaces between words.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+class VoteModel:
+    """A model kept in a folder as two tables: ``weights`` per term, and a one-row ``calibration``.
 
+    Its input has a ``review_id`` and an array of distinct ``terms``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.weights = VersionedTable(spark, f"{folder}/weights")
+        self.calibration = VersionedTable(spark, f"{folder}/calibration")
 
-def english_terms(text: Column) -> Column:
-    """Tokens and pairs of tokens. The pairs let a linear model tell "not good" from "good"."""
-    return _with_pairs(lower_each(tokens(text)))
+    def fit(self, examples: DataFrame, max_terms: int = DEFAULT_INLINE_TOKENS) -> None:
+        """Learn ``voted_up`` from the examples, with the ``max_terms`` most used terms as features, and save."""
+        self.weights.publish(_term_weights(examples, max_terms))
+        self.calibration.publish(_calibration(self._with_evidence(examples)))
 
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``p_up``, the probability of an up vote according to the saved model."""
+        intercept, slope = self.calibration.read().select("intercept", "slope").first()
+        chance = 1 / (1 + F.exp(-intercept - slope * F.col("evidence")))
+        return self._with_evidence(rows).select(*rows.columns, chance.alias("p_up"))
 
-def multilingual_terms(text: Column) -> Column:
-    """Words, symbols and their pairs. Where a script has no spaces, each character stands for a word."""
-    pieces = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{So}}"
-    return _with_pairs(F.regexp_extract_all(F.lower(text), F.lit(pieces), 0))
+    def _with_evidence(self, rows: DataFrame) -> DataFrame:
+        lexicon = self.weights.read().selectExpr("term AS token", "'word' AS kind", "weight AS valence")
+        rated = with_lexicon_entries(rows.withColumn("_lowered", F.col("terms")), lexicon, "review_id")
+        total = F.aggregate(F.array_compact("_entries.word"), F.lit(0.0), lambda so_far, weight: so_far + weight)
+        return rated.withColumn("evidence", total * _share_per_term())
 
 
 def learn_vote_classifier(reviews: DataFrame, folder: str) -> DataFrame:
     """Predict the vote of each English review from its text.
 
-    The new ``folder`` receives the model, the predictions, and held-out quality beside that of the stored score.
+    The ``folder`` receives the model, the predictions, and held-out quality beside that of the stored score.
     """
-    examples = filter_language(reviews).where(has_text_and_vote())
-    terms = english_terms(F.col("review_text")).alias("terms")
-    predictions = _learn(examples.select("review_id", "voted_up", "sentiment_compound", terms), folder)
-    quality = held_out_quality(predictions, {"model": "p_up", "stored_score": "sentiment_compound"})
-    VersionedTable(reviews.sparkSession, f"{folder}/quality").publish(quality)
-    return predictions.select("review_id", "held_out", "voted_up", "p_up", (F.col("p_up") >= 0.5).alias("predicted_up"))
+    examples = filter_language(reviews).select("review_id", "voted_up", "sentiment_compound", "review_text")
+    predictions = _learn(examples, english_terms(F.col("review_text")), folder)
+    publish_quality(predictions, folder, {"model": "p_up", "stored_score": "sentiment_compound"})
+    predicted_up = (F.col("p_up") >= 0.5).alias("predicted_up")
+    return predictions.select("review_id", "held_out", "voted_up", "p_up", predicted_up)
 
 
 def learn_multilingual_sentiment(reviews: DataFrame, folder: str) -> DataFrame:
@@ -52,45 +69,59 @@ def learn_multilingual_sentiment(reviews: DataFrame, folder: str) -> DataFrame:
 
     One model serves them all, so a rare, misspelt or missing language still gets a score from its text.
     """
-    examples = reviews.where(~F.col("language").eqNullSafe(SCORED_LANGUAGE) & has_text_and_vote())
-    terms = multilingual_terms(F.col("review_text")).alias("terms")
-    predictions = _learn(examples.select("review_id", "language", "voted_up", terms), folder)
-    quality = held_out_quality(predictions, {"model": "p_up"}, ["language"])
-    VersionedTable(reviews.sparkSession, f"{folder}/quality").publish(quality)
+    others = reviews.where(~F.col("language").eqNullSafe(SCORED_LANGUAGE))
+    examples = others.select("review_id", "language", "voted_up", "review_text")
+    predictions = _learn(examples, multilingual_terms(F.col("review_text")), folder)
+    publish_quality(predictions, folder, {"model": "p_up"}, ["language"])
     score = 2 * F.col("p_up") - 1
     learned = [score.alias("learned_score"), label_for(score).alias("learned_label")]
     return predictions.select("review_id", "language", "held_out", "voted_up", *learned)
 
 
-def predict_votes(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``p_up``, the probability of an up vote, to rows with ``terms``, using a saved model."""
-    scored = PipelineModel.load(model_path).transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("p_up"))
-
-
-def _learn(examples: DataFrame, folder: str) -> DataFrame:
-    """Fit on the rows that are not held out, save the model, and write what its reloaded copy says about all rows."""
-    examples = checkpoint(examples.withColumn("held_out", is_held_out()))
-    training = examples.where(~F.col("held_out")).withColumn("label", F.col("voted_up").cast("double"))
-    size, up_votes = training.agg(F.count("*"), F.count_if("voted_up")).first()
-    if 0 < up_votes < size:
-        _classifier(size).fit(training).save(f"{folder}/model")
-        predictions = predict_votes(examples, f"{folder}/model")
-    else:
-        # Text can tell nothing without votes of both kinds, so every review gets the smoothed rate.
-        predictions = examples.withColumn("p_up", F.lit((up_votes + 1) / (size + 2)))
-    return VersionedTable(examples.sparkSession, f"{folder}/predictions").publish(predictions.drop("terms")).read()
-
-
-def _classifier(training_rows: int) -> Pipeline:
-    return Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_FEATURES, binary=True),
-            Normalizer(inputCol="counts", outputCol="features"),
-            LogisticRegression(regParam=1 / training_rows, standardization=False, maxIter=20),
-        ]
+def _learn(reviews: DataFrame, terms: Column, folder: str) -> DataFrame:
+    """Fit on the rows that are not held out, and write what the saved model says about all rows."""
+    spark = reviews.sparkSession
+    columns = {"held_out": is_held_out(), "terms": F.array_distinct(terms)}
+    examples = checkpoint(reviews.where(has_text_and_vote()).withColumns(columns).drop("review_text"))
+    model = VoteModel(spark, f"{folder}/model")
+    model.fit(examples.where(~F.col("held_out")))
+    return VersionedTable(spark, f"{folder}/predictions").publish(model.predict(examples).drop("terms")).read()
+
+
+def _share_per_term() -> Column:
+    """How much each term of a review counts. A long review says more than a short one, but not in proportion."""
+    return 1 / F.sqrt(F.greatest(F.array_size("terms"), F.lit(1)))
+
+
+def _term_weights(examples: DataFrame, max_terms: int) -> DataFrame:
+    """How far the log odds of an up vote are, for each term, from those of the average term."""
+    vote, share = F.col("voted_up"), F.col("share")
+    shared = examples.withColumn("share", _share_per_term())
+
+    def by_vote(amount: Column) -> list[Column]:
+        return [sum_or_zero(F.when(vote, amount)).alias("up"), sum_or_zero(F.when(~vote, amount)).alias("down")]
+
+    all_up, all_down = shared.agg(*by_vote(share * F.array_size("terms"))).first()
+    rate = (all_up + 1) / (all_up + all_down + 2)
+    odds = (F.col("up") + SMOOTHING * rate) / (F.col("down") + SMOOTHING * (1 - rate))
+    return (
+        shared.select(vote, share, F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n_reviews"), *by_vote(share))
+        .select("term", "n_reviews", (F.ln(odds) - math.log(rate / (1 - rate))).alias("weight"))
+        .orderBy(F.desc("n_reviews"), "term")
+        .limit(max_terms)
     )
 
 
-def _with_pairs(units: Column) -> Column:
-    return bind(units, lambda bound: F.concat(bound, adjacent_pairs(bound)))
+def _calibration(examples: DataFrame) -> DataFrame:
+    """The line from evidence to log odds, in closed form: evidence is taken as normal under either vote."""
+    vote, evidence = F.col("voted_up"), F.col("evidence")
+    mean_up, mean_down = F.avg(F.when(vote, evidence)), F.avg(F.when(~vote, evidence))
+    n_up, n_down = F.count_if(vote), F.count_if(~vote)
+    squares = n_up * F.var_pop(F.when(vote, evidence)) + n_down * F.var_pop(F.when(~vote, evidence))
+    slope = (mean_up - mean_down) / (F.try_divide(squares, n_up + n_down) + _MIN_VARIANCE)
+    # Without votes of both kinds the slope is null, and every review gets the smoothed rate of up votes.
+    shift = F.coalesce(slope * (mean_up + mean_down) / 2, F.lit(0.0))
+    intercept = F.ln((n_up + 1) / (n_down + 1)) - shift
+    return examples.agg(intercept.alias("intercept"), F.coalesce(slope, F.lit(0.0)).alias("slope"))

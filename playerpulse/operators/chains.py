@@ -1,6 +1,6 @@
 """Numbering the pages of cursor chains whose links are all known in advance."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
@@ -25,10 +25,8 @@ def number_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
         doubled = jumps.withColumnRenamed("next_cursor", "via").join(
             jumps.withColumnRenamed("request_cursor", "via"), ["appid", "via"]
         )
-        merged = _merge(numbered.select(*REQUEST_KEY, "page_no").union(reached), doubled)
-        progress = Observation()
-        pages = stage(merged.observe(progress, F.max("page_no").alias("longest")))
-        span, longest = 2 * span, progress.get["longest"]
+        pages = stage(_merge(numbered.select(*REQUEST_KEY, "page_no").union(reached), doubled))
+        span, longest = 2 * span, pages.agg(F.max("page_no")).first()[0]
     return pages.where(present("page_no")).drop("next_cursor")
 
 

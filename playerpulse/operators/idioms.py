@@ -5,11 +5,12 @@ entries for them, and the ordinary rules do the rest.
 """
 
 import unicodedata
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse import schemas
 from playerpulse.functions.text import WHITE_SPACE, tokens
 from playerpulse.functions.valence import Rules
 from playerpulse.operators.joins import stack
@@ -47,6 +48,12 @@ DENIALS = {
 CONTRACTED_VERBS = "ai are ca could did do does had has have is should was were wo would".split()
 CONTRACTIONS = {verb + ending: -0.74 for verb in CONTRACTED_VERBS for ending in ("n't", "nt")}
 
+# The plainest modifiers and negators, for lexicons that rate only words.
+INTENSIFIERS = "absolutely completely especially extremely highly incredibly really so totally truly utterly very"
+DAMPENERS = "almost barely hardly kinda less marginally partly scarcely slightly somewhat sorta"
+MODIFIERS = {**dict.fromkeys(INTENSIFIERS.split(), 0.293), **dict.fromkeys(DAMPENERS.split(), -0.293)}
+NEGATORS = {"never": -0.74, "not": -0.74, **CONTRACTIONS}
+
 # Unicode blocks of pictographs, and the marks that change only how one is drawn (style, joiner, skin tone).
 EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x2B00, 0x2BFF), (0x1F300, 0x1FAFF))
 EMOJI_STYLING = r"[\x{FE0E}\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
@@ -65,24 +72,35 @@ def extend_lexicon(lexicon: DataFrame) -> DataFrame:
     Special words override the lexicon. An emoji that the lexicon rates keeps that valence, and any other is
     worth the words of its Unicode name.
     """
-    special = [
-        (token, kind, valence)
-        for kind, valences in (("word", IDIOMS), ("modifier", HEDGES), ("negator", DENIALS | CONTRACTIONS))
+    special = _entries(lexicon.sparkSession, word=IDIOMS, modifier=HEDGES, negator=DENIALS | CONTRACTIONS)
+    unstyled = lexicon.withColumn("token", F.regexp_replace("token", EMOJI_STYLING, ""))
+    return _first_definition(special, unstyled, _described_emoji(lexicon))
+
+
+def with_function_words(lexicon: DataFrame) -> DataFrame:
+    """Complete a list of rated words with the common English modifiers and negators."""
+    return _first_definition(_entries(lexicon.sparkSession, modifier=MODIFIERS, negator=NEGATORS), lexicon)
+
+
+def _first_definition(*lexicons: DataFrame) -> DataFrame:
+    ranked = stack(lexicon.withColumn("precedence", F.lit(place)) for place, lexicon in enumerate(lexicons))
+    return first_per_key(ranked, ["token"], ["precedence", "valence"]).drop("precedence")
+
+
+def _entries(spark: SparkSession, **by_kind: Mapping[str, float]) -> DataFrame:
+    rows = [
+        {"token": token, "kind": kind, "valence": valence}
+        for kind, valences in by_kind.items()
         for token, valence in valences.items()
     ]
-    candidates = (
-        lexicon.sparkSession.createDataFrame(special, schemas.LEXICON).withColumn("precedence", F.lit(0)),
-        lexicon.withColumns({"token": F.regexp_replace("token", EMOJI_STYLING, ""), "precedence": F.lit(1)}),
-        _described_emoji(lexicon).withColumn("precedence", F.lit(2)),
-    )
-    return first_per_key(stack(candidates), ["token"], ["precedence", "valence"]).drop("precedence")
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _described_emoji(lexicon: DataFrame) -> DataFrame:
     characters = [chr(point) for first, last in EMOJI_BLOCKS for point in range(first, last + 1)]
-    names = [(character, unicodedata.name(character, "").lower()) for character in characters]
+    names = [unicodedata.name(character, "").lower() for character in characters]
     return (
-        lexicon.sparkSession.createDataFrame(names, "emoji STRING, name STRING")
+        lexicon.sparkSession.createDataFrame(pa.table({"emoji": characters, "name": names}))
         .select("emoji", F.explode(F.split("name", " ")).alias("token"))
         .join(lexicon.where(F.col("kind") == "word"), "token")
         .groupBy(F.col("emoji").alias("token"), "kind")

@@ -1,5 +1,6 @@
 """Landed feed pages: decoding, classifying, applying the quota and flattening into reviews."""
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,28 +62,10 @@ def classify_pages(pages: DataFrame, page_size: int) -> DataFrame:
     ``fatal`` one is valid JSON of the wrong shape. Neither has entries. The other kinds, ``empty``, ``short``
     and ``no_cursor``, are ordinary ends of the feed.
     """
-    document, entries = F.col("document"), F.col("entries")
-    top_level = document_field(document, "", "struct<cursor: variant>")
-    wrong_shape = top_level.isNull() | F.coalesce(
-        F.exists(entries, lambda entry: entry.isNull()), has_value(document_field(document, ".reviews", "variant"))
-    )
-    kind = (
-        F.when(~is_valid_document(document), "failed")
-        .when(wrong_shape, "fatal")
-        .when(_count(entries) == 0, "empty")
-        .when(_count(entries) < page_size, "short")
-        .when(F.col("next_cursor") != "", "full")
-        .otherwise("no_cursor")
-    )
-    well_formed = F.filter(entries, lambda entry: reject_reason(entry).isNull())
-    return (
-        with_entries(pages)
-        .withColumn("next_cursor", as_string(top_level["cursor"]))
-        .withColumn("kind", kind)
-        .withColumn("entries", F.when(F.col("kind") != "fatal", entries))
-        .withColumns({"n_entries": _count(entries), "n_parsed": _count(well_formed)})
-        .drop("document")
-    )
+    classified = with_entries(pages)
+    for columns in _classification(page_size):
+        classified = classified.withColumns(columns)
+    return classified.drop("document")
 
 
 def within_quota(classified: DataFrame, quota: int) -> DataFrame:
@@ -149,5 +132,30 @@ def malformed_entries(pages: DataFrame) -> DataFrame:
     return described.where(present("reason"))
 
 
+@functools.cache
+def _classification(page_size: int) -> list[dict[str, Column]]:
+    """The columns of ``classify_pages``, in steps that each use the one before. A crawl needs them many times."""
+    document, entries = F.col("document"), F.col("entries")
+    top_level = document_field(document, "", "struct<cursor: variant>")
+    wrong_shape = top_level.isNull() | F.coalesce(
+        F.exists(entries, lambda entry: entry.isNull()), has_value(document_field(document, ".reviews", "variant"))
+    )
+    kind = (
+        F.when(~is_valid_document(document), "failed")
+        .when(wrong_shape, "fatal")
+        .when(_count(entries) == 0, "empty")
+        .when(_count(entries) < page_size, "short")
+        .when(F.col("next_cursor") != "", "full")
+        .otherwise("no_cursor")
+    )
+    well_formed = F.filter(entries, lambda entry: reject_reason(entry).isNull())
+    return [
+        {"next_cursor": as_string(top_level["cursor"])},
+        {"kind": kind},
+        {"entries": F.when(F.col("kind") != "fatal", entries)},
+        {"n_entries": _count(entries), "n_parsed": _count(well_formed)},
+    ]
+
+
 def _count(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))

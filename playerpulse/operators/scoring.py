@@ -1,5 +1,7 @@
 """Lexicon-and-rule sentiment scoring."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.scores import label_for
 from playerpulse.functions.text import is_blank, lower_each, tokens
 from playerpulse.functions.valence import ENTRY_KINDS, ENTRY_TYPE, Rules, compound_score
+from playerpulse.operators.joins import lookup_join
 
 INLINE_TOKENS_SETTING = "spark.playerpulse.maxInlineLexiconTokens"
 DEFAULT_INLINE_TOKENS = 50_000
 
+_WORKING_COLUMNS = ("_tokens", "_lowered", "_entries")
+
 
 def score_reviews(
     reviews: DataFrame,
@@ -23,11 +28,9 @@ def score_reviews(
 
     ``key`` names a column that identifies a row. ``split`` replaces the usual tokens of the text.
     """
-    text = F.col("review_text")
-    tokenised = reviews.withColumn("_tokens", tokens(text) if split is None else split)
+    tokenised = reviews.withColumn("_tokens", tokens(F.col("review_text")) if split is None else split)
     known = with_lexicon_entries(tokenised.withColumn("_lowered", lower_each(F.col("_tokens"))), lexicon, key)
-    score = compound_score(text, F.col("_tokens"), F.col("_lowered"), F.col("_entries"), rules)
-    return label_reviews(known.withColumn("sentiment_compound", score).drop("_tokens", "_lowered", "_entries"))
+    return label_reviews(known.withColumn("sentiment_compound", _score(rules)).drop(*_WORKING_COLUMNS))
 
 
 def with_lexicon_entries(rows: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
@@ -44,8 +47,7 @@ def with_lexicon_entries(rows: DataFrame, lexicon: DataFrame, key: str) -> DataF
 
     entry = F.struct(*[F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in ENTRY_KINDS])
     by_position = (
-        rows.select(key, F.posexplode("_lowered").alias("position", "token"))
-        .join(lexicon, "token")
+        lookup_join(rows.select(key, F.posexplode("_lowered").alias("position", "token")), lexicon, ["token"])
         .groupBy(key)
         .agg(F.map_from_entries(F.collect_list(F.struct("position", entry))).alias("_found"))
     )
@@ -71,3 +73,8 @@ def scoring_counts(deliveries: DataFrame) -> DataFrame:
         .groupBy("batch_id", "appid")
         .agg(F.count_if(~blank).alias("scored"), F.count_if(blank).alias("skipped"))
     )
+
+
+@functools.cache
+def _score(rules: Rules) -> Column:
+    return compound_score(F.col("review_text"), *map(F.col, _WORKING_COLUMNS), rules)

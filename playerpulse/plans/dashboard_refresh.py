@@ -9,7 +9,7 @@ from playerpulse.operators.joins import join_null_safe, stack
 from playerpulse.operators.tallies import PLAYTIME, SCORES, add_up, tally
 from playerpulse.reports import dashboard
 from playerpulse.schemas import LABELS
-from playerpulse.sources.tables import VersionedTable
+from playerpulse.sources.tables import VersionedTable, publish_all
 from playerpulse.workspace import checkpoint
 
 
@@ -29,8 +29,7 @@ def refresh_dashboard(reviews: DataFrame, games: DataFrame, folder: str) -> None
         "matrix": dashboard.matrix_of(named),
         "scatter": dashboard.playtime_vs_sentiment(reviews, games),
     }
-    for name, rows in tables.items():
-        VersionedTable(reviews.sparkSession, f"{folder}/{name}").publish(rows)
+    publish_all(reviews.sparkSession, folder, tables)
 
 
 def read_dashboard_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

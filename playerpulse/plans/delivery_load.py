@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse import schemas
@@ -68,10 +68,9 @@ def bulk_load(
 
 def set_aside_undecodable(store: ReviewStore, decoded: DataFrame) -> DataFrame:
     """Decode messages once, quarantine those that do not fit the schema, and return the others."""
-    seen = Observation()
-    rows = checkpoint(decoded.observe(seen, F.count("undecodable").alias("undecodable")))
-    if seen.get["undecodable"]:
-        broken = rows.where(present("undecodable")).select(F.col("undecodable").alias("message")).distinct()
+    rows = checkpoint(decoded)
+    broken = rows.where(present("undecodable")).select(F.col("undecodable").alias("message")).distinct()
+    if not broken.isEmpty():
         store.table(UNDECODABLE_MESSAGES).add_missing(broken, ["message"])
     return rows.where(~present("undecodable")).drop("undecodable")
 
@@ -88,7 +87,7 @@ def load_batches(
     if finished.exists():
         deliveries = lookup_join(deliveries, finished.read().select("batch_id"), ["batch_id"], "left_anti")
     checked = with_violations(deliveries, store.games())
-    unseen = checkpoint(store.unseen(checked.where(is_valid()).drop("violations"), ["batch_id", "arrival_no"]))
+    unseen = store.unseen(checked.where(is_valid()).drop("violations"), ["batch_id", "arrival_no"])
     for instalment in split_in_order(unseen, "arrival_no", instalments):
         store.append_reviews(instalment)
         if must_stop():

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playerpulse.operators.joins import stack
 from playerpulse.operators.ordering import sum_before, with_range_blocks, with_rank
 from playerpulse.reports import overview
-from playerpulse.sources.tables import VersionedTable
+from playerpulse.sources.tables import publish_all
 
 _SHEET = ("section", "sort_rank", "appid", "game_name", "genre", "voted_up", "sentiment_label", "total", "avg_sentiment")
 
@@ -19,8 +19,7 @@ def write_sections(reviews: DataFrame, games: DataFrame, folder: str, seed: int
         "sample": overview.sample_reviews(reviews, games, seed=seed),
         "agreement": overview.vote_label_agreement(reviews),
     }
-    spark = reviews.sparkSession
-    return {name: VersionedTable(spark, f"{folder}/{name}").publish(rows).read() for name, rows in sections.items()}
+    return publish_all(reviews.sparkSession, folder, sections)
 
 
 def verification_sheet(sections: dict[str, DataFrame]) -> DataFrame:

@@ -115,7 +115,7 @@ class Database:
         return [f"CREATE TABLE {table} ({', '.join(columns)})", *indexes]
 
     def _reader(self):
-        options = {"url": self.url, "fetchsize": 10_000, "preferTimestampNTZ": True, **self.properties}
+        options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.properties, "url": self.url}
         return self.spark.read.format("jdbc").options(**options)
 
     def _connect(self):
@@ -127,6 +127,12 @@ class Database:
         return jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
 
+def jdbc_settings(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options among the session's settings, which keeps passwords out of code and arguments."""
+    ours = {name: value for name, value in spark.conf.getAll.items() if name.startswith(SETTINGS_PREFIX)}
+    return {name.removeprefix(SETTINGS_PREFIX): value for name, value in ours.items()}
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the settings ``spark.playerpulse.jdbc.url``, ``.user`` and so on describe.
@@ -134,8 +140,7 @@ def session_database(spark: SparkSession) -> Iterator[Database]:
     Without them, a local session gets an empty in-memory Derby database for the length of the block. It opens
     no port and only this process sees it, so a cluster cannot use it.
     """
-    settings = spark.conf.getAll.items()
-    options = {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
+    options = jdbc_settings(spark)
     if "url" in options:
         yield Database(spark, options.pop("url"), options)
         return

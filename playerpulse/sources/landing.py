@@ -59,6 +59,13 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LEXICON).options(**_TAB_SEPARATED, mode="FAILFAST").csv(path)
 
 
+def read_word_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a tab-separated list that starts each line with a word and its rating, as a lexicon of words."""
+    ratings = spark.read.schema("word STRING, rating DOUBLE").options(**_TAB_SEPARATED).csv(path)
+    by_token = ratings.dropna().groupBy(F.lower("word").alias("token"), F.lit("word").alias("kind"))
+    return by_token.agg(F.avg("rating").alias("valence"))
+
+
 def write_lexicon(lexicon: DataFrame, path: str) -> None:
     """Export a lexicon in the form that ``read_lexicon`` takes, for people to edit."""
     lexicon.select(F.concat_ws("\t", "token", "kind", "valence")).write.text(path)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse import schemas
@@ -70,14 +70,13 @@ class ReviewStore:
         Nothing is written if there is none, or if one of them cannot be stored.
         """
         listed = first_per_key(catalogue, ["appid"], ["game_order"]).select(*schemas.column_types(schemas.GAMES))
-        counts = Observation()
-        new = listed.join(self.games(), "appid", "left_anti")
-        new = checkpoint(new.observe(counts, F.count("*").alias("new"), F.count_if(is_invalid_game()).alias("bad")))
-        if counts.get["bad"]:
-            raise ValueError(f"{counts.get['bad']} new games lack an id or name, or have too long a name or genre.")
-        if counts.get["new"]:
+        new = checkpoint(listed.join(self.games(), "appid", "left_anti"))
+        count, invalid = new.agg(F.count("*"), F.count_if(is_invalid_game())).first()
+        if invalid:
+            raise ValueError(f"{invalid} new games lack an id or a name, or have too long a name or genre.")
+        if count:
             self._games.append(new)
-        return counts.get["new"]
+        return count
 
     def unseen(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """The first of the valid ``candidates`` for each id that is not stored."""
@@ -88,11 +87,10 @@ class ReviewStore:
 
         ``score`` runs last, so no effort goes into repeats and the work is spread as evenly as the files.
         """
-        rows = self.lay_out(unseen)
-        written = Observation()
-        rows = (score(rows) if score else rows).observe(written, F.count("*").alias("rows"))
-        self._reviews.current().append(_sort_for_files(rows))
-        return written.get["rows"]
+        if count := unseen.count():
+            rows = self.lay_out(unseen)
+            self._reviews.current().append(_sort_for_files(score(rows) if score else rows))
+        return count
 
     def insert_reviews(self, candidates: DataFrame, order: Sequence[str], score: Transform | None = None) -> int:
         """Store the first of the valid ``candidates`` for each new id, and return how many that were."""
@@ -130,8 +128,8 @@ class ReviewStore:
 
 def first_unseen(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first candidate for each ``review_id`` that ``stored`` lacks. Only the id column of that is read."""
-    firsts = checkpoint(first_per_key(candidates, ["review_id"], order))
-    return firsts.join(narrow_to(stored.select("review_id"), firsts, ["review_id"]), "review_id", "left_anti")
+    known = narrow_to(stored.select("review_id"), candidates, ["review_id"])
+    return checkpoint(first_per_key(candidates, ["review_id"], order).join(known, "review_id", "left_anti"))
 
 
 def _sort_for_files(reviews: DataFrame) -> DataFrame:

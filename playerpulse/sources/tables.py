@@ -4,8 +4,10 @@ import functools
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.operators.joins import join_null_safe
@@ -130,5 +132,21 @@ class VersionedTable:
                     yield version, table
 
 
+def publish_all(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish independent tables side by side, so that small writes fill the gaps of large ones, and read them back."""
+
+    def publish(name: str) -> DataFrame:
+        return VersionedTable(spark, f"{folder}/{name}").publish(tables[name]).read()
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in tables}
+    return {name: write.result() for name, write in writes.items()}
+
+
+def in_written_order(rows: DataFrame) -> DataFrame:
+    """Restore the order of a sorted table that was published, which a scan of several files does not keep."""
+    return rows.orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 def _nullable_ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in rows.dtypes)
