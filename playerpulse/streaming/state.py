@@ -11,6 +11,10 @@ from playerpulse.operators.tallies import add_up
 from playerpulse.schemas import column_types
 from playerpulse.sources.tables import VersionedTable
 
+Merge = Callable[[DataFrame], DataFrame]
+
+FOLD_EVERY = 20
+
 
 def first_arrivals(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Emit ``columns`` of each review's first row, in the micro-batch that brings it, and never again.
@@ -39,9 +43,7 @@ class RunningTable:
     ``fold_every`` batches the whole table is written instead, which bounds what a reader has to merge.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], fold_every: int = 20
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, fold_every: int = FOLD_EVERY):
         self._empty = spark.createDataFrame([], schema).limit(0)
         self._folded = VersionedTable(spark, f"{path}/folded")
         self._increments = VersionedTable(spark, f"{path}/increments")
@@ -64,7 +66,13 @@ class RunningTable:
         return [self._empty, *(part for part in parts if part is not None)]
 
 
-def running_totals(spark: SparkSession, path: str, keys: str, measures: Sequence[str]) -> RunningTable:
+def running_totals(
+    spark: SparkSession, path: str, keys: str, measures: Sequence[str], fold_every: int = FOLD_EVERY
+) -> RunningTable:
     """A running table of counts that add up; ``keys`` is the schema of its groups."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*column_types(keys)).agg(*add_up(*measures))
+
     schema = ", ".join([keys, *(f"{name} BIGINT" for name in measures)])
-    return RunningTable(spark, path, schema, lambda rows: rows.groupBy(*column_types(keys)).agg(*add_up(*measures)))
+    return RunningTable(spark, path, schema, merge, fold_every)

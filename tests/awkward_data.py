@@ -33,7 +33,7 @@ START = datetime(2024, 2, 20)
 GAME_IDS = [7] * 5 + [0, -3, 11, 12, 13, 14, 15, 2**40]
 NAMES = ["Zephrax Arena", "Zephrax Arena", "Oxbellow Farmstead", "zephrax arena", "É, \"x\"", "😀", "～", "a" * 100]
 LANGUAGES = ["english"] * 12 + ["English", "english ", "", None, "french", "😀" * 20]
-SPACES = [" "] * 10 + ["  ", "\t", "\r\n", "\xa0", "　", "\x1f", "\x85", " ", "​"]
+SPACES = [" "] * 10 + ["  ", "\t", "\r\n", "\xa0", "\u3000", "\x1f", "\x85", "\u2028", "\u200b"]
 ABSENT = object()
 BROKEN_BODIES = [None, "", "<html>", "404 Not Found", '{"reviews":[{"a"', '{"reviews":[]} x', "null", "[]", '"x"', "7"]
 BROKEN_BODIES += ["{}", '{"reviews":null}', '{"reviews":[]}', '{"reviews":{}}', '{"reviews":"[]"}', '{"Reviews":[{}]}']

@@ -1,10 +1,14 @@
 """Building small inputs and comparing results."""
 
+import contextlib
+import io
+import itertools
 import json
 import math
 import os
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -25,6 +29,30 @@ ARROW_TYPES = {
 NOON = datetime(2025, 3, 1, 12)
 
 
+class Interrupted(Exception):
+    """Stands for a crash."""
+
+
+def stop_at(owner: object, name: str, call: int = 1, after: bool = False):
+    """A context in which the given call of a function crashes, before or after doing its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Interrupted
+
+    return mock.patch.object(owner, name, stopping)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
@@ -59,6 +87,10 @@ def delivery(arrival_no: int, review_id: int | None, **values) -> dict:
     return {"arrival_no": arrival_no, "review_id": review_id, **usual, **times, **values}
 
 
+def deliveries(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, schemas.DELIVERIES, rows)
+
+
 def entry(review_id: object, **fields) -> dict:
     return {"recommendationid": review_id, "review": "good", "language": "english", **fields}
 
