@@ -57,9 +57,9 @@ def is_upper_case(token: Column) -> Column:
     return ~token.rlike(r"[\p{IsLowercase}\p{IsTitlecase}]") & token.rlike(r"\p{IsUppercase}")
 
 
-def occurrences(text: Column, ascii_character: str) -> Column:
-    """How often a one-byte character occurs."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(ascii_character)))
+def occurrences(text: Column, character: str) -> Column:
+    """How often a character occurs."""
+    return F.array_size(F.split(text, re.escape(character))) - 1
 
 
 def digest(text: Column) -> Column:

@@ -4,18 +4,22 @@ They follow Hutto and Gilbert, "A Parsimonious Rule-based Model for Sentiment An
 (ICWSM 2014): capitals, modifiers, negation, a contrasting "but" and punctuation all adjust a word's valence.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playerpulse.functions.lookup import bind
-from playerpulse.functions.text import is_upper_case, occurrences
+from playerpulse.functions.text import is_upper_case, lower_each, occurrences
 
 # What the lexicon says about a token: its valence, under the field that names its kind.
 ENTRY_KINDS = ("word", "modifier", "negator")
 ENTRY_TYPE = "struct<word:double,modifier:double,negator:double>"
 
+# From an array of lower-case tokens to an array of their entries, with null for an unknown token.
+EntriesOf = Callable[[Column], Column]
+
 # Valences are held as whole multiples of 1e-12, so words that cancel leave exactly zero and no stray sign.
 _SCALE = 1e12
 
@@ -38,32 +42,50 @@ class Rules:
     normaliser: float = 15.0
 
 
-def compound_score(text: Column, tokens: Column, lowered: Column, entries: Column, rules: Rules) -> Column:
-    """The score in [-1, 1] to four places: 0 if no token is a known word, null if there is no token.
+@dataclass(frozen=True)
+class _Passage:
+    """One text as three arrays of equal length, and what the rules need to know about it as a whole."""
 
-    ``tokens``, ``lowered`` and ``entries`` are arrays of equal length, the last null where a token is unknown.
-    """
-    whole_text = F.struct(
-        F.exists(tokens, lambda token: ~is_upper_case(token)).alias("mixed_case"),
-        (F.array_position(lowered, rules.contrast_word) - 1).alias("contrast_at"),
-    )
-    total = bind(whole_text, lambda context: _sum_of_words(tokens, entries, context, rules))
-    emphasised = bind(total, lambda value: value + F.signum(value) * _punctuation_emphasis(text, rules))
-    score = bind(emphasised, lambda value: value / F.sqrt(value * value + rules.normaliser))
-    return F.when(F.array_size(tokens) > 0, F.round(score, 4))
+    tokens: Column
+    lowered: Column
+    entries: Column
+    mixed_case: Column
+    contrast_at: Column
+
+
+def compound_score(text: Column, tokens: Column, entries_of: EntriesOf, rules: Rules) -> Column:
+    """The score in [-1, 1] to four places: 0 if no token is a known word, null if there is no token."""
+
+    def total_of(written: Column, lowered: Column) -> Column:
+        facts = F.struct(
+            entries_of(lowered).alias("entries"),
+            F.exists(written, lambda token: ~is_upper_case(token)).alias("mixed_case"),
+            (F.array_position(lowered, rules.contrast_word) - 1).alias("contrast_at"),
+        )
+
+        def total(known: Column) -> Column:
+            return _sum_of_words(_Passage(written, lowered, known.entries, known.mixed_case, known.contrast_at), rules)
+
+        return F.when(F.array_size(written) > 0, bind(facts, total))
+
+    summed = bind(tokens, lambda written: bind(lower_each(written), lambda lowered: total_of(written, lowered)))
+    emphasised = bind(summed, lambda value: value + F.signum(value) * _punctuation_emphasis(text, rules))
+    return F.round(bind(emphasised, lambda value: value / F.sqrt(value * value + rules.normaliser)), 4)
 
 
-def _sum_of_words(tokens: Column, entries: Column, context: Column, rules: Rules) -> Column:
+def _sum_of_words(passage: _Passage, rules: Rules) -> Column:
     def capitals(position: Column) -> Column:
-        stands_out = context["mixed_case"] & is_upper_case(F.get(tokens, position))
-        return F.when(stands_out, rules.capitals_boost).otherwise(0.0)
+        token = F.get(passage.tokens, position)
+        has_capital = token != F.get(passage.lowered, position)
+        return F.when(has_capital & passage.mixed_case & is_upper_case(token), rules.capitals_boost).otherwise(0.0)
 
     def look_back(value: Column, position: Column, weight: Column) -> Column:
-        entry = F.get(entries, position)
+        entry = F.get(passage.entries, position)
         boost = entry["modifier"]
         if rules.capitals_boost_modifiers:
             boost = boost + capitals(position)
-        return F.coalesce(_away_from_zero(value, boost * weight), F.rint(value * entry["negator"]), value)
+        adjusted = F.coalesce(_away_from_zero(value, boost * weight), F.rint(value * entry["negator"]), value)
+        return F.when(entry.isNull(), value).otherwise(adjusted)
 
     def valence(entry: Column, position: Column) -> Column:
         alone = _away_from_zero(F.rint(entry["word"] * _SCALE), capitals(position))
@@ -72,10 +94,11 @@ def _sum_of_words(tokens: Column, entries: Column, context: Column, rules: Rules
             alone,
             lambda value, step: look_back(value, position - step - 1, F.get(F.lit(list(rules.reach)), step)),
         )
-        weighted = F.rint(in_context * _contrast_weight(position, context["contrast_at"], rules))
+        weighted = F.rint(in_context * _contrast_weight(position, passage.contrast_at, rules))
         return F.when(entry["word"].isNotNull(), weighted).otherwise(0.0)
 
-    return F.aggregate(F.transform(entries, valence), F.lit(0.0), lambda total, value: total + value) / _SCALE
+    valences = F.transform(passage.entries, valence)
+    return F.aggregate(valences, F.lit(0.0), lambda total, value: total + value) / _SCALE
 
 
 def _away_from_zero(scaled: Column, amount: Column) -> Column:

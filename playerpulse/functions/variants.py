@@ -45,7 +45,7 @@ def as_string(value: Column) -> Column:
 
 def as_number(value: Column, as_type: str) -> Column:
     """A JSON number as ``as_type``; null for any other type and for a number that does not fit."""
-    return F.when(json_type(value) == "number", value.try_cast(as_type))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast(as_type))
 
 
 def has_wrong_type(value: Column, sql_type: str) -> Column:

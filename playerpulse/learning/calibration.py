@@ -4,6 +4,9 @@ All genres are fitted together by Newton's method. A pass over the reviews adds
 curvature, so no task ever holds a genre's reviews, and the coefficients stay in a table with a row per genre.
 """
 
+import functools
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,87 +17,85 @@ from playerpulse.workspace import checkpoint, stage
 COEFFICIENTS = ("intercept", "score_weight", "playtime_weight")
 
 _AXES = range(len(COEFFICIENTS))
-_ROUNDING_SLACK = 1 + 1e-10
 
+# What a genre carries from pass to pass: the weights on trial, and the best so far with their cost.
+_START = {**{f"{name}{axis}": 0.0 for name in ("trial", "best") for axis in _AXES}, "best_cost": float("inf")}
+
+# Near the minimum, a cost that is higher by less than this factor is only the noise of summing.
+_NOISE = 1 + 1e-10
 
-def calibrate_score_to_vote(reviews: DataFrame, games: DataFrame, tolerance: float = 1e-7, max_passes: int = 100) -> DataFrame:
+
+def calibrate_score_to_vote(
+    reviews: DataFrame, games: DataFrame, tolerance: float = 1e-7, max_passes: int = 100
+) -> DataFrame:
     """Per genre, the coefficients that minimise total log loss plus half their squares, and the mean loss there."""
     minutes = F.col("playtime_at_review_minutes")
     usable = reviews.where(present("sentiment_compound", "voted_up") & (minutes >= 0))
-    examples = checkpoint(
-        lookup_join(usable, games.select("appid", "genre"), ["appid"]).select(
-            "genre", "voted_up", F.col("sentiment_compound").alias("x1"), F.log1p(minutes).alias("x2")
-        )
-    ).withColumn("x0", F.lit(1.0))
-
-    start = {f"{name}{axis}": F.lit(0.0) for name in ("w", "kept") for axis in _AXES}
-    trials = examples.withColumns({**start, "kept_cost": F.lit(float("inf"))})
+    inputs = [F.col("sentiment_compound").alias("input1"), F.log1p(minutes).alias("input2")]
+    with_genre = lookup_join(usable, games.select("appid", "genre"), ["appid"])
+    examples = checkpoint(with_genre.select("genre", "voted_up", *inputs)).withColumn("input0", F.lit(1.0))
+
+    trials = examples.withColumns({name: F.lit(value) for name, value in _START.items()})
     for _ in range(max_passes):
-        fit = stage(_newton_pass(trials))
-        if fit.where(F.col("move") > tolerance).isEmpty():
-            weights = [F.col(f"w{axis}").alias(name) for axis, name in enumerate(COEFFICIENTS)]
+        sums = trials.groupBy("genre").agg(*_loss_and_derivatives())
+        fit = stage(sums.withColumns(_newton_step()).select("genre", "n_reviews", *_next_trial()))
+        if fit.where(F.col("step_length") > tolerance).isEmpty():
+            weights = [weight.alias(name) for weight, name in zip(_vector("trial"), COEFFICIENTS, strict=True)]
             return fit.select("genre", "n_reviews", *weights, "log_loss")
         trials = lookup_join(examples, fit, ["genre"], null_safe=True)
     raise RuntimeError(f"The fit did not settle in {max_passes} passes.")
 
 
-def _newton_pass(trials: DataFrame) -> DataFrame:
-    """Judge the trial weights ``w`` and propose the next: a Newton step, or half-way back if the cost rose."""
-    weights, kept = _vector("w"), _vector("kept")
-    cost = F.col("loss") + _dot(weights, weights) / 2
-    gradient = [F.col(f"g{row}") + weights[row] for row in _AXES]
-    curvature = [[F.col(f"h{min(row, col)}{max(row, col)}") + float(row == col) for col in _AXES] for row in _AXES]
-    judged = _derivatives(trials).withColumns(
-        {
-            "better": cost <= F.col("kept_cost") * _ROUNDING_SLACK,
-            **{f"step{axis}": step for axis, step in enumerate(_solve(curvature, gradient))},
-        }
-    )
-
-    def if_better(accepted: Column, rejected: Column) -> Column:
-        return F.when(F.col("better"), accepted).otherwise(rejected)
-
-    steps = _vector("step")
-    return judged.select(
-        "genre",
-        "n_reviews",
-        (F.col("loss") / F.col("n_reviews")).alias("log_loss"),
-        F.sqrt(_dot(steps, steps)).alias("move"),
-        if_better(cost, F.col("kept_cost")).alias("kept_cost"),
-        *[if_better(weights[axis], kept[axis]).alias(f"kept{axis}") for axis in _AXES],
-        *[if_better(weights[axis] - steps[axis], (weights[axis] + kept[axis]) / 2).alias(f"w{axis}") for axis in _AXES],
-    )
-
-
-def _derivatives(trials: DataFrame) -> DataFrame:
-    """Per genre, the summed loss with its first derivatives ``g`` and second derivatives ``h``."""
-    inputs, margin, chance = _vector("x"), F.col("margin"), F.col("chance")
-    vote = F.col("voted_up").cast("double")
+@functools.cache
+def _loss_and_derivatives() -> list[Column]:
+    """Aggregates: the summed loss at the trial weights, with its first and second derivatives."""
+    inputs, vote = _vector("input"), F.col("voted_up").cast("double")
+    margin = _dot(_vector("trial"), inputs)
+    chance = 1 / (1 + F.exp(-margin))
     loss = F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - vote * margin
-    carried = [f"{name}{axis}" for name in ("w", "kept") for axis in _AXES]
-    return (
-        trials.withColumn("margin", _dot(_vector("w"), inputs))
-        .withColumn("chance", 1 / (1 + F.exp(-margin)))
-        .groupBy("genre")
-        .agg(
-            *[F.first(name).alias(name) for name in (*carried, "kept_cost")],
-            F.count("*").alias("n_reviews"),
-            F.sum(loss).alias("loss"),
-            *[F.sum((chance - vote) * inputs[row]).alias(f"g{row}") for row in _AXES],
-            *[
-                F.sum(chance * (1 - chance) * inputs[row] * inputs[col]).alias(f"h{row}{col}")
-                for row in _AXES
-                for col in _AXES[row:]
-            ],
-        )
-    )
+    return [
+        *[F.first(name).alias(name) for name in _START],
+        F.count("*").alias("n_reviews"),
+        F.sum(loss).alias("loss"),
+        *[F.sum((chance - vote) * inputs[axis]).alias(f"slope{axis}") for axis in _AXES],
+        *[
+            F.sum(chance * (1 - chance) * inputs[row] * inputs[col]).alias(f"curve{row}{col}")
+            for row, col in itertools.combinations_with_replacement(_AXES, 2)
+        ],
+    ]
+
+
+@functools.cache
+def _newton_step() -> dict[str, Column]:
+    """The cost of the trial with its penalty, and the step from it to the estimated minimum."""
+    weights = _vector("trial")
+    gradient = [slope + weight for slope, weight in zip(_vector("slope"), weights, strict=True)]
+    hessian = [[F.col(f"curve{min(row, col)}{max(row, col)}") + float(row == col) for col in _AXES] for row in _AXES]
+    steps = {f"step{axis}": -step for axis, step in enumerate(_solve(hessian, gradient))}
+    return {"cost": F.col("loss") + _dot(weights, weights) / 2, **steps}
+
+
+@functools.cache
+def _next_trial() -> list[Column]:
+    """Take the step if the trial was the best so far. Otherwise it overshot, so go half-way back."""
+    improved = F.col("cost") <= F.col("best_cost") * _NOISE
+    columns = [
+        (F.col("loss") / F.col("n_reviews")).alias("log_loss"),
+        F.sqrt(_dot(_vector("step"), _vector("step"))).alias("step_length"),
+        F.least("cost", "best_cost").alias("best_cost"),
+    ]
+    for axis, (trial, best, step) in enumerate(zip(*map(_vector, ("trial", "best", "step")), strict=True)):
+        columns.append(F.when(improved, trial).otherwise(best).alias(f"best{axis}"))
+        columns.append(F.when(improved, trial + step).otherwise((trial + best) / 2).alias(f"trial{axis}"))
+    return columns
 
 
 def _solve(matrix: list[list[Column]], vector: list[Column]) -> list[Column]:
     """Solve a symmetric system of three equations by cofactors."""
 
     def cofactor(row: int, col: int) -> Column:
-        return matrix[row - 2][col - 2] * matrix[row - 1][col - 1] - matrix[row - 2][col - 1] * matrix[row - 1][col - 2]
+        upper, lower = matrix[row - 2], matrix[row - 1]
+        return upper[col - 2] * lower[col - 1] - upper[col - 1] * lower[col - 2]
 
     cofactors = [[cofactor(row, col) for col in _AXES] for row in _AXES]
     determinant = _dot(matrix[0], cofactors[0])

@@ -37,6 +37,8 @@ def cluster_game_profiles(reviews: DataFrame, clusters: int = 5, starts: int = 2
         return profiles.withColumn("cluster_id", F.lit(0))
 
     # Distances do not change when a trait is shifted, so scaling is all the standardising that is needed.
-    points = profiles.withColumn("features", array_to_vector(F.array(*[F.col(name) / spreads[name] for name in varying])))
-    fits = [KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster_id").fit(points) for seed in range(starts)]
+    scaled = F.array(*[F.col(name) / spreads[name] for name in varying])
+    points = profiles.withColumn("features", array_to_vector(scaled))
+    k_means = KMeans(k=clusters, maxIter=200, tol=1e-3, predictionCol="cluster_id")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

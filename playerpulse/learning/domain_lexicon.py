@@ -18,7 +18,7 @@ def learn_domain_lexicon(reviews: DataFrame, lexicon: DataFrame, min_reviews: in
     def odds(votes: str) -> Column:
         return (F.col(votes) + 1) / (F.col("all_votes")[votes] - F.col(votes) + 1)
 
-    known = lexicon.where(F.col("kind") == "word").select(F.col("token").alias("word"), F.col("valence").alias("known_valence"))
+    known = lexicon.where(F.col("kind") == "word").selectExpr("token AS word", "valence AS known_valence")
     finding = (
         F.when(F.col("known_valence").isNull(), "new")
         .when(F.signum("known_valence") * F.signum("log_odds") < 0, "conflict")

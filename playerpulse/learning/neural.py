@@ -31,7 +31,8 @@ def neural_sentiment_model(
     predictions, and held-out quality beside that of the stored score.
     """
     terms = F.coalesce(english_terms(F.col("review_text")), F.array()).alias("terms")
-    rows = checkpoint(reviews.select("review_id", is_held_out().alias("held_out"), "voted_up", "sentiment_compound", terms))
+    held_out = is_held_out().alias("held_out")
+    rows = checkpoint(reviews.select("review_id", held_out, "voted_up", "sentiment_compound", terms))
     has_text = F.array_size("terms") > 0
     model = _train(rows.where(has_text & ~F.col("held_out")), pretrained, vocabulary_size, seed)
     scored, score = rows, F.lit(0.0)

@@ -25,11 +25,13 @@ def discover_topics(reviews: DataFrame, folder: str, topics: int = 8, seed: int
 
     A table of the topics with their sizes and words is published under ``folder``.
     """
-    bags = checkpoint(reviews.select("review_id", "appid", F.array_distinct(words(F.col("review_text"))).alias("words")))
+    bag = F.array_distinct(words(F.col("review_text"))).alias("words")
+    bags = checkpoint(reviews.select("review_id", "appid", bag))
     assigned = checkpoint(_assign(bags.where(F.array_size("words") > 0), topics, seed))
     described = VersionedTable(reviews.sparkSession, f"{folder}/topics").publish(_describe(assigned)).read()
     # The broadcast side has one row per topic.
-    return assigned.join(F.broadcast(described), "topic").select("review_id", "appid", "topic", "topic_weight", "top_words")
+    named = assigned.join(F.broadcast(described), "topic")
+    return named.select("review_id", "appid", "topic", "topic_weight", "top_words")
 
 
 def _assign(bags: DataFrame, topics: int, seed: int) -> DataFrame:

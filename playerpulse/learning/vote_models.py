@@ -13,7 +13,7 @@ from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import has_text_and_vote, is_held_out, publish_quality
 from playerpulse.learning.terms import english_terms, multilingual_terms
 from playerpulse.operators.deliveries import filter_language
-from playerpulse.operators.scoring import DEFAULT_INLINE_TOKENS, with_lexicon_entries
+from playerpulse.operators.scoring import DEFAULT_INLINE_TOKENS, attach_lexicon
 from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.schemas import SCORED_LANGUAGE
 from playerpulse.sources.tables import VersionedTable
@@ -47,8 +47,9 @@ class VoteModel:
 
     def _with_evidence(self, rows: DataFrame) -> DataFrame:
         lexicon = self.weights.read().selectExpr("term AS token", "'word' AS kind", "weight AS valence")
-        rated = with_lexicon_entries(rows.withColumn("_lowered", F.col("terms")), lexicon, "review_id")
-        total = F.aggregate(F.array_compact("_entries.word"), F.lit(0.0), lambda so_far, weight: so_far + weight)
+        rated, entries_of = attach_lexicon(rows, F.col("terms"), lexicon, "review_id")
+        weights = F.array_compact(entries_of(F.col("terms"))["word"])
+        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
         return rated.withColumn("evidence", total * _share_per_term())
 
 

@@ -1,4 +1,4 @@
-"""Joins that broadcast only what has been counted, and stay balanced when one key holds much of the data."""
+"""Joins that broadcast only what is counted or bounded, and stay balanced when one key holds much of the data."""
 
 import functools
 from collections.abc import Iterable, Sequence
@@ -13,6 +13,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEYS = 10_000
 MAX_PUSHED_KEYS = 1_000
 
+# With this many 64-bit words, a filter on 30 million keys lets about 2% of all other keys through.
+FILTER_WORDS = 2**22
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name. A column that one of them lacks is null there."""
@@ -20,9 +23,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to broadcast. Reading stops at the limit."""
+    """Whether a table of narrow rows is small enough to broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return rows.select().offset(limit).isEmpty()
+    return rows.count() <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -59,13 +62,17 @@ def lookup_join(
 
 
 def narrow_to(table: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Prepare a large table for a join with ``probe`` by dropping, as it is read, rows that cannot match.
+    """Drop, as a large table is read, nearly all rows whose key is not in ``probe``. The caller still joins.
 
-    A day's delivery then meets the whole history without shuffling it. A probe that is too large to
-    broadcast leaves the table as it is, so the caller must still do its own join.
+    A day's delivery then meets the whole history without shuffling it. The probe's keys, which must have the
+    table's types, set four bits each in a Bloom filter, so at most ``FILTER_WORDS`` rows are ever broadcast.
     """
-    wanted = probe.select(*keys)
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
+    code = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({code}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    bloom = probe.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(bloom), may_match, "left_semi")
 
 
 def where_key_in(table: DataFrame, chosen: DataFrame, key: str) -> DataFrame:

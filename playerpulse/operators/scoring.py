@@ -1,20 +1,18 @@
 """Lexicon-and-rule sentiment scoring."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.scores import label_for
 from playerpulse.functions.text import is_blank, lower_each, tokens
-from playerpulse.functions.valence import ENTRY_KINDS, ENTRY_TYPE, Rules, compound_score
+from playerpulse.functions.valence import ENTRY_KINDS, ENTRY_TYPE, EntriesOf, Rules, compound_score
 from playerpulse.operators.joins import lookup_join
 
 INLINE_TOKENS_SETTING = "spark.playerpulse.maxInlineLexiconTokens"
 DEFAULT_INLINE_TOKENS = 50_000
 
-_WORKING_COLUMNS = ("_tokens", "_lowered", "_entries")
+_JOINED = "_entry_by_position"
 
 
 def score_reviews(
@@ -28,31 +26,33 @@ def score_reviews(
 
     ``key`` names a column that identifies a row. ``split`` replaces the usual tokens of the text.
     """
-    tokenised = reviews.withColumn("_tokens", tokens(F.col("review_text")) if split is None else split)
-    known = with_lexicon_entries(tokenised.withColumn("_lowered", lower_each(F.col("_tokens"))), lexicon, key)
-    return label_reviews(known.withColumn("sentiment_compound", _score(rules)).drop(*_WORKING_COLUMNS))
+    text = F.col("review_text")
+    split = tokens(text) if split is None else split
+    rows, entries_of = attach_lexicon(reviews, lower_each(split), lexicon, key)
+    score = compound_score(text, split, entries_of, rules)
+    return label_reviews(rows.withColumn("sentiment_compound", score).drop(_JOINED))
 
 
-def with_lexicon_entries(rows: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
-    """Add ``_entries``: what the lexicon says about each token of the array ``_lowered``.
+def attach_lexicon(rows: DataFrame, lowered: Column, lexicon: DataFrame, key: str) -> tuple[DataFrame, EntriesOf]:
+    """The rows, and a function from their array of tokens, ``lowered``, to what the lexicon says about each.
 
     A lexicon of ordinary size becomes a constant in the plan, so that texts are scored where they are read,
-    without a shuffle and also in streams. A larger one is joined to the tokens.
+    without a shuffle and also in streams. A larger one is joined to the tokens, and the rows gain a column.
     """
     limit = int(rows.sparkSession.conf.get(INLINE_TOKENS_SETTING, str(DEFAULT_INLINE_TOKENS)))
     head = lexicon.select("token", "kind", "valence").take(limit + 1)
     if len(head) <= limit:
         look_up = constant_map({token: {kind: valence} for token, kind, valence in head}, ENTRY_TYPE)
-        return rows.withColumn("_entries", F.transform("_lowered", look_up))
+        return rows, lambda array: F.transform(array, look_up)
 
     entry = F.struct(*[F.when(F.col("kind") == kind, F.col("valence")).alias(kind) for kind in ENTRY_KINDS])
     by_position = (
-        lookup_join(rows.select(key, F.posexplode("_lowered").alias("position", "token")), lexicon, ["token"])
+        lookup_join(rows.select(key, F.posexplode(lowered).alias("position", "token")), lexicon, ["token"])
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", entry))).alias("_found"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("position", entry))).alias(_JOINED))
     )
-    entries = F.transform("_lowered", lambda _, position: F.try_element_at("_found", position))
-    return rows.join(by_position, key, "left").select(*rows.columns, entries.alias("_entries"))
+    joined = rows.join(by_position, key, "left").select(*rows.columns, _JOINED)
+    return joined, lambda array: F.transform(array, lambda _, position: F.try_element_at(_JOINED, position))
 
 
 def label_reviews(reviews: DataFrame) -> DataFrame:
@@ -73,8 +73,3 @@ def scoring_counts(deliveries: DataFrame) -> DataFrame:
         .groupBy("batch_id", "appid")
         .agg(F.count_if(~blank).alias("scored"), F.count_if(blank).alias("skipped"))
     )
-
-
-@functools.cache
-def _score(rules: Rules) -> Column:
-    return compound_score(F.col("review_text"), *map(F.col, _WORKING_COLUMNS), rules)

@@ -52,7 +52,9 @@ def fetch_newest(feed: Feed, catalogue: DataFrame, landing: Table, run_id: int,
         _land(feed.answer(outstanding, paging.page_size), landing, run_id)
 
 
-def fetch_history(feed: RecordedFeed, catalogue: DataFrame, landing: Table, run_id: int, page_size: int = 100) -> DataFrame:
+def fetch_history(
+    feed: RecordedFeed, catalogue: DataFrame, landing: Table, run_id: int, page_size: int = Paging.max_page_size
+) -> DataFrame:
     """Land every recorded page that a tracked game's chain of cursors reaches, however long, and return them.
 
     A recording shows all links at once, so they are followed on cursors alone and the bodies are read last.

@@ -9,7 +9,7 @@ from playerpulse import schemas
 from playerpulse.functions.conditions import present
 from playerpulse.functions.times import utc_now
 from playerpulse.operators.deliveries import filter_language, latest_changes
-from playerpulse.operators.joins import broadcast_if_small, join_null_safe, lookup_join, where_key_in
+from playerpulse.operators.joins import join_null_safe, lookup_join, stack, where_key_in
 from playerpulse.operators.ordering import split_in_order
 from playerpulse.operators.scoring import score_reviews
 from playerpulse.operators.validation import GROUP_KEY, group_outcomes, is_valid, valid_rows, with_violations
@@ -124,9 +124,7 @@ def merge_latest(store: ReviewStore, deliveries: DataFrame) -> DataFrame:
     if revised.isEmpty():
         store.append_reviews(added)
     else:
-        replaced = broadcast_if_small(revised.select("review_id"))
-        fresh = store.lay_out(revised.unionByName(added, allowMissingColumns=True))
-        store.rewrite_reviews(lambda stored: stored.join(replaced, "review_id", "left_anti").unionByName(fresh))
+        store.replace_reviews(stack([revised, added]))
     return changes.select("review_id", F.when(present("revised"), "updated").otherwise("inserted").alias("outcome"))
 
 

@@ -1,5 +1,6 @@
 """Loading runs over the paged feed into the store, and accounting for every game in every run."""
 
+import functools
 import logging
 from dataclasses import dataclass
 
@@ -100,7 +101,7 @@ def extract(pages: DataFrame, catalogue: DataFrame, paging: Paging, with_text: b
     tracked = checkpoint(catalogue.groupBy("appid").agg(F.min("game_order").alias("game_order")))
     parsed = checkpoint(_parse(lookup_join(pages, tracked, ["appid"], "left"), paging, with_text))
     facts = checkpoint(parsed.drop("entries"))
-    fetches = checkpoint(_judge(within_quota(facts.where(present("game_order")), paging.quota)))
+    fetches = checkpoint(_outcome_per_fetch(within_quota(facts.where(present("game_order")), paging.quota)))
 
     entries = (
         lookup_join(parsed, fetches, FETCH_KEY)
@@ -145,24 +146,25 @@ def run_totals(found: Extract, report: DataFrame) -> DataFrame:
 
 def _parse(pages: DataFrame, paging: Paging, with_text: bool) -> DataFrame:
     """Pages with typed entries. Those of untracked games stay without a body, as evidence of their run."""
+    body = F.when(present("game_order"), F.col("body")).alias("body")
+    classified = classify_pages(distinct_pages(pages.select(*PAGE_KEY, "game_order", "error", body)), paging.page_size)
+    well_formed = F.filter("entries", lambda entry: entry["reason"].isNull())
+    misfit = F.exists(well_formed, lambda entry: any_of(value_violations(entry.getField).values()))
+    typed = classified.select(*PAGE_KEY, "game_order", "kind", _typed_entries(with_text).alias("entries"))
+    return typed.withColumns({"n_parsed": F.coalesce(F.array_size(well_formed), F.lit(0)), "misfit": misfit})
+
 
+@functools.cache
+def _typed_entries(with_text: bool) -> Column:
     def typed(entry: Column, position: Column) -> Column:
         notes = [position.alias("pos"), reject_reason(entry).alias("reason"), raw_id(entry).alias("raw_id")]
         review = F.struct(*notes, *review_fields(entry))
         return review if with_text else review.dropFields("review_text")
 
-    wanted = pages.select(*PAGE_KEY, "game_order", "error", F.when(present("game_order"), F.col("body")).alias("body"))
-    classified = classify_pages(distinct_pages(wanted), paging.page_size)
-    well_formed = F.filter("entries", lambda entry: entry["reason"].isNull())
-    return classified.select(*PAGE_KEY, "game_order", "kind", F.transform("entries", typed).alias("entries")).withColumns(
-        {
-            "n_parsed": F.coalesce(F.array_size(well_formed), F.lit(0)),
-            "misfit": F.exists(well_formed, lambda entry: any_of(value_violations(entry.getField).values())),
-        }
-    )
+    return F.transform("entries", typed)
 
 
-def _judge(kept_pages: DataFrame) -> DataFrame:
+def _outcome_per_fetch(kept_pages: DataFrame) -> DataFrame:
     fatal = F.bool_or(F.col("kind") == "fatal")
     status = (
         F.when(fatal | F.bool_or("misfit"), "failed")

@@ -8,7 +8,7 @@ from playerpulse.operators.ordering import sum_before, with_range_blocks, with_r
 from playerpulse.reports import overview
 from playerpulse.sources.tables import publish_all
 
-_SHEET = ("section", "sort_rank", "appid", "game_name", "genre", "voted_up", "sentiment_label", "total", "avg_sentiment")
+_SHEET = ("appid", "game_name", "genre", "voted_up", "sentiment_label", "total", "avg_sentiment")
 
 
 def write_sections(reviews: DataFrame, games: DataFrame, folder: str, seed: int | None = None) -> dict[str, DataFrame]:
@@ -32,4 +32,5 @@ def verification_sheet(sections: dict[str, DataFrame]) -> DataFrame:
         "summary": with_rank(sections["summary"], [], -F.col("avg_sentiment"), None, "sort_rank"),
         "agreement": with_rank(agreement, [], F.struct(~F.col("voted_up"), -F.col("total")), None, "sort_rank"),
     }
-    return stack(rows.withColumn("section", F.lit(name)) for name, rows in ranked.items()).select(*_SHEET)
+    sheet = stack(rows.withColumn("section", F.lit(name)) for name, rows in ranked.items())
+    return sheet.select("section", "sort_rank", *_SHEET)

@@ -24,13 +24,13 @@ def extract_newer(deliveries: DataFrame, stored: DataFrame, folder: str) -> Data
     used = deliveries.where(present("review_id", "appid"))
     marks = checkpoint(_marks_per_batch(used, start))
     newer = present("timestamp_created") & F.coalesce(F.col("timestamp_created") > F.col("mark_before"), F.lit(True))
-    judged = lookup_join(used, marks.select(*GROUP_KEY, "mark_before"), GROUP_KEY)
+    marked = lookup_join(used, marks.select(*GROUP_KEY, "mark_before"), GROUP_KEY)
 
     # Rows go first. If the job stops between the two writes, the old marks only offer the same rows again.
-    staging.add_missing(judged.where(newer).select(*deliveries.columns), ["arrival_no"])
+    staging.add_missing(marked.where(newer).select(*deliveries.columns), ["arrival_no"])
     saved_marks.publish(_mark_per_game(stack([start, marks.withColumnRenamed("mark_after", "mark")]), "mark"))
 
-    passed = checkpoint(judged.where(~newer).groupBy(*GROUP_KEY, "review_id").agg(F.count("*").alias("n_passed")))
+    passed = checkpoint(marked.where(~newer).groupBy(*GROUP_KEY, "review_id").agg(F.count("*").alias("n_passed")))
     known = narrow_to(stored.select("review_id").union(staging.read().select("review_id")), passed, ["review_id"])
     missed = passed.join(known, "review_id", "left_anti").select(*GROUP_KEY, F.lit(1).alias("n_missed"))
     losses = stack([passed, missed]).groupBy(*GROUP_KEY).agg(*add_up("n_passed", "n_missed"))

@@ -33,8 +33,9 @@ def equivalent_sql() -> dict[str, str]:
     """
     folder = resources.files(__name__) / "sql"
 
-    def expand(text: str) -> str:
-        return re.sub(r"\{\{(\w+)\}\}", lambda found: expand((folder / f"shared/{found[1]}.sql").read_text()), text).strip()
+    def expanded(name: str) -> str:
+        text = (folder / f"{name}.sql").read_text().strip()
+        return re.sub(r"\{\{(\w+)\}\}", lambda found: expanded(f"shared/{found[1]}"), text)
 
-    files = [file for file in folder.iterdir() if file.name.endswith(".sql")]
-    return {file.name.removesuffix(".sql"): expand(file.read_text()) for file in files}
+    names = [file.name.removesuffix(".sql") for file in folder.iterdir() if file.name.endswith(".sql")]
+    return {name: expanded(name) for name in sorted(names)}

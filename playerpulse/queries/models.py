@@ -33,7 +33,8 @@ def learn_domain_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight themes of the negative reviews, and the one that each review is mostly about."""
-    return topics.discover_topics(complaints(spread(read_table(spark, data_dir, "reviews"))), new_folder(spark, "topics"))
+    reviews = spread(read_table(spark, data_dir, "reviews"))
+    return topics.discover_topics(complaints(reviews), new_folder(spark, "topics"))
 
 
 def calibrate_score_to_vote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def score_vote_auc(reviews: DataFrame) -> DataFrame:
 def vote_histogram(rows: DataFrame, keys: Sequence[str], score: Column) -> DataFrame:
     """Up and down votes per group and ``level`` of a score in [-1, 1]; at four decimals there are 20,001."""
     usable = rows.where(score.isNotNull() & present("voted_up"))
-    return usable.groupBy(*keys, F.rint(score * UNITS_PER_SCORE).cast("int").alias("level")).agg(*measure("n_up", "n_down"))
+    level = F.rint(score * UNITS_PER_SCORE).cast("int").alias("level")
+    return usable.groupBy(*keys, level).agg(*measure("n_up", "n_down"))
 
 
 def area_under_curve(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:

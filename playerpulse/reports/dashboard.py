@@ -90,7 +90,9 @@ def slice_by_game(reviews: DataFrame, games: DataFrame, names: Iterable[str]) ->
     return cells.withColumns(means).drop(*SCORES, *PLAYTIME)
 
 
-def find_reviews(reviews: DataFrame, games: DataFrame, name: str, start: datetime, end: datetime, label: str) -> DataFrame:
+def find_reviews(
+    reviews: DataFrame, games: DataFrame, name: str, start: datetime, end: datetime, label: str
+) -> DataFrame:
     """Drill down to one game name, label and time range, ``end`` excluded. All three filters reach the scan."""
     created = F.col("timestamp_created")
     found = reviews_of(reviews, games, [name]).where(

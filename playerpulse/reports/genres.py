@@ -37,7 +37,8 @@ def genre_game_month_rollup(reviews: DataFrame, games: DataFrame) -> DataFrame:
         .rollup(*levels)
         .agg(grain.alias("grain"), F.count_distinct("game").alias("n_games"), *add_up(*measures))
         .where((F.col("n_reviews") > 0) | (F.col("grain") == "all"))
-        .select("grain", *levels, "n_reviews", "n_games", mean_score().alias("avg_sentiment"), up_rate().alias("up_rate"))
+        .withColumns({"avg_sentiment": mean_score(), "up_rate": up_rate()})
+        .select("grain", *levels, "n_reviews", "n_games", "avg_sentiment", "up_rate")
     )
 
 

@@ -79,7 +79,9 @@ def insight_report(reviews: DataFrame, games: DataFrame) -> DataFrame:
     label, vote = F.col("sentiment_label"), F.col("voted_up")
     agrees = F.when(label.isin("positive", "negative"), (label == "positive") == vote)
     per_game = reviews.groupBy("appid").agg(
-        *measure("n_reviews", "positive", *SCORES), F.count(agrees).alias("n_compared"), F.count_if(agrees).alias("n_agree")
+        *measure("n_reviews", "positive", *SCORES),
+        F.count(agrees).alias("n_compared"),
+        F.count_if(agrees).alias("n_agree"),
     )
     per_game = checkpoint(per_game.join(games, "appid", "left"))
     matched = per_game.where(present("game_name"))

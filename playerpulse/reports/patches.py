@@ -4,8 +4,6 @@ Reviews are never paired with patches. Both are laid on one timeline per game, a
 total or a value carried forward along it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from playerpulse.functions.conditions import present
 from playerpulse.functions.times import review_day
 from playerpulse.operators.joins import lookup_join, stack
 from playerpulse.operators.ordering import max_before, sum_before
-from playerpulse.operators.tallies import SCORES, VOTES, add_up, mean_score, tally, up_rate
+from playerpulse.operators.tallies import SCORES, VOTES, add_up, mean_score, measure, up_rate
 from playerpulse.workspace import checkpoint
 
 
@@ -27,15 +25,16 @@ def patch_impact(reviews: DataFrame, patches: DataFrame, days: int = 14) -> Data
         .withColumn("side", F.explode(F.lit([-1, 0, 1])))
         .withColumn("instant", F.col("released_at") + F.make_dt_interval(F.col("side") * days))
     )
-    timeline = _timeline(reviews.where(present("sentiment_compound")), edges.select("appid", "instant"), SCORES)
-    so_far = sum_before(timeline, ["appid"], "instant", _day(), {"count": "n_scored", "sum": "score_sum"})
+    scored = reviews.where(present("sentiment_compound"))
+    timeline = _timeline(scored, edges, *measure(*SCORES), (F.count("side") > 0).alias("is_edge"))
+    so_far = sum_before(timeline, ["appid"], "instant", _month(), {"count": "n_scored", "sum": "score_sum"})
 
     def between(name: str, start: int) -> Column:
         low, high = (F.max(F.when(F.col("side") == side, F.col(name))) for side in (start, start + 1))
         return high - low
 
     return (
-        edges.join(so_far, ["appid", "instant"])
+        edges.join(so_far.where("is_edge"), ["appid", "instant"])
         .groupBy(*key)
         .agg(
             between("count", -1).alias("n_before"),
@@ -49,34 +48,34 @@ def patch_impact(reviews: DataFrame, patches: DataFrame, days: int = 14) -> Data
 
 def sentiment_by_version(reviews: DataFrame, patches: DataFrame) -> DataFrame:
     """Reviews, mean score and up-vote rate of each version. Reviews before a game's first patch have a null one."""
-    measures = ("n_reviews", *SCORES, *VOTES)
-    releases = patches.where(present("released_at")).select(
-        "appid", F.col("released_at").alias("instant"), F.struct("released_at", "patch_id", "patch_name").alias("patch")
-    )
-    timeline = _timeline(reviews, releases, measures, F.max("patch").alias("patch"))
+    patch = F.struct("released_at", "patch_id", "patch_name").alias("patch")
+    releases = patches.where(present("released_at")).select("appid", F.col("released_at").alias("instant"), patch)
+    counts = [F.count("timestamp_created").alias("n_reviews"), *measure(*SCORES, *VOTES)]
+    timeline = _timeline(reviews, releases, *counts, F.max("patch").alias("patch"))
+    version = ("live.patch_id", "live.patch_name", "live.released_at")
     return (
-        max_before(timeline, ["appid"], "instant", _day(), {"earlier_patch": "patch"})
+        max_before(timeline, ["appid"], "instant", _month(), {"earlier_patch": "patch"})
         .where(F.col("n_reviews") > 0)
         .groupBy("appid", F.greatest("patch", "earlier_patch").alias("live"))
-        .agg(*add_up(*measures))
-        .withColumns({"avg_sentiment": mean_score(), "up_rate": up_rate()})
-        .select("appid", "live.patch_id", "live.patch_name", "live.released_at", "n_reviews", "avg_sentiment", "up_rate")
+        .agg(*add_up("n_reviews", *SCORES, *VOTES))
+        .select("appid", *version, "n_reviews", mean_score().alias("avg_sentiment"), up_rate().alias("up_rate"))
     )
 
 
-def _timeline(reviews: DataFrame, events: DataFrame, measures: Sequence[str], *details: Column) -> DataFrame:
+def _timeline(reviews: DataFrame, events: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per game and ``instant`` at which there is an event or are reviews.
 
     The time of day matters only on days with an event. On all others, the day's reviews count at its midnight and
     collapse into one row before the shuffle.
     """
-    event_days = checkpoint(events.select("appid", _day().alias("day"), F.lit(True).alias("eventful")).distinct())
+    event_days = events.select("appid", F.col("instant").cast("date").alias("day"), F.lit(True).alias("eventful"))
     dated = reviews.where(present("appid", "timestamp_created")).withColumn("day", review_day())
     instant = F.when(F.col("eventful"), F.col("timestamp_created")).otherwise(F.col("day").cast("timestamp_ntz"))
-    placed = lookup_join(dated, event_days, ["appid", "day"], "left").withColumn("instant", instant)
-    rows = stack([tally(placed, ["appid", "instant"], measures), events])
-    return checkpoint(rows.groupBy("appid", "instant").agg(*add_up(*measures), *details))
+    placed = lookup_join(dated, checkpoint(event_days.distinct()), ["appid", "day"], "left")
+    rows = stack([placed.withColumn("instant", instant), events])
+    return checkpoint(rows.groupBy("appid", "instant").agg(*aggregates))
 
 
-def _day() -> Column:
-    return F.col("instant").cast("date")
+def _month() -> Column:
+    """The blocks into which a game's timeline is cut, so that a busy one is spread over many tasks."""
+    return F.trunc(F.col("instant").cast("date"), "month")

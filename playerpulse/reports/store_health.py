@@ -60,7 +60,8 @@ def store_growth_history(reviews: DataFrame) -> DataFrame:
     """Per day of loading: what was added, how late it was, and the headline numbers at the end of the day."""
     loaded = reviews.where(present("ingested_at")).withColumn("ingest_day", F.col("ingested_at").cast("date"))
     ingested = F.col("ingested_at")
-    added = loaded.groupBy("ingest_day").agg(*measure("n_reviews", *SCORES), F.count_if(is_late(ingested)).alias("n_late"))
+    late = F.count_if(is_late(ingested)).alias("n_late")
+    added = loaded.groupBy("ingest_day").agg(*measure("n_reviews", *SCORES), late)
     debuts = loaded.where(present("appid")).groupBy("appid").agg(F.min("ingest_day").alias("ingest_day"))
     lags = exact_median(loaded, "ingest_day", micros_between(F.col("timestamp_created"), ingested), MICROS_PER_MINUTE)
 

@@ -8,7 +8,7 @@ from playerpulse.functions.text import adjacent_pairs, lower_each, tokens, words
 from playerpulse.operators.deliveries import filter_language
 from playerpulse.operators.joins import lookup_join
 from playerpulse.operators.ordering import top_per_group
-from playerpulse.operators.scoring import with_lexicon_entries
+from playerpulse.operators.scoring import attach_lexicon
 from playerpulse.operators.tallies import add_up
 from playerpulse.schemas import LABELS
 from playerpulse.workspace import checkpoint
@@ -45,13 +45,14 @@ def sentiment_word_drivers(reviews: DataFrame, lexicon: DataFrame, count: int =
 
 def lexicon_coverage(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per language, how many tokens the lexicon rates and how many reviews contain none that it does."""
-    texts = reviews.select("review_id", "language", lower_each(tokens(F.col("review_text"))).alias("_lowered"))
-    valences = with_lexicon_entries(texts, lexicon, "review_id").withColumn("valences", F.col("_entries.word"))
+    texts = reviews.select("review_id", "language", lower_each(tokens(F.col("review_text"))).alias("tokens"))
+    texts, entries_of = attach_lexicon(texts, F.col("tokens"), lexicon, "review_id")
+    valences = texts.withColumn("valences", entries_of(F.col("tokens"))["word"])
     # Facts about a whole review are counted at its first token, so one pass over the text serves all columns.
     opens_review = F.col("pos") == 0
     return (
-        valences.select("language", "_lowered", "valences", F.array_max("valences").isNull().alias("unrated"))
-        .select("*", F.posexplode_outer("_lowered").alias("pos", "token"))
+        valences.select("language", "tokens", "valences", F.array_max("valences").isNull().alias("unrated"))
+        .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
         .where(present("token"))
         .groupBy("language", "token")
         .agg(
@@ -61,7 +62,11 @@ def lexicon_coverage(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
             F.count_if(opens_review & F.col("unrated")).alias("reviews_without_hit"),
         )
         .groupBy("language")
-        .agg(*add_up("n_reviews", "n_tokens", "n_hits"), F.count("*").alias("distinct_tokens"), *add_up("reviews_without_hit"))
+        .agg(
+            *add_up("n_reviews", "n_tokens", "n_hits"),
+            F.count("*").alias("distinct_tokens"),
+            *add_up("reviews_without_hit"),
+        )
         .withColumn("hit_rate", F.col("n_hits") / F.col("n_tokens"))
     )
 
@@ -105,9 +110,10 @@ def most_helpful_reviews(reviews: DataFrame, games: DataFrame, count: int = 3) -
     helpful = reviews.where(present("appid") & F.col("sentiment_label").isin(*LABELS) & (F.col("votes_up") >= 1))
     totals = helpful.groupBy(*group).agg(F.sum("votes_up").alias("all_votes")).join(games, "appid")
     candidates = helpful.select(*group, "review_id", "votes_up", "review_text")
+    shown = ("helpful_rank", "review_id", "votes_up", "helpful_share", "review_text")
     return (
         top_per_group(candidates, group, [F.desc("votes_up"), "review_id"], count, "helpful_rank")
         .join(totals, group)
         .withColumn("helpful_share", F.col("votes_up") / F.col("all_votes"))
-        .select("appid", "game_name", "sentiment_label", "helpful_rank", "review_id", "votes_up", "helpful_share", "review_text")
+        .select("appid", "game_name", "sentiment_label", *shown)
     )

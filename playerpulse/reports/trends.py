@@ -35,7 +35,8 @@ def rolling_sentiment(reviews: DataFrame) -> DataFrame:
 
 def monthly_sentiment_change(reviews: DataFrame) -> DataFrame:
     """Each game's change in mean score from the calendar month before, ranked within the month, worst first."""
-    monthly = tally(_dated_scores(reviews).withColumn("review_month", review_month()), ["appid", "review_month"], SCORES)
+    dated = _dated_scores(reviews).withColumn("review_month", review_month())
+    monthly = tally(dated, ["appid", "review_month"], SCORES)
     earlier = F.lag(F.struct("review_month", *SCORES)).over(Window.partitionBy("appid").orderBy("review_month"))
     adjacent = F.when(earlier["review_month"] == F.add_months("review_month", -1), earlier)
 

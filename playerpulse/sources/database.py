@@ -65,9 +65,9 @@ class Database:
         """Read a table in parallel ranges of its key. Spark pushes filters and the choice of columns down."""
         key = _KEYS[table]
         low, high = self._reader().option("query", f"SELECT MIN({key}) lo, MAX({key}) hi FROM {table}").load().first()
-        reader = self._reader().option("dbtable", table)
+        reader = self._reader().options(dbtable=table, numPartitions=self.connections)
         if low != high:
-            reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=self.connections)
+            reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
         return reader.load().toDF(*_COLUMNS[table])
 
     def insert_missing(self, table: str, rows: DataFrame) -> None:

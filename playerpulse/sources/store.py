@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playerpulse import schemas
 from playerpulse.functions.times import review_month, utc_now
-from playerpulse.operators.joins import narrow_to
+from playerpulse.operators.joins import fits_broadcast, narrow_to
 from playerpulse.operators.ordering import first_per_key
 from playerpulse.operators.validation import is_invalid_game
 from playerpulse.sources.tables import Table, VersionedTable
@@ -96,18 +96,32 @@ class ReviewStore:
         """Store the first of the valid ``candidates`` for each new id, and return how many that were."""
         return self.append_reviews(self.unseen(candidates, order), score)
 
-    def rewrite_reviews(self, change: Transform) -> DataFrame:
+    def rewrite_reviews(self, change: Transform, shuffles: bool = False) -> DataFrame:
         """Replace all reviews by ``change`` of them, in a new version that counts only once it is complete.
 
-        Files that the store wrote are laid out already, so a row-by-row change needs no shuffle. The written
-        rows are returned with any columns that ``change`` added, which other readers of the store do not see.
+        Files that the store wrote are laid out already, and stay so unless the change ``shuffles`` them. The
+        written rows are returned with any columns that it added, which other readers of the store do not see.
         """
         old, new = self._reviews.current(), self._reviews.draft()
-        rows = change(self.lay_out(old.read()) if old.base else old.read())
+        if shuffles:
+            rows = self.lay_out(change(old.read()))
+        else:
+            rows = change(self.lay_out(old.read()) if old.base else old.read())
         _sort_for_files(rows).write.partitionBy(*_PARTITION_BY).parquet(new.path)
         new.create(STORED_REVIEWS, _PARTITION_BY)
         return self.spark.read.schema(rows.schema).parquet(new.path)
 
+    def replace_reviews(self, reviews: DataFrame) -> None:
+        """Write a version in which these rows take the place of stored ones with their ids, or are added."""
+        ids = reviews.select("review_id")
+        few = fits_broadcast(ids)
+
+        def swap(stored: DataFrame) -> DataFrame:
+            kept = stored.join(F.broadcast(ids) if few else ids, "review_id", "left_anti")
+            return kept.unionByName(self.lay_out(reviews))
+
+        self.rewrite_reviews(swap, shuffles=not few)
+
     def check_unique_ids(self) -> None:
         """Raise if a loaded review is stored twice, which only a second writer can bring about."""
         ids = narrow_to(self.reviews().select("review_id"), self.added_reviews(), ["review_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.functions.text import digest
-from playerpulse.operators.joins import broadcast_if_small, stack
+from playerpulse.operators.joins import stack
 from playerpulse.operators.ordering import last_per_key, max_before, sum_before, with_range_blocks
 from playerpulse.sources.tables import VersionedTable
 from playerpulse.streaming.runner import run_stream
@@ -48,10 +48,11 @@ class EditLog:
 
     def _add(self, arrivals: DataFrame, batch: int) -> None:
         arrivals = checkpoint(arrivals)
-        ids = broadcast_if_small(arrivals.select("review_id").distinct())
-        compared = checkpoint(_compare(arrivals, self._last_versions.read(batch).join(ids, "review_id", "left_semi")))
+        remembered = self._last_versions.read_keys(arrivals.select("review_id").distinct(), before=batch)
+        compared = checkpoint(_compare(arrivals, remembered))
         self._log.publish(_numbered_edits(compared), batch)
-        latest = compared.groupBy("review_id").agg(F.max("version").alias("version"), F.sum("n_edits").alias("n_edits"))
+        per_review = compared.groupBy("review_id")
+        latest = per_review.agg(F.max("version").alias("version"), F.sum("n_edits").alias("n_edits"))
         self._last_versions.add(latest.select("review_id", "version.*", "n_edits"), batch)
 
 

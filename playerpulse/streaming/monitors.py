@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.functions.times import is_late, review_day
-from playerpulse.operators.joins import broadcast_if_small
 from playerpulse.operators.scoring import label_reviews, score_reviews
 from playerpulse.operators.tallies import SCORES, mean_score, measure, tally_by_name
 from playerpulse.schemas import LABELS, SCORED_LANGUAGE
@@ -54,7 +53,8 @@ class DailyVotes:
 
         def add(firsts: DataFrame, batch: int) -> None:
             days = firsts.where(present("appid", "review_day")).groupBy("appid", "review_day")
-            self._totals.add(days.agg(*measure("n_reviews", "n_up", "n_down"), F.count_if("late").alias("n_late")), batch)
+            counts = days.agg(*measure("n_reviews", "n_up", "n_down"), F.count_if("late").alias("n_late"))
+            self._totals.add(counts, batch)
 
         dated = deliveries.withColumns({"review_day": review_day(), "late": is_late(F.col("fetched_at"))})
         run_stream(first_arrivals(dated, ["appid", "review_day", "voted_up", "late"]), self._progress, add, every)
@@ -67,8 +67,6 @@ class DailyVotes:
 class BombAlerts:
     """The 24-hour windows, one starting every six hours, in which a game is flooded with down votes."""
 
-    _KEYS = ["appid", "window_start"]
-
     def __init__(self, spark: SparkSession, folder: str, min_down: int = 5, min_down_share: float = 0.75):
         self._progress = f"{folder}/progress"
         keys = "appid BIGINT, window_start TIMESTAMP_NTZ"
@@ -89,10 +87,11 @@ class BombAlerts:
 
     def _add(self, firsts: DataFrame, batch: int) -> None:
         window_start = F.window("timestamp_created", "24 hours", "6 hours")["start"].alias("window_start")
-        votes = firsts.where(present(*firsts.columns)).groupBy("appid", window_start).agg(*measure("n_votes", "n_down"))
-        touched = broadcast_if_small(self._windows.add(votes, batch).select(*self._KEYS))
-        judged_again = self._flooded(self._windows.read(batch + 1).join(touched, self._KEYS, "left_semi"))
-        self._alerts.publish(self.read(batch).join(touched, self._KEYS, "left_anti").unionByName(judged_again), batch)
+        windows = firsts.where(present(*firsts.columns)).groupBy("appid", window_start)
+        touched = self._windows.add(windows.agg(*measure("n_votes", "n_down")), batch).select("appid", "window_start")
+        unaffected = self.read(before=batch).join(touched, touched.columns, "left_anti")
+        reassessed = self._flooded(self._windows.read_keys(touched, before=batch + 1))
+        self._alerts.publish(unaffected.unionByName(reassessed), batch)
 
     def _flooded(self, windows: DataFrame) -> DataFrame:
         down, votes = F.col("n_down"), F.col("n_votes")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
-from playerpulse.operators.joins import stack
+from playerpulse.operators.joins import narrow_to, stack
 from playerpulse.operators.tallies import add_up
 from playerpulse.schemas import column_types
 from playerpulse.sources.tables import VersionedTable
@@ -60,6 +60,11 @@ class RunningTable:
         """The table as it stands, or as it stood before a batch."""
         return self._merge(stack(self._parts(before)))
 
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the distinct ``keys`` only. The other rows are neither merged nor shuffled."""
+        near = narrow_to(stack(self._parts(before)), keys, keys.columns)
+        return self._merge(near).join(keys, keys.columns, "left_semi")
+
     def _parts(self, before: int | None) -> list[DataFrame]:
         last_fold = self._folded.latest_version(before)
         parts = (self._folded.read_range(last_fold - 1, before), self._increments.read_range(last_fold, before))

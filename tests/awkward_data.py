@@ -103,7 +103,8 @@ def _reviews(rng: random.Random) -> list[tuple]:
         lag = timedelta(hours=rng.choice([-1, 20, 48, 49]), seconds=rng.choice([0, 0, 1, 59]))
         ingested = created + lag if created and rng.random() < 0.8 else _time(rng)
         helpful = rng.choice([None, 0, 1, 1, 5, 2**31 - 1])
-        return review_id, appid, text(rng), rng.choice(LANGUAGES), vote, minutes, helpful, created, score, label, ingested
+        content = text(rng), rng.choice(LANGUAGES)
+        return review_id, appid, *content, vote, minutes, helpful, created, score, label, ingested
 
     usual = [(rng.choice([*GAME_IDS, None]), _time(rng), rng.choice([True] * 4 + [False, None])) for _ in range(900)]
     bursts = ((40, 9), (43, 16), (47, 25), (48, 40))

@@ -4,7 +4,6 @@ import urllib.error
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
-from pyspark.sql import functions as F
 
 from playerpulse import schemas
 from playerpulse.operators.chains import number_chains
@@ -37,7 +36,8 @@ def test_a_request_is_retried_with_growing_pauses():
     assert pauses == [1, 2, 1]
     address = urlsplit(addresses[0])
     assert address.path == "/reviews/7"
-    assert parse_qs(address.query).items() >= {"cursor": ["a+b="], "num_per_page": ["20"], "language": ["english"]}.items()
+    query = parse_qs(address.query)
+    assert (query["cursor"], query["num_per_page"], query["language"]) == (["a+b="], ["20"], ["english"])
 
 
 def test_a_request_gives_up_with_its_last_error():
@@ -88,4 +88,4 @@ def test_a_long_chain_is_numbered_up_to_its_loop(spark):
         frame(spark, "appid BIGINT, request_cursor STRING", [(1, "1")]),
         frame(spark, "appid BIGINT, request_cursor STRING, next_cursor STRING", links),
     )
-    assert tuples(numbered.select("page_no", F.col("request_cursor").cast("int"))) == [(n, n) for n in range(1, length + 1)]
+    assert tuples(numbered, "page_no", "request_cursor") == [(n, str(n)) for n in range(1, length + 1)]

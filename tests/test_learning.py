@@ -49,13 +49,15 @@ def test_other_languages_are_learned(spark):
 
 
 def test_a_script_without_spaces_is_learned_without_a_language(spark, tmp_path):
-    reviews = voted_texts(spark, [("这个游戏好玩", True), ("这个游戏无聊", False), (" ", True), ("好", None)] * 10, None)
-    learned = vote_models.learn_multilingual_sentiment(reviews, str(tmp_path))
-    assert tuples(learned.groupBy("voted_up", "learned_label").count()) == [(False, "negative", 10), (True, "positive", 10)]
+    texts = [("这个游戏好玩", True), ("这个游戏无聊", False), (" ", True), ("好", None)]
+    learned = vote_models.learn_multilingual_sentiment(voted_texts(spark, texts * 10, None), str(tmp_path))
+    labels = learned.groupBy("voted_up", "learned_label").count()
+    assert tuples(labels) == [(False, "negative", 10), (True, "positive", 10)]
 
 
 def test_votes_of_one_kind_give_their_smoothed_rate(spark, tmp_path):
-    predictions = vote_models.learn_vote_classifier(voted_texts(spark, [("a", True), ("b", True), ("?", True)]), str(tmp_path))
+    reviews = voted_texts(spark, [("a", True), ("b", True), ("?", True)])
+    predictions = vote_models.learn_vote_classifier(reviews, str(tmp_path))
     assert predictions.toPandas().p_up.tolist() == pytest.approx([0.75] * 3)
 
 
@@ -106,7 +108,8 @@ def test_calibration_ends_where_the_gradient_vanishes(spark, awkward_dir):
     usable = reviews.join(games, "appid").where("playtime_at_review_minutes >= 0")
     for fit in fits:
         rows = usable.where(F.col("genre").eqNullSafe(fit.genre))
-        table = np.array(rows.select("voted_up", F.lit(1), "sentiment_compound", F.log1p("playtime_at_review_minutes")).dropna().collect())
+        columns = ("voted_up", F.lit(1), "sentiment_compound", F.log1p("playtime_at_review_minutes"))
+        table = np.array(rows.select(*columns).dropna().collect())
         votes, inputs = table[:, 0], table[:, 1:]
         weights = np.array([fit[name] for name in calibration.COEFFICIENTS])
         chance = 1 / (1 + np.exp(-inputs @ weights))

@@ -33,6 +33,14 @@ def test_a_lookup_too_large_to_broadcast_is_split_by_hot_keys(spark, rows, monke
         assert tuples(split) == expected
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(joins.FILTER_WORDS, 0), (128, 5_000)], ids=["roomy", "crowded"])
+def test_narrowing_keeps_every_match_and_few_other_rows(spark, monkeypatch, words, most_strays):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    probe = spark.range(-50_000, 50_000, 100)
+    kept = set(tuples(joins.narrow_to(spark.range(-50_000, 50_000), probe, ["id"])))
+    assert kept >= set(tuples(probe)) and len(kept) - probe.count() <= most_strays
+
+
 def test_many_chosen_keys_are_joined_instead_of_listed(spark, rows):
     chosen = spark.range(3, 2 * joins.MAX_PUSHED_KEYS).toDF("key")
     assert tuples(joins.where_key_in(rows, chosen, "key")) == tuples(rows.where("key >= 3"))

@@ -44,7 +44,8 @@ def test_a_malformed_entry_gets_its_first_reason_and_spares_the_page(spark):
         (entry(3, votes_up=1.0), "3", "bad_field"),
     ]
     pages = landed(spark, body([case[0] for case in cases] + [entry(9, timestamp_created=-62_135_596_800)]))
-    assert tuples(malformed_entries(pages), "pos", "raw_id", "reason") == [(n, *case[1:]) for n, case in enumerate(cases)]
+    expected = [(pos, *case[1:]) for pos, case in enumerate(cases)]
+    assert tuples(malformed_entries(pages), "pos", "raw_id", "reason") == expected
     assert tuples(normalise_reviews(pages), "review_id", "timestamp_created") == [(9, datetime(1, 1, 1))]
 
 

@@ -40,7 +40,9 @@ def test_reports_skip_the_text_and_aggregate_before_they_join(plan, name):
     assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("BroadcastHashJoin")
 
 
-@pytest.mark.parametrize("name", ["rolling_sentiment", "review_bomb_episodes", "sentiment_change_points", "score_vote_auc"])
+@pytest.mark.parametrize(
+    "name", ["rolling_sentiment", "review_bomb_episodes", "sentiment_change_points", "score_vote_auc"]
+)
 def test_windows_work_on_tallies_from_a_single_scan(plan, name):
     steps = operators(plan(name))
     assert steps.count("Scan") == 1 and steps.index("HashAggregate") < steps.index("Exchange")

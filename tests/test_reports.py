@@ -54,7 +54,8 @@ def plain_segments(days: list[tuple], min_reviews: int = 20) -> list[list[tuple]
     """Binary segmentation of (day, count, score units) that tries every cut in exact arithmetic."""
 
     def gain(cut: int) -> Fraction:
-        (a, x), (b, y) = [(sum(day[1] for day in side), sum(day[2] for day in side)) for side in (days[:cut], days[cut:])]
+        sides = days[:cut], days[cut:]
+        (a, x), (b, y) = [(sum(day[1] for day in side), sum(day[2] for day in side)) for side in sides]
         return Fraction(a * b, a + b) * ((Fraction(x, a) - Fraction(y, b)) / 10_000) ** 2 * (min(a, b) >= min_reviews)
 
     cut = max(range(1, len(days)), key=gain, default=None)
@@ -64,7 +65,8 @@ def plain_segments(days: list[tuple], min_reviews: int = 20) -> list[list[tuple]
 
 
 def test_the_summary_merges_names_puts_unscored_games_first_and_takes_halves_up(reviews, games):
-    assert overview.game_sentiment_summary(reviews, games).collect() == [("Beta", 1, None, 0, 0, 0), ("Alpha", 3, 0.501, 2, 0, 0)]
+    expected = [("Beta", 1, None, 0, 0, 0), ("Alpha", 3, 0.501, 2, 0, 0)]
+    assert overview.game_sentiment_summary(reviews, games).collect() == expected
     mirrored = reviews.withColumn("sentiment_compound", -F.col("sentiment_compound"))
     assert overview.game_sentiment_summary(mirrored, games).collect()[1].avg_sentiment == -0.501
 
@@ -93,7 +95,11 @@ def test_a_refresh_replaces_the_dashboard_tables(spark, reviews, games, tmp_path
 
 def test_the_column_profile_counts_nulls(spark, awkward_dir):
     tables = {name: read_table(spark, awkward_dir, name).toArrow() for name in ("games", "reviews")}
-    expected = [(name, col, len(rows), rows[col].null_count) for name, rows in tables.items() for col in rows.column_names]
+    expected = [
+        (name, column, len(rows), rows[column].null_count)
+        for name, rows in tables.items()
+        for column in rows.column_names
+    ]
     assert tuples(queries.read_tables(spark, awkward_dir).drop("data_type")) == in_order(expected)
 
 

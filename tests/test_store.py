@@ -66,7 +66,8 @@ def test_a_drill_down_skips_other_months_and_filters_in_the_scan(spark, store):
         for month in range(1, 6)
     ]
     store.append_reviews(frame(spark, schemas.REVIEWS, rows))
-    found = find_reviews(store.reviews(), store.games(), "Alpha", datetime(2024, 2, 15), datetime(2024, 4, 15), "negative")
+    start, end = datetime(2024, 2, 15), datetime(2024, 4, 15)
+    found = find_reviews(store.reviews(), store.games(), "Alpha", start, end, "negative")
     assert tuples(found, "review_id") == [(2,), (3,)]
     plan = physical_plan(found)
     assert "2024-02-01" in plan.split("PartitionFilters:")[1].splitlines()[0]

@@ -98,4 +98,5 @@ def test_folding_a_running_table_keeps_its_history(spark, tmp_path):
     totals = running_totals(spark, str(tmp_path), "name STRING", ["n"], fold_every=2)
     for batch in (0, 1, 1, 2, 3, 4, 4):
         totals.add(frame(spark, "name STRING, n BIGINT", [("a", 10**batch)]), batch)
-    assert [tuples(totals.read(before)) for before in (0, 2, 3, None)] == [[], [("a", 11)], [("a", 111)], [("a", 11111)]]
+    history = [tuples(totals.read(before)) for before in (0, 2, 3, None)]
+    assert history == [[], [("a", 11)], [("a", 111)], [("a", 11111)]]
