@@ -109,6 +109,7 @@ def extract(pages: DataFrame, catalogue: DataFrame, paging: Paging, with_text: b
         .select(*PAGE_KEY, "game_order", "status", F.inline("entries"))
     )
     runs = facts.select("run_id").distinct()
+    # There is one run a day, so their ids fit in an array. Each game gets a row per run, even without pages.
     run_ids = runs.agg(F.collect_list("run_id")).scalar()
     every_fetch = tracked.select("appid", F.explode(run_ids).alias("run_id"))
     return Extract(

@@ -66,7 +66,7 @@ def init_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store, fill it, create it again, and list what it still holds per game and month."""
     games, reviews = read_tables(spark, data_dir, "games", "reviews")
     store = ReviewStore(spark, new_folder(spark, "store")).create()
-    store.insert_games(games.withColumn("game_order", F.col("appid")))
+    store.insert_games(games, order="appid")
     store.append_reviews(reviews)
     reopened = ReviewStore(spark, store.root).create()
     return store_inventory(reopened.reviews(), reopened.games())

@@ -32,7 +32,9 @@ def sentiment_word_drivers(reviews: DataFrame, lexicon: DataFrame, count: int =
         .select("*", F.posexplode_outer("tokens").alias("pos", "token"))
         .select("appid", "token", first_use.alias("first_use"))
     )
-    pull = (F.col("occurrences").cast("decimal(15,0)") * F.col("valence").cast("decimal(22,16)")).cast("double")
+    # In decimals, three uses of 0.1 tie with one use of 0.3.
+    exact_pull = F.col("occurrences").cast("decimal(15,0)") * F.col("valence").try_cast("decimal(22,16)")
+    pull = F.coalesce(exact_pull.cast("double"), F.col("occurrences") * F.col("valence"))
     totals = (
         lookup_join(uses, rated, ["token"])
         .groupBy("appid", "token", "valence")

@@ -64,12 +64,12 @@ class ReviewStore:
         loaded = F.col("run_id").isNotNull() | F.col("arrival_no").isNotNull()
         return self._reviews.current().read_appended().where(loaded)
 
-    def insert_games(self, catalogue: DataFrame) -> int:
-        """Add the games whose id is new, each as it is first listed, and return their number.
+    def insert_games(self, catalogue: DataFrame, order: str = "game_order") -> int:
+        """Add the games whose id is new, each as it is first listed by ``order``, and return their number.
 
         Nothing is written if there is none, or if one of them cannot be stored.
         """
-        listed = first_per_key(catalogue, ["appid"], ["game_order"]).select(*schemas.column_types(schemas.GAMES))
+        listed = first_per_key(catalogue, ["appid"], [order]).select(*schemas.column_types(schemas.GAMES))
         new = checkpoint(listed.join(self.games(), "appid", "left_anti"))
         count, invalid = new.agg(F.count("*"), F.count_if(is_invalid_game())).first()
         if invalid:
