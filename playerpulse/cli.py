@@ -88,6 +88,17 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     _show(outcomes.groupBy("status").count())
 
 
+def merge(spark: SparkSession, args: Arguments) -> None:
+    """Apply the latest version of each review in JSON-lines dumps, edits included. New texts await a rescore."""
+    store = ReviewStore(spark, args.store)
+    _show(delivery_load.merge_latest(store, delivery_load.read_dumps(store, args.files)).groupBy("outcome").count())
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the stored reviews into few, well-sorted files."""
+    ReviewStore(spark, args.store).compact()
+
+
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Bring the daily votes, the bombing alerts or the edit log up to date with the review messages."""
     table = MONITORS[args.table](spark, args.out)
@@ -148,6 +159,8 @@ COMMANDS = {
     "load-pages": (load_pages, "--store --catalogue --lexicon --files --quota --page-size --every"),
     "load-messages": (load_messages, "--store --lexicon --files --language --every"),
     "backfill": (backfill, "--store --catalogue --lexicon --files --language"),
+    "merge": (merge, "--store --files"),
+    "compact": (compact, "--store"),
     "monitor": (monitor, "table --files --out --every"),
     "monitor-sentiment": (monitor_sentiment, "--store --lexicon --files --out --every"),
     "import-lexicon": (import_lexicon, "--files --out"),

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 # Scores have four decimals. As whole units they add up exactly, whatever the order of the rows.
 UNITS_PER_SCORE = 10_000
+SCORE_UNITS = f"bigint(rint(sentiment_compound * {UNITS_PER_SCORE}))"
+
 LABEL_THRESHOLD = 0.05
 STRONG_SCORE = 0.5
 
 
 def score_units() -> Column:
     """A review's score as a whole number of ten-thousandths."""
-    return F.rint(F.col("sentiment_compound") * UNITS_PER_SCORE).cast("long")
+    return F.expr(SCORE_UNITS)
 
 
 def label_for(score: Column, threshold: float = LABEL_THRESHOLD) -> Column:

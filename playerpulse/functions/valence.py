@@ -42,38 +42,29 @@ class Rules:
     normaliser: float = 15.0
 
 
-@dataclass(frozen=True)
-class _Passage:
-    """One text as three arrays of equal length, and what the rules need to know about it as a whole."""
-
-    tokens: Column
-    lowered: Column
-    entries: Column
-    mixed_case: Column
-    contrast_at: Column
-
+def read_passage(tokens: Column, entries_of: EntriesOf, rules: Rules) -> Column:
+    """All that the rules need to know about a text: three arrays with an element per token, and two overall facts."""
 
-def compound_score(text: Column, tokens: Column, entries_of: EntriesOf, rules: Rules) -> Column:
-    """The score in [-1, 1] to four places: 0 if no token is a known word, null if there is no token."""
-
-    def total_of(written: Column, lowered: Column) -> Column:
-        facts = F.struct(
+    def describe(written: Column, lowered: Column) -> Column:
+        return F.struct(
+            written.alias("tokens"),
+            lowered.alias("lowered"),
             entries_of(lowered).alias("entries"),
             F.exists(written, lambda token: ~is_upper_case(token)).alias("mixed_case"),
             (F.array_position(lowered, rules.contrast_word) - 1).alias("contrast_at"),
         )
 
-        def total(known: Column) -> Column:
-            return _sum_of_words(_Passage(written, lowered, known.entries, known.mixed_case, known.contrast_at), rules)
+    return bind(tokens, lambda written: bind(lower_each(written), lambda lowered: describe(written, lowered)))
 
-        return F.when(F.array_size(written) > 0, bind(facts, total))
 
-    summed = bind(tokens, lambda written: bind(lower_each(written), lambda lowered: total_of(written, lowered)))
-    emphasised = bind(summed, lambda value: value + F.signum(value) * _punctuation_emphasis(text, rules))
+def compound_score(text: Column, passage: Column, rules: Rules) -> Column:
+    """The score in [-1, 1] to four places: 0 if no token is a known word, null if there is no token."""
+    total = bind(passage, lambda known: F.when(F.array_size(known.tokens) > 0, _sum_of_words(known, rules)))
+    emphasised = bind(total, lambda value: value + F.signum(value) * _punctuation_emphasis(text, rules))
     return F.round(bind(emphasised, lambda value: value / F.sqrt(value * value + rules.normaliser)), 4)
 
 
-def _sum_of_words(passage: _Passage, rules: Rules) -> Column:
+def _sum_of_words(passage: Column, rules: Rules) -> Column:
     def capitals(position: Column) -> Column:
         token = F.get(passage.tokens, position)
         has_capital = token != F.get(passage.lowered, position)

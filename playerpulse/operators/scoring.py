@@ -1,18 +1,21 @@
 """Lexicon-and-rule sentiment scoring."""
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.scores import label_for
 from playerpulse.functions.text import is_blank, lower_each, tokens
-from playerpulse.functions.valence import ENTRY_KINDS, ENTRY_TYPE, EntriesOf, Rules, compound_score
+from playerpulse.functions.valence import ENTRY_KINDS, ENTRY_TYPE, EntriesOf, Rules, compound_score, read_passage
 from playerpulse.operators.joins import lookup_join
 
 INLINE_TOKENS_SETTING = "spark.playerpulse.maxInlineLexiconTokens"
 DEFAULT_INLINE_TOKENS = 50_000
 
 _JOINED = "_entry_by_position"
+_PASSAGE = "_passage"
 
 
 def score_reviews(
@@ -26,11 +29,10 @@ def score_reviews(
 
     ``key`` names a column that identifies a row. ``split`` replaces the usual tokens of the text.
     """
-    text = F.col("review_text")
-    split = tokens(text) if split is None else split
+    split = tokens(F.col("review_text")) if split is None else split
     rows, entries_of = attach_lexicon(reviews, lower_each(split), lexicon, key)
-    score = compound_score(text, split, entries_of, rules)
-    return label_reviews(rows.withColumn("sentiment_compound", score).drop(_JOINED))
+    passages = rows.withColumn(_PASSAGE, read_passage(split, entries_of, rules))
+    return label_reviews(passages.withColumn("sentiment_compound", _score(rules)).drop(_JOINED, _PASSAGE))
 
 
 def attach_lexicon(rows: DataFrame, lowered: Column, lexicon: DataFrame, key: str) -> tuple[DataFrame, EntriesOf]:
@@ -73,3 +75,9 @@ def scoring_counts(deliveries: DataFrame) -> DataFrame:
         .groupBy("batch_id", "appid")
         .agg(F.count_if(~blank).alias("scored"), F.count_if(blank).alias("skipped"))
     )
+
+
+@functools.cache
+def _score(rules: Rules) -> Column:
+    """The rules as an expression. It is slow to build, and a stream needs it for every micro-batch."""
+    return compound_score(F.col("review_text"), F.col(_PASSAGE), rules)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.functions.scores import UNITS_PER_SCORE, score_units
+from playerpulse.functions.scores import SCORE_UNITS, UNITS_PER_SCORE
 from playerpulse.schemas import LABELS
 
 SCORES = ("n_scored", "score_sum")
@@ -17,26 +17,26 @@ VOTES = ("n_votes", "n_up")
 PLAYTIME = ("n_timed", "minutes_sum")
 
 _MEASURES = {
-    "n_reviews": lambda: F.count("*"),
-    "n_scored": lambda: F.count("sentiment_compound"),
-    "score_sum": lambda: sum_or_zero(score_units()),
-    "n_votes": lambda: F.count("voted_up"),
-    "n_up": lambda: F.count_if("voted_up"),
-    "n_down": lambda: F.count_if(~F.col("voted_up")),
-    "n_timed": lambda: F.count("playtime_at_review_minutes"),
-    "minutes_sum": lambda: sum_or_zero("playtime_at_review_minutes"),
-    **{label: lambda label=label: F.count_if(F.col("sentiment_label") == label) for label in LABELS},
+    "n_reviews": "count(*)",
+    "n_scored": "count(sentiment_compound)",
+    "score_sum": f"coalesce(sum({SCORE_UNITS}), 0)",
+    "n_votes": "count(voted_up)",
+    "n_up": "count_if(voted_up)",
+    "n_down": "count_if(NOT voted_up)",
+    "n_timed": "count(playtime_at_review_minutes)",
+    "minutes_sum": "coalesce(sum(playtime_at_review_minutes), 0)",
+    **{label: f"count_if(sentiment_label = '{label}')" for label in LABELS},
 }
 
 
 def measure(*names: str) -> list[Column]:
     """Aggregates that compute the named measures from reviews."""
-    return [_MEASURES[name]().alias(name) for name in names]
+    return [F.expr(f"{_MEASURES[name]} AS {name}") for name in names]
 
 
 def add_up(*names: str) -> list[Column]:
     """Aggregates that merge the named measures of finer groups."""
-    return [sum_or_zero(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
 def sum_or_zero(value: Column | str) -> Column:

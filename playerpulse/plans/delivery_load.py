@@ -15,7 +15,7 @@ from playerpulse.operators.scoring import score_reviews
 from playerpulse.operators.validation import GROUP_KEY, group_outcomes, is_valid, valid_rows, with_violations
 from playerpulse.sources.landing import read_deliveries
 from playerpulse.sources.store import ReviewStore, Transform
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import checkpoint, stage
 
 REJECTED_ROWS = "quarantine/deliveries"
 UNDECODABLE_MESSAGES = "quarantine/messages"
@@ -62,17 +62,21 @@ def bulk_load(
 ) -> DataFrame:
     """Backfill the store from JSON-lines dumps with the scored reviews of one language; return group outcomes."""
     store.create().insert_games(catalogue)
-    deliveries = set_aside_undecodable(store, read_deliveries(store.spark, files))
-    return load_whole_groups(store, filter_language(deliveries, language), lambda rows: score_reviews(rows, lexicon))
+    deliveries = filter_language(read_dumps(store, files), language)
+    return load_whole_groups(store, deliveries, lambda rows: score_reviews(rows, lexicon))
+
+
+def read_dumps(store: ReviewStore, files: str) -> DataFrame:
+    """The decodable deliveries of JSON-lines dumps. They are parsed once, into columns, so checks can skip the text."""
+    return set_aside_undecodable(store, stage(read_deliveries(store.spark, files)))
 
 
 def set_aside_undecodable(store: ReviewStore, decoded: DataFrame) -> DataFrame:
-    """Decode messages once, quarantine those that do not fit the schema, and return the others."""
-    rows = checkpoint(decoded)
-    broken = rows.where(present("undecodable")).select(F.col("undecodable").alias("message")).distinct()
+    """Quarantine the messages that did not fit the schema, and return the others."""
+    broken = decoded.where(present("undecodable")).select(F.col("undecodable").alias("message")).distinct()
     if not broken.isEmpty():
         store.table(UNDECODABLE_MESSAGES).add_missing(broken, ["message"])
-    return rows.where(~present("undecodable")).drop("undecodable")
+    return decoded.where(~present("undecodable")).drop("undecodable")
 
 
 def load_batches(

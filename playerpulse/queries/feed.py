@@ -6,7 +6,7 @@ from playerpulse.operators import deliveries, pages
 from playerpulse.operators.ordering import first_per_key
 from playerpulse.plans import crawl
 from playerpulse.queries._sandbox import as_files
-from playerpulse.reports import feed_health
+from playerpulse.reports import feed_health, store_health
 from playerpulse.sources.dataset import read_table, read_tables
 from playerpulse.sources.landing import read_pages
 from playerpulse.sources.recorded_feed import RecordedFeed
@@ -19,6 +19,11 @@ def game_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_per_key(read_table(spark, data_dir, "game_catalogue"), ["appid"], ["game_order"])
 
 
+def catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that are new, dropped, listed twice, renamed or in another genre in the list than in the store."""
+    return store_health.catalogue_drift(*read_tables(spark, data_dir, "game_catalogue", "games"))
+
+
 def read_review_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch and land each tracked game's newest pages, with retries, until they hold 100 reviews."""
     responses, catalogue = read_tables(spark, data_dir, "feed_responses", "game_catalogue")
@@ -65,6 +70,11 @@ def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.feed_coverage_gaps(*read_tables(spark, data_dir, "review_pages", "reviews"))
 
 
+def feed_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each further attempt rescues, and why the others fail."""
+    return feed_health.retry_outcomes(read_table(spark, data_dir, "feed_responses"))
+
+
 def filter_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries in the language that the lexicon covers."""
     english = deliveries.filter_language(read_table(spark, data_dir, "incoming_reviews"))

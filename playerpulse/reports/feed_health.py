@@ -1,4 +1,4 @@
-"""Early warnings about the feed: a payload that drifts, and a quota that loses reviews."""
+"""Early warnings about the feed: a payload that drifts, a quota that loses reviews, and requests that fail."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from playerpulse.functions.conditions import present
 from playerpulse.functions.entries import END_SECOND, epoch_seconds
 from playerpulse.functions.times import from_epoch_seconds
-from playerpulse.functions.variants import json_type
+from playerpulse.functions.variants import is_valid_document, json_type, parse_document
+from playerpulse.operators.chains import REQUEST_KEY
 from playerpulse.operators.joins import lookup_join
 from playerpulse.operators.pages import Paging, distinct_pages, page_entries, with_entries
 from playerpulse.workspace import checkpoint
@@ -57,3 +58,25 @@ def feed_coverage_gaps(pages: DataFrame, reviews: DataFrame, paging: Paging = Pa
         .withColumn("seen_until", F.greatest("stored_until", F.max("newest").over(earlier_runs)))
         .select(*spans.columns, "seen_until", has_gap.eqNullSafe(True).alias("has_gap"))
     )
+
+
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """Per attempt number, what became of the requests that still needed it, to choose how many attempts to allow."""
+    status = F.col("http_status")
+    outcome = (
+        F.when(status.isNull(), "timeouts")
+        .when(status >= 400, "error_statuses")
+        .when(is_valid_document(parse_document(F.col("body"))), "successes")
+        .otherwise("invalid_bodies")
+    )
+    attempts = checkpoint(responses.select(*REQUEST_KEY, "attempt", outcome.alias("outcome")))
+    successes = attempts.where(F.col("outcome") == "successes")
+    first_success = successes.groupBy(*REQUEST_KEY).agg(F.min("attempt").alias("succeeded_at"))
+    names = ("successes", "timeouts", "error_statuses", "invalid_bodies")
+    return (
+        attempts.join(first_success, list(REQUEST_KEY), "left")
+        .where(~present("succeeded_at") | (F.col("attempt") <= F.col("succeeded_at")))
+        .groupBy("attempt")
+        .agg(F.count("*").alias("requests"), *[F.count_if(F.col("outcome") == name).alias(name) for name in names])
+        .withColumn("success_rate", F.col("successes") / F.col("requests"))
+    )

@@ -42,6 +42,28 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return stack(profile(table, rows) for table, rows in tables.items())
 
 
+def catalogue_drift(catalogue: DataFrame, games: DataFrame) -> DataFrame:
+    """Where the hand-kept list and the stored games disagree. Loads never rename or remove a game, so this persists."""
+    first_listing = F.min_by(F.struct("game_name", "genre"), "game_order").alias("listed")
+    listings = catalogue.groupBy("appid").agg(first_listing, F.count("*").alias("n_listings"))
+    in_both = present("listed", "game_name")
+    findings = {
+        "not_stored": ~present("game_name"),
+        "no_longer_listed": ~present("listed"),
+        "listed_twice": F.col("n_listings") > 1,
+        "renamed": F.col("listed.game_name") != F.col("game_name"),
+        "other_genre": in_both & ~F.col("listed.genre").eqNullSafe(F.col("genre")),
+    }
+    return listings.join(games, "appid", "full").select(
+        "appid",
+        F.explode(names_of_true(findings)).alias("finding"),
+        F.col("game_name").alias("stored_name"),
+        F.col("listed.game_name").alias("listed_name"),
+        F.col("genre").alias("stored_genre"),
+        F.col("listed.genre").alias("listed_genre"),
+    )
+
+
 def store_integrity_audit(reviews: DataFrame) -> DataFrame:
     """One row for each stored review and each rule that loads intend but it breaks."""
     score, blank = F.col("sentiment_compound"), is_blank(F.col("review_text"))

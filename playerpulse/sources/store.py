@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playerpulse import schemas
 from playerpulse.functions.times import review_month, utc_now
@@ -122,6 +123,10 @@ class ReviewStore:
 
         self.rewrite_reviews(swap, shuffles=not few)
 
+    def compact(self) -> None:
+        """Lay all reviews out afresh. Late reviews add a small file to many old months with every load."""
+        self.rewrite_reviews(lambda reviews: reviews, shuffles=True)
+
     def check_unique_ids(self) -> None:
         """Raise if a loaded review is stored twice, which only a second writer can bring about."""
         ids = narrow_to(self.reviews().select("review_id"), self.added_reviews(), ["review_id"])
@@ -131,13 +136,9 @@ class ReviewStore:
     @staticmethod
     def lay_out(reviews: DataFrame) -> DataFrame:
         """Give rows the stored columns and deal them into files. The id splits a busy game over many."""
-        given = {"ingested_at": utc_now(), **{name: F.col(name) for name in reviews.columns}}
-        given["review_month"] = review_month()
-        columns = [
-            given.get(name, F.lit(None)).cast(sql_type).alias(name)
-            for name, sql_type in schemas.column_types(STORED_REVIEWS).items()
-        ]
-        return reviews.select(*columns).repartitionByRange(*_PARTITION_BY, "appid", "review_id")
+        stamped = reviews if "ingested_at" in reviews.columns else reviews.withColumn("ingested_at", utc_now())
+        stored = stamped.withColumn("review_month", review_month()).to(StructType.fromDDL(STORED_REVIEWS))
+        return stored.repartitionByRange(*_PARTITION_BY, "appid", "review_id")
 
 
 def first_unseen(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.operators.joins import join_null_safe
+from playerpulse.operators.joins import join_null_safe, narrow_to
 from playerpulse.sources.files import Folder
 
 _DECLARATION = "_table.json"
@@ -63,7 +63,7 @@ class Table:
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not there yet, which makes repeating a write harmless."""
         if self.exists():
-            rows = join_null_safe(rows, self.read().select(*keys), keys, "left_anti")
+            rows = join_null_safe(rows, narrow_to(self.read().select(*keys), rows, keys), keys, "left_anti")
         self.append(rows)
 
     @functools.cached_property

@@ -13,6 +13,7 @@ from playerpulse.plans.page_load import load_runs
 from playerpulse.schemas import SCORED_LANGUAGE
 from playerpulse.sources.store import ReviewStore
 from playerpulse.streaming.runner import run_stream
+from playerpulse.workspace import checkpoint
 
 
 def load_page_stream(
@@ -42,7 +43,7 @@ def load_delivery_stream(
     """Quarantine bad messages, and score and store the unseen reviews of one language."""
 
     def load(batch: DataFrame, _: int) -> None:
-        decoded = set_aside_undecodable(store, batch)
+        decoded = set_aside_undecodable(store, checkpoint(batch))
         load_valid_rows(store, decoded, lambda rows: score_reviews(rows, lexicon), language)
 
     run_stream(deliveries, f"{store.create().root}/progress/deliveries", load, every)

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.session import temporary_defaults
+from playerpulse.workspace import is_local
 
 # State has an entry for every review ever seen. It lives on disk, and a commit uploads only what changed.
 STATE_SETTINGS = {
@@ -23,9 +24,15 @@ def run_stream(stream: DataFrame, progress: str, write: Callable[[DataFrame, int
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write).outputMode("update").trigger(**trigger)
-    with temporary_defaults(stream.sparkSession, STATE_SETTINGS):
+    with temporary_defaults(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start(checkpointLocation=progress)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Partitions of state are never merged, so a single machine gets one per core and not Spark's usual 200."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | per_core if is_local(spark) else STATE_SETTINGS

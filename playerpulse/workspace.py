@@ -39,7 +39,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Cut lineage with a written table. Unlike a checkpoint it has a true size, which loops of joins need."""
+    """Cut lineage with a written table.
+
+    Unlike a checkpoint, it can be read by column, and the optimiser knows its true size, which a loop of joins needs.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

@@ -74,6 +74,15 @@ def test_a_drill_down_skips_other_months_and_filters_in_the_scan(spark, store):
     assert "EqualTo(appid,1)" in plan and "EqualTo(sentiment_label,negative)" in plan
 
 
+def test_compaction_keeps_every_value_in_fewer_files(spark, store):
+    for review_id in range(3):
+        store.append_reviews(deliveries(spark, delivery(review_id, review_id)))
+    before = store.reviews()
+    store.compact()
+    assert tuples(store.reviews()) == tuples(before)
+    assert (len(before.inputFiles()), len(store.reviews().inputFiles())) == (3, 1)
+
+
 def test_only_finished_versions_are_seen(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.publish(spark.range(1))
