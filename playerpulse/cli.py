@@ -1,6 +1,7 @@
 """The command line. A command that fails ends with an error status, and every command is safe to run again."""
 
 import argparse
+import functools
 import json
 import logging
 from collections.abc import Sequence
@@ -8,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse import schemas
-from playerpulse.operators.idioms import with_function_words
+from playerpulse.operators.idioms import score_with_idioms_and_emoji, with_function_words
 from playerpulse.operators.pages import Paging
+from playerpulse.operators.scoring import Scorer, score_reviews
 from playerpulse.plans import database_load, delivery_load, page_load, verification
 from playerpulse.plans.dashboard_refresh import refresh_dashboard
 from playerpulse.plans.rescore import rescore
@@ -34,6 +36,7 @@ OPTIONS = {
     "--store": {"required": True, "help": "root folder of the store"},
     "--catalogue": {"required": True, "help": "the tracked games, as Parquet or as .csv with a header"},
     "--lexicon": {"required": True, "help": "the word list, as .parquet or tab-separated text"},
+    "--idioms": {"action": "store_true", "help": "also score idioms, emoji and special words"},
     "--files": {"required": True, "help": "folder or glob of the input files"},
     "--out": {"required": True, "help": "folder for the output"},
     "--games": {"help": "existing Parquet games to start from"},
@@ -65,26 +68,26 @@ def daily(spark: SparkSession, args: Arguments) -> None:
     else:
         feed = RecordedFeed(spark.read.schema(schemas.FEED_RESPONSES).parquet(args.feed), args.attempts)
     store, paging = ReviewStore(spark, args.store), Paging(args.quota, args.page_size)
-    print(json.dumps(page_load.daily_run(store, feed, _catalogue(spark, args), _lexicon(spark, args), paging)))
+    print(json.dumps(page_load.daily_run(store, feed, _catalogue(spark, args), _scorer(spark, args), paging)))
 
 
 def load_pages(spark: SparkSession, args: Arguments) -> None:
     """Load the runs of JSON-lines pages that have landed since the last start."""
     store, paging = ReviewStore(spark, args.store), Paging(args.quota, args.page_size)
     pages = landing.read_pages(spark, args.files, streaming=True)
-    load_page_stream(store, pages, _catalogue(spark, args), _lexicon(spark, args), paging, args.every)
+    load_page_stream(store, pages, _catalogue(spark, args), _scorer(spark, args), paging, args.every)
 
 
 def load_messages(spark: SparkSession, args: Arguments) -> None:
     """Load the review messages that have landed since the last start."""
     deliveries = landing.read_deliveries(spark, args.files, streaming=True)
-    load_delivery_stream(ReviewStore(spark, args.store), deliveries, _lexicon(spark, args), args.language, args.every)
+    load_delivery_stream(ReviewStore(spark, args.store), deliveries, _scorer(spark, args), args.language, args.every)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Load JSON-lines dumps of reviews, each game's batch all or nothing."""
     store = ReviewStore(spark, args.store)
-    outcomes = delivery_load.bulk_load(store, args.files, _catalogue(spark, args), _lexicon(spark, args), args.language)
+    outcomes = delivery_load.bulk_load(store, args.files, _catalogue(spark, args), _scorer(spark, args), args.language)
     _show(outcomes.groupBy("status").count())
 
 
@@ -109,7 +112,7 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
 def monitor_sentiment(spark: SparkSession, args: Arguments) -> None:
     """Bring the sentiment summary of the store's games up to date with the review messages."""
     summary, games = GameSummary(spark, args.out), ReviewStore(spark, args.store).games()
-    summary.update(landing.read_deliveries(spark, args.files, streaming=True), games, _lexicon(spark, args), args.every)
+    summary.update(landing.read_deliveries(spark, args.files, streaming=True), games, _scorer(spark, args), args.every)
     _show(summary.read())
 
 
@@ -120,7 +123,7 @@ def import_lexicon(spark: SparkSession, args: Arguments) -> None:
 
 def rescore_store(spark: SparkSession, args: Arguments) -> None:
     """Score all stored reviews again, and show how the labels moved."""
-    _show(rescore(ReviewStore(spark, args.store), _lexicon(spark, args)))
+    _show(rescore(ReviewStore(spark, args.store), _scorer(spark, args)))
 
 
 def verify(spark: SparkSession, args: Arguments) -> None:
@@ -155,16 +158,19 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 COMMANDS = {
     "init": (init, "--store --games --reviews"),
-    "daily": (daily, "--store --catalogue --lexicon --feed --quota --page-size --attempts --language --connections"),
-    "load-pages": (load_pages, "--store --catalogue --lexicon --files --quota --page-size --every"),
-    "load-messages": (load_messages, "--store --lexicon --files --language --every"),
-    "backfill": (backfill, "--store --catalogue --lexicon --files --language"),
+    "daily": (
+        daily,
+        "--store --catalogue --lexicon --idioms --feed --quota --page-size --attempts --language --connections",
+    ),
+    "load-pages": (load_pages, "--store --catalogue --lexicon --idioms --files --quota --page-size --every"),
+    "load-messages": (load_messages, "--store --lexicon --idioms --files --language --every"),
+    "backfill": (backfill, "--store --catalogue --lexicon --idioms --files --language"),
     "merge": (merge, "--store --files"),
     "compact": (compact, "--store"),
     "monitor": (monitor, "table --files --out --every"),
-    "monitor-sentiment": (monitor_sentiment, "--store --lexicon --files --out --every"),
+    "monitor-sentiment": (monitor_sentiment, "--store --lexicon --idioms --files --out --every"),
     "import-lexicon": (import_lexicon, "--files --out"),
-    "rescore": (rescore_store, "--store --lexicon"),
+    "rescore": (rescore_store, "--store --lexicon --idioms"),
     "verify": (verify, "--store --out"),
     "dashboard": (dashboard, "--store --out"),
     "export": (export, "--store --url --connections"),
@@ -195,10 +201,12 @@ def _catalogue(spark: SparkSession, args: Arguments) -> DataFrame:
     return reader.parquet(args.catalogue)
 
 
-def _lexicon(spark: SparkSession, args: Arguments) -> DataFrame:
+def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
     if args.lexicon.endswith(".parquet"):
-        return spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
-    return landing.read_lexicon(spark, args.lexicon)
+        lexicon = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
+    else:
+        lexicon = landing.read_lexicon(spark, args.lexicon)
+    return functools.partial(score_with_idioms_and_emoji if args.idioms else score_reviews, lexicon=lexicon)
 
 
 def _show(rows: DataFrame) -> None:

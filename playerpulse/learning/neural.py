@@ -1,91 +1,93 @@
 """A small neural sentiment model: pretrained word vectors, fine-tuned end to end on the players' votes.
 
-The vectors are the first layer of a network that reads a review as a bag of words. They can come from any
-published model as a table. Without one, a skip-gram language model is pretrained on the reviews themselves.
+The vectors can come from any published model, as a table. Without one, a skip-gram language model is pretrained on
+the reviews themselves.
 """
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, Word2Vec
+import pyarrow as pa
+from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import is_held_out, publish_quality
-from playerpulse.learning.terms import english_terms
+from playerpulse.learning.network import add_output_layer, train_epoch, up_vote_chance
+from playerpulse.learning.terms import english_terms, unmarked
 from playerpulse.sources.tables import VersionedTable
 from playerpulse.workspace import checkpoint
 
+# The model has a vector for this many of the most used terms, however large the corpus.
+MAX_VOCABULARY = 10_000
+EPOCHS = 3
+
 
 def neural_sentiment_model(
-    reviews: DataFrame, folder: str, pretrained: DataFrame | None = None, vocabulary_size: int = 1_000, seed: int = 7
+    reviews: DataFrame, folder: str, pretrained: DataFrame | None = None, seed: int = 7
 ) -> DataFrame:
     """Fine-tune on the reviews that are not held out, and score every review. Blank ones stay unscored.
 
-    ``pretrained`` has a ``word`` and a ``vector`` array per row. The new ``folder`` receives the model, the
-    predictions, and held-out quality beside that of the stored score.
+    ``pretrained`` has one ``vector`` array per ``word``. The ``folder`` receives the model, the predictions, and
+    held-out quality beside that of the stored score.
     """
+    spark = reviews.sparkSession
     terms = F.coalesce(english_terms(F.col("review_text")), F.array()).alias("terms")
     held_out = is_held_out().alias("held_out")
     rows = checkpoint(reviews.select("review_id", held_out, "voted_up", "sentiment_compound", terms))
-    has_text = F.array_size("terms") > 0
-    model = _train(rows.where(has_text & ~F.col("held_out")), pretrained, vocabulary_size, seed)
-    scored, score = rows, F.lit(0.0)
-    if model:
-        model.save(f"{folder}/model")
-        scored = PipelineModel.load(f"{folder}/model").transform(rows)
-        score = 2 * vector_to_array(F.col("probability"))[1] - 1
-
-    scored = scored.select(*rows.columns, F.when(has_text, score).alias("neural_score")).drop("terms")
-    predictions = VersionedTable(reviews.sparkSession, f"{folder}/predictions").publish(scored).read()
+    training = rows.where(~F.col("held_out"))
+
+    score = F.lit(0.0)
+    if vectors := _starting_vectors(training, pretrained, seed):
+        saved = VersionedTable(spark, f"{folder}/model").publish(fine_tune(training, vectors, seed))
+        score = neural_score(F.col("terms"), saved.read())
+
+    scored = rows.withColumn("neural_score", F.when(F.array_size("terms") > 0, score)).drop("terms")
+    predictions = VersionedTable(spark, f"{folder}/predictions").publish(scored).read()
     publish_quality(predictions, folder, {"model": "neural_score", "stored_score": "sentiment_compound"})
     label = label_for(F.col("neural_score")).alias("neural_label")
     return predictions.select("review_id", "held_out", "voted_up", "neural_score", label)
 
 
-def pretrain_vectors(texts: DataFrame, vocabulary: list[str], size: int = 16, seed: int = 7) -> DataFrame:
-    """Learn a vector for each word of the vocabulary by predicting its neighbours in ``terms``. No votes are used."""
-    known = texts.select(F.filter("terms", constant_map(dict.fromkeys(vocabulary, True), "boolean")).alias("terms"))
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    skip_gram = Word2Vec(vectorSize=size, minCount=1, windowSize=2, numPartitions=tasks, seed=seed, inputCol="terms")
-    return skip_gram.fit(known).getVectors().withColumn("vector", vector_to_array(F.col("vector")))
+def fine_tune(texts: DataFrame, vectors: dict[str, list[float]], seed: int) -> DataFrame:
+    """Train on the rows that have a vote. The model is a table of numbered vectors, the last two without a term."""
+    vocabulary = sorted(vectors)
+    term_ids = _term_ids(F.col("terms"), vocabulary).alias("term_ids")
+    # A task reads its rows in a scrambled order, since a store keeps them sorted by label and game.
+    scrambled = texts.where(present("voted_up")).sortWithinPartitions(F.xxhash64("review_id"))
+    examples = checkpoint(scrambled.select(term_ids, "voted_up"))
+    parameters = add_output_layer(np.array([vectors[term] for term in vocabulary]), seed)
+    for _ in range(EPOCHS):
+        parameters = train_epoch(examples, parameters)
+    model = pa.table({"row": range(len(parameters)), "term": [*vocabulary, None, None], "vector": list(parameters)})
+    return texts.sparkSession.createDataFrame(model)
+
 
+def neural_score(terms: Column, model: DataFrame) -> Column:
+    """A saved model's score in [-1, 1] for a non-null array of ``english_terms``."""
+    table = model.toArrow().sort_by("row")
+    term_ids = _term_ids(terms, table["term"].drop_null().to_pylist())
+    return 2 * up_vote_chance(term_ids, np.array(table["vector"].to_pylist())) - 1
 
-def _train(texts: DataFrame, pretrained: DataFrame | None, vocabulary_size: int, seed: int) -> PipelineModel | None:
-    """The fine-tuned network, or None if there are no votes or no known words to learn from."""
-    voted = texts.where(present("voted_up")).withColumn("label", F.col("voted_up").cast("double"))
-    counts = texts.select(F.explode("terms").alias("word")).groupBy("word").count()
+
+def _starting_vectors(texts: DataFrame, pretrained: DataFrame | None, seed: int) -> dict[str, list[float]]:
+    """A vector for each term of the vocabulary. No votes are used."""
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    common = counts.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
     if pretrained is not None:
-        counts = counts.join(pretrained, "word", "left_semi")
-    uses = dict(counts.orderBy(F.desc("count"), "word").take(vocabulary_size))
-    vocabulary = list(uses)
-    if not vocabulary or voted.isEmpty():
-        return None
-
-    if pretrained is None:
-        pretrained = pretrain_vectors(texts, vocabulary, seed=seed)
-    vectors = dict(pretrained.where(F.col("word").isin(vocabulary)).groupBy("word").agg(F.min("vector")).collect())
-    embedding = np.array([vectors[word] for word in vocabulary])
-    # Rare words are amplified at the input. Otherwise the optimiser would hardly move their vectors.
-    gain = np.sqrt(max(uses.values()) / np.array(list(uses.values())))
-    weights = _starting_weights(embedding, gain, seed)
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts", binary=True),
-        Normalizer(inputCol="counts", outputCol="shares"),
-        ElementwiseProduct(scalingVec=DenseVector(gain), inputCol="shares", outputCol="features"),
-        MultilayerPerceptronClassifier(layers=[*embedding.shape, 2], initialWeights=weights, maxIter=15),
-    ]
-    return Pipeline(stages=stages).fit(voted)
-
-
-def _starting_weights(embedding: np.ndarray, gain: np.ndarray, seed: int) -> DenseVector:
-    """The network's weights, layer by layer with biases last: standardised word vectors, then a random head."""
-    hidden = embedding.shape[1]
-    first_layer = (embedding - embedding.mean(axis=0)) / (embedding.std() or 1.0) / gain[:, None]
-    head = np.random.default_rng(seed).normal(size=2 * hidden)
-    return DenseVector(np.concatenate([first_layer.ravel(), np.zeros(hidden), head, np.zeros(2)]))
+        known = common.join(pretrained, unmarked(F.col("term")) == F.col("word"))
+        return dict(known.select("term", "vector").collect())
+
+    if not (vocabulary := {row["term"]: True for row in common.collect()}):
+        return {}
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    skip_gram = Word2Vec(vectorSize=16, minCount=1, windowSize=2, numPartitions=tasks, seed=seed, inputCol="terms")
+    fitted = skip_gram.fit(texts.select(F.filter("terms", constant_map(vocabulary, "boolean")).alias("terms")))
+    return dict(fitted.getVectors().select("word", vector_to_array(F.col("vector"))).collect())
+
+
+def _term_ids(terms: Column, vocabulary: list[str]) -> Column:
+    id_of = constant_map({term: row for row, term in enumerate(vocabulary)}, "int")
+    return F.array_distinct(F.array_compact(F.transform(terms, id_of)))

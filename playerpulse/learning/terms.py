@@ -37,6 +37,11 @@ def english_terms(text: Column) -> Column:
     return bind(lower_each(tokens(text)), in_context)
 
 
+def unmarked(term: Column) -> Column:
+    """The token behind one of the ``english_terms``."""
+    return F.regexp_replace(term, "^(not:)?(but:)?", "")
+
+
 def multilingual_terms(text: Column) -> Column:
     """Words, symbols and their pairs. Where a script has no spaces, each character stands for a word."""
     piece = rf"[a-z]++(?![\p{{L}}\p{{M}}])|[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{So}}"

@@ -72,14 +72,14 @@ def _vocabulary(bags: DataFrame, min_reviews: float) -> list[str]:
 
 def _describe(assigned: DataFrame) -> DataFrame:
     """Each topic's size, and the words that are both common in its reviews and rare in the others."""
-    sizes = assigned.groupBy("topic").agg(F.count("*").alias("n_reviews"))
+    one_row_per_topic = F.broadcast(assigned.groupBy("topic").agg(F.count("*").alias("n_reviews")))
     mentions = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     elsewhere = F.sum("count").over(Window.partitionBy("word")) - F.col("count")
     other_reviews = assigned.agg(F.count("*")).scalar() - F.col("n_reviews")
     share = F.col("count") / F.col("n_reviews")
     rated = (
         mentions.withColumn("elsewhere", elsewhere)
-        .join(F.broadcast(sizes), "topic")
+        .join(one_row_per_topic, "topic")
         .withColumn("relevance", share * F.ln(share * (other_reviews + 1) / (F.col("elsewhere") + 1)))
     )
     return (

@@ -1,6 +1,7 @@
 """Lexicon-and-rule sentiment scoring."""
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,18 @@ from playerpulse.operators.joins import lookup_join
 INLINE_TOKENS_SETTING = "spark.playerpulse.maxInlineLexiconTokens"
 DEFAULT_INLINE_TOKENS = 50_000
 
+# Sets the score and label of reviews with distinct ids. Loads take one, so any model can stand in.
+Scorer = Callable[[DataFrame], DataFrame]
+
 _JOINED = "_entry_by_position"
 _PASSAGE = "_passage"
 
 
+def lexicon_scorer(lexicon: DataFrame) -> Scorer:
+    """The usual scorer: ``score_reviews`` with the given lexicon."""
+    return functools.partial(score_reviews, lexicon=lexicon)
+
+
 def score_reviews(
     reviews: DataFrame,
     lexicon: DataFrame,

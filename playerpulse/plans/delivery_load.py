@@ -11,10 +11,10 @@ from playerpulse.functions.times import utc_now
 from playerpulse.operators.deliveries import filter_language, latest_changes
 from playerpulse.operators.joins import join_null_safe, lookup_join, stack, where_key_in
 from playerpulse.operators.ordering import split_in_order
-from playerpulse.operators.scoring import score_reviews
+from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.validation import GROUP_KEY, group_outcomes, is_valid, valid_rows, with_violations
 from playerpulse.sources.landing import read_deliveries
-from playerpulse.sources.store import ReviewStore, Transform
+from playerpulse.sources.store import ReviewStore
 from playerpulse.workspace import checkpoint, stage
 
 REJECTED_ROWS = "quarantine/deliveries"
@@ -24,7 +24,7 @@ FINISHED_BATCHES = "reports/finished_batches"
 
 
 def load_valid_rows(
-    store: ReviewStore, deliveries: DataFrame, score: Transform | None = None, language: str | None = None
+    store: ReviewStore, deliveries: DataFrame, score: Scorer | None = None, language: str | None = None
 ) -> int:
     """Quarantine invalid rows, store the first valid row of each new id, and return how many were stored."""
     checked = with_violations(deliveries, store.games())
@@ -33,7 +33,7 @@ def load_valid_rows(
     return store.insert_reviews(filter_language(valid, language) if language else valid, ["arrival_no"], score)
 
 
-def load_whole_groups(store: ReviewStore, deliveries: DataFrame, score: Transform | None = None) -> DataFrame:
+def load_whole_groups(store: ReviewStore, deliveries: DataFrame, score: Scorer | None = None) -> DataFrame:
     """Load each game's batch all or nothing, and return the outcome of every such group.
 
     Failed groups are removed before repeats are, so they claim no id that another group could supply.
@@ -58,12 +58,12 @@ def group_report(store: ReviewStore, outcomes: DataFrame) -> DataFrame:
 
 
 def bulk_load(
-    store: ReviewStore, files: str, catalogue: DataFrame, lexicon: DataFrame, language: str = schemas.SCORED_LANGUAGE
+    store: ReviewStore, files: str, catalogue: DataFrame, score: Scorer, language: str = schemas.SCORED_LANGUAGE
 ) -> DataFrame:
     """Backfill the store from JSON-lines dumps with the scored reviews of one language; return group outcomes."""
     store.create().insert_games(catalogue)
     deliveries = filter_language(read_dumps(store, files), language)
-    return load_whole_groups(store, deliveries, lambda rows: score_reviews(rows, lexicon))
+    return load_whole_groups(store, deliveries, score)
 
 
 def read_dumps(store: ReviewStore, files: str) -> DataFrame:

@@ -19,7 +19,7 @@ from playerpulse.operators.pages import (
     distinct_pages,
     within_quota,
 )
-from playerpulse.operators.scoring import score_reviews
+from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.operators.validation import value_violations
 from playerpulse.plans.crawl import Feed, fetch_newest
@@ -39,8 +39,8 @@ ARRIVAL_ORDER = ("run_id", "game_order", "page_no", "pos")
 class Extract:
     """What a set of runs brought.
 
-    ``outcomes`` has a status and a count for every run and tracked game, ``candidates`` the reviews of the games
-    that did not fail, and ``malformed`` the entries that could not be read.
+    ``runs`` has their ids, ``outcomes`` a status and a count for every run and tracked game, ``candidates`` the
+    reviews of the games that did not fail, and ``malformed`` the entries that could not be read.
     """
 
     runs: DataFrame
@@ -50,7 +50,7 @@ class Extract:
 
 
 def daily_run(
-    store: ReviewStore, feed: Feed, catalogue: DataFrame, lexicon: DataFrame, paging: Paging = Paging()
+    store: ReviewStore, feed: Feed, catalogue: DataFrame, score: Scorer, paging: Paging = Paging()
 ) -> dict[str, int]:
     """Fetch every tracked game's newest reviews, store the unseen ones, and return the run's id and totals.
 
@@ -61,14 +61,15 @@ def daily_run(
     last_run = summary.read().agg(F.max("run_id")).first()[0] if summary.exists() else None
     run_id = (last_run or 0) + 1
 
+    logger.info("Fetching run %d.", run_id)
     pages = fetch_newest(feed, catalogue, store.table(f"landing/run-{run_id}"), run_id, paging)
-    load_runs(store, pages, catalogue, lexicon, paging)
+    load_runs(store, pages, catalogue, score, paging)
     totals = summary.read().where(F.col("run_id") == run_id).first()
     return totals.asDict() if totals else {**dict.fromkeys(summary.read().columns, 0), "run_id": run_id}
 
 
 def load_runs(
-    store: ReviewStore, pages: DataFrame, catalogue: DataFrame, lexicon: DataFrame, paging: Paging = Paging()
+    store: ReviewStore, pages: DataFrame, catalogue: DataFrame, score: Scorer, paging: Paging = Paging()
 ) -> int:
     """Load whole runs at once, with the effect of loading them in order, and return the reviews added.
 
@@ -77,8 +78,7 @@ def load_runs(
     """
     found = extract(pages, catalogue, paging)
     store.table(MALFORMED_ENTRIES).add_missing(found.malformed, ENTRY_KEY)
-    added = store.insert_reviews(found.candidates, ARRIVAL_ORDER, lambda rows: score_reviews(rows, lexicon))
-    logger.info("Added %d reviews to %s.", added, store.root)
+    added = store.insert_reviews(found.candidates, ARRIVAL_ORDER, score)
 
     report = checkpoint(load_report(found, where_key_in(store.added_reviews(), found.runs, "run_id")))
     store.table(LOAD_REPORT).add_missing(report, FETCH_KEY)

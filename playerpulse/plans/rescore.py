@@ -1,20 +1,20 @@
-"""Scoring the whole store again after the lexicon has changed."""
+"""Scoring the whole store again after the lexicon or the rules have changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.operators.scoring import score_reviews
+from playerpulse.operators.scoring import Scorer
 from playerpulse.sources.store import ReviewStore
 
 
-def rescore(store: ReviewStore, lexicon: DataFrame) -> DataFrame:
+def rescore(store: ReviewStore, score: Scorer) -> DataFrame:
     """Write a rescored version of all reviews, and return how labels and scores moved.
 
     The old values travel with each row into the new files, so the comparison needs no join of the two versions.
     """
     new_score, new_label = F.col("sentiment_compound"), F.col("sentiment_label")
     remember = {"old_score": F.col("sentiment_compound"), "old_label": F.col("sentiment_label")}
-    written = store.rewrite_reviews(lambda reviews: score_reviews(reviews.withColumns(remember), lexicon))
+    written = store.rewrite_reviews(lambda reviews: score(reviews.withColumns(remember)))
     return written.groupBy("old_label", new_label.alias("new_label")).agg(
         F.count("*").alias("n_reviews"),
         F.avg("old_score").alias("old_mean"),

@@ -8,6 +8,7 @@ from playerpulse.functions.conditions import present
 from playerpulse.operators import validation
 from playerpulse.operators.deliveries import reconcile
 from playerpulse.operators.joins import broadcast_if_small
+from playerpulse.operators.scoring import lexicon_scorer
 from playerpulse.plans import database_load, delivery_load, page_load
 from playerpulse.plans.watermark_load import extract_newer
 from playerpulse.queries._sandbox import as_files, own_store
@@ -26,7 +27,7 @@ def daily_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: fetch, parse, validate and score each tracked game's newest reviews, and add the unseen ones."""
     responses, catalogue, lexicon = read_tables(spark, data_dir, "feed_responses", "game_catalogue", "lexicon")
     store = own_store(spark, data_dir)
-    page_load.daily_run(store, RecordedFeed(responses), catalogue, lexicon)
+    page_load.daily_run(store, RecordedFeed(responses), catalogue, lexicon_scorer(lexicon))
     return store.added_reviews().select(*REVIEW_VALUES)
 
 
@@ -35,7 +36,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, catalogue, lexicon = read_tables(spark, data_dir, "review_pages", "game_catalogue", "lexicon")
     store = own_store(spark, data_dir)
     store.insert_games(catalogue)
-    page_load.load_runs(store, read_pages(spark, as_files(pages)), catalogue, lexicon)
+    page_load.load_runs(store, read_pages(spark, as_files(pages)), catalogue, lexicon_scorer(lexicon))
     return store.table(page_load.LOAD_REPORT).read()
 
 
@@ -48,7 +49,7 @@ def bulk_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from dump files: validate the English reviews, and score and add the unseen ones."""
     deliveries, catalogue, lexicon = read_tables(spark, data_dir, "incoming_reviews", "game_catalogue", "lexicon")
     store = own_store(spark, data_dir)
-    delivery_load.bulk_load(store, as_files(deliveries), catalogue, lexicon)
+    delivery_load.bulk_load(store, as_files(deliveries), catalogue, lexicon_scorer(lexicon))
     return store.added_reviews().select(*REVIEW_VALUES)
 
 

@@ -45,7 +45,7 @@ def rescore_stored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole store again from a lexicon file, and show how the labels move."""
     lexicon_file = new_folder(spark, "lexicon")
     write_lexicon(read_table(spark, data_dir, "lexicon"), lexicon_file)
-    return rescore(own_store(spark, data_dir), read_lexicon(spark, lexicon_file))
+    return rescore(own_store(spark, data_dir), scoring.lexicon_scorer(read_lexicon(spark, lexicon_file)))
 
 
 def sentiment_word_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

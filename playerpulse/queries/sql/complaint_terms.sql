@@ -4,7 +4,8 @@ WITH used AS (
 ),
 mentions AS (SELECT DISTINCT appid, n, m, review_id, unnest({{words}}) AS word FROM used),
 lifts AS (
-    SELECT appid, word, count(*) AS n_reviews, (sum(count(*)) OVER (PARTITION BY word) - count(*))::BIGINT AS n_elsewhere,
+    SELECT appid, word, count(*) AS n_reviews,
+           (sum(count(*)) OVER (PARTITION BY word) - count(*))::BIGINT AS n_elsewhere,
            (n_reviews * (m + 1)) / (n * (n_elsewhere + 1)) AS lift
     FROM mentions GROUP BY appid, word, n, m
 )

@@ -3,7 +3,8 @@ by_name AS (SELECT game_name, {{exact_mean}} AS mean FROM matched GROUP BY game_
 by_genre AS (SELECT genre, {{exact_mean}} AS mean FROM matched WHERE genre IS NOT NULL GROUP BY genre)
 SELECT count(*) AS total_reviews, avg(if(sentiment_label = 'positive', 1, 0)) AS positive_rate,
        nullif(corr(playtime_at_review_minutes, sentiment_compound), 'NaN') AS playtime_corr,
-       avg(((sentiment_label = 'positive') = voted_up)::INT) FILTER (sentiment_label IN ('positive', 'negative')) AS agreement_rate,
+       avg(((sentiment_label = 'positive') = voted_up)::INT)
+           FILTER (sentiment_label IN ('positive', 'negative')) AS agreement_rate,
        count(DISTINCT games.appid) AS games_compared, count(DISTINCT genre) AS genres_compared,
        count(game_name) / nullif(games_compared, 0) AS reviews_per_game,
        (SELECT game_name FROM by_name ORDER BY mean DESC, game_name LIMIT 1) AS best_game,

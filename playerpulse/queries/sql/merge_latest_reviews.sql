@@ -1,9 +1,12 @@
 WITH {{checked}},
-latest AS (SELECT * FROM checked WHERE valid QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrival_no DESC) = 1)
+latest AS (
+    SELECT * FROM checked WHERE valid QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrival_no DESC) = 1
+)
 SELECT review_id, appid, review_text, voted_up, votes_up, sentiment_compound, 'unchanged' AS outcome
 FROM reviews ANTI JOIN latest USING (review_id)
 UNION ALL
-SELECT review_id, appid, review_text, voted_up, votes_up::INT, NULL, 'inserted' FROM latest ANTI JOIN reviews USING (review_id)
+SELECT review_id, appid, review_text, voted_up, votes_up::INT, NULL, 'inserted'
+FROM latest ANTI JOIN reviews USING (review_id)
 UNION ALL
 SELECT review_id, r.appid, l.review_text, l.voted_up, l.votes_up::INT,
        if(l.review_text IS DISTINCT FROM r.review_text, NULL, sentiment_compound),

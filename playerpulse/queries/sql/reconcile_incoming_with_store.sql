@@ -3,7 +3,8 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY arrival_no DESC) = 1
 ),
 differences AS (
-    SELECT review_id, l.review_text IS DISTINCT FROM r.review_text AS in_text, l.voted_up IS DISTINCT FROM r.voted_up AS in_vote,
+    SELECT review_id, l.review_text IS DISTINCT FROM r.review_text AS in_text,
+           l.voted_up IS DISTINCT FROM r.voted_up AS in_vote,
            l.votes_up IS DISTINCT FROM r.votes_up AS in_helpful, l.appid IS DISTINCT FROM r.appid AS in_game
     FROM latest AS l JOIN reviews AS r USING (review_id)
 )

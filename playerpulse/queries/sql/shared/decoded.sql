@@ -18,12 +18,14 @@ fields AS (
            CASE WHEN json_exists(item, '$.language') THEN item ->> '$.language' ELSE '' END AS language,
            try_cast(item ->> '$.voted_up' AS BOOLEAN) AS voted_up,
            try_cast(item ->> '$.author.playtime_at_review' AS BIGINT) AS playtime_at_review_minutes,
-           CASE WHEN json_exists(item, '$.votes_up') THEN try_cast(item ->> '$.votes_up' AS BIGINT) ELSE 0 END AS votes_up
+           CASE WHEN json_exists(item, '$.votes_up')
+               THEN try_cast(item ->> '$.votes_up' AS BIGINT) ELSE 0 END AS votes_up
     FROM elements WHERE json_type(item) = 'OBJECT'
 ),
 entries AS MATERIALIZED (
     SELECT *,
-           CASE WHEN seconds <> 0 AND abs(seconds) < 1e12 THEN make_timestamp((seconds * 1e6)::BIGINT) END AS timestamp_created,
+           CASE WHEN seconds <> 0 AND abs(seconds) < 1e12
+               THEN make_timestamp((seconds * 1e6)::BIGINT) END AS timestamp_created,
            CASE WHEN time_type <> 'NULL' AND time_text <> ''
                      AND NOT coalesce(seconds >= -62135596800 AND seconds < 253402300800, false) THEN 'bad_timestamp'
                 WHEN review_id IS NULL THEN 'bad_id'
@@ -38,7 +40,8 @@ entries AS MATERIALIZED (
     FROM fields
 ),
 page_counts AS (
-    SELECT page_key, count(*) AS n_elements, count(entries.pos) AS n_objects, count(entries.pos) - count(reason) AS n_good
+    SELECT page_key, count(*) AS n_elements, count(entries.pos) AS n_objects,
+           count(entries.pos) - count(reason) AS n_good
     FROM elements LEFT JOIN entries USING (page_key, pos) GROUP BY page_key
 ),
 classified AS MATERIALIZED (

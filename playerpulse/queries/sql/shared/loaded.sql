@@ -12,7 +12,8 @@ outcomes AS (
     FROM fetched_rows GROUP BY run_id, appid
 ),
 added AS (
-    SELECT review_id, appid, review_text, language, voted_up, playtime_at_review_minutes, votes_up, timestamp_created, run_id
+    SELECT review_id, appid, review_text, language, voted_up, playtime_at_review_minutes, votes_up, timestamp_created,
+           run_id
     FROM fetched_rows JOIN outcomes USING (run_id, appid)
     WHERE status <> 'failed' AND review_id IS NOT NULL AND review_id NOT IN (SELECT review_id FROM reviews)
     QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY run_id, game_order, page_no, pos) = 1

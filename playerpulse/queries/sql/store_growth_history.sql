@@ -1,5 +1,6 @@
 WITH loaded AS (
-    SELECT *, ingested_at::DATE AS ingest_day, (epoch_us(ingested_at) - epoch_us(timestamp_created)) / 3.6e9 AS lag_hours
+    SELECT *, ingested_at::DATE AS ingest_day,
+           (epoch_us(ingested_at) - epoch_us(timestamp_created)) / 3.6e9 AS lag_hours
     FROM reviews WHERE ingested_at IS NOT NULL
 )
 SELECT ingest_day, count(*) OVER same_day AS n_added, median(lag_hours) OVER same_day AS median_lag_hours,

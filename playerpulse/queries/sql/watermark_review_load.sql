@@ -2,7 +2,8 @@ WITH used AS (SELECT * FROM incoming_reviews WHERE review_id IS NOT NULL AND app
 marks AS (
     SELECT *, greatest(
         (SELECT max(timestamp_created) FROM reviews WHERE reviews.appid = g.appid),
-        (SELECT max(timestamp_created) FROM used WHERE used.appid = g.appid AND used.batch_id < g.batch_id)) AS mark_before
+        (SELECT max(timestamp_created) FROM used
+            WHERE used.appid = g.appid AND used.batch_id < g.batch_id)) AS mark_before
     FROM (SELECT DISTINCT batch_id, appid FROM used) AS g
 ),
 decided AS (

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playerpulse.operators.scoring import lexicon_scorer
 from playerpulse.queries._sandbox import own_store, replay
 from playerpulse.queries.loads import REVIEW_VALUES
 from playerpulse.sources.dataset import read_table, read_tables
@@ -23,7 +24,7 @@ def run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, catalogue, lexicon = read_tables(spark, data_dir, "review_pages", "game_catalogue", "lexicon")
     store = own_store(spark, data_dir)
     for files in replay(pages, "run_id"):
-        load_page_stream(store, read_pages(spark, files, streaming=True), catalogue, lexicon)
+        load_page_stream(store, read_pages(spark, files, streaming=True), catalogue, lexicon_scorer(lexicon))
     return store.added_reviews().select(*REVIEW_VALUES, "run_id")
 
 
@@ -31,7 +32,7 @@ def stream_score_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode, validate and score review messages, and append the unseen ones to the store as they arrive."""
     store, lexicon = own_store(spark, data_dir), read_table(spark, data_dir, "lexicon")
     for deliveries in _delivery_streams(spark, data_dir):
-        load_delivery_stream(store, deliveries, lexicon)
+        load_delivery_stream(store, deliveries, lexicon_scorer(lexicon))
     shown = ("review_id", "arrival_no", "appid", "timestamp_created", "sentiment_compound", "sentiment_label")
     return store.added_reviews().select(*shown)
 
@@ -41,7 +42,7 @@ def stream_game_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     games, lexicon = read_tables(spark, data_dir, "games", "lexicon")
     summary = GameSummary(spark, new_folder(spark, "summary"))
     for deliveries in _delivery_streams(spark, data_dir):
-        summary.update(deliveries, games, lexicon)
+        summary.update(deliveries, games, lexicon_scorer(lexicon))
     return summary.read()
 
 

@@ -85,9 +85,10 @@ def complaint_terms(reviews: DataFrame, count: int = 10, min_reviews: int = 5) -
     # Within a game, lift is this ratio times a constant, so the game's size is joined only to the winners.
     ratio = F.col("n_reviews") / (F.col("n_elsewhere") + 1)
     winners = top_per_group(common, ["appid"], [ratio.desc(), "word"], count, "term_rank")
-    other_reviews = used.agg(F.count("*")).scalar() - F.col("count")
+    sizes = used.groupBy("appid").count()
+    other_reviews = sizes.agg(F.sum("count")).scalar() - F.col("count")
     return (
-        winners.join(used.groupBy("appid").count(), "appid")
+        winners.join(sizes, "appid")
         .withColumn("lift", ratio * (other_reviews + 1) / F.col("count"))
         .select("appid", "term_rank", "word", "n_reviews", "n_elsewhere", "lift")
     )

@@ -13,9 +13,11 @@ class Folder:
         self._jvm = spark._jvm
         self._system = self._child(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create(self) -> None:
-        """Make the folder and its parents if they are absent."""
-        self._system.mkdirs(self._child("."))
+    def absolute(self) -> str:
+        """The full path, with its file system. Raises if nothing is there."""
+        if not self.has("."):
+            raise FileNotFoundError(self.path)
+        return self._system.makeQualified(self._child(".")).toString()
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""

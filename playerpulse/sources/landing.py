@@ -1,4 +1,8 @@
-"""Text files that other systems hand over: JSON lines of pages or deliveries, and word lists."""
+"""Text files that other systems hand over: JSON lines of pages or deliveries, and word lists.
+
+A stream takes all new files into one micro-batch. A limit on files could split a drop, and so take a run in part or
+a later delivery before an earlier one.
+"""
 
 import uuid
 

@@ -1,5 +1,6 @@
 """The review store: a games dimension, a table of reviews, and the records that loads keep beside them."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,12 @@ from playerpulse import schemas
 from playerpulse.functions.times import review_month, utc_now
 from playerpulse.operators.joins import fits_broadcast, narrow_to
 from playerpulse.operators.ordering import first_per_key
+from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.validation import is_invalid_game
 from playerpulse.sources.tables import Table, VersionedTable
 from playerpulse.workspace import checkpoint
 
-Transform = Callable[[DataFrame], DataFrame]
+logger = logging.getLogger(__name__)
 
 STORED_REVIEWS = f"{schemas.REVIEWS}, {schemas.PROVENANCE}, review_month DATE"
 _PARTITION_BY = ("review_month",)
@@ -77,13 +79,14 @@ class ReviewStore:
             raise ValueError(f"{invalid} new games lack an id or a name, or have too long a name or genre.")
         if count:
             self._games.append(new)
+        logger.info("Added %d games to %s.", count, self.root)
         return count
 
     def unseen(self, candidates: DataFrame, order: Sequence[str]) -> DataFrame:
         """The first of the valid ``candidates`` for each id that is not stored."""
         return first_unseen(candidates, self.reviews(), order)
 
-    def append_reviews(self, unseen: DataFrame, score: Transform | None = None) -> int:
+    def append_reviews(self, unseen: DataFrame, score: Scorer | None = None) -> int:
         """Store unseen reviews, stamped with the time, and return their number.
 
         ``score`` runs last, so no effort goes into repeats and the work is spread as evenly as the files.
@@ -91,13 +94,14 @@ class ReviewStore:
         if count := unseen.count():
             rows = self.lay_out(unseen)
             self._reviews.current().append(_sort_for_files(score(rows) if score else rows))
+        logger.info("Added %d reviews to %s.", count, self.root)
         return count
 
-    def insert_reviews(self, candidates: DataFrame, order: Sequence[str], score: Transform | None = None) -> int:
+    def insert_reviews(self, candidates: DataFrame, order: Sequence[str], score: Scorer | None = None) -> int:
         """Store the first of the valid ``candidates`` for each new id, and return how many that were."""
         return self.append_reviews(self.unseen(candidates, order), score)
 
-    def rewrite_reviews(self, change: Transform, shuffles: bool = False) -> DataFrame:
+    def rewrite_reviews(self, change: Callable[[DataFrame], DataFrame], shuffles: bool = False) -> DataFrame:
         """Replace all reviews by ``change`` of them, in a new version that counts only once it is complete.
 
         Files that the store wrote are laid out already, and stay so unless the change ``shuffles`` them. The

@@ -31,6 +31,7 @@ class Table:
     def create(self, schema: str, partition_by: Sequence[str] = (), base: str | None = None) -> None:
         """Declare the table unless it exists. With ``base``, it starts as that Parquet data, read in place."""
         if not self.exists():
+            base = base and Folder(self.spark, base).absolute()
             declaration = {"schema": " ".join(schema.split()), "partition_by": list(partition_by), "base": base}
             self._folder.write_text(_DECLARATION, json.dumps(declaration, indent=2))
 

@@ -7,7 +7,7 @@ of any age is accepted once, and input that is delivered or replayed twice adds
 from pyspark.sql import DataFrame
 
 from playerpulse.operators.pages import Paging
-from playerpulse.operators.scoring import score_reviews
+from playerpulse.operators.scoring import Scorer
 from playerpulse.plans.delivery_load import load_valid_rows, set_aside_undecodable
 from playerpulse.plans.page_load import load_runs
 from playerpulse.schemas import SCORED_LANGUAGE
@@ -20,14 +20,14 @@ def load_page_stream(
     store: ReviewStore,
     pages: DataFrame,
     catalogue: DataFrame,
-    lexicon: DataFrame,
+    score: Scorer,
     paging: Paging = Paging(),
     every: str | None = None,
 ) -> None:
     """Load runs that have landed since the last start. Runs must land whole and in order."""
 
     def load(batch: DataFrame, _: int) -> None:
-        load_runs(store, batch, catalogue, lexicon, paging)
+        load_runs(store, batch, catalogue, score, paging)
 
     store.create().insert_games(catalogue)
     run_stream(pages, f"{store.root}/progress/pages", load, every)
@@ -36,7 +36,7 @@ def load_page_stream(
 def load_delivery_stream(
     store: ReviewStore,
     deliveries: DataFrame,
-    lexicon: DataFrame,
+    score: Scorer,
     language: str = SCORED_LANGUAGE,
     every: str | None = None,
 ) -> None:
@@ -44,6 +44,6 @@ def load_delivery_stream(
 
     def load(batch: DataFrame, _: int) -> None:
         decoded = set_aside_undecodable(store, checkpoint(batch))
-        load_valid_rows(store, decoded, lambda rows: score_reviews(rows, lexicon), language)
+        load_valid_rows(store, decoded, score, language)
 
     run_stream(deliveries, f"{store.create().root}/progress/deliveries", load, every)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.functions.times import is_late, review_day
-from playerpulse.operators.scoring import label_reviews, score_reviews
+from playerpulse.operators.scoring import Scorer, label_reviews
 from playerpulse.operators.tallies import SCORES, mean_score, measure, tally_by_name
 from playerpulse.schemas import LABELS, SCORED_LANGUAGE
 from playerpulse.sources.tables import VersionedTable
@@ -20,9 +20,10 @@ class GameSummary:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._progress = f"{folder}/progress"
-        self._totals = running_totals(spark, f"{folder}/summary", "game_name STRING", self._MEASURES)
+        # With only a row per game, the whole table is written for every micro-batch.
+        self._totals = running_totals(spark, f"{folder}/summary", "game_name STRING", self._MEASURES, fold_every=1)
 
-    def update(self, deliveries: DataFrame, games: DataFrame, lexicon: DataFrame, every: str | None = None) -> None:
+    def update(self, deliveries: DataFrame, games: DataFrame, score: Scorer, every: str | None = None) -> None:
         """Take in a stream of deliveries. Texts are scored first, so that state holds a number and not a text."""
 
         def add(firsts: DataFrame, batch: int) -> None:
@@ -31,8 +32,7 @@ class GameSummary:
         # A review in another language still takes its id, but is neither scored nor counted under a game.
         in_language = F.col("language") == SCORED_LANGUAGE
         relevant = deliveries.withColumns({name: F.when(in_language, F.col(name)) for name in ("appid", "review_text")})
-        scored = score_reviews(relevant, lexicon, "arrival_no")
-        run_stream(first_arrivals(scored, ["appid", "sentiment_compound"]), self._progress, add, every)
+        run_stream(first_arrivals(score(relevant), ["appid", "sentiment_compound"]), self._progress, add, every)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""

@@ -1,6 +1,7 @@
 import pytest
 
 from playerpulse import schemas
+from playerpulse.operators.scoring import lexicon_scorer
 from playerpulse.session import build_session
 from playerpulse.sources.store import ReviewStore
 from tests import awkward_data
@@ -33,6 +34,11 @@ def lexicon(spark):
     return frame(spark, schemas.LEXICON, awkward_data.LEXICON)
 
 
+@pytest.fixture(scope="session")
+def scorer(lexicon):
+    return lexicon_scorer(lexicon)
+
+
 @pytest.fixture(scope="session")
 def catalogue(spark):
     return frame(spark, schemas.CATALOGUE, [(10, 1, "Alpha", "puzzle"), (20, 2, "Beta", None)])

@@ -4,11 +4,12 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from playerpulse import schemas
-from playerpulse.learning import calibration, clusters, neural, topics, vote_models
+from playerpulse.learning import calibration, clusters, network, neural, topics, vote_models
 from playerpulse.queries import models as queries
 from playerpulse.sources.dataset import read_table, read_tables
 from playerpulse.sources.tables import VersionedTable
@@ -68,6 +69,20 @@ def test_the_neural_model_scores_the_whole_store(spark):
     assert held_out_auc(predictions, "neural_score") > 0.72
 
 
+def test_the_gradient_of_the_network_matches_finite_differences():
+    batch = pa.record_batch({"term_ids": [[0, 2], [], [2]], "voted_up": [True, False, False]})
+    parameters = np.random.default_rng(0).normal(size=(5, 3))
+
+    def loss(values: np.ndarray) -> float:
+        chance = network.forward(values, batch["term_ids"])[1]
+        return -np.log(np.where(batch["voted_up"], chance, 1 - chance)).sum()
+
+    nudges = 1e-6 * np.eye(parameters.size).reshape(-1, *parameters.shape)
+    measured = np.reshape([(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges], (5, 3))
+    rows, gradient = network.loss_gradient(parameters, batch)
+    assert rows.tolist() == [0, 2, -2, -1] and gradient == pytest.approx(measured[rows], abs=1e-7)
+
+
 def test_given_word_vectors_are_fine_tuned(spark, tmp_path):
     # Both words start from the same vector, so only changing the vectors can tell them apart.
     vectors = spark.sql("SELECT word, array(1.0D, 0.5D) AS vector FROM VALUES ('fun'), ('dull') AS words(word)")

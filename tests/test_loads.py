@@ -5,7 +5,6 @@ from datetime import timedelta
 import pytest
 
 from playerpulse import schemas
-from playerpulse.operators.scoring import score_reviews
 from playerpulse.plans import delivery_load, page_load
 from playerpulse.plans.rescore import rescore
 from playerpulse.plans.watermark_load import extract_newer
@@ -27,23 +26,23 @@ def feed(spark):
     return RecordedFeed(frame(spark, schemas.FEED_RESPONSES, [(n, "*", 1, 200, text) for n, text in bodies.items()]))
 
 
-def test_a_daily_run_isolates_a_failed_game_and_a_second_adds_nothing(spark, feed, catalogue, lexicon, tmp_path):
+def test_a_daily_run_isolates_a_failed_game_and_a_second_adds_nothing(spark, feed, catalogue, scorer, tmp_path):
     store = ReviewStore(spark, tmp_path)
-    assert page_load.daily_run(store, feed, catalogue, lexicon) == FIRST_RUN
+    assert page_load.daily_run(store, feed, catalogue, scorer) == FIRST_RUN
     stored = tuples(store.reviews())
     assert tuples(store.reviews(), "review_id", "appid", "sentiment_label") == [(1, 2, "negative"), (3, 2, None)]
     assert tuples(store.table(page_load.MALFORMED_ENTRIES).read()) == [(1, 2, 1, 1, "oops", "bad_id")]
     assert tuples(store.table(page_load.LOAD_REPORT).read()) == [(1, 1, "failed", 2, 0, 0), (1, 2, "ok", 3, 2, 1)]
 
-    assert page_load.daily_run(store, feed, catalogue, lexicon) == {**FIRST_RUN, "run_id": 2, "total_inserted": 0}
+    assert page_load.daily_run(store, feed, catalogue, scorer) == {**FIRST_RUN, "run_id": 2, "total_inserted": 0}
     assert tuples(store.reviews()) == stored
 
 
-def test_a_daily_run_stopped_after_its_insert_is_completed_with_true_counts(store, feed, catalogue, lexicon):
+def test_a_daily_run_stopped_after_its_insert_is_completed_with_true_counts(store, feed, catalogue, scorer):
     with stop_at(page_load, "load_report"), pytest.raises(Interrupted):
-        page_load.daily_run(store, feed, catalogue, lexicon)
+        page_load.daily_run(store, feed, catalogue, scorer)
     assert store.reviews().count() == 2
-    assert page_load.daily_run(store, feed, catalogue, lexicon) == FIRST_RUN
+    assert page_load.daily_run(store, feed, catalogue, scorer) == FIRST_RUN
     assert (store.reviews().count(), store.table(page_load.MALFORMED_ENTRIES).read().count()) == (2, 1)
 
 
@@ -58,12 +57,12 @@ def test_a_failed_group_is_recorded_once_and_claims_no_id(spark, store):
     assert tuples(rejected, "arrival_no", "reasons") == [(1, ["group_failed"]), (2, broken_rules)]
 
 
-def test_a_backfill_quarantines_lines_that_it_cannot_decode(store, catalogue, lexicon, tmp_path):
+def test_a_backfill_quarantines_lines_that_it_cannot_decode(store, catalogue, scorer, tmp_path):
     # The damaged lines are made up for this test.
     damaged = ['{"arrival_no": 2, "review_id": 2, "language": "english", "votes_up": "many"}', "{cut off"]
     sound = '{"arrival_no": 1, "batch_id": 1, "review_id": 1, "language": "english", "review_text": "fun"}'
     (tmp_path / "dump.jsonl").write_text("\n".join([sound, "", *damaged]))
-    delivery_load.bulk_load(store, str(tmp_path / "dump.jsonl"), catalogue, lexicon)
+    delivery_load.bulk_load(store, str(tmp_path / "dump.jsonl"), catalogue, scorer)
     assert tuples(store.reviews(), "review_id", "sentiment_label") == [(1, "positive")]
     assert tuples(store.table(delivery_load.UNDECODABLE_MESSAGES).read()) == list(zip(damaged))
 
@@ -80,9 +79,9 @@ def test_a_resumed_load_adds_only_what_is_missing(spark, store):
     assert tuples(delivery_load.batch_report(store)) == [(0, 6, 0, 6, 0, 6), (1, 7, 1, 3, 3, 9)]
 
 
-def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, store, lexicon):
+def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, store, scorer):
     originals = deliveries(spark, *[delivery(n, n) for n in (1, 2, 3)])
-    store.append_reviews(originals, lambda rows: score_reviews(rows, lexicon))
+    store.append_reviews(originals, scorer)
     before = tuples(store.reviews())
     edits = deliveries(spark, delivery(4, 1, review_text=None, appid=2), delivery(5, 2, voted_up=False), delivery(6, 4))
     with stop_at(Table, "create"), pytest.raises(Interrupted):
@@ -101,10 +100,10 @@ def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, stor
     assert tuples(store.reviews()) == merged
 
 
-def test_rescoring_changes_only_score_and_label(spark, awkward_dir, lexicon, tmp_path):
+def test_rescoring_changes_only_score_and_label(spark, awkward_dir, scorer, tmp_path):
     store = ReviewStore(spark, tmp_path).create(base_reviews=f"{awkward_dir}/reviews.parquet")
-    expected = records(score_reviews(store.reviews(), lexicon).drop("review_month").orderBy("review_id"))
-    rescore(store, lexicon)
+    expected = records(scorer(store.reviews()).drop("review_month").orderBy("review_id"))
+    rescore(store, scorer)
     assert records(store.reviews().drop("review_month").orderBy("review_id")) == expected
 
 

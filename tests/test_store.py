@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playerpulse import schemas
@@ -74,6 +75,20 @@ def test_a_drill_down_skips_other_months_and_filters_in_the_scan(spark, store):
     assert "EqualTo(appid,1)" in plan and "EqualTo(sentiment_label,negative)" in plan
 
 
+def test_a_store_cannot_start_from_data_that_is_not_there(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        ReviewStore(spark, tmp_path).create(base_games=str(tmp_path / "mistyped"))
+
+
+def test_files_are_sorted_by_label_and_game(spark, store, scorer):
+    rows = [delivery(n, n, appid=n % 2 + 1, review_text=("good", "bad", "game")[n % 3]) for n in range(30)]
+    store.append_reviews(deliveries(spark, *rows), scorer)
+    (file,) = Path(store.root, "reviews").rglob("*.parquet")
+    written = pq.ParquetFile(file).read()
+    order = list(zip(written["sentiment_label"].to_pylist(), written["appid"].to_pylist()))
+    assert len(set(order)) == 6 and order == sorted(order)
+
+
 def test_compaction_keeps_every_value_in_fewer_files(spark, store):
     for review_id in range(3):
         store.append_reviews(deliveries(spark, delivery(review_id, review_id)))

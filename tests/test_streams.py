@@ -44,11 +44,11 @@ def test_a_late_review_revises_its_day_and_a_replayed_batch_counts_once(spark, l
     assert tuples(restarted.read()) == [(1, LONG_AGO.date(), 2, 1, 1, 2), (1, NOON.date(), 1, 1, 0, 0)]
 
 
-def test_a_review_first_seen_in_another_language_never_enters_the_summary(spark, land, store, lexicon, tmp_path):
+def test_a_review_first_seen_in_another_language_never_enters_the_summary(spark, land, store, scorer, tmp_path):
     summary = GameSummary(spark, str(tmp_path))
     assert summary.read().isEmpty()
-    summary.update(land(delivery(1, 1, language="french"), delivery(2, 2)), store.games(), lexicon)
-    summary.update(land(delivery(3, 1), delivery(4, 3, review_text=" ")), store.games(), lexicon)
+    summary.update(land(delivery(1, 1, language="french"), delivery(2, 2)), store.games(), scorer)
+    summary.update(land(delivery(3, 1), delivery(4, 3, review_text=" ")), store.games(), scorer)
     assert tuples(summary.read()) == [("Alpha", 2, 0.4588, 1, 0, 0)]
 
 
@@ -76,20 +76,20 @@ def test_edits_are_numbered_across_restarts_and_logged_once(spark, land, tmp_pat
     ]
 
 
-def test_messages_are_stored_and_quarantined_once_despite_a_crash(land, store, lexicon):
+def test_messages_are_stored_and_quarantined_once_despite_a_crash(land, store, scorer):
     stream = land(delivery(1, 1, appid=404), delivery(2, 1, language="french"), delivery(3, 1), delivery(4, 1))
-    crash_after(ReviewStore, "append_reviews", lambda: load_delivery_stream(store, stream, lexicon))
-    load_delivery_stream(store, stream, lexicon)
+    crash_after(ReviewStore, "append_reviews", lambda: load_delivery_stream(store, stream, scorer))
+    load_delivery_stream(store, stream, scorer)
     assert tuples(store.reviews(), "review_id", "arrival_no", "sentiment_label") == [(1, 3, "positive")]
     assert tuples(store.table(delivery_load.REJECTED_ROWS).read(), "arrival_no", "reasons") == [(1, ["unknown_game"])]
 
 
-def test_a_redelivered_run_adds_nothing(spark, store, catalogue, lexicon, tmp_path):
+def test_a_redelivered_run_adds_nothing(spark, store, catalogue, scorer, tmp_path):
     folder = DropFolder(spark, tmp_path / "pages")
     first, second = page(body([entry(1)])), page(body([entry(1, review="edited"), entry(2)]), run_id=2)
     for runs in ([first], [first, second]):
         folder.drop(frame(spark, schemas.PAGES, runs))
-        load_page_stream(store, read_pages(spark, folder.files, streaming=True), catalogue, lexicon)
+        load_page_stream(store, read_pages(spark, folder.files, streaming=True), catalogue, scorer)
     assert tuples(store.reviews(), "review_id", "run_id", "review_text") == [(1, 1, "good"), (2, 2, "good")]
     assert tuples(store.table(page_load.RUN_SUMMARY).read()) == [(1, 1, 1, 2, 0), (2, 2, 1, 2, 0)]
 
