@@ -49,7 +49,7 @@ OPTIONS = {
     "--language": {"default": schemas.SCORED_LANGUAGE, "help": "language of the reviews to take"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--url": {"required": True, "help": "JDBC URL; the settings spark.playerpulse.jdbc.* give user and password"},
-    "--data": {"required": True, "help": "folder of input tables"},
+    "--data": {"required": True, "help": "a store, or a folder of input tables"},
     "--save": {"help": "write the result here as Parquet instead of showing its first rows"},
     "table": {"choices": list(MONITORS)},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -148,7 +148,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query on a folder of tables."""
+    """Run a named query on a store or a folder of tables."""
     result = named_queries()[args.name](spark, args.data)
     if args.save:
         result.write.parquet(args.save)

@@ -24,14 +24,13 @@ def tokens(text: Column, phrases: Iterable[str] = ()) -> Column:
     A token keeps its punctuation when under three characters would remain, so emoticons survive. Each of
     ``phrases`` is read as a single token, in any case, where single spaces separate its words.
     """
-    plain_word = r"\p{Alpha}++(?= )"
-    choices = [plain_word, f"{_CORE}{_VISIBLE}+{_CORE}", f"{_VISIBLE}+"]
+    choices = [f"{_CORE}{_VISIBLE}+{_CORE}", f"{_VISIBLE}+"]
     strippable = f"{_VISIBLE}{{2,}}{_CORE}"
     if spellings := "|".join(map(re.escape, sorted(phrases, key=len, reverse=True))):
         phrase = rf"(?i:{spellings})(?=\p{{Punct}}*+(?!{_VISIBLE}))"
         choices.insert(0, phrase)
         strippable += f"|{phrase}"
-    pattern = rf"(?:\p{{Punct}}++(?={strippable}))?({'|'.join(choices)})\p{{Punct}}*+ ?"
+    pattern = rf"(?:\p{{Punct}}++(?={strippable}))?({'|'.join(choices)})\p{{Punct}}* *"
     return F.regexp_extract_all(text, F.lit(pattern), 1)
 
 

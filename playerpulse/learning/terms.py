@@ -44,6 +44,6 @@ def unmarked(term: Column) -> Column:
 
 def multilingual_terms(text: Column) -> Column:
     """Words, symbols and their pairs. Where a script has no spaces, each character stands for a word."""
-    piece = rf"[a-z]++(?![\p{{L}}\p{{M}}])|[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{So}}"
+    piece = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|\p{{So}}"
     pieces = F.regexp_extract_all(F.lower(text), F.lit(piece), 0)
     return bind(pieces, lambda bound: F.concat(bound, adjacent_pairs(bound)))

@@ -64,10 +64,12 @@ def lookup_join(
 def narrow_to(table: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, as a large table is read, nearly all rows whose key is not in ``probe``. The caller still joins.
 
-    A day's delivery then meets the whole history without shuffling it. The probe's keys, which must have the
-    table's types, set four bits each in a Bloom filter, so at most ``FILTER_WORDS`` rows are ever broadcast.
+    A day's delivery then meets the whole history without shuffling it. The probe's keys set four bits each in a
+    Bloom filter, so however many they are, at most ``FILTER_WORDS`` rows are broadcast.
     """
-    code = f"xxhash64({', '.join(keys)})"
+    # A hash depends on the type, so both sides hash the keys as the table stores them.
+    typed_keys = [f"try_cast({key} AS {table.schema[key].dataType.simpleString()})" for key in keys]
+    code = f"xxhash64({', '.join(typed_keys)})"
     word = F.expr(f"pmod({code}, {FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {shift}) & 63))" for shift in (40, 46, 52, 58)))
     bloom = probe.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse import schemas
 from playerpulse.session import configure
+from playerpulse.sources.store import ReviewStore
 
 TABLES = {
     "games": schemas.GAMES,
@@ -23,8 +24,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of ``TABLES`` with its declared schema."""
-    return configure(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read one of ``TABLES`` with its declared schema. If the folder is a store, games and reviews are its own."""
+    store = ReviewStore(configure(spark), data_dir)
+    stored = {"games": store.games, "reviews": store.reviews}
+    if name in stored and store.exists():
+        return stored[name]()
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -46,6 +46,10 @@ class ReviewStore:
             self._reviews.draft().create(STORED_REVIEWS, _PARTITION_BY, base_reviews)
         return self
 
+    def exists(self) -> bool:
+        """Whether the store has been created."""
+        return self._games.exists()
+
     def table(self, name: str) -> Table:
         """A table inside the store's folder, such as a quarantine or a report."""
         return Table(self.spark, f"{self.root}/{name}")

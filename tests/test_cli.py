@@ -35,6 +35,8 @@ def test_a_daily_run_fills_a_store_that_can_be_verified_and_published(spark, tmp
     assert {"games", "summary", "sample", "agreement"} <= set(capsys.readouterr().out.splitlines())
     cards = read_dashboard_table(spark, str(tmp_path / "dashboard"), "cards")
     assert cards.where("all_games").first().total_reviews == inserted
+    run("query", "kpi_cards", data=store, save=tmp_path / "cards")
+    assert spark.read.parquet(str(tmp_path / "cards")).first().total_reviews == inserted
     assert set(store.rglob("*")) == files
 
 

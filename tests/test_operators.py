@@ -36,7 +36,7 @@ def test_a_lookup_too_large_to_broadcast_is_split_by_hot_keys(spark, rows, monke
 @pytest.mark.parametrize(("words", "most_strays"), [(joins.FILTER_WORDS, 0), (128, 5_000)], ids=["roomy", "crowded"])
 def test_narrowing_keeps_every_match_and_few_other_rows(spark, monkeypatch, words, most_strays):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    probe = spark.range(-50_000, 50_000, 100)
+    probe = spark.range(-50_000, 50_000, 100).select(F.col("id").cast("int"))
     kept = set(tuples(joins.narrow_to(spark.range(-50_000, 50_000), probe, ["id"])))
     assert kept >= set(tuples(probe)) and len(kept) - probe.count() <= most_strays
 
