@@ -3,6 +3,7 @@
 import functools
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -59,7 +60,9 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, declaring the table from their schema if it is new."""
         self.create(_nullable_ddl(rows))
-        rows.write.mode("append").partitionBy(*self._declaration["partition_by"]).parquet(self.path)
+        # Without an attempt id of its own, a write would also commit the finished tasks of a job that was killed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*self._declaration["partition_by"]).parquet(self.path)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not there yet, which makes repeating a write harmless."""

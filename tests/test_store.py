@@ -98,6 +98,13 @@ def test_compaction_keeps_every_value_in_fewer_files(spark, store):
     assert (len(before.inputFiles()), len(store.reviews().inputFiles())) == (3, 1)
 
 
+def test_tasks_that_a_killed_job_left_behind_are_not_adopted(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "_temporary/0/task_202503010900_0001_m_000000"))
+    table = Table(spark, tmp_path)
+    table.append(spark.range(5))
+    assert table.read().count() == 5
+
+
 def test_only_finished_versions_are_seen(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     table.publish(spark.range(1))
