@@ -6,8 +6,9 @@ a later delivery before an earlier one.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playerpulse import schemas
 from playerpulse.sources.files import Folder
@@ -35,27 +36,28 @@ class DropFolder:
 
 def read_pages(spark: SparkSession, files: str, streaming: bool = False) -> DataFrame:
     """Read landed pages. A line that is no page record means a damaged file and stops the job."""
-    reader = spark.readStream if streaming else spark.read
-    return reader.schema(schemas.PAGES).option("mode", "FAILFAST").json(files)
+    return _reader(spark, streaming).schema(schemas.PAGES).option("mode", "FAILFAST").json(files)
 
 
 def read_deliveries(spark: SparkSession, files: str, streaming: bool = False) -> DataFrame:
     """Read dump or message files with one delivered review per line."""
-    return decode_deliveries((spark.readStream if streaming else spark.read).text(files))
+    return decode_deliveries(_reader(spark, streaming).text(files))
 
 
 def decode_deliveries(messages: DataFrame) -> DataFrame:
     """Decode the JSON message in the column ``value``, which file and message-bus sources both provide.
 
-    A message that does not fit the schema keeps its text in ``undecodable`` and has no ``review_id``, so loads
-    quarantine it and nothing counts it.
+    A message that does not fit the schema, or has no place in the order of arrival, keeps its text in
+    ``undecodable`` and has no ``review_id``. Loads quarantine it, and nothing counts it.
     """
     text = F.col("value").cast("string")
     schema = f"{schemas.DELIVERIES}, undecodable STRING"
     decoded = F.from_json(text, schema, {"columnNameOfCorruptRecord": "undecodable"})
     # Expanding through a generator keeps later filters from being rewritten into further parses of the message.
-    rows = messages.where(F.trim(text) != "").select(F.inline(F.array(decoded)))
-    return rows.withColumn("review_id", F.when(F.col("undecodable").isNull(), F.col("review_id")))
+    rows = messages.where(F.trim(text) != "").select("value", F.inline(F.array(decoded)))
+    sound = F.col("undecodable").isNull() & F.col("arrival_no").isNotNull()
+    marked = rows.withColumns({"review_id": F.when(sound, F.col("review_id")), "undecodable": F.when(~sound, text)})
+    return marked.drop("value")
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
@@ -73,3 +75,8 @@ def read_word_ratings(spark: SparkSession, path: str) -> DataFrame:
 def write_lexicon(lexicon: DataFrame, path: str) -> None:
     """Export a lexicon in the form that ``read_lexicon`` takes, for people to edit."""
     lexicon.select(F.concat_ws("\t", "token", "kind", "valence")).write.text(path)
+
+
+def _reader(spark: SparkSession, streaming: bool) -> DataFrameReader | DataStreamReader:
+    # By default a stream would silently pass over files that were written a week before the newest one.
+    return spark.readStream.option("maxFileAge", "36500d") if streaming else spark.read

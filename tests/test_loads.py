@@ -59,7 +59,11 @@ def test_a_failed_group_is_recorded_once_and_claims_no_id(spark, store):
 
 def test_a_backfill_quarantines_lines_that_it_cannot_decode(store, catalogue, scorer, tmp_path):
     # The damaged lines are made up for this test.
-    damaged = ['{"arrival_no": 2, "review_id": 2, "language": "english", "votes_up": "many"}', "{cut off"]
+    damaged = [
+        '{"arrival_no": 2, "review_id": 2, "language": "english", "votes_up": "many"}',
+        '{"review_id": 3, "language": "english"}',
+        "{cut off",
+    ]
     sound = '{"arrival_no": 1, "batch_id": 1, "review_id": 1, "language": "english", "review_text": "fun"}'
     (tmp_path / "dump.jsonl").write_text("\n".join([sound, "", *damaged]))
     delivery_load.bulk_load(store, str(tmp_path / "dump.jsonl"), catalogue, scorer)

@@ -1,5 +1,7 @@
 """Streams give the same result however their input is cut, and after a crash inside a micro-batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -44,6 +46,17 @@ def test_a_late_review_revises_its_day_and_a_replayed_batch_counts_once(spark, l
     assert tuples(restarted.read()) == [(1, LONG_AGO.date(), 2, 1, 1, 2), (1, NOON.date(), 1, 1, 0, 0)]
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_read(spark, land, tmp_path):
+    votes = DailyVotes(spark, str(tmp_path / "votes"))
+    votes.update(land(delivery(1, 1)))
+    seen = set(tmp_path.glob("messages/*/*.json"))
+    stream = land(delivery(2, 2))
+    for file in set(tmp_path.glob("messages/*/*.json")) - seen:
+        os.utime(file, (LONG_AGO.timestamp(),) * 2)
+    votes.update(stream)
+    assert tuples(votes.read(), "n_reviews") == [(2,)]
+
+
 def test_a_review_first_seen_in_another_language_never_enters_the_summary(spark, land, store, scorer, tmp_path):
     summary = GameSummary(spark, str(tmp_path))
     assert summary.read().isEmpty()
