@@ -17,6 +17,7 @@ from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import is_held_out, publish_quality
 from playerpulse.learning.network import add_output_layer, train_epoch, up_vote_chance
 from playerpulse.learning.terms import english_terms, unmarked
+from playerpulse.operators.ordering import most_frequent
 from playerpulse.sources.tables import VersionedTable
 from playerpulse.workspace import checkpoint
 
@@ -75,7 +76,7 @@ def neural_score(terms: Column, model: DataFrame) -> Column:
 def _starting_vectors(texts: DataFrame, pretrained: DataFrame | None, seed: int) -> dict[str, list[float]]:
     """A vector for each term of the vocabulary. No votes are used."""
     counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = counts.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
+    common = most_frequent(counts, "term", "count", MAX_VOCABULARY)
     if pretrained is not None:
         known = common.join(pretrained, unmarked(F.col("term")) == F.col("word"))
         return dict(known.select("term", "vector").collect())

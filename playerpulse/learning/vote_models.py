@@ -13,6 +13,7 @@ from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import has_text_and_vote, is_held_out, publish_quality
 from playerpulse.learning.terms import english_terms, multilingual_terms
 from playerpulse.operators.deliveries import filter_language
+from playerpulse.operators.ordering import most_frequent
 from playerpulse.operators.scoring import DEFAULT_INLINE_TOKENS, attach_lexicon
 from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.schemas import SCORED_LANGUAGE
@@ -105,14 +106,13 @@ def _term_weights(examples: DataFrame, max_terms: int) -> DataFrame:
     all_up, all_down = shared.agg(*by_vote(share * F.array_size("terms"))).first()
     rate = (all_up + 1) / (all_up + all_down + 2)
     odds = (F.col("up") + SMOOTHING * rate) / (F.col("down") + SMOOTHING * (1 - rate))
-    return (
+    weights = checkpoint(
         shared.select(vote, share, F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_reviews"), *by_vote(share))
         .select("term", "n_reviews", (F.ln(odds) - math.log(rate / (1 - rate))).alias("weight"))
-        .orderBy(F.desc("n_reviews"), "term")
-        .limit(max_terms)
     )
+    return most_frequent(weights, "term", "n_reviews", max_terms)
 
 
 def _calibration(examples: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerpulse.operators.tallies import frequent_groups
 from playerpulse.workspace import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.playerpulse.maxBroadcastRows"
@@ -45,16 +46,16 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed facts to a narrow table that has one row per key.
 
-    A small lookup is broadcast. Of a large one, only the rows of the most frequent keys are, and the other
-    facts are shuffled; none of their keys can hold more than one in ``HOT_KEYS`` of all facts.
+    A small lookup is broadcast. Of a large one, only the rows of keys with at least one in ``HOT_KEYS`` of all
+    facts are, and there can be no more than that many. The facts of the other, small keys are shuffled.
     """
     join = join_null_safe if null_safe else DataFrame.join
     keys = list(keys)
     if fits_broadcast(lookup):
         return join(facts, F.broadcast(lookup), keys, how)
 
-    frequent = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*keys)
-    hot_keys = F.broadcast(checkpoint(frequent))
+    frequent = frequent_groups(facts.groupBy(*keys).count(), "count", one_in=HOT_KEYS)
+    hot_keys = F.broadcast(checkpoint(frequent.select(*keys)))
     hot_lookup = F.broadcast(join_null_safe(lookup, hot_keys, keys, "left_semi"))
     hot = join(join_null_safe(facts, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     rest = join(join_null_safe(facts, hot_keys, keys, "left_anti"), lookup, keys, how)

@@ -62,6 +62,12 @@ def per_game_and_overall(rows: DataFrame, *aggregates: Column) -> DataFrame:
     return per_game.select(F.lit(False).alias("all_games"), "*").unionByName(overall, allowMissingColumns=True)
 
 
+def frequent_groups(counts: DataFrame, count: str, one_in: int) -> DataFrame:
+    """The groups that make up at least one in ``one_in`` of the ``total``, which is added. They are at most so many."""
+    with_total = counts.withColumn("total", counts.agg(F.sum(count)).scalar())
+    return with_total.where(F.col(count) >= F.col("total") / one_in)
+
+
 def with_null_row(rows: DataFrame) -> DataFrame:
     """Add a row of nulls. Aggregates ignore it, but it makes a grand total appear even over no input."""
     return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.functions.conditions import names_of_true
+from playerpulse.functions.conditions import names_of_true, present
 from playerpulse.operators.joins import lookup_join
 from playerpulse.schemas import INT_RANGE, MAX_GENRE_LENGTH, MAX_LANGUAGE_LENGTH, MAX_NAME_LENGTH
+from playerpulse.workspace import checkpoint
 
 GROUP_KEY = ("batch_id", "appid")
 
@@ -29,13 +30,15 @@ def is_invalid_game() -> Column:
 
 def with_violations(deliveries: DataFrame, games: DataFrame) -> DataFrame:
     """Add ``violations``, the rules that a row breaks. A repeated id is none, since loads skip it."""
-    known = games.select("appid", F.lit(True).alias("_known_game"))
+    # However many games the store has, few delivered ones are unknown, so those are what the rows are joined to.
+    delivered = deliveries.where(present("appid")).select("appid").distinct()
+    unknown = checkpoint(delivered.join(games, "appid", "left_anti").withColumn("_unknown_game", F.lit(True)))
     rules = {
         "null_id": F.col("review_id").isNull(),
-        "unknown_game": F.col("appid").isNotNull() & F.col("_known_game").isNull(),
+        "unknown_game": F.col("_unknown_game"),
         **value_violations(F.col),
     }
-    joined = lookup_join(deliveries, known, ["appid"], "left")
+    joined = lookup_join(deliveries, unknown, ["appid"], "left")
     return joined.select(*deliveries.columns, names_of_true(rules).alias("violations"))
 
 

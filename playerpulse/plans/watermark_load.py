@@ -31,7 +31,8 @@ def extract_newer(deliveries: DataFrame, stored: DataFrame, folder: str) -> Data
     saved_marks.publish(_mark_per_game(stack([start, marks.withColumnRenamed("mark_after", "mark")]), "mark"))
 
     passed = checkpoint(marked.where(~newer).groupBy(*GROUP_KEY, "review_id").agg(F.count("*").alias("n_passed")))
-    known = narrow_to(stored.select("review_id").union(staging.read().select("review_id")), passed, ["review_id"])
+    seen_ids = stored.select("review_id").union(staging.read().select("review_id"))
+    known = narrow_to(seen_ids, passed, ["review_id"]).distinct()
     missed = passed.join(known, "review_id", "left_anti").select(*GROUP_KEY, F.lit(1).alias("n_missed"))
     losses = stack([passed, missed]).groupBy(*GROUP_KEY).agg(*add_up("n_passed", "n_missed"))
     return (

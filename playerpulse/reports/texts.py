@@ -9,7 +9,7 @@ from playerpulse.operators.deliveries import filter_language
 from playerpulse.operators.joins import lookup_join
 from playerpulse.operators.ordering import top_per_group
 from playerpulse.operators.scoring import attach_lexicon
-from playerpulse.operators.tallies import add_up
+from playerpulse.operators.tallies import add_up, frequent_groups
 from playerpulse.schemas import LABELS
 from playerpulse.workspace import checkpoint
 
@@ -103,8 +103,7 @@ def frequent_phrases(reviews: DataFrame, one_in: int = 1_000) -> DataFrame:
         F.explode(adjacent_pairs(F.col("words"))).alias("phrase")
     )
     counts = phrases.groupBy("phrase").agg(F.count("*").alias("count_estimate"))
-    with_total = counts.withColumn("total_phrases", counts.agg(F.sum("count_estimate")).scalar())
-    return with_total.where(F.col("count_estimate") * one_in >= F.col("total_phrases"))
+    return frequent_groups(counts, "count_estimate", one_in).withColumnRenamed("total", "total_phrases")
 
 
 def most_helpful_reviews(reviews: DataFrame, games: DataFrame, count: int = 3) -> DataFrame:

@@ -21,12 +21,13 @@ def rows(spark):
     return frame(spark, "key BIGINT, place BIGINT, value BIGINT", values)
 
 
+@pytest.mark.parametrize("hot_keys", [3, 12])
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_is_split_by_hot_keys(spark, rows, monkeypatch, how, null_safe):
+def test_a_lookup_too_large_to_broadcast_is_split_by_hot_keys(spark, rows, monkeypatch, how, null_safe, hot_keys):
     lookup = frame(spark, "key BIGINT, name STRING", [(key, str(key)) for key in (None, 0, 1, 2, 3, 99)])
     expected = tuples(joins.lookup_join(rows, lookup, ["key"], how, null_safe))
-    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "HOT_KEYS", hot_keys)
     with temporary_defaults(spark, {joins.BROADCAST_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         split = joins.lookup_join(rows, lookup, ["key"], how, null_safe)
         assert "SortMergeJoin" in physical_plan(split)
