@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from playerpulse.cli import main
+from playerpulse.cli import COMMANDS, main
 from playerpulse.plans.dashboard_refresh import read_dashboard_table
 from playerpulse.sources.landing import DropFolder
 from playerpulse.sources.store import ReviewStore
@@ -64,6 +64,13 @@ def test_messages_are_loaded_monitored_and_rescored(spark, games_file, tmp_path,
     assert "2025-03-01" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("command", COMMANDS)
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run(command, "--help")
+    assert f"playerpulse {command}" in capsys.readouterr().out
+
+
 def test_a_named_query_can_be_saved(spark, tmp_path):
     run("query", "kpi_cards", data=data_folder("sf0.001"), save=tmp_path / "cards")
     assert spark.read.parquet(str(tmp_path / "cards")).count() == 1

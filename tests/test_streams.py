@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut, and after a crash inside a micro-batch."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +59,27 @@ def test_a_file_that_lands_long_after_it_was_written_is_read(spark, land, tmp_pa
     assert tuples(votes.read(), "n_reviews") == [(2,)]
 
 
+def test_with_an_interval_a_stream_keeps_picking_up_new_files(spark, land, tmp_path):
+    votes = DailyVotes(spark, str(tmp_path / "votes"))
+
+    def wait_for(total: int) -> None:
+        deadline = time.monotonic() + 120
+        while tuples(votes.read(), "n_reviews") != [(total,)]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(votes.update, land(delivery(1, 1)), every="1 second")
+        try:
+            wait_for(1)
+            land(delivery(2, 2))
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
 def test_a_review_first_seen_in_another_language_never_enters_the_summary(spark, land, store, scorer, tmp_path):
     summary = GameSummary(spark, str(tmp_path))
     assert summary.read().isEmpty()
