@@ -14,8 +14,8 @@ from playerpulse.workspace import stage
 
 # The least distance from a quartile to the edge of the band, in log10 perplexity. It holds where copies of one text
 # fill the middle of a language. The second figure, over the root of a text's bytes, allows for chance in short texts.
-MIN_MARGIN = 0.03
-SHORT_TEXT_MARGIN = 1.5
+MIN_MARGIN = 0.01
+SHORT_TEXT_MARGIN = 0.75
 
 
 def apply_quality_rules(
@@ -23,7 +23,7 @@ def apply_quality_rules(
     model: KneserNeyModel | None = None,
     min_words: int = 10,
     max_repeat_percent: int = 20,
-    band_width: float = 2.0,
+    band_width: float = 1.5,
 ) -> DataFrame:
     """Judge each row by its whole ``text`` and its ``lang``. The ``model`` is by default counted over all rows.
 
