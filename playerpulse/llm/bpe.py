@@ -8,7 +8,6 @@ that is compatible with the last token of the prefix before it.
 import functools
 import math
 from array import array
-from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -20,9 +19,9 @@ from tokenizers import Tokenizer
 
 from playerpulse.llm.batches import add_columns, to_lists, whole_text
 from playerpulse.llm.texts import offsets_of
-from playerpulse.llm.vocabularies import MergeVocabulary, WordCache, read_file
+from playerpulse.llm.vocabularies import MergeVocabulary, Word, WordCache, read_file
 
-_CACHED_WORDS = 170_000
+_CACHED_WORDS = 340_000
 _CACHED_PAIRS = 2**17
 
 
@@ -34,7 +33,7 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     content = read_file(docs.sparkSession, tokenizer_path)
     # An unsupported file fails here and not in every task.
-    MergeVocabulary.parse(content)
+    MergeVocabulary(content)
     codec = docs.sparkSession.sparkContext.broadcast(_Codec(content))
     return add_columns(docs, "token_ids array<int>", lambda texts: {"token_ids": codec.value.encode(texts)}, whole_text())
 
@@ -125,8 +124,11 @@ class _Codec:
         self._content = content
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(self._packed_ids(text)) for text in texts.to_pylist()]
-        return to_lists(np.frombuffer(b"".join(packed), np.intc), offsets_of(list(map(len, packed))) // 4)
+        stretches, words, word_offsets = self._vocabulary.split(texts)
+        packed = list(map(self._packed_ids.__getitem__, words))
+        id_offsets = offsets_of(list(map(len, packed))) // 4
+        in_order = to_lists(np.frombuffer(b"".join(packed), np.intc), id_offsets[word_offsets]).take(stretches.codes)
+        return to_lists(in_order.flatten(), in_order.offsets.to_numpy()[stretches.offsets])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array | list[str]:
         flat = token_ids.flatten().fill_null(-1).to_numpy()
@@ -138,15 +140,18 @@ class _Codec:
         return list(map(self._library.decoder.decode, known.to_pylist()))
 
     @functools.cached_property
-    def _packed_ids(self) -> Callable[[str], Iterator[bytes]]:
-        vocabulary = MergeVocabulary.parse(self._content)
+    def _vocabulary(self) -> MergeVocabulary:
+        return MergeVocabulary(self._content)
+
+    @functools.cached_property
+    def _packed_ids(self) -> WordCache:
+        vocabulary = self._vocabulary
         encoder = PrefixEncoder(vocabulary.ids, vocabulary.merges)
-        by_word = WordCache(lambda word: array("i", encoder.encode(word)).tobytes(), _CACHED_WORDS)
-        return vocabulary.reader(
-            of_words=lambda words: b"".join(map(by_word.__getitem__, words)),
-            of_special=lambda token: array("i", [token]).tobytes(),
-            cache_size=_CACHED_WORDS,
-        )
+
+        def pack(word: Word) -> bytes:
+            return array("i", encoder.encode(vocabulary.symbols(word)) if isinstance(word, str) else word).tobytes()
+
+        return WordCache(pack, _CACHED_WORDS)
 
     @functools.cached_property
     def _library(self) -> Tokenizer:

@@ -25,6 +25,15 @@ class Words:
         codes = encoded.indices.to_numpy()[is_word].astype(np.int64)
         return cls(codes, encoded.dictionary, offsets_of(is_word)[pieces.offsets.to_numpy()])
 
+    @classmethod
+    def cut(cls, data: np.ndarray, offsets: np.ndarray, starts_word: np.ndarray) -> "Words":
+        """Cut ``utf8_bytes`` at the start of each text and before each marked byte, leaving nothing out."""
+        marks = np.append(starts_word, True)
+        marks[offsets] = True
+        cuts = np.flatnonzero(marks)
+        encoded = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data))).dictionary_encode()
+        return cls(encoded.indices.to_numpy().astype(np.int64), encoded.dictionary, np.searchsorted(cuts, offsets))
+
     def distinct_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every batch."""
         words = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -1,23 +1,26 @@
 """Token counts by byte-pair merging on a heap and a linked list. No token ids are made."""
 
 import functools
-import re
 from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playerpulse.llm.batches import add_columns, whole_text
-from playerpulse.llm.vocabularies import MergeVocabulary, WordCache, read_file
+from playerpulse.llm.texts import Words, sum_by_text, utf8_bytes
+from playerpulse.llm.vocabularies import MergeVocabulary, Word, WordCache, read_file
 
 _CACHED_WORDS = 340_000
 
 # SentencePiece writes a space as this character.
 _SPACE = "▁"
-_SPACE_AFTER_WORD = re.compile(f"{_SPACE}(?<=[^{_SPACE}]{_SPACE})")
+
+_Counter = Callable[[pa.Array], np.ndarray]
 
 
 def with_token_counts(docs: DataFrame, tokenizer_path: str, max_tokens: int = 4096) -> DataFrame:
@@ -34,11 +37,8 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str, max_tokens: int = 40
     build(content)
     shared = spark.sparkContext.broadcast(_LazyCounter(build, content))
 
-    def counts(texts: pa.Array) -> dict[str, list[int]]:
-        return {"n_tokens": list(map(shared.value.count, texts.to_pylist()))}
-
     sized = docs.withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))
-    counted = add_columns(sized, "n_tokens long", counts, whole_text())
+    counted = add_columns(sized, "n_tokens long", lambda texts: {"n_tokens": shared.value.count(texts)}, whole_text())
     return counted.withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 
@@ -78,47 +78,61 @@ def count_after_merges(symbols: list[str | None], ranks: Mapping[str, float], jo
 class _LazyCounter:
     """Travels as the file's bytes. Each worker builds its counter once and keeps the cache from task to task."""
 
-    def __init__(self, build: Callable[[bytes], Callable[[str], int]], content: bytes) -> None:
+    def __init__(self, build: Callable[[bytes], _Counter], content: bytes) -> None:
         self._build, self._content = build, content
 
     @functools.cached_property
-    def count(self) -> Callable[[str], int]:
+    def count(self) -> _Counter:
         return self._build(self._content)
 
 
-def _json_counter(content: bytes) -> Callable[[str], int]:
-    vocabulary = MergeVocabulary.parse(content)
+def _json_counter(content: bytes) -> _Counter:
+    vocabulary = MergeVocabulary(content)
     ranks = {f"{left} {right}": rank for rank, (left, right) in enumerate(vocabulary.merges)}
 
-    def count_words(words: list[str]) -> int:
-        return sum(count_after_merges(list(word), ranks, " ") for word in words)
+    def count_word(word: Word) -> int:
+        return count_after_merges(list(vocabulary.symbols(word)), ranks, " ") if isinstance(word, str) else 1
+
+    cache = WordCache(count_word, _CACHED_WORDS)
 
-    read = vocabulary.reader(count_words, lambda _: 1, _CACHED_WORDS)
-    return lambda text: sum(read(text))
+    def count(texts: pa.Array) -> np.ndarray:
+        stretches, words, word_offsets = vocabulary.split(texts)
+        per_stretch = sum_by_text(np.fromiter(map(cache.__getitem__, words), np.int64), word_offsets)
+        return sum_by_text(per_stretch[stretches.codes], stretches.offsets)
+
+    return count
 
 
-def _sentencepiece_counter(content: bytes) -> Callable[[str], int]:
+def _sentencepiece_counter(content: bytes) -> _Counter:
     model = SentencePieceProcessor(model_proto=content)
     ranks = {
-        model.id_to_piece(piece): -model.get_score(piece)
+        model.id_to_piece(piece).replace(_SPACE, " "): -model.get_score(piece)
         for piece in range(model.get_piece_size())
         if not (model.is_control(piece) or model.is_unknown(piece) or model.is_byte(piece) or model.is_unused(piece))
     }
     known = frozenset(piece for piece in ranks if len(piece) == 1)
+    # No merge crosses two characters whose touching bytes are neighbours in no piece, so words are cut there.
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for pair in {pair for piece in ranks for pair in pairwise(piece.encode())}:
+        apart[pair] = False
 
     def count_word(word: str) -> int:
         # A character without a piece never merges, and starts as one symbol per byte.
         extra = 0 if known.issuperset(word) else sum(len(char.encode()) - 1 for char in word if char not in known)
         return extra + count_after_merges(list(word), ranks)
 
-    after_space = WordCache(lambda word: count_word(_SPACE + word), _CACHED_WORDS)
+    cache = WordCache(count_word, _CACHED_WORDS)
 
-    def count(text: str) -> int:
-        first, *others = _SPACE_AFTER_WORD.split(model.normalize(text))
-        return count_word(first) + sum(map(after_space.__getitem__, others))
+    def count(texts: pa.Array) -> np.ndarray:
+        normalised = [model.normalize(text).replace(_SPACE, " ") for text in texts.to_pylist()]
+        data, offsets = utf8_bytes(pa.array(normalised, pa.large_string()))
+        words = Words.cut(data, offsets, apart[np.roll(data, 1), data])
+        per_word = np.fromiter(map(cache.__getitem__, words.distinct.to_numpy(zero_copy_only=False)), np.int64)
+        return sum_by_text(per_word[words.codes], words.offsets)
 
     # The library does not tell a model's kind, so a text made of its own pieces has to show it.
-    probe = "".join([*list(ranks)[:100], *list(ranks)[::50], "\U0010fffd\U0010fffd"]).replace(_SPACE, " ")
-    if any(map(_SPACE_AFTER_WORD.search, ranks)) or count(probe) != len(model.encode(probe)):
-        raise ValueError("Only SentencePiece BPE models with byte fallback and pieces inside words are supported.")
+    probe = "".join([*list(ranks)[:100], *list(ranks)[::50], "\U0010fffd\U0010fffd"])
+    if count(pa.array([probe]))[0] != len(model.encode(probe)):
+        raise ValueError("Only SentencePiece BPE models with byte fallback are supported.")
     return count

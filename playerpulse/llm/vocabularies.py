@@ -1,29 +1,47 @@
 """Reading tokenizer files, and cutting text into the words that merges never cross.
 
-Normalising and splitting are left to the library that the file was made for, so that its Unicode tables apply.
+Normalising and splitting follow the library that the file was made for, so that its Unicode tables apply.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 from itertools import chain
-from typing import TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
+
+from playerpulse.llm.texts import Words, offsets_of, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Byte-level vocabularies write bytes as characters below this one. A word's last byte is shifted up by it, which
-# makes "byte and end-of-word suffix" a single symbol.
+# How a byte-level tokenizer splits text if its file names no other pattern.
+DEFAULT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Byte-level vocabularies write a printable byte as that character, and number the others from U+0100 on.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [0x100 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte for byte in range(256)]
+
+# A word's last symbol is shifted up by this, which makes "byte and end-of-word suffix" a single character.
 _FINAL_SHIFT = 0x200
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
 
-T = TypeVar("T")
+# Latin letters, digits and marks, with single white space between. All versions of Unicode agree on them, and none
+# combines with its neighbour, so they can be normalised by a table and split without the library.
+_PLAIN = r"\A(?:[ \t\n]?[!-~\x{C0}-\x{17F}]+)*\z"
+_PLAIN_CHARACTERS = "\t\n" + "".join(map(chr, [*range(0x20, 0x7F), *range(0xC0, 0x180)]))
+_PER_CHARACTER_STEPS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+
+# A word of text, or the id of a special token.
+Word = str | tuple[int]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,11 +68,11 @@ class WordCache(dict):
 
     MAX_WORD_LENGTH = 48
 
-    def __init__(self, compute: Callable[[str], object], generation_size: int) -> None:
+    def __init__(self, compute: Callable[[Word], object], generation_size: int) -> None:
         super().__init__()
         self._compute, self._generation_size, self._older = compute, generation_size, {}
 
-    def __missing__(self, word: str) -> object:
+    def __missing__(self, word: Word) -> object:
         value = self._older.pop(word, None)
         if value is None:
             value = self._compute(word)
@@ -66,74 +84,103 @@ class WordCache(dict):
         return value
 
 
-@dataclass(frozen=True)
 class MergeVocabulary:
-    """A byte-level BPE file of the tokenizers library. Tokens are strings with one character per symbol."""
-
-    ids: dict[str, int]
-    merges: list[tuple[str, str]]
-    special_ids: dict[str, int]
-    marks_word_ends: bool
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
+    """A byte-level BPE file of the tokenizers library. Its ``ids`` and ``merges`` have one character per symbol."""
 
-    @classmethod
-    def parse(cls, content: bytes) -> "MergeVocabulary":
+    def __init__(self, content: bytes) -> None:
         """Raises ``ValueError`` for a file with options that would change the ids."""
-        config, library = json.loads(content), Tokenizer.from_buffer(content)
-        model, added = config["model"], config["added_tokens"]
-        options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
-        options += [name for name in ("single_word", "lstrip", "rstrip") if any(token[name] for token in added)]
-        if library.normalizer is not None and any(token["normalized"] for token in added):
-            options.append("normalized")
-        if model["type"] != "BPE" or '"ByteLevel"' not in json.dumps(config["pre_tokenizer"]) or options:
-            raise ValueError(f"Only plain byte-level BPE is supported, not {model['type']} with options {options}.")
-
-        suffix = model.get("end_of_word_suffix")
+        config, self._library = json.loads(content), Tokenizer.from_buffer(content)
+        _refuse_unsupported(config)
+        model = config["model"]
+        self._suffix = model.get("end_of_word_suffix")
+        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self.ids = {self._token_symbols(token): number for token, number in model["vocab"].items()}
+        self.merges = [(self._token_symbols(left), self._token_symbols(right)) for left, right in pairs]
 
-        def symbols(token: str) -> str:
-            return _mark_end(token.removesuffix(suffix)) if suffix and token[1:].endswith(suffix) else token
+        self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._plain_split = _plain_split(config)
+        self._plain_forms = {ord(character): self._normalised(character) for character in _PLAIN_CHARACTERS}
 
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        vocabulary = cls(
-            ids={symbols(token): number for token, number in model["vocab"].items()},
-            merges=[(symbols(left), symbols(right)) for left, right in pairs],
-            special_ids={token["content"]: token["id"] for token in added},
-            marks_word_ends=bool(suffix),
-            normalizer=library.normalizer,
-            pre_tokenizer=library.pre_tokenizer,
-        )
-        if not all(byte in vocabulary.ids for byte in ByteLevel.alphabet()):
+        if not all(chr(symbol) in self.ids for symbol in _BYTE_SYMBOLS):
             raise ValueError("The vocabulary lacks some single bytes.")
-        if vocabulary.words("a b,  c") != [word for part in ("a", " b,", "  c") for word in vocabulary.words(part)]:
+        stretches = ("a", " b,", "  c", *(f" {part}" for token in self._special_ids for part in token.split(" ")))
+        if self._library_words("".join(stretches)) != [*chain(*map(self._library_words, stretches))]:
             raise ValueError("The tokenizer lets tokens reach across spaces.")
-        return vocabulary
-
-    def words(self, text: str) -> list[str]:
-        """The symbols of each word of a text without special tokens."""
-        normal = text if self.normalizer is None else self.normalizer.normalize_str(text)
-        words = self.pre_tokenizer.pre_tokenize_str(normal)
-        return [_mark_end(word) if self.marks_word_ends else word for word, _ in words]
-
-    def reader(
-        self, of_words: Callable[[list[str]], T], of_special: Callable[[int], T], cache_size: int
-    ) -> Callable[[str], Iterator[T]]:
-        """A function that yields a value for each special token of a text and for each stretch between its spaces."""
-        after_space = WordCache(lambda stretch: of_words(self.words(" " + stretch)), cache_size)
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        def runs(text: str) -> Iterator[Iterator[T]]:
-            for place, part in enumerate(special.split(text)):
-                if place % 2:
-                    yield iter([of_special(self.special_ids[part])])
-                elif part:
-                    first, *others = _SPACE_AFTER_WORD.split(part)
-                    yield iter([of_words(self.words(first))])
-                    yield map(after_space.__getitem__, others)
-
-        return lambda text: chain.from_iterable(runs(text))
-
-
-def _mark_end(word: str) -> str:
-    return word[:-1] + chr(ord(word[-1]) + _FINAL_SHIFT)
+
+    def split(self, texts: pa.Array) -> tuple[Words, list[Word], np.ndarray]:
+        """Cut texts into stretches before each space that follows a word, and split each distinct stretch once.
+
+        Returns the stretches, the words of the distinct ones, and the offsets of those words.
+        """
+        data, offsets = utf8_bytes(texts)
+        # White space beyond ASCII starts with byte C2 if it has two bytes, and with E1 to E3 if it has three.
+        after_word = (np.roll(data, 1) > 0x20) & (np.roll(data, 2) != 0xC2) & (np.roll(data, 3) >> 2 != 0xE0 >> 2)
+        stretches = Words.cut(data, offsets, (data == 0x20) & after_word)
+
+        is_plain = pc.and_(pc.match_substring_regex(stretches.distinct, _PLAIN), self._plain_split is not None)
+        for opening in {token[:2] for token in self._special_ids}:
+            is_plain = pc.and_not(is_plain, pc.match_substring(stretches.distinct, opening))
+        joined = "\0".join(stretches.distinct.filter(is_plain).to_numpy(zero_copy_only=False))
+        normalised = iter(joined.translate(self._plain_forms).split("\0"))
+        others = map(self._library_words, stretches.distinct.filter(pc.invert(is_plain)).to_pylist())
+        words, ends = [], [0]
+        for plain in is_plain.to_numpy(zero_copy_only=False).tolist():
+            words += self._plain_split(next(normalised)) if plain else next(others)
+            ends.append(len(words))
+        return stretches, words, np.array(ends)
+
+    def symbols(self, word: str) -> str:
+        """What a word is before any merge."""
+        symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return _mark_end(symbols) if self._suffix else symbols
+
+    def _token_symbols(self, token: str) -> str:
+        ends_word = self._suffix and token[1:].endswith(self._suffix)
+        return _mark_end(token.removesuffix(self._suffix)) if ends_word else token
+
+    def _normalised(self, text: str) -> str:
+        return text if self._library.normalizer is None else self._library.normalizer.normalize_str(text)
+
+    def _library_words(self, text: str) -> list[Word]:
+        words: list[Word] = []
+        for place, part in enumerate(self._special.split(text)):
+            if place % 2:
+                words.append((self._special_ids[part],))
+            else:
+                normal = self._normalised(part)
+                words += [normal[start:end] for _, (start, end) in self._library.pre_tokenizer.pre_tokenize_str(normal)]
+        return words
+
+
+def _steps(part: dict | None) -> list[dict]:
+    """A file's normalizer or pre-tokenizer as a flat list."""
+    if part is None or part["type"] != "Sequence":
+        return [part] if part else []
+    return [step for inner in part.get("normalizers") or part.get("pretokenizers", ()) for step in _steps(inner)]
+
+
+def _refuse_unsupported(config: dict) -> None:
+    model, added, splitters = config["model"], config["added_tokens"], _steps(config["pre_tokenizer"])
+    token_options = ["single_word", "lstrip", "rstrip", *(["normalized"] if config["normalizer"] else [])]
+    options = [name for name in ("dropout", "continuing_subword_prefix", "ignore_merges") if model.get(name)]
+    options += [name for name in token_options if any(token[name] for token in added)]
+    options += ["add_prefix_space" for step in splitters if step.get("add_prefix_space")]
+    if model["type"] != "BPE" or not splitters or splitters[-1]["type"] != "ByteLevel" or options:
+        raise ValueError(f"Only plain byte-level BPE is supported, not {model['type']} with options {options}.")
+
+
+def _plain_split(config: dict) -> Callable[[str], list[str]] | None:
+    """The file's way to split plain text, if it normalises that by character and splits by a single pattern."""
+    *splits, byte_level = _steps(config["pre_tokenizer"])
+    patterns = [DEFAULT_SPLIT] if byte_level.get("use_regex", True) else []
+    for step in splits:
+        keeps_matches = (step["type"], step.get("behavior"), step.get("invert")) == ("Split", "Removed", True)
+        patterns.append(step["pattern"].get("Regex") if keeps_matches else None)
+    by_character = all(step in _PER_CHARACTER_STEPS for step in _steps(config["normalizer"]))
+    return regex.compile(patterns[0]).findall if by_character and len(patterns) == 1 and patterns[0] else None
+
+
+def _mark_end(symbols: str) -> str:
+    return symbols[:-1] + chr(ord(symbols[-1]) + _FINAL_SHIFT)
