@@ -13,7 +13,8 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,11 +32,12 @@ def with_token_ids(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Nothing is added, cut or padded, and a special token's string inside a text becomes that token. Null and empty
     texts give no ids. Of two equal pairs the left one merges first. Repeated rows stay repeated.
     """
-    content = read_file(docs.sparkSession, tokenizer_path)
-    # An unsupported file fails here and not in every task.
-    MergeVocabulary(content)
-    codec = docs.sparkSession.sparkContext.broadcast(_Codec(content))
-    return add_columns(docs, "token_ids array<int>", lambda texts: {"token_ids": codec.value.encode(texts)}, whole_text())
+    codec = _shared_codec(docs.sparkSession, tokenizer_path)
+
+    def encoded(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"token_ids": codec.value.encode(texts)}
+
+    return add_columns(docs, "token_ids array<int>", encoded, whole_text())
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -44,11 +46,27 @@ def with_decoded_text(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     A null list gives an empty text. Null and unknown ids are skipped. A file without a decoder gives its tokens
     with spaces between them.
     """
-    codec = rows.sparkSession.sparkContext.broadcast(_Codec(read_file(rows.sparkSession, tokenizer_path)))
+    codec = _shared_codec(rows.sparkSession, tokenizer_path)
     token_ids = F.coalesce("token_ids", F.array().cast("array<int>"))
     return add_columns(rows, "decoded_text string", lambda ids: {"decoded_text": codec.value.decode(ids)}, token_ids)
 
 
+def with_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Encode and decode in one step, by the rules above, to see what a tokenizer keeps of each text.
+
+    Adds ``packed_ids``, the ids as little-endian unsigned 32-bit integers as training shards hold them, and the
+    ``decoded_text`` of those ids.
+    """
+    codec = _shared_codec(docs.sparkSession, tokenizer_path)
+
+    def both_ways(texts: pa.Array) -> dict[str, list | pa.Array]:
+        token_ids = codec.value.encode(texts)
+        rows = np.split(token_ids.flatten().to_numpy().astype("<u4"), token_ids.offsets.to_numpy()[1:-1])
+        return {"packed_ids": [ids.tobytes() for ids in rows], "decoded_text": codec.value.decode(token_ids)}
+
+    return add_columns(docs, "packed_ids binary, decoded_text string", both_ways, whole_text())
+
+
 class MergeHistory:
     """The merge that makes each token, from which follows whether two tokens can stand side by side."""
 
@@ -161,3 +179,10 @@ class _Codec:
     def _tokens(self) -> pa.Array:
         highest = max(self._library.get_vocab().values())
         return pa.array([self._library.id_to_token(number) for number in range(highest + 1)], pa.string())
+
+
+def _shared_codec(spark: SparkSession, tokenizer_path: str) -> Broadcast[_Codec]:
+    content = read_file(spark, tokenizer_path)
+    # An unsupported file fails here and not in every task.
+    MergeVocabulary(content)
+    return spark.sparkContext.broadcast(_Codec(content))

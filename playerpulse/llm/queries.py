@@ -1,15 +1,10 @@
 """The corpus operators as functions of a session and a data folder, each over its whole table."""
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.llm import url_filters
-from playerpulse.llm.batches import add_columns
-from playerpulse.llm.bpe import with_decoded_text, with_token_ids
+from playerpulse.llm.bpe import with_round_trip
 from playerpulse.llm.language_id import fit_language_identifier, with_language
 from playerpulse.llm.mixing import MixSettings, cyclic_weights, plan_mix
 from playerpulse.llm.near_duplicates import MinHashSettings, near_duplicate_groups
@@ -81,12 +76,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give checksums of both for comparing one tokenising job with another."""
-    path = tokenizer_file(ENCODING_TOKENIZER)
-    encoded = with_token_ids(read_corpus_table(spark, data_dir).select("doc_id", "text"), path)
-    return add_columns(with_decoded_text(encoded, path), "ids_sha256 string", _id_checksums, "token_ids").select(
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return with_round_trip(docs, tokenizer_file(ENCODING_TOKENIZER)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -108,9 +102,3 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that any other tool can repeat. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _id_checksums(token_ids: pa.ListArray) -> dict[str, list[str]]:
-    ends = np.cumsum(token_ids.value_lengths().to_numpy())
-    rows = np.split(token_ids.flatten().to_numpy().astype("<u4"), ends[:-1])
-    return {"ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in rows]}
