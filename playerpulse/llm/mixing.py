@@ -111,8 +111,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     sized = stage(docs.select("doc_id", _doc_key(settings.seed), "source", size.alias("size")).distinct())
     sources = _targets(sized, weights, settings)
     documents = lookup_join(sized, sources.select("source", "source_size", "target"), ["source"], null_safe=True)
+    # Spark judges the slots by the few counts that they unfold from, and would broadcast them.
     spans = (
-        join_null_safe(_slots(sources, settings), _block_pieces(sized, settings), ["source", "block"])
+        join_null_safe(_slots(sources, settings).hint("merge"), _block_pieces(sized, settings), ["source", "block"])
         .withColumn("n_words", F.least("n_words", F.col("words_left") - F.col("offset")))
         .where(F.col("n_words") > 0)
         .drop("words_left")
@@ -147,6 +148,10 @@ def _doc_key(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "source", F.col("source").isNull(), "text").alias("doc_key")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _quotient(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number.cast("long"), F.lit(divisor).cast("long"))
 
@@ -218,7 +223,7 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     epoch, index = _quotient(F.col("slot"), per_epoch), F.col("slot") % per_epoch
     shuffled = permuted(index, full_blocks, F.xxhash64(F.lit(settings.seed), "source", epoch))
     return (
-        within_target.repartition("shard", "source")
+        within_target.repartition(_shuffle_partitions(sources), "shard", "source")
         .withColumn("slot", F.explode(F.sequence("first", end - 1)))
         .select(
             "shard",
@@ -234,7 +239,7 @@ def _slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
 def _block_pieces(sized: DataFrame, settings: MixSettings) -> DataFrame:
     """The part of each document that lies in each block of its source."""
     # Running sums are taken in ranges of the hashed key, so a large source is spread over all tasks.
-    range_bits = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+    range_bits = _shuffle_partitions(sized).bit_length() + 2
     key_range = F.shiftright("doc_key", 64 - range_bits)
     filled = sized.where(F.col("size") > 0).withColumn("order", F.struct("doc_key", "doc_id"))
     placed = sum_before(filled, ["source"], "order", key_range, {"start": "size"})
