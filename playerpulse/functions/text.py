@@ -44,6 +44,11 @@ def words(text: Column) -> Column:
     return lower_each(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
 
 
+def sentences(text: Column) -> Column:
+    """Cut at every line feed, and at white space right after a full stop, an exclamation or a question mark."""
+    return F.split(text, rf"\n|(?<=[.!?])[{WHITE_SPACE}]")
+
+
 def adjacent_pairs(strings: Column, separator: str = " ") -> Column:
     """Every two neighbouring elements of an array, joined."""
     following = F.slice(strings, 2, F.array_size(strings))

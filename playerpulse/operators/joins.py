@@ -2,15 +2,17 @@
 
 import functools
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.operators.tallies import frequent_groups
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import checkpoint, stage_and_measure
 
 BROADCAST_ROWS_SETTING = "spark.playerpulse.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 HOT_KEYS = 10_000
 MAX_PUSHED_KEYS = 1_000
 
@@ -18,15 +20,33 @@ MAX_PUSHED_KEYS = 1_000
 FILTER_WORDS = 2**22
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """Narrow rows in a written table, with their number and whether they are few enough to broadcast."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are few. For joins whose keys are not skewed."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables, matched by column name. A column that one of them lacks is null there."""
     return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows is small enough to broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return rows.count() <= limit
+    """Whether a table of narrow rows is small enough to broadcast, in rows and in bytes of text."""
+    return _within_limits(rows, *rows.agg(*_size_measures(rows)).first())
+
+
+def staged_lookup(rows: DataFrame) -> Lookup:
+    """Write narrow rows for one or more joins, and measure them on the way."""
+    staged, (count, text_bytes) = stage_and_measure(rows, *_size_measures(rows))
+    return Lookup(staged, count, _within_limits(rows, count, text_bytes))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -42,7 +62,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
+    facts: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
     """Join skewed facts to a narrow table that has one row per key.
 
@@ -51,7 +71,9 @@ def lookup_join(
     """
     join = join_null_safe if null_safe else DataFrame.join
     keys = list(keys)
-    if fits_broadcast(lookup):
+    is_small = lookup.is_small if isinstance(lookup, Lookup) else fits_broadcast(lookup)
+    lookup = lookup.rows if isinstance(lookup, Lookup) else lookup
+    if is_small:
         return join(facts, F.broadcast(lookup), keys, how)
 
     frequent = frequent_groups(facts.groupBy(*keys).count(), "count", one_in=HOT_KEYS)
@@ -84,3 +106,13 @@ def where_key_in(table: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
     if len(values) <= MAX_PUSHED_KEYS:
         return table.where(F.col(key).isin(values))
     return lookup_join(table, chosen.select(key), [key], "left_semi")
+
+
+def _size_measures(rows: DataFrame) -> list[Column]:
+    lengths = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return [F.count("*"), F.zeroifnull(F.sum(sum(lengths, F.lit(0).cast("long"))))]
+
+
+def _within_limits(rows: DataFrame, count: int, text_bytes: int) -> bool:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return count <= limit and text_bytes <= MAX_BROADCAST_TEXT_BYTES

@@ -29,6 +29,12 @@ FEED_RESPONSES = "appid BIGINT, request_cursor STRING, attempt INT, http_status
 
 LEXICON = "token STRING, kind STRING, valence DOUBLE"
 
+IDIOMS = "phrase STRING, valence DOUBLE"
+
+EMOJI_DESCRIPTIONS = "emoji STRING, description STRING"
+
+WORD_VECTORS = "token STRING, vector ARRAY<FLOAT>"
+
 PATCHES = "patch_id BIGINT, appid BIGINT, patch_name STRING, released_at TIMESTAMP_NTZ"
 
 MAX_NAME_LENGTH = 100

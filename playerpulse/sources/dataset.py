@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse import schemas
 from playerpulse.session import configure
+from playerpulse.sources.files import Folder
 from playerpulse.sources.store import ReviewStore
 
 TABLES = {
@@ -15,6 +16,10 @@ TABLES = {
     "review_pages": schemas.PAGES,
     "feed_responses": schemas.FEED_RESPONSES,
     "lexicon": schemas.LEXICON,
+    "informal_reviews": schemas.DELIVERIES,
+    "idioms": schemas.IDIOMS,
+    "emoji_descriptions": schemas.EMOJI_DESCRIPTIONS,
+    "word_vectors": schemas.WORD_VECTORS,
 }
 
 
@@ -23,6 +28,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the named table."""
+    return Folder(spark, table_path(data_dir, name)).has(".")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of ``TABLES`` with its declared schema. If the folder is a store, games and reviews are its own."""
     store = ReviewStore(configure(spark), data_dir)

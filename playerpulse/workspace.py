@@ -4,8 +4,14 @@ import functools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from playerpulse.session import temporary_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +55,25 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like ``stage``, with the values of some aggregates. They are taken during the write and cost no further job."""
+    observation, names = Observation(), [f"value_{number}" for number in range(len(aggregates))]
+    staged = stage(rows.observe(observation, *[value.alias(name) for value, name in zip(aggregates, names)]))
+    return staged, [observation.get[name] for name in names]
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees each action's shuffle space as it ends. For jobs that write each step's result."""
+    return temporary_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at once, so that small ones fill the gaps of large ones, and return their results."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="playerpulse-", ignore_cleanup_errors=True)

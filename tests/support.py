@@ -12,6 +12,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse import schemas
@@ -23,6 +24,7 @@ ARROW_TYPES = {
     "DOUBLE": pa.float64(),
     "BOOLEAN": pa.bool_(),
     "STRING": pa.string(),
+    "ARRAY<FLOAT>": pa.list_(pa.float32()),
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 
@@ -53,7 +55,18 @@ def physical_plan(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def jobs_started_by(spark: SparkSession, action) -> int:
+    def next_job_id() -> int:
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    before = next_job_id()
+    action()
+    return next_job_id() - before
+
+
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -107,7 +120,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(table_path(data_dir, name))
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
