@@ -1,7 +1,7 @@
 """A network that pools word vectors into a vote, trained in parallel by averaging what each task learns.
 
-Its parameters are one matrix: a row for each term of the vocabulary, then the output weights, then a row that
-starts with the output bias. The vocabulary bounds its size, and a review touches only the rows of its own terms.
+Its parameters are one matrix: a row for each term id, then the output weights, then a row that starts with the
+output bias. A review touches only the rows of its own terms.
 """
 
 import sys
@@ -20,13 +20,14 @@ BATCH_ROWS = 64
 LEARNING_RATE = 0.1
 
 
-def add_output_layer(word_vectors: np.ndarray, seed: int) -> np.ndarray:
-    """Starting parameters: the word vectors, centred and scaled to where tanh is steep, and a random output layer."""
-    scaled = 0.1 * (word_vectors - word_vectors.mean(axis=0)) / (word_vectors.std() or 1.0)
-    width = scaled.shape[1]
+def starting_parameters(n_terms: int, rows: np.ndarray, word_vectors: np.ndarray, seed: int) -> np.ndarray:
+    """The word vectors in their rows, centred and scaled to where tanh is steep, and a random output layer."""
+    width = word_vectors.shape[1]
+    parameters = np.zeros((n_terms + 2, width), np.float32)
+    parameters[rows] = 0.1 * (word_vectors - word_vectors.mean(axis=0)) / (word_vectors.std() or 1.0)
     # Only the signs are random. An output weight near zero would pass no gradient back to the words.
-    output = np.random.default_rng(seed).choice([-1, 1], width) / np.sqrt(width)
-    return np.vstack([scaled, output, np.zeros(width)])
+    parameters[-2] = np.random.default_rng(seed).choice([-1, 1], width) / np.sqrt(width)
+    return parameters
 
 
 def train_epoch(examples: DataFrame, parameters: np.ndarray) -> np.ndarray:
@@ -43,7 +44,7 @@ def train_epoch(examples: DataFrame, parameters: np.ndarray) -> np.ndarray:
                 own[rows] -= LEARNING_RATE * gradient / np.sqrt(squares[rows] + 1e-2)
                 uses[rows] += 1
         used = np.flatnonzero(uses)
-        yield pa.record_batch([used, uses[used], *own[used].T], ["row", "uses", *columns])
+        yield pa.record_batch([used, uses[used], *own[used].T.astype(float)], ["row", "uses", *columns])
 
     schema = ", ".join(["row BIGINT", *(f"{name} DOUBLE" for name in ("uses", *columns))])
     learned = examples.select("term_ids", "voted_up").mapInArrow(learn, schema)

@@ -1,29 +1,30 @@
 """A small neural sentiment model: pretrained word vectors, fine-tuned end to end on the players' votes.
 
 The vectors can come from any published model, as a table. Without one, a skip-gram language model is pretrained on
-the reviews themselves.
+the reviews themselves. Terms are hashed into a fixed number of rows, so every term of every text counts and the
+model has the same size for any corpus.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
-from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import is_held_out, publish_quality
-from playerpulse.learning.network import add_output_layer, train_epoch, up_vote_chance
-from playerpulse.learning.terms import english_terms, unmarked
-from playerpulse.operators.ordering import most_frequent
+from playerpulse.learning.network import starting_parameters, train_epoch, up_vote_chance
+from playerpulse.learning.terms import terms_of_any_script, unmarked
 from playerpulse.sources.tables import VersionedTable
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import checkpoint, stage
 
-# The model has a vector for this many of the most used terms, however large the corpus.
-MAX_VOCABULARY = 10_000
+TERM_ROWS = 2**17
 EPOCHS = 3
+SKIP_GRAM_WIDTH = 16
 
 
 def neural_sentiment_model(
@@ -31,19 +32,19 @@ def neural_sentiment_model(
 ) -> DataFrame:
     """Fine-tune on the reviews that are not held out, and score every review. Blank ones stay unscored.
 
-    ``pretrained`` has one ``vector`` array per ``word``. The ``folder`` receives the model, the predictions, and
-    held-out quality beside that of the stored score.
+    ``pretrained`` has one ``vector`` array per ``word``; a term that it lacks starts from zero. The ``folder``
+    receives the model, the predictions, and held-out quality beside that of the stored score.
     """
     spark = reviews.sparkSession
-    terms = F.coalesce(english_terms(F.col("review_text")), F.array()).alias("terms")
+    terms = F.coalesce(terms_of_any_script(F.col("review_text")), F.array()).alias("terms")
     held_out = is_held_out().alias("held_out")
-    rows = checkpoint(reviews.select("review_id", held_out, "voted_up", "sentiment_compound", terms))
+    rows = stage(reviews.select("review_id", held_out, "voted_up", "sentiment_compound", terms))
     training = rows.where(~F.col("held_out"))
 
-    score = F.lit(0.0)
-    if vectors := _starting_vectors(training, pretrained, seed):
-        saved = VersionedTable(spark, f"{folder}/model").publish(fine_tune(training, vectors, seed))
-        score = neural_score(F.col("terms"), saved.read())
+    given = pretrained is not None and not pretrained.isEmpty()
+    vectors = _pretrained_vectors(training, pretrained) if given else _skip_gram_vectors(training, seed)
+    saved = VersionedTable(spark, f"{folder}/model").publish(fine_tune(training, vectors, seed))
+    score = neural_score(F.col("terms"), saved.read())
 
     scored = rows.withColumn("neural_score", F.when(F.array_size("terms") > 0, score)).drop("terms")
     predictions = VersionedTable(spark, f"{folder}/predictions").publish(scored).read()
@@ -52,43 +53,53 @@ def neural_sentiment_model(
     return predictions.select("review_id", "held_out", "voted_up", "neural_score", label)
 
 
-def fine_tune(texts: DataFrame, vectors: dict[str, list[float]], seed: int) -> DataFrame:
-    """Train on the rows that have a vote. The model is a table of numbered vectors, the last two without a term."""
-    vocabulary = sorted(vectors)
-    term_ids = _term_ids(F.col("terms"), vocabulary).alias("term_ids")
+def fine_tune(texts: DataFrame, vectors: DataFrame, seed: int) -> DataFrame:
+    """Train on the rows that have a vote. The model is a ``vector`` per ``row``, less term rows that are all zero."""
     # A task reads its rows in a scrambled order, since a store keeps them sorted by label and game.
     scrambled = texts.where(present("voted_up")).sortWithinPartitions(F.xxhash64("review_id"))
-    examples = checkpoint(scrambled.select(term_ids, "voted_up"))
-    parameters = add_output_layer(np.array([vectors[term] for term in vocabulary]), seed)
+    examples = checkpoint(scrambled.select(_term_ids(F.col("terms")).alias("term_ids"), "voted_up"))
+    parameters = starting_parameters(TERM_ROWS, *_rows_and_vectors(vectors), seed)
     for _ in range(EPOCHS):
         parameters = train_epoch(examples, parameters)
-    model = pa.table({"row": range(len(parameters)), "term": [*vocabulary, None, None], "vector": list(parameters)})
-    return texts.sparkSession.createDataFrame(model)
+    used = np.append(np.flatnonzero(parameters[:TERM_ROWS].any(axis=1)), [TERM_ROWS, TERM_ROWS + 1])
+    return texts.sparkSession.createDataFrame(pa.table({"row": used, "vector": list(parameters[used])}))
 
 
 def neural_score(terms: Column, model: DataFrame) -> Column:
-    """A saved model's score in [-1, 1] for a non-null array of ``english_terms``."""
-    table = model.toArrow().sort_by("row")
-    term_ids = _term_ids(terms, table["term"].drop_null().to_pylist())
-    return 2 * up_vote_chance(term_ids, np.array(table["vector"].to_pylist())) - 1
-
-
-def _starting_vectors(texts: DataFrame, pretrained: DataFrame | None, seed: int) -> dict[str, list[float]]:
-    """A vector for each term of the vocabulary. No votes are used."""
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    common = most_frequent(counts, "term", "count", MAX_VOCABULARY)
-    if pretrained is not None:
-        known = common.join(pretrained, unmarked(F.col("term")) == F.col("word"))
-        return dict(known.select("term", "vector").collect())
-
-    if not (vocabulary := {row["term"]: True for row in common.collect()}):
-        return {}
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
-    skip_gram = Word2Vec(vectorSize=16, minCount=1, windowSize=2, numPartitions=tasks, seed=seed, inputCol="terms")
-    fitted = skip_gram.fit(texts.select(F.filter("terms", constant_map(vocabulary, "boolean")).alias("terms")))
-    return dict(fitted.getVectors().select("word", vector_to_array(F.col("vector"))).collect())
-
-
-def _term_ids(terms: Column, vocabulary: list[str]) -> Column:
-    id_of = constant_map({term: row for row, term in enumerate(vocabulary)}, "int")
-    return F.array_distinct(F.array_compact(F.transform(terms, id_of)))
+    """A saved model's score in [-1, 1] for a non-null array of ``terms_of_any_script``."""
+    rows, vectors = _rows_and_vectors(model)
+    parameters = np.zeros((rows.max() + 1, vectors.shape[1]), vectors.dtype)
+    parameters[rows] = vectors
+    return 2 * up_vote_chance(_term_ids(terms), parameters) - 1
+
+
+def _pretrained_vectors(texts: DataFrame, pretrained: DataFrame) -> DataFrame:
+    """Terms that share a row weigh in by their uses. Every pretrained word counts once even if no text has it."""
+    uses = texts.select(F.explode("terms").alias("term")).union(pretrained.select("word")).groupBy("term").count()
+    mean = Summarizer.mean(array_to_vector(F.col("vector")), F.col("count").cast("double"))
+    known = uses.join(pretrained, unmarked(F.col("term")) == F.col("word"))
+    return known.groupBy(_row_of(F.col("term")).alias("row")).agg(vector_to_array(mean).alias("vector"))
+
+
+def _skip_gram_vectors(texts: DataFrame, seed: int) -> DataFrame:
+    """Vectors from the texts alone. No votes are used."""
+    spark = texts.sparkSession
+    sentences = texts.select(F.transform("terms", lambda term: _row_of(term).cast("string")).alias("rows"))
+    if sentences.where(F.array_size("rows") > 0).isEmpty():
+        return spark.range(1).select(F.col("id").alias("row"), F.lit([0.0] * SKIP_GRAM_WIDTH).alias("vector"))
+    skip_gram = Word2Vec(vectorSize=SKIP_GRAM_WIDTH, minCount=1, windowSize=2, seed=seed, inputCol="rows")
+    fitted = skip_gram.setNumPartitions(spark.sparkContext.defaultParallelism).fit(sentences).getVectors()
+    return fitted.select(F.col("word").cast("int").alias("row"), vector_to_array(F.col("vector")).alias("vector"))
+
+
+def _rows_and_vectors(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = vectors.toArrow()
+    return table["row"].to_numpy(), pc.list_flatten(table["vector"]).to_numpy().reshape(len(table), -1)
+
+
+def _row_of(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(TERM_ROWS))
+
+
+def _term_ids(terms: Column) -> Column:
+    return F.array_distinct(F.transform(terms, _row_of))

@@ -37,6 +37,13 @@ def english_terms(text: Column) -> Column:
     return bind(lower_each(tokens(text)), in_context)
 
 
+def terms_of_any_script(text: Column) -> Column:
+    """The ``english_terms``, and of scripts without spaces every run of one, two or three characters."""
+    runs = [F.regexp_extract_all(text, F.lit(f"(?=([{_UNSPACED}]{{{length}}}))"), 1) for length in (1, 2, 3)]
+    mixed = F.concat(english_terms(F.regexp_replace(text, f"[{_UNSPACED}]+", " ")), *runs)
+    return F.when(text.rlike(f"[{_UNSPACED}]"), mixed).otherwise(english_terms(text))
+
+
 def unmarked(term: Column) -> Column:
     """The token behind one of the ``english_terms``."""
     return F.regexp_replace(term, "^(not:)?(but:)?", "")

@@ -1,23 +1,23 @@
-"""Common themes of a set of reviews, found by latent Dirichlet allocation."""
+"""Common themes of a set of reviews, found by a topic model over all their words."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse.functions.text import words
+from playerpulse.learning.topic_model import improve, random_topics, topic_shares
 from playerpulse.operators.ordering import top_per_group
 from playerpulse.sources.tables import VersionedTable
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import stage
 
-MAX_VOCABULARY = 20_000
+# Words are hashed into this many features, so every word counts and the model has the same size for any corpus.
+WORD_FEATURES = 2**15
 WORDS_PER_TOPIC = 10
-UPDATES = 12
-MIN_BATCH = 4_000
+PASSES = 12
 
-# A word in fewer reviews than this share is too rare to mark a theme that many reviews have in common.
-MIN_WORD_SHARE = 0.005
+# A stop word counts for this much of a word. At full weight, topics would follow phrasing instead of subject.
+STOP_WORD_WEIGHT = 0.1
 
 
 def discover_topics(reviews: DataFrame, folder: str, topics: int = 8, seed: int = 7) -> DataFrame:
@@ -26,48 +26,32 @@ def discover_topics(reviews: DataFrame, folder: str, topics: int = 8, seed: int
     A table of the topics with their sizes and words is published under ``folder``.
     """
     bag = F.array_distinct(words(F.col("review_text"))).alias("words")
-    bags = checkpoint(reviews.select("review_id", "appid", bag))
-    assigned = checkpoint(_assign(bags.where(F.array_size("words") > 0), topics, seed))
+    bags = stage(reviews.select("review_id", "appid", bag).withColumn("features", _features(F.col("words"))))
+    assigned = stage(_assign(bags.where(F.array_size("features") > 0), topics, seed))
     described = VersionedTable(reviews.sparkSession, f"{folder}/topics").publish(_describe(assigned)).read()
     # The broadcast side has one row per topic.
     named = assigned.join(F.broadcast(described), "topic")
     return named.select("review_id", "appid", "topic", "topic_weight", "top_words")
 
 
-def _assign(bags: DataFrame, topics: int, seed: int) -> DataFrame:
-    size = bags.count()
-    vocabulary = _vocabulary(bags, size * MIN_WORD_SHARE)
-    if not vocabulary:
-        return bags.withColumns({"topic": F.lit(0), "topic_weight": F.lit(1 / topics)})
+def _features(some_words: Column) -> Column:
+    return F.transform(some_words, lambda word: F.pmod(F.hash(word), F.lit(WORD_FEATURES)))
 
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(bags)
-    # The mini-batches add up to one pass over a large corpus, and to several over a small one.
-    batch_share = min(1.0, max(1 / UPDATES, MIN_BATCH / size))
-    model = LDA(k=topics, seed=seed, maxIter=UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(counted)
-    shares = F.col("shares")
-    # A review with no word of the vocabulary has no shares. All topics are then equally likely.
-    return (
-        model.transform(counted)
-        .withColumn("shares", vector_to_array(F.col("topicDistribution")))
-        .select(
-            *bags.columns,
-            (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
-            F.greatest(F.array_max(shares), F.lit(1 / topics)).alias("topic_weight"),
-        )
-    )
 
+def _assign(bags: DataFrame, topics: int, seed: int) -> DataFrame:
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    weights = np.ones(WORD_FEATURES)
+    weights[bags.sparkSession.range(1).select(_features(stop_words)).first()[0]] = STOP_WORD_WEIGHT
 
-def _vocabulary(bags: DataFrame, min_reviews: float) -> list[str]:
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    word = F.col("word")
-    common = (
-        bags.select(F.explode("words").alias("word"))
-        .where(~word.isin(stop_words) & (F.length(word) > 2))
-        .groupBy(word)
-        .count()
-        .where(F.col("count") >= min_reviews)
+    model = random_topics(WORD_FEATURES, topics, seed)
+    for _ in range(PASSES):
+        model = improve(bags, model, weights)
+    shares = F.col("shares")
+    return bags.withColumn("shares", topic_shares(F.col("features"), model, weights)).select(
+        *bags.drop("features").columns,
+        (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic"),
+        F.array_max(shares).alias("topic_weight"),
     )
-    return [row["word"] for row in common.orderBy(F.desc("count"), word).take(MAX_VOCABULARY)]
 
 
 def _describe(assigned: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import has_text_and_vote, is_held_out, publish_quality
 from playerpulse.learning.terms import english_terms, multilingual_terms
 from playerpulse.operators.deliveries import filter_language
-from playerpulse.operators.ordering import most_frequent
-from playerpulse.operators.scoring import DEFAULT_INLINE_TOKENS, attach_lexicon
+from playerpulse.operators.scoring import attach_lexicon
 from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.schemas import SCORED_LANGUAGE
 from playerpulse.sources.tables import VersionedTable
@@ -35,9 +34,9 @@ class VoteModel:
         self.weights = VersionedTable(spark, f"{folder}/weights")
         self.calibration = VersionedTable(spark, f"{folder}/calibration")
 
-    def fit(self, examples: DataFrame, max_terms: int = DEFAULT_INLINE_TOKENS) -> None:
-        """Learn ``voted_up`` from the examples, with the ``max_terms`` most used terms as features, and save."""
-        self.weights.publish(_term_weights(examples, max_terms))
+    def fit(self, examples: DataFrame) -> None:
+        """Learn ``voted_up`` from the examples, with a weight for every term that they hold, and save."""
+        self.weights.publish(_term_weights(examples))
         self.calibration.publish(_calibration(self._with_evidence(examples)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -95,7 +94,7 @@ def _share_per_term() -> Column:
     return 1 / F.sqrt(F.greatest(F.array_size("terms"), F.lit(1)))
 
 
-def _term_weights(examples: DataFrame, max_terms: int) -> DataFrame:
+def _term_weights(examples: DataFrame) -> DataFrame:
     """How far the log odds of an up vote are, for each term, from those of the average term."""
     vote, share = F.col("voted_up"), F.col("share")
     shared = examples.withColumn("share", _share_per_term())
@@ -106,13 +105,12 @@ def _term_weights(examples: DataFrame, max_terms: int) -> DataFrame:
     all_up, all_down = shared.agg(*by_vote(share * F.array_size("terms"))).first()
     rate = (all_up + 1) / (all_up + all_down + 2)
     odds = (F.col("up") + SMOOTHING * rate) / (F.col("down") + SMOOTHING * (1 - rate))
-    weights = checkpoint(
+    return (
         shared.select(vote, share, F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_reviews"), *by_vote(share))
         .select("term", "n_reviews", (F.ln(odds) - math.log(rate / (1 - rate))).alias("weight"))
     )
-    return most_frequent(weights, "term", "n_reviews", max_terms)
 
 
 def _calibration(examples: DataFrame) -> DataFrame:

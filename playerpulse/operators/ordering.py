@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.operators.joins import join_null_safe, lookup_join
-from playerpulse.operators.tallies import frequent_groups
 from playerpulse.workspace import checkpoint
 
 _TOP_K_SALTS = 256
@@ -45,14 +44,6 @@ def top_per_group(
     return top(rows, *keys)
 
 
-def most_frequent(counts: DataFrame, key: str, count: str, k: int) -> DataFrame:
-    """A model's vocabulary: up to ``k`` of the most frequent keys.
-
-    The final sort happens in one task, so keys with under a hundredth of an even share never get that far.
-    """
-    return frequent_groups(counts, count, one_in=100 * k).drop("total").orderBy(F.desc(count), key).limit(k)
-
-
 def sum_before(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column | None, columns: Mapping[str, str]
 ) -> DataFrame:

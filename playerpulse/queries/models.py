@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse.learning import calibration, clusters, domain_lexicon, neural, topics, vote_models
 from playerpulse.reports.texts import complaints
-from playerpulse.sources.dataset import read_table, read_tables, spread
+from playerpulse.sources.dataset import has_table, read_table, read_tables, spread
 from playerpulse.workspace import new_folder
 
 
@@ -22,7 +22,10 @@ def learn_multilingual_sentiment(spark: SparkSession, data_dir: str) -> DataFram
 
 def neural_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole store with pretrained word vectors that are fine-tuned on the votes."""
-    return neural.neural_sentiment_model(spread(read_table(spark, data_dir, "reviews")), new_folder(spark, "neural"))
+    reviews, vectors = spread(read_table(spark, data_dir, "reviews")), None
+    if has_table(spark, data_dir, "word_vectors"):
+        vectors = read_table(spark, data_dir, "word_vectors").withColumnRenamed("token", "word")
+    return neural.neural_sentiment_model(reviews, new_folder(spark, "neural"), vectors)
 
 
 def learn_domain_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,34 @@ def test_the_neural_model_scores_the_whole_store(spark):
     assert held_out_auc(predictions, "neural_score") > 0.72
 
 
+def test_the_neural_model_reads_a_script_without_spaces(spark):
+    folder = data_folder("sf0.1")
+    chinese = read_table(spark, folder, "reviews").where(F.col("language").contains("chinese")).select("review_id")
+    predictions = queries.neural_sentiment_model(spark, folder).join(chinese, "review_id").toPandas()
+    assert predictions.neural_score.nunique() > 0.8 * len(predictions)
+    assert held_out_auc(predictions, "neural_score") > 0.65
+
+
+def test_the_neural_model_pretrains_its_own_vectors_if_none_are_given(spark, tmp_path):
+    predictions = neural.neural_sentiment_model(read_table(spark, data_folder("sf0.01"), "reviews"), str(tmp_path))
+    assert held_out_auc(predictions.toPandas(), "neural_score") > 0.72
+
+
+def test_the_rarest_of_very_many_terms_moves_a_prediction(spark, tmp_path):
+    common = [" ".join(f"term{100 * text + n}" for n in range(100)) for text in range(520)]
+    # Ids 0 and 5 are held out. The two rare terms are each in one training review, all others in two or more.
+    rows = [("zyzzyva", True), ("zyzzyva", True), ("zymurgy", False), ("ok", True), ("no", False), ("zymurgy", True)]
+    reviews = voted_texts(spark, rows + [(text, n % 2 == 0) for n, text in enumerate(common) for _ in range(3)])
+    vectors = spark.sql("SELECT 'unrelated' AS word, array(1.0D, 0.5D) AS vector")
+    for predictions, score in (
+        (vote_models.learn_vote_classifier(reviews, str(tmp_path / "votes")), "p_up"),
+        (neural.neural_sentiment_model(reviews, str(tmp_path / "neural"), vectors), "neural_score"),
+    ):
+        scores = dict(tuples(predictions, "review_id", score))
+        assert scores[0] > scores[5]
+    assert VersionedTable(spark, tmp_path / "votes/model/weights").read().count() == 52_004
+
+
 def test_the_gradient_of_the_network_matches_finite_differences():
     batch = pa.record_batch({"term_ids": [[0, 2], [], [2]], "voted_up": [True, False, False]})
     parameters = np.random.default_rng(0).normal(size=(5, 3))
@@ -91,8 +119,9 @@ def test_given_word_vectors_are_fine_tuned(spark, tmp_path):
     assert set(tuples(scored, "voted_up", "neural_label")) == {(True, "positive"), (False, "negative"), (None, None)}
 
 
-def test_topics_are_balanced_and_described_by_telling_words(spark):
-    folder = data_folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_topics_are_balanced_and_described_by_telling_words(spark, scale):
+    folder = data_folder(scale)
     texts = read_table(spark, folder, "reviews").select("review_id", "review_text")
     rows = queries.negative_review_topics(spark, folder).join(texts, "review_id").toPandas()
     bags = rows.review_text.map(lambda text: set(re.findall(r"[^\W\d_]+", text.lower())))
@@ -103,12 +132,13 @@ def test_topics_are_balanced_and_described_by_telling_words(spark):
             has_word = np.array([word in bag for bag in bags])
             telling.append(has_word[rows.topic == topic].mean() >= max(0.05, 2 * has_word[rows.topic != topic].mean()))
     assert rows.topic.nunique() >= 5 and rows.topic.value_counts(normalize=True).max() <= 0.5
-    assert rows.topic_weight.between(0, 1).all() and np.mean(telling) > 0.6
+    assert rows.topic_weight.between(1 / 8, 1, inclusive="right").all() and np.mean(telling) > 0.6
 
 
 def test_reviews_of_only_stop_words_still_get_a_topic(spark, tmp_path):
     reviews = voted_texts(spark, [("the", None), ("123", None), (None, None)])
-    assert tuples(topics.discover_topics(reviews, str(tmp_path)).drop("appid")) == [(0, 0, 0.125, ["the"])]
+    (found,) = topics.discover_topics(reviews, str(tmp_path)).collect()
+    assert (found.review_id, found.top_words) == (0, ["the"]) and found.topic in range(8) and found.topic_weight > 1 / 8
 
 
 def test_calibration_ends_where_the_gradient_vanishes(spark, awkward_dir):
