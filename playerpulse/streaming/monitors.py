@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.functions.times import is_late, review_day
-from playerpulse.operators.scoring import Scorer, label_reviews
+from playerpulse.operators.deliveries import filter_language
+from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.tallies import SCORES, mean_score, measure, tally_by_name
-from playerpulse.schemas import LABELS, SCORED_LANGUAGE
+from playerpulse.schemas import LABELS
 from playerpulse.sources.tables import VersionedTable
-from playerpulse.streaming.runner import run_stream
-from playerpulse.streaming.state import first_arrivals, running_totals
+from playerpulse.streaming.state import run_on_first_arrivals, running_totals
+from playerpulse.workspace import stage
 
 
 class GameSummary:
@@ -24,15 +25,14 @@ class GameSummary:
         self._totals = running_totals(spark, f"{folder}/summary", "game_name STRING", self._MEASURES, fold_every=1)
 
     def update(self, deliveries: DataFrame, games: DataFrame, score: Scorer, every: str | None = None) -> None:
-        """Take in a stream of deliveries. Texts are scored first, so that state holds a number and not a text."""
+        """Take in a stream of deliveries. A review that first comes in another language is never counted."""
 
         def add(firsts: DataFrame, batch: int) -> None:
-            self._totals.add(tally_by_name(label_reviews(firsts), games, [], self._MEASURES), batch)
+            # A scorer may read its rows more than once, and the stream's state must be updated only once.
+            scored = score(stage(filter_language(firsts)))
+            self._totals.add(tally_by_name(scored, games, [], self._MEASURES), batch)
 
-        # A review in another language still takes its id, but is neither scored nor counted under a game.
-        in_language = F.col("language") == SCORED_LANGUAGE
-        relevant = deliveries.withColumns({name: F.when(in_language, F.col(name)) for name in ("appid", "review_text")})
-        run_stream(first_arrivals(score(relevant), ["appid", "sentiment_compound"]), self._progress, add, every)
+        run_on_first_arrivals(deliveries, ["appid", "language", "review_text"], self._progress, add, every)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""
@@ -57,7 +57,7 @@ class DailyVotes:
             self._totals.add(counts, batch)
 
         dated = deliveries.withColumns({"review_day": review_day(), "late": is_late(F.col("fetched_at"))})
-        run_stream(first_arrivals(dated, ["appid", "review_day", "voted_up", "late"]), self._progress, add, every)
+        run_on_first_arrivals(dated, ["appid", "review_day", "voted_up", "late"], self._progress, add, every)
 
     def read(self) -> DataFrame:
         """The daily table as it stands."""
@@ -77,8 +77,7 @@ class BombAlerts:
 
     def update(self, deliveries: DataFrame, every: str | None = None) -> None:
         """Take in a stream of deliveries, raising alerts and withdrawing those that later votes undo."""
-        votes = first_arrivals(deliveries, ["appid", "timestamp_created", "voted_up"])
-        run_stream(votes, self._progress, self._add, every)
+        run_on_first_arrivals(deliveries, ["appid", "timestamp_created", "voted_up"], self._progress, self._add, every)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The alerts that stand, or that stood before a micro-batch."""

@@ -10,30 +10,35 @@ from playerpulse.operators.joins import narrow_to, stack
 from playerpulse.operators.tallies import add_up
 from playerpulse.schemas import column_types
 from playerpulse.sources.tables import VersionedTable
+from playerpulse.streaming.runner import run_stream
 
 Merge = Callable[[DataFrame], DataFrame]
 
 FOLD_EVERY = 20
 
 
-def first_arrivals(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Emit ``columns`` of each review's first row, in the micro-batch that brings it, and never again.
+def run_on_first_arrivals(
+    deliveries: DataFrame,
+    columns: Sequence[str],
+    progress: str,
+    write: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> None:
+    """Like ``run_stream``, with only the id and ``columns`` of each review's first row, in the batch that brings it.
 
-    ``dropDuplicates`` would keep an arbitrary row of a micro-batch and send every copy through the shuffle. This
-    aggregation keeps the lowest ``arrival_no`` and merges copies first. A repeat may follow after any length of
-    time, so nothing expires; keep the columns narrow.
+    The state is one number per review: its deliveries so far. It travels beside the batch's own rows, and a review
+    is new if all its deliveries are among those. ``dropDuplicates`` would keep an arbitrary row and send every copy
+    through the shuffle. A repeat may follow after any length of time, so nothing expires.
     """
-    return (
-        deliveries.where(present("review_id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("review_id")
-        .agg(
-            F.min_by(F.struct(*columns), "arrival_no").alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("first.*")
-    )
+
+    def write_firsts(rows_and_counts: DataFrame, batch: int) -> None:
+        is_new = (F.count("row") == F.max("so_far")).alias("is_new")
+        firsts = rows_and_counts.groupBy("review_id").agg(F.min_by("row", "arrival_no").alias("first"), is_new)
+        write(firsts.where("is_new").select("review_id", "first.*"), batch)
+
+    rows = deliveries.where(present("review_id")).select("review_id", "arrival_no", F.struct(*columns).alias("row"))
+    counts = rows.groupBy("review_id").agg(F.count("*").alias("so_far"))
+    run_stream(stack([rows, counts]), progress, write_firsts, every)
 
 
 class RunningTable:

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, and after a crash inside a micro-batch."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,14 +9,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playerpulse import schemas
+from playerpulse.operators.scoring import INLINE_TOKENS_SETTING
 from playerpulse.plans import delivery_load, page_load
+from playerpulse.queries import equivalent_sql
+from playerpulse.queries.streams import stream_game_summary
 from playerpulse.sources.landing import DropFolder, read_deliveries, read_pages
 from playerpulse.sources.store import ReviewStore
 from playerpulse.streaming.edits import EditLog
 from playerpulse.streaming.loads import load_delivery_stream, load_page_stream
 from playerpulse.streaming.monitors import BombAlerts, DailyVotes, GameSummary
 from playerpulse.streaming.state import RunningTable, running_totals
-from tests.support import NOON, body, deliveries, delivery, entry, frame, page, stop_at, tuples
+from tests.support import (
+    NOON,
+    assert_same_table,
+    body,
+    deliveries,
+    delivery,
+    entry,
+    frame,
+    page,
+    run_sql,
+    stop_at,
+    tuples,
+)
 
 LONG_AGO = NOON.replace(year=2020)
 
@@ -88,6 +104,28 @@ def test_a_review_first_seen_in_another_language_never_enters_the_summary(spark,
     assert tuples(summary.read()) == [("Alpha", 2, 0.4588, 1, 0, 0)]
 
 
+def test_the_summary_is_the_same_with_a_lexicon_too_large_for_the_plan(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(INLINE_TOKENS_SETTING, "0")
+    expected = run_sql(equivalent_sql()["stream_game_summary"], awkward_dir)
+    assert_same_table(stream_game_summary(session, awkward_dir).toArrow(), expected)
+
+
+def test_a_review_counts_once_whatever_the_clock_and_arrival_numbers_say(spark, land, tmp_path):
+    votes = DailyVotes(spark, str(tmp_path / "votes"))
+    votes.update(land(delivery(5, 1)))
+    stream = land(delivery(5, 1), delivery(4, 1), delivery(6, 2), delivery(6, 2))
+    crash_after(RunningTable, "add", lambda: votes.update(stream))
+
+    # The batch is replayed with the time of the one before it.
+    first, second = (tmp_path / "votes/progress/offsets" / name for name in "01")
+    batch_time = re.compile(r'"batchTimestampMs":\d+')
+    second.write_text(batch_time.sub(batch_time.search(first.read_text())[0], second.read_text()))
+    second.with_name(".1.crc").unlink(missing_ok=True)
+    votes.update(stream)
+    assert tuples(votes.read(), "n_reviews") == [(2,)]
+
+
 def test_later_votes_withdraw_an_alert_and_leave_others_standing(spark, land, tmp_path):
     alerts = BombAlerts(spark, str(tmp_path))
     alerts.update(land(*[delivery(n, n, appid=n % 2, voted_up=False) for n in range(10)]))
