@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playerpulse.functions.conditions import any_of
 from playerpulse.functions.lookup import bind
 from playerpulse.functions.text import is_upper_case, lower_each, occurrences
 
@@ -31,6 +32,8 @@ class Rules:
     capitals_boost: float = 0.733
     capitals_boost_modifiers: bool = False
     reach: tuple[float, ...] = (1.0, 0.95, 0.9)
+    # Negators that reach fewer tokens than the others, each with its number.
+    short_negators: tuple[tuple[str, int], ...] = ()
     contrast_word: str = "but"
     before_contrast: float = 0.5
     after_contrast: float = 1.5
@@ -70,20 +73,21 @@ def _sum_of_words(passage: Column, rules: Rules) -> Column:
         has_capital = token != F.get(passage.lowered, position)
         return F.when(has_capital & passage.mixed_case & is_upper_case(token), rules.capitals_boost).otherwise(0.0)
 
-    def look_back(value: Column, position: Column, weight: Column) -> Column:
-        entry = F.get(passage.entries, position)
+    def look_back(value: Column, position: Column, step: Column) -> Column:
+        entry, weight = F.get(passage.entries, position), F.get(F.lit(list(rules.reach)), step)
         boost = entry["modifier"]
         if rules.capitals_boost_modifiers:
             boost = boost + capitals(position)
         adjusted = F.coalesce(_away_from_zero(value, boost * weight), F.rint(value * entry["negator"]), value)
-        return F.when(entry.isNull(), value).otherwise(adjusted)
+        too_far = [(step >= reach) & (F.get(passage.lowered, position) == word) for word, reach in rules.short_negators]
+        return F.when(any_of([entry.isNull(), *too_far]), value).otherwise(adjusted)
 
     def valence(entry: Column, position: Column) -> Column:
         alone = _away_from_zero(F.rint(entry["word"] * _SCALE), capitals(position))
         in_context = F.aggregate(
             F.lit(list(range(len(rules.reach)))),
             alone,
-            lambda value, step: look_back(value, position - step - 1, F.get(F.lit(list(rules.reach)), step)),
+            lambda value, step: look_back(value, position - step - 1, step),
         )
         weighted = F.rint(in_context * _contrast_weight(position, passage.contrast_at, rules))
         return F.when(entry["word"].isNotNull(), weighted).otherwise(0.0)

@@ -4,6 +4,7 @@ All but the last are a matter of vocabulary: phrases and emoji become tokens of
 entries for them, and the ordinary rules do the rest.
 """
 
+import re
 import unicodedata
 from collections.abc import Mapping
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerpulse.functions.lookup import constant_map
 from playerpulse.functions.text import WHITE_SPACE, tokens
 from playerpulse.functions.valence import Rules
 from playerpulse.operators.joins import stack
@@ -44,6 +46,9 @@ DENIALS = {
     **dict.fromkeys(("never so", "never this"), 1.25),
 }
 
+# How many tokens these denials reach. "Nothing but good" is praise.
+SHORT_REACH = {"least": 1, "no": 2, "none": 1, "nothing": 1}
+
 # Verb stems that take the ending "n't", which players also write without the apostrophe.
 CONTRACTED_VERBS = "ai are ca could did do does had has have is should was were wo would".split()
 CONTRACTIONS = {verb + ending: -0.74 for verb in CONTRACTED_VERBS for ending in ("n't", "nt")}
@@ -58,21 +63,41 @@ NEGATORS = {"never": -0.74, "not": -0.74, **CONTRACTIONS}
 EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x2B00, 0x2BFF), (0x1F300, 0x1FAFF))
 EMOJI_STYLING = r"[\x{FE0E}\x{FE0F}\x{200D}\x{1F3FB}-\x{1F3FF}]"
 
+# Lists of idioms and emoji become part of a regular expression.
+MAX_LIST_ENTRIES = 10_000
+
+_WRITTEN = "_written_text"
+
 
-def score_with_idioms_and_emoji(reviews: DataFrame, lexicon: DataFrame, key: str = "review_id") -> DataFrame:
-    """Set the score and label of each review under the full set of rules."""
-    phrases = [phrase for phrase in (*IDIOMS, *HEDGES, *DENIALS) if " " in phrase]
-    split = tokens(_tidy(F.col("review_text")), phrases)
-    return score_reviews(reviews, extend_lexicon(lexicon), key, Rules(capitals_boost_modifiers=True), split)
+def score_with_idioms_and_emoji(
+    reviews: DataFrame,
+    lexicon: DataFrame,
+    key: str = "review_id",
+    idioms: DataFrame | None = None,
+    emoji_descriptions: DataFrame | None = None,
+) -> DataFrame:
+    """Set the score and label of each review under the full set of rules.
+
+    ``idioms`` adds a ``valence`` per ``phrase`` to the built-in ones; of overlapping phrases the earlier wins, then
+    the longer. Each ``emoji`` of ``emoji_descriptions`` is read as if its ``description`` stood in its place.
+    """
+    rated = IDIOMS | _short_list(idioms, "phrase", "valence")
+    phrases = [phrase for phrase in (*rated, *HEDGES, *DENIALS) if " " in phrase]
+    rules = Rules(capitals_boost_modifiers=True, short_negators=tuple(SHORT_REACH.items()))
+    text = F.col("review_text")
+    spelt_out = _spell_out(text, _short_list(emoji_descriptions, "emoji", "description"))
+    readable = reviews.withColumns({_WRITTEN: text, "review_text": spelt_out})
+    scored = score_reviews(readable, extend_lexicon(lexicon, rated), key, rules, tokens(_tidy(text), phrases))
+    return scored.withColumn("review_text", F.col(_WRITTEN)).drop(_WRITTEN)
 
 
-def extend_lexicon(lexicon: DataFrame) -> DataFrame:
+def extend_lexicon(lexicon: DataFrame, idioms: Mapping[str, float] = IDIOMS) -> DataFrame:
     """Add phrases, special words and emoji.
 
     Special words override the lexicon. An emoji that the lexicon rates keeps that valence, and any other is
     worth the words of its Unicode name.
     """
-    special = _entries(lexicon.sparkSession, word=IDIOMS, modifier=HEDGES, negator=DENIALS | CONTRACTIONS)
+    special = _entries(lexicon.sparkSession, word=idioms, modifier=HEDGES, negator=DENIALS | CONTRACTIONS)
     unstyled = lexicon.withColumn("token", F.regexp_replace("token", EMOJI_STYLING, ""))
     return _first_definition(special, unstyled, _described_emoji(lexicon))
 
@@ -82,6 +107,24 @@ def with_function_words(lexicon: DataFrame) -> DataFrame:
     return _first_definition(_entries(lexicon.sparkSession, modifier=MODIFIERS, negator=NEGATORS), lexicon)
 
 
+def _short_list(table: DataFrame | None, key: str, value: str) -> dict:
+    rows = [] if table is None else table.select(key, value).take(MAX_LIST_ENTRIES + 1)
+    if len(rows) > MAX_LIST_ENTRIES:
+        raise ValueError(f"A list may have at most {MAX_LIST_ENTRIES} values of {key}.")
+    return dict(rows)
+
+
+def _spell_out(text: Column, descriptions: Mapping[str, str]) -> Column:
+    """Put descriptions in place of their emoji, the longest emoji first."""
+    if not descriptions:
+        return text
+    emoji = "|".join(map(re.escape, sorted(descriptions, key=len, reverse=True)))
+    openers = "".join(rf"\x{{{point:X}}}" for point in sorted({ord(each[0]) for each in descriptions}))
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{openers}]+|{emoji}|(?s:.)"), 0)
+    described = constant_map({each: f" {words} " for each, words in descriptions.items()}, "string")
+    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(described(piece), piece)), "")
+
+
 def _first_definition(*lexicons: DataFrame) -> DataFrame:
     ranked = stack(lexicon.withColumn("precedence", F.lit(place)) for place, lexicon in enumerate(lexicons))
     return first_per_key(ranked, ["token"], ["precedence", "valence"]).drop("precedence")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playerpulse.operators import idioms, scoring
 from playerpulse.plans.rescore import rescore
 from playerpulse.queries._sandbox import own_store
-from playerpulse.reports import agreement, texts
+from playerpulse.reports import agreement, aspects, texts
 from playerpulse.sources.dataset import read_table, read_tables, spread
+from playerpulse.sources.default_lexicon import default_lexicon
 from playerpulse.sources.landing import read_lexicon, write_lexicon
 from playerpulse.workspace import new_folder
 
@@ -31,6 +32,26 @@ def score_with_idioms_and_emoji(spark: SparkSession, data_dir: str) -> DataFrame
     return idioms.score_with_idioms_and_emoji(spread(deliveries), lexicon, "arrival_no").select(*_SCORED)
 
 
+def score_informal_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for the informal delivery, with the folder's own lists of idioms and emoji descriptions."""
+    tables = read_tables(spark, data_dir, "informal_reviews", "lexicon", "idioms", "emoji_descriptions")
+    deliveries, lexicon, *lists = tables
+    return idioms.score_with_idioms_and_emoji(spread(deliveries), lexicon, "arrival_no", *lists).select(*_SCORED)
+
+
+def score_without_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A score and a label for every delivery, from the general word list that needs no set-up."""
+    deliveries = spread(read_table(spark, data_dir, "incoming_reviews"))
+    scored = scoring.score_reviews(deliveries, default_lexicon(spark), "arrival_no")
+    return scored.select("arrival_no", "review_id", "language", "voted_up", "sentiment_compound", "sentiment_label")
+
+
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each game's performance, online play, cheating, price, story and controls are spoken of."""
+    reviews, lexicon = read_tables(spark, data_dir, "reviews", "lexicon")
+    return aspects.aspect_sentiment(spread(reviews), lexicon)
+
+
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label that each stored score implies."""
     return scoring.label_reviews(read_table(spark, data_dir, "reviews").select("review_id", "sentiment_compound"))

@@ -1,5 +1,6 @@
 """Tokens, the scoring rules, labels and lexicon files."""
 
+import functools
 import math
 import random
 import string
@@ -10,12 +11,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playerpulse import schemas
 from playerpulse.functions.scores import label_for
 from playerpulse.functions.text import is_blank, tokens, words
 from playerpulse.operators.idioms import score_with_idioms_and_emoji, with_function_words
 from playerpulse.operators.scoring import INLINE_TOKENS_SETTING, score_reviews
 from playerpulse.queries import scoring as queries
 from playerpulse.session import temporary_defaults
+from playerpulse.sources.default_lexicon import default_lexicon
 from playerpulse.sources.landing import read_lexicon, read_word_ratings, write_lexicon
 from tests import awkward_data
 from tests.awkward_data import MODIFIERS, NEGATORS, WORDS
@@ -138,6 +141,10 @@ def test_idioms_emoji_and_special_words(spark, lexicon):
         "kind of good": 1.707,
         "VERY good": 3.026,
         "no fun": -1.48,
+        "no real fun": -1.48,
+        "no ads here, fun": 2.0,
+        "nothing good": -1.48,
+        "nothing but good": 3.0,
         "least fun": -1.48,
         "at least fun": 2.0,
         "without doubt good": 2.0,
@@ -153,6 +160,27 @@ def test_idioms_emoji_and_special_words(spark, lexicon):
     assert scores(spark, lexicon, expected, score_with_idioms_and_emoji) == expected
 
 
+def test_own_lists_of_idioms_and_emoji_descriptions(spark, lexicon):
+    idioms = frame(spark, schemas.IDIOMS, [("hot mess", -3.0), ("hot mess express", 1.0), ("the bomb", -1.0)])
+    described = frame(spark, schemas.EMOJI_DESCRIPTIONS, [("👍", "good"), ("👍🏽", "very good!"), ("*\u20e3", "hot mess")])
+    totals = {"Hot\nmess.": -3.0, "hot mess express": 1.0, "the bomb": -1.0, "a👍b": 2.0, "👍🏽": 2.585, "**\u20e3": -3.0}
+    expected = {text: normalised(total) for text, total in totals.items()} | {" ": None, "": None, None: None}
+    scorer = functools.partial(score_with_idioms_and_emoji, idioms=idioms, emoji_descriptions=described)
+    assert scores(spark, lexicon, expected, scorer) == expected
+
+
+def test_the_default_lexicon_needs_no_set_up_and_agrees_with_votes(spark):
+    lexicon = default_lexicon(spark)
+    found = scores(spark, lexicon, ["Amazing game!", "Total garbage.", "not good", "very good", "good"])
+    assert min(found["Amazing game!"], -found["Total garbage."], -found["not good"]) >= 0.05
+    assert found["very good"] > found["good"] and lexicon.where("kind = 'word'").count() > 2_000
+
+    scored = queries.score_without_setup(spark, data_folder("sf0.01")).where("language = 'english'")
+    rows = scored.select("voted_up", "sentiment_compound").dropna().toPandas()
+    up = rows.voted_up
+    assert (rows.sentiment_compound.rank()[up].mean() - (up.sum() + 1) / 2) / (~up).sum() >= 0.65
+
+
 def test_both_scorers_leave_the_same_deliveries_unscored(spark):
     def unscored(query):
         return tuples(query(spark, data_folder("sf0.01")).select("arrival_no", F.isnull("sentiment_label")))
