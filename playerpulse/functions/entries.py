@@ -17,6 +17,11 @@ FIRST_SECOND = -62_135_596_800
 END_SECOND = 253_402_300_800
 
 
+def quote_huge_ids(body: Column) -> Column:
+    """Make a string of each id with over 38 digits, which parsing would round. It is a bad id either way."""
+    return F.regexp_replace(body, r'("recommendationid"\s*:\s*)(-?[1-9]\d{38,}+)(?![.eE])', '$1"$2"')
+
+
 def reject_reason(entry: Column) -> Column:
     """The first rule that an entry breaks, or null if it is well-formed."""
     created = entry["timestamp_created"]
@@ -71,7 +76,10 @@ def epoch_seconds(entry: Column) -> Column:
 def _review_id(entry: Column) -> Column:
     value = entry["recommendationid"]
     digits = F.regexp_extract(as_string(value), r"\A *([+-]?[0-9]+) *\z", 1)
-    return F.coalesce(digits.try_cast("bigint"), as_number(value, "bigint"))
+    number = as_number(value, "bigint")
+    # The cast turns the double 2^63 into the largest whole number, which no double equals.
+    clipped = (number == 2**63 - 1) & (F.schema_of_variant(value) == "DOUBLE")
+    return F.coalesce(digits.try_cast("bigint"), F.when(~clipped, number))
 
 
 def _author(entry: Column) -> Column:

@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _END_MARK = "end of document 6f1c9b"
+_NUMBER_MARK = "number 6f1c9b "
+
+# A JSON number with an exponent or over 38 digits, where a value may stand. A variant would round it to a double.
+_INEXACT_NUMBER = r"(?=-?[\d.]++[eE]|-?[\d.]{39})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_OTHER_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^-"\d]++|[-+.\deE]++'
 
 
 def parse_document(text: Column) -> Column:
@@ -15,6 +20,18 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
+def protect_numbers(text: Column) -> Column:
+    """Turn the numbers of JSON text that a variant cannot hold exactly into marked strings."""
+    up_to_next = rf"\G((?:(?!{_INEXACT_NUMBER})(?:{_OTHER_TOKEN}))*+)({_INEXACT_NUMBER})"
+    marked = F.regexp_replace(text, up_to_next, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(r"\d(?:[eE][+-]?\d++\s*+[,\]}]|[\d.]{37})"), marked).otherwise(text)
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo ``protect_numbers`` in JSON text that was written from a variant."""
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+
+
 def is_valid_document(document: Column) -> Column:
     """Whether the parsed text was exactly one JSON value; never null."""
     return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
-from playerpulse.functions.entries import RAW_ENTRY, raw_id, reject_reason, review_fields
+from playerpulse.functions.entries import RAW_ENTRY, quote_huge_ids, raw_id, reject_reason, review_fields
 from playerpulse.functions.variants import (
     as_string,
     document_field,
@@ -15,8 +15,10 @@ from playerpulse.functions.variants import (
     is_valid_document,
     json_type,
     parse_document,
+    protect_numbers,
+    restore_numbers,
 )
-from playerpulse.operators.joins import lookup_join
+from playerpulse.operators.joins import lookup_join, staged_lookup
 from playerpulse.operators.ordering import top_per_group
 from playerpulse.workspace import checkpoint
 
@@ -39,8 +41,19 @@ class Paging:
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Count a page that was landed several times once."""
-    return pages.dropDuplicates(list(PAGE_KEY))
+    """Count a page that was landed several times once. While such pages are few, only their bodies are shuffled."""
+    repeated, key = staged_lookup(repeated_pages(pages)), list(PAGE_KEY)
+    if not repeated.count:
+        return pages
+    if not repeated.is_small:
+        return pages.dropDuplicates(key)
+    copies = pages.join(repeated.hinted(), key, "left_semi")
+    return pages.join(repeated.hinted(), key, "left_anti").unionByName(copies.dropDuplicates(key))
+
+
+def repeated_pages(pages: DataFrame) -> DataFrame:
+    """The keys of the pages that were landed more than once."""
+    return pages.groupBy(*PAGE_KEY).count().where(F.col("count") > 1).drop("count")
 
 
 def with_entries(pages: DataFrame, element_type: str = RAW_ENTRY) -> DataFrame:
@@ -49,7 +62,8 @@ def with_entries(pages: DataFrame, element_type: str = RAW_ENTRY) -> DataFrame:
     The array is null unless the request succeeded and the body is an object with a list of reviews. An element
     that cannot be read as ``element_type`` is null.
     """
-    parsed = pages.withColumn("document", parse_document(F.when(F.col("error").isNull(), F.col("body"))))
+    body = quote_huge_ids(F.col("body")) if element_type == RAW_ENTRY else F.col("body")
+    parsed = pages.withColumn("document", parse_document(F.when(F.col("error").isNull(), body)))
     document = F.col("document")
     entries = document_field(document, ".reviews", f"array<{element_type}>")
     return parsed.withColumn("entries", F.when(is_valid_document(document), entries))
@@ -60,7 +74,8 @@ def classify_pages(pages: DataFrame, page_size: int) -> DataFrame:
 
     Only a page of kind ``full`` leads on to another. A ``failed`` page is a request without a usable answer; a
     ``fatal`` one is valid JSON of the wrong shape. Neither has entries. The other kinds, ``empty``, ``short``
-    and ``no_cursor``, are ordinary ends of the feed.
+    and ``no_cursor``, are ordinary ends of the feed. A fatal page's ``defect`` has the ``cause``, ``n_offenders``
+    and the ``pos`` of the first.
     """
     classified = with_entries(pages)
     for columns in _classification(page_size):
@@ -109,11 +124,13 @@ def page_entries(pages: DataFrame, element_type: str = RAW_ENTRY) -> DataFrame:
 def unnest_reviews(pages: DataFrame) -> DataFrame:
     """The raw layer: every element of every page as JSON text, whatever it holds."""
     entry = F.col("entry")
-    return page_entries(pages, "variant").select(
+    elements = page_entries(pages.withColumn("body", protect_numbers(F.col("body"))), "variant")
+    is_number = F.col("entry_json").rlike(r"\A[-\d]")
+    return elements.withColumn("entry_json", restore_numbers(F.to_json(entry))).select(
         *ENTRY_KEY,
-        json_type(entry).alias("entry_type"),
+        F.when(is_number, "number").otherwise(json_type(entry)).alias("entry_type"),
         F.array_size(F.map_keys(entry.try_cast("map<string,variant>"))).alias("n_fields"),
-        F.to_json(entry).alias("entry_json"),
+        "entry_json",
     )
 
 
@@ -140,6 +157,13 @@ def _classification(page_size: int) -> list[dict[str, Column]]:
     wrong_shape = top_level.isNull() | F.coalesce(
         F.exists(entries, lambda entry: entry.isNull()), has_value(document_field(document, ".reviews", "variant"))
     )
+    offenders = F.array_compact(F.transform(entries, lambda entry, position: F.when(entry.isNull(), position)))
+    cause = F.when(top_level.isNull(), "body_not_object").when(entries.isNull(), "reviews_not_array")
+    defect = F.struct(
+        cause.otherwise("entry_not_object").alias("cause"),
+        F.greatest(_count(offenders), F.lit(1)).alias("n_offenders"),
+        F.get(offenders, 0).alias("pos"),
+    )
     kind = (
         F.when(~is_valid_document(document), "failed")
         .when(wrong_shape, "fatal")
@@ -152,7 +176,7 @@ def _classification(page_size: int) -> list[dict[str, Column]]:
     return [
         {"next_cursor": as_string(top_level["cursor"])},
         {"kind": kind},
-        {"entries": F.when(F.col("kind") != "fatal", entries)},
+        {"entries": F.when(F.col("kind") != "fatal", entries), "defect": F.when(F.col("kind") == "fatal", defect)},
         {"n_entries": _count(entries), "n_parsed": _count(well_formed)},
     ]
 

@@ -21,10 +21,12 @@ def payload_field_profile(pages: DataFrame) -> DataFrame:
     author_fields = F.map_entries(F.transform_keys(author, lambda name, _: F.concat(F.lit("author."), name)))
     # One null element per entry makes a group that counts the entries, without a second pass over the bodies.
     fields = F.concat(F.map_entries("entry"), F.coalesce(author_fields, F.array()), F.array(F.lit(None)))
+    # A top-level key can have the same name as one of the author's.
+    typed = F.array_distinct(F.transform(fields, lambda field: F.struct(field["key"], json_type(field["value"]))))
     counts = checkpoint(
         page_entries(pages, _OBJECT)
-        .select("run_id", F.inline(fields).alias("field", "value"))
-        .groupBy("run_id", "field", json_type(F.col("value")).alias("json_type"))
+        .select("run_id", F.inline(typed).alias("field", "json_type"))
+        .groupBy("run_id", "field", "json_type")
         .agg(F.count("*").alias("n_entries"))
     )
     run_sizes = counts.where(~present("field")).select("run_id", F.col("n_entries").alias("run_entries"))

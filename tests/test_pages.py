@@ -1,12 +1,14 @@
 """Decoding pages and applying the quota. The broken payloads here are made up for the tests."""
 
+import functools
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from playerpulse import schemas
-from playerpulse.operators.pages import Paging, cut_off_pages, malformed_entries, normalise_reviews
+from playerpulse.operators.pages import Paging, cut_off_pages, malformed_entries, normalise_reviews, unnest_reviews
 from playerpulse.queries import feed as queries
 from playerpulse.sources.dataset import read_table
 from tests.support import body, entry, frame, page, records, tuples
@@ -89,3 +91,23 @@ def test_unnested_entries_equal_the_elements_of_their_pages(spark, awkward_dir):
     rows = tuples(queries.unnest_reviews(spark, awkward_dir))
     assert len(rows) == len(expected)
     assert {row[:4]: (*row[4:6], json.loads(row[6])) for row in rows} == expected
+
+
+def test_ids_beyond_64_bits_are_quarantined_with_their_digits(spark):
+    huge = "1" + "0" * 39 + "7"
+    ids = ["9.223372036854775808e18", huge, f"-{huge}", f"{huge}.5", str(2**63), str(2**63 - 1), "9e18"]
+    pages = landed(spark, '{"reviews": [%s]}' % ", ".join('{"recommendationid" : %s}' % number for number in ids))
+    expected = ["unknown", huge, f"-{huge}", "unknown", str(2**63)]
+    assert tuples(malformed_entries(pages).where("reason = 'bad_id'"), "pos", "raw_id") == list(enumerate(expected))
+    assert tuples(normalise_reviews(pages), "review_id") == [(9 * 10**18,), (2**63 - 1,)]
+
+
+def test_raw_entries_keep_numbers_of_any_size(spark):
+    nested = '{"a": [-2.5E-400 , 0.%s], "b": "\\" 1e5,"}' % ("3" * 50)
+    elements = ["1e400", "1" + "0" * 39 + "7", nested, '"1e400"', "1.5"]
+    text = '{"pad": [%s], "reviews": [%s]}' % (", ".join(['"x", 1'] * 20_000), ", ".join(elements))
+    broken = ['{"reviews": [01e5]}', '{"reviews": [{1e5: 1e5}]}']
+    rows = tuples(unnest_reviews(landed(spark, text, *broken)), "pos", "entry_type", "entry_json")
+    assert [kind for _, kind, _ in rows] == ["number", "number", "object", "string", "number"]
+    exact = functools.partial(json.loads, parse_float=Decimal)
+    assert [exact(element) for _, _, element in rows] == list(map(exact, elements))
