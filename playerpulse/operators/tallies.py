@@ -58,7 +58,9 @@ def tally_by_name(reviews: DataFrame, games: DataFrame, keys: Sequence[str], mea
 def per_game_and_overall(rows: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per game, and always one with ``all_games`` true that also covers rows without a game."""
     per_game = rows.where(F.col("appid").isNotNull()).groupBy("appid").agg(*aggregates)
-    overall = rows.agg(*aggregates).select(F.lit(True).alias("all_games"), "*")
+    # A task folds many splits into one partial result, so the last merge grows with the cluster and not the data.
+    folded = rows.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
+    overall = folded.agg(*aggregates).select(F.lit(True).alias("all_games"), "*")
     return per_game.select(F.lit(False).alias("all_games"), "*").unionByName(overall, allowMissingColumns=True)
 
 

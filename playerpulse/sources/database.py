@@ -63,12 +63,9 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """Read a table in parallel ranges of its key. Spark pushes filters and the choice of columns down."""
-        key = _KEYS[table]
-        low, high = self._reader().option("query", f"SELECT MIN({key}) lo, MAX({key}) hi FROM {table}").load().first()
-        reader = self._reader().options(dbtable=table, numPartitions=self.connections)
-        if low != high:
-            reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high)
-        return reader.load().toDF(*_COLUMNS[table])
+        options = {**self._options(), "numPartitions": str(self.connections)}
+        rows = self.spark.read.jdbc(self.url, table, predicates=self._key_ranges(table), properties=options)
+        return rows.toDF(*_COLUMNS[table])
 
     def insert_missing(self, table: str, rows: DataFrame) -> None:
         """Insert those of the valid rows, one per key, that the table lacks.
@@ -114,9 +111,24 @@ class Database:
         indexes = [f"CREATE INDEX reviews_by_{name} ON reviews ({name})" for name in _INDEXED if table == "reviews"]
         return [f"CREATE TABLE {table} ({', '.join(columns)})", *indexes]
 
-    def _reader(self):
-        options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.properties, "url": self.url}
-        return self.spark.read.format("jdbc").options(**options)
+    def _options(self) -> dict[str, str]:
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+
+    def _key_ranges(self, table: str) -> list[str]:
+        """Conditions that cut a table at quantiles of its key, so that an outlying id leaves no range crowded."""
+        key = _KEYS[table]
+        with closing(self._connect()) as connection:
+
+            def number(query: str) -> int:
+                with closing(connection.createStatement().executeQuery(query)) as result:
+                    return result.getLong(1) if result.next() else 0
+
+            size = number(f"SELECT COUNT(*) FROM {table}")
+            places = {size * part // self.connections for part in range(self.connections)} - {0}
+            in_order = f"SELECT {key} FROM {table} ORDER BY {key}"
+            cuts = sorted({number(f"{in_order} OFFSET {place} ROWS FETCH NEXT 1 ROWS ONLY") for place in places})
+        lower, upper = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)], [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
+        return [f"{start} AND {end}" for start, end in zip(lower, upper, strict=True)]
 
     def _connect(self):
         jvm = self.spark._jvm

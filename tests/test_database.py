@@ -31,6 +31,13 @@ def test_a_long_text_is_stored_whole(spark, database):
     assert tuples(database.read("reviews"), "review_text") == [(text,)]
 
 
+def test_an_outlying_key_leaves_the_ranges_of_a_read_even(spark, database):
+    games = [(appid, "Game", None) for appid in (*range(79), 2**60)]
+    database.insert_missing("games", frame(spark, schemas.GAMES, games))
+    sizes = database.read("games").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tuples(sizes, "count") == [(10,)] * 8
+
+
 def test_the_foreign_key_is_enforced(spark, database):
     with pytest.raises(Py4JJavaError, match="foreign key"):
         database.insert_missing("reviews", frame(spark, schemas.REVIEWS, [{"review_id": 1, "appid": 404}]))
