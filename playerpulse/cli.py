@@ -12,13 +12,14 @@ from playerpulse import schemas
 from playerpulse.operators.idioms import score_with_idioms_and_emoji, with_function_words
 from playerpulse.operators.pages import Paging
 from playerpulse.operators.scoring import Scorer, score_reviews
-from playerpulse.plans import database_load, delivery_load, page_load, verification
+from playerpulse.plans import compaction, database_load, delivery_load, page_load, verification
 from playerpulse.plans.dashboard_refresh import refresh_dashboard
 from playerpulse.plans.rescore import rescore
 from playerpulse.queries import named_queries
 from playerpulse.session import build_session
 from playerpulse.sources import landing
 from playerpulse.sources.database import Database, jdbc_settings
+from playerpulse.sources.default_lexicon import default_lexicon
 from playerpulse.sources.http_feed import Endpoint, HttpFeed
 from playerpulse.sources.recorded_feed import RecordedFeed
 from playerpulse.sources.store import ReviewStore
@@ -35,7 +36,7 @@ MONITORS = {"votes": DailyVotes, "alerts": BombAlerts, "edits": EditLog}
 OPTIONS = {
     "--store": {"required": True, "help": "root folder of the store"},
     "--catalogue": {"required": True, "help": "the tracked games, as Parquet or as .csv with a header"},
-    "--lexicon": {"required": True, "help": "the word list, as .parquet or tab-separated text"},
+    "--lexicon": {"help": "the word list, as .parquet or tab-separated text; by default a general English one"},
     "--idioms": {"action": "store_true", "help": "also score idioms, emoji and special words"},
     "--files": {"required": True, "help": "folder or glob of the input files"},
     "--out": {"required": True, "help": "folder for the output"},
@@ -47,6 +48,7 @@ OPTIONS = {
     "--attempts": {"type": int, "default": Endpoint.max_attempts, "help": "attempts per request"},
     "--connections": {"type": int, "default": HttpFeed.connections, "help": "connections open at once"},
     "--language": {"default": schemas.SCORED_LANGUAGE, "help": "language of the reviews to take"},
+    "--target-mb": {"type": int, "default": compaction.TARGET_FILE_BYTES >> 20, "help": "file size to aim for"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--url": {"required": True, "help": "JDBC URL; the settings spark.playerpulse.jdbc.* give user and password"},
     "--data": {"required": True, "help": "a store, or a folder of input tables"},
@@ -98,8 +100,8 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the stored reviews into few, well-sorted files."""
-    ReviewStore(spark, args.store).compact()
+    """Merge the store's small files into few, well-sorted ones."""
+    compaction.compact(ReviewStore(spark, args.store), args.target_mb * 2**20)
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
@@ -166,7 +168,7 @@ COMMANDS = {
     "load-messages": (load_messages, "--store --lexicon --idioms --files --language --every"),
     "backfill": (backfill, "--store --catalogue --lexicon --idioms --files --language"),
     "merge": (merge, "--store --files"),
-    "compact": (compact, "--store"),
+    "compact": (compact, "--store --target-mb"),
     "monitor": (monitor, "table --files --out --every"),
     "monitor-sentiment": (monitor_sentiment, "--store --lexicon --idioms --files --out --every"),
     "import-lexicon": (import_lexicon, "--files --out"),
@@ -202,7 +204,9 @@ def _catalogue(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
-    if args.lexicon.endswith(".parquet"):
+    if args.lexicon is None:
+        lexicon = default_lexicon(spark)
+    elif args.lexicon.endswith(".parquet"):
         lexicon = spark.read.schema(schemas.LEXICON).parquet(args.lexicon)
     else:
         lexicon = landing.read_lexicon(spark, args.lexicon)

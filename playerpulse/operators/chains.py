@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
-from playerpulse.workspace import stage
+from playerpulse.workspace import stage_and_measure
 
 REQUEST_KEY = ("appid", "request_cursor")
 
@@ -25,8 +25,9 @@ def number_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
         doubled = jumps.withColumnRenamed("next_cursor", "via").join(
             jumps.withColumnRenamed("request_cursor", "via"), ["appid", "via"]
         )
-        pages = stage(_merge(numbered.select(*REQUEST_KEY, "page_no").union(reached), doubled))
-        span, longest = 2 * span, pages.agg(F.max("page_no")).first()[0]
+        merged = _merge(numbered.select(*REQUEST_KEY, "page_no").union(reached), doubled)
+        pages, (longest,) = stage_and_measure(merged, F.max("page_no"))
+        span *= 2
     return pages.where(present("page_no")).drop("next_cursor")
 
 

@@ -1,70 +1,76 @@
 """Fetching the cursor-paged feed of every tracked game into landed files."""
 
+import itertools
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerpulse import schemas
 from playerpulse.functions.times import utc_now
 from playerpulse.operators.chains import REQUEST_KEY, number_chains
-from playerpulse.operators.pages import Paging
+from playerpulse.operators.ordering import last_per_key
+from playerpulse.operators.pages import Paging, within_quota
 from playerpulse.sources.recorded_feed import RecordedFeed
 from playerpulse.sources.tables import Table
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import stage, stage_and_measure
 
 FIRST_CURSOR = "*"
 
+# Up to this depth, going page by page is cheaper than indexing the games' whole recording.
+PLAIN_STEPS = 4
+
 LANDED_PAGES = f"""
     {schemas.PAGES}, attempts INT, kind STRING, n_entries INT, n_parsed INT, next_cursor STRING,
     parsed_before BIGINT
 """
+_FETCHED = [name for name in schemas.column_types(LANDED_PAGES) if name not in ("run_id", "fetched_at")]
 
 
 class Feed(Protocol):
     """Anything that answers requests for pages."""
 
-    def answer(self, requests: DataFrame, page_size: int) -> DataFrame:
-        """Add ``attempts``, ``body``, ``error`` and the columns of ``classify_pages`` to each request."""
+    def answer(self, requests: DataFrame, page_size: int, cursor: str | None = None) -> DataFrame:
+        """Add ``attempts``, ``body``, ``error`` and the columns of ``classify_pages`` to each distinct request.
+
+        ``cursor`` is given if all requests are known to have it.
+        """
 
 
 def fetch_newest(feed: Feed, catalogue: DataFrame, landing: Table, run_id: int, paging: Paging = Paging()) -> DataFrame:
     """Land each tracked game's newest pages until its quota is met or its feed ends, and return them.
 
-    A cursor is known only once the page before it is in, so all games advance together, a page at a time. What
-    to ask for next follows from the landed pages alone. Hence no cursor is requested twice, a failed request
-    keeps the earlier pages, and a fetch that was stopped goes on where it was.
+    A cursor is known only once the page before it is in, so all games advance together, a page at a time, and
+    each step reads only the step before. A recording shows all its links, so games that are still open after
+    ``PLAIN_STEPS`` finish in a logarithmic number of passes. No cursor is requested twice, a failed request keeps
+    the earlier pages, and a fetch that was stopped goes on from what has landed.
     """
+    resumed, recorded = landing.exists(), isinstance(feed, RecordedFeed)
     landing.create(LANDED_PAGES)
-    first_requests = _first_requests(catalogue).withColumn("parsed_before", F.lit(0).cast("long"))
-    while True:
-        landed = landing.read()
-        next_requests = landed.where(F.col("kind") == "full").select(
-            "appid",
-            F.col("next_cursor").alias("request_cursor"),
-            (F.col("page_no") + 1).alias("page_no"),
-            (F.col("parsed_before") + F.col("n_parsed")).alias("parsed_before"),
-        )
-        wanted = first_requests.unionByName(next_requests).where(F.col("parsed_before") < paging.quota)
-        outstanding = checkpoint(wanted.join(landed, list(REQUEST_KEY), "left_anti"))
-        if outstanding.isEmpty():
-            return landed
-        _land(feed.answer(outstanding, paging.page_size), landing, run_id)
+    requests, cursor = _first_requests(catalogue).where(F.col("parsed_before") < paging.quota), FIRST_CURSOR
+    if resumed and not recorded:
+        requests, cursor = _outstanding(requests, landing.read(), paging.quota), None
+
+    for step in itertools.count():
+        if recorded and (resumed or step == PLAIN_STEPS):
+            games = requests.select("appid").distinct()
+            _land_chains(feed.of_games(games), games, landing, run_id, paging.page_size, paging.quota)
+            break
+        answers = feed.answer(requests, paging.page_size, cursor).select(*_FETCHED, "asked")
+        pages, (n_open,) = stage_and_measure(answers, F.count_if(_goes_on(paging.quota)))
+        _land(pages, landing, run_id)
+        if not n_open:
+            break
+        requests, cursor = _next_requests(pages, paging.quota), None
+    return landing.read()
 
 
 def fetch_history(
     feed: RecordedFeed, catalogue: DataFrame, landing: Table, run_id: int, page_size: int = Paging.max_page_size
 ) -> DataFrame:
-    """Land every recorded page that a tracked game's chain of cursors reaches, however long, and return them.
-
-    A recording shows all links at once, so they are followed on cursors alone and the bodies are read last.
-    """
-    index = checkpoint(feed.index(page_size))
-    reached = number_chains(_first_requests(catalogue), index.where(F.col("kind") == "full"))
-    pages = feed.with_bodies(checkpoint(feed.complete(reached, index)))
+    """Land every recorded page that a tracked game's chain of cursors reaches, however long, and return them."""
     landing.create(LANDED_PAGES)
-    new_pages = pages.join(landing.read(), list(REQUEST_KEY), "left_anti")
-    _land(new_pages.withColumn("parsed_before", F.lit(None).cast("long")), landing, run_id)
+    _land_chains(feed, catalogue, landing, run_id, page_size)
     return landing.read()
 
 
@@ -80,8 +86,44 @@ def crawl_report(history: DataFrame) -> DataFrame:
 
 
 def _first_requests(catalogue: DataFrame) -> DataFrame:
-    games = catalogue.select("appid").distinct()
-    return games.withColumns({"request_cursor": F.lit(FIRST_CURSOR), "page_no": F.lit(1)})
+    """A request carries the cursors that its game has ``asked`` for, its own included, so that a loop is seen."""
+    start = {"request_cursor": F.lit(FIRST_CURSOR), "page_no": F.lit(1), "parsed_before": F.lit(0).cast("long")}
+    return catalogue.select("appid").withColumns({**start, "asked": F.lit([FIRST_CURSOR])})
+
+
+def _goes_on(quota: int) -> Column:
+    is_new = ~F.array_contains("asked", F.col("next_cursor"))
+    return (F.col("kind") == "full") & (F.col("parsed_before") + F.col("n_parsed") < quota) & is_new
+
+
+def _next_requests(pages: DataFrame, quota: int) -> DataFrame:
+    return pages.where(_goes_on(quota)).select(
+        "appid",
+        F.col("next_cursor").alias("request_cursor"),
+        (F.col("page_no") + 1).alias("page_no"),
+        (F.col("parsed_before") + F.col("n_parsed")).alias("parsed_before"),
+        F.array_append("asked", F.col("next_cursor")).alias("asked"),
+    )
+
+
+def _outstanding(first_requests: DataFrame, landed: DataFrame, quota: int) -> DataFrame:
+    """What a stopped fetch would have asked for next."""
+    asked = landed.groupBy("appid").agg(F.collect_list("request_cursor").alias("asked"))
+    last_pages = last_per_key(landed.drop("body"), ["appid"], ["page_no"]).join(asked, "appid")
+    return first_requests.join(asked, "appid", "left_anti").unionByName(_next_requests(last_pages, quota))
+
+
+def _land_chains(
+    feed: RecordedFeed, games: DataFrame, landing: Table, run_id: int, page_size: int, quota: int | None = None
+) -> None:
+    """Follow the games' links on cursors alone, and then read the bodies of the pages that have not landed yet."""
+    index = stage(feed.index(page_size))
+    reached = number_chains(_first_requests(games), index.where(F.col("kind") == "full"))
+    pages = stage(feed.complete(reached, index).withColumn("run_id", F.lit(run_id)))
+    if quota is not None:
+        pages = within_quota(pages, quota)
+    missing = stage(pages.join(landing.read(), list(REQUEST_KEY), "left_anti"))
+    _land(feed.with_bodies(missing).withColumn("parsed_before", F.lit(None).cast("long")), landing, run_id)
 
 
 def _land(pages: DataFrame, landing: Table, run_id: int) -> None:

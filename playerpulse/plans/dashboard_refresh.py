@@ -9,12 +9,12 @@ from playerpulse.operators.joins import join_null_safe, stack
 from playerpulse.operators.tallies import PLAYTIME, SCORES, add_up, tally
 from playerpulse.reports import dashboard
 from playerpulse.schemas import LABELS
-from playerpulse.sources.tables import VersionedTable, publish_all
+from playerpulse.sources.tables import publish_all, published_path
 from playerpulse.workspace import checkpoint
 
 
 def refresh_dashboard(reviews: DataFrame, games: DataFrame, folder: str) -> None:
-    """Publish a new version of all five tables. Each has ``game_name``, by which the slicer filters it.
+    """Replace all five tables under ``folder/current`` at once. Each has ``game_name``, for the slicer.
 
     The four summaries are cut from one small tally, so the reviews are read only for that and for the scatter.
     """
@@ -33,8 +33,8 @@ def refresh_dashboard(reviews: DataFrame, games: DataFrame, folder: str) -> None
 
 
 def read_dashboard_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The newest version of ``cards``, ``trend``, ``labels``, ``matrix`` or ``scatter``."""
-    return VersionedTable(spark, f"{folder}/{name}").read()
+    """The published ``cards``, ``trend``, ``labels``, ``matrix`` or ``scatter``."""
+    return spark.read.parquet(published_path(folder, name))
 
 
 def refresh_report(spark: SparkSession, folder: str) -> DataFrame:

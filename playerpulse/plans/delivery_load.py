@@ -20,7 +20,7 @@ from playerpulse.workspace import checkpoint, stage
 REJECTED_ROWS = "quarantine/deliveries"
 UNDECODABLE_MESSAGES = "quarantine/messages"
 FAILED_GROUPS = "reports/failed_groups"
-FINISHED_BATCHES = "reports/finished_batches"
+RECEIPTS = "reports/receipts"
 
 
 def load_valid_rows(
@@ -82,14 +82,12 @@ def set_aside_undecodable(store: ReviewStore, decoded: DataFrame) -> DataFrame:
 def load_batches(
     store: ReviewStore, deliveries: DataFrame, instalments: int = 1, must_stop: Callable[[], bool] = lambda: False
 ) -> bool:
-    """Load the batches that are not recorded as finished, unscored, and return whether the load got to its end.
+    """Load the unseen reviews, unscored, record a receipt for every row, and return whether the load got to its end.
 
     New rows are committed in ``instalments``, and ``must_stop`` is asked after each, for instance to leave a
     maintenance window in time. After such a stop or a crash, the next call adds only what is still missing.
+    A row that comes after the rest of its batch is stored and counted like any other.
     """
-    finished = store.table(FINISHED_BATCHES)
-    if finished.exists():
-        deliveries = lookup_join(deliveries, finished.read().select("batch_id"), ["batch_id"], "left_anti")
     checked = with_violations(deliveries, store.games())
     unseen = store.unseen(checked.where(is_valid()).drop("violations"), ["batch_id", "arrival_no"])
     for instalment in split_in_order(unseen, "arrival_no", instalments):
@@ -97,18 +95,20 @@ def load_batches(
         if must_stop():
             return False
     store.check_unique_ids()
-    counts = [F.count("*").alias("received"), F.count_if(~is_valid()).alias("invalid")]
-    finished.append(checked.groupBy("batch_id").agg(*counts))
+    receipts = checked.select("arrival_no", "batch_id", is_valid().alias("valid"))
+    store.table(RECEIPTS).add_missing(receipts, ["arrival_no"])
     return True
 
 
 def batch_report(store: ReviewStore) -> DataFrame:
-    """What became of the rows of each finished batch, and how large the store was after it."""
+    """What became of the rows of each batch with receipts, and how large the store was after it."""
     inserted = store.added_reviews().groupBy("batch_id").agg(F.count("*").alias("inserted"))
     other_rows = store.reviews().where(~present("batch_id")).agg(F.count("*")).scalar()
     return (
-        store.table(FINISHED_BATCHES)
+        store.table(RECEIPTS)
         .read()
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("received"), F.count_if(~F.col("valid")).alias("invalid"))
         .join(inserted, "batch_id", "left")
         .fillna({"inserted": 0})
         .withColumn("skipped", F.col("received") - F.col("invalid") - F.col("inserted"))
@@ -119,8 +119,8 @@ def batch_report(store: ReviewStore) -> DataFrame:
 def merge_latest(store: ReviewStore, deliveries: DataFrame) -> DataFrame:
     """Apply each review's latest valid delivery, and return the ids that were ``inserted`` or ``updated``.
 
-    Edits are written as a new version of the table, so a stop during the write leaves the old one whole. If
-    there are only new reviews, they are simply appended.
+    The files that hold edited reviews are rewritten as a new version of the table, so a stop during the write
+    leaves the old one whole. If there are only new reviews, they are simply appended.
     """
     changes = checkpoint(latest_changes(valid_rows(deliveries, store.games()), store.reviews()))
     revised = changes.where(present("revised")).select("revised.*")

@@ -7,29 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.functions.conditions import any_of, present
-from playerpulse.functions.entries import raw_id, reject_reason, review_fields
-from playerpulse.operators.joins import lookup_join, where_key_in
-from playerpulse.operators.pages import (
-    ENTRY_KEY,
-    FETCH_KEY,
-    PAGE_KEY,
-    Paging,
-    classify_pages,
-    distinct_pages,
-    within_quota,
-)
+from playerpulse.functions.conditions import present
+from playerpulse.functions.times import utc_now
+from playerpulse.operators.fetches import fetch_outcomes, typed_pages
+from playerpulse.operators.joins import lookup_join, narrow_to, staged_lookup
+from playerpulse.operators.pages import ENTRY_KEY, FETCH_KEY, PAGE_KEY, Paging, distinct_pages, within_quota
 from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.tallies import sum_or_zero
-from playerpulse.operators.validation import value_violations
 from playerpulse.plans.crawl import Feed, fetch_newest
-from playerpulse.sources.store import ReviewStore, first_unseen
-from playerpulse.workspace import checkpoint
+from playerpulse.sources.store import ReviewStore, unseen_winners
+from playerpulse.workspace import side_by_side, stage_and_measure
 
 logger = logging.getLogger(__name__)
 
 MALFORMED_ENTRIES = "quarantine/entries"
+HELD_BACK_REVIEWS = "quarantine/held_back"
+FAILURE_CAUSES = "reports/failure_causes"
 LOAD_REPORT = "reports/load_report"
+RUN_LOG = "reports/run_log"
 RUN_SUMMARY = "reports/run_summary"
 
 ARRIVAL_ORDER = ("run_id", "game_order", "page_no", "pos")
@@ -39,13 +34,14 @@ ARRIVAL_ORDER = ("run_id", "game_order", "page_no", "pos")
 class Extract:
     """What a set of runs brought.
 
-    ``runs`` has their ids, ``outcomes`` a status and a count for every run and tracked game, ``candidates`` the
-    reviews of the games that did not fail, and ``malformed`` the entries that could not be read.
+    ``outcomes`` has the ``fetch_outcomes`` of every run and tracked game. ``candidates`` are the reviews of the games
+    that did not fail, ``held_back`` those of the others, and ``malformed`` the entries that could not be read.
     """
 
-    runs: DataFrame
+    run_ids: list[int]
     outcomes: DataFrame
     candidates: DataFrame
+    held_back: DataFrame
     malformed: DataFrame
 
 
@@ -62,10 +58,10 @@ def daily_run(
     run_id = (last_run or 0) + 1
 
     logger.info("Fetching run %d.", run_id)
+    # The fetch lands each page once and none beyond the quota, so all of them count.
     pages = fetch_newest(feed, catalogue, store.table(f"landing/run-{run_id}"), run_id, paging)
-    load_runs(store, pages, catalogue, score, paging)
-    totals = summary.read().where(F.col("run_id") == run_id).first()
-    return totals.asDict() if totals else {**dict.fromkeys(summary.read().columns, 0), "run_id": run_id}
+    _, totals = _load(store, extract(pages, catalogue, paging.page_size), score)
+    return {"run_id": run_id, **totals}
 
 
 def load_runs(
@@ -76,105 +72,104 @@ def load_runs(
     The store must have the catalogue's games. The report counts the stored rows that name each run, so it is
     also right when an earlier attempt wrote some of them.
     """
-    found = extract(pages, catalogue, paging)
-    store.table(MALFORMED_ENTRIES).add_missing(found.malformed, ENTRY_KEY)
-    added = store.insert_reviews(found.candidates, ARRIVAL_ORDER, score)
-
-    report = checkpoint(load_report(found, where_key_in(store.added_reviews(), found.runs, "run_id")))
-    store.table(LOAD_REPORT).add_missing(report, FETCH_KEY)
-    store.table(RUN_SUMMARY).add_missing(run_totals(found, report), ["run_id"])
-    return added
+    return _load(store, extract(distinct_pages(pages), catalogue, paging.page_size, paging.quota), score)[0]
 
 
 def preview_runs(pages: DataFrame, catalogue: DataFrame, stored: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """The totals that loading the runs would give, without scoring or storing anything."""
-    found = extract(pages, catalogue, paging, with_text=False)
-    added = first_unseen(found.candidates.select("review_id", "appid", *ARRIVAL_ORDER), stored, ARRIVAL_ORDER)
+    found = extract(distinct_pages(pages), catalogue, paging.page_size, paging.quota, with_text=False)
+    added = unseen_winners(found.candidates, stored, [*ARRIVAL_ORDER, "appid"])
     return run_totals(found, load_report(found, added))
 
 
-def extract(pages: DataFrame, catalogue: DataFrame, paging: Paging, with_text: bool = True) -> Extract:
-    """Parse the tracked games' pages once and decide, per run, which games load.
-
-    A game loads all or nothing: one fatal page, or one value that does not fit the store, fails it for the run.
-    """
-    tracked = checkpoint(catalogue.groupBy("appid").agg(F.min("game_order").alias("game_order")))
-    parsed = checkpoint(_parse(lookup_join(pages, tracked, ["appid"], "left"), paging, with_text))
-    facts = checkpoint(parsed.drop("entries"))
-    fetches = checkpoint(_outcome_per_fetch(within_quota(facts.where(present("game_order")), paging.quota)))
+def extract(
+    pages: DataFrame, catalogue: DataFrame, page_size: int, quota: int | None = None, with_text: bool = True
+) -> Extract:
+    """Parse distinct pages into one columnar table and decide, per run, which tracked games load."""
+    # There is one run a day, so their ids fit in a list.
+    parsed, (listed_runs,) = stage_and_measure(
+        typed_pages(pages, page_size, with_text), F.array_join(F.collect_set(F.col("run_id").cast("string")), " ")
+    )
+    run_ids = sorted(map(int, listed_runs.split()))
+    facts = parsed.drop("entries")
+    outcomes = staged_lookup(fetch_outcomes(facts if quota is None else within_quota(facts, quota), catalogue, run_ids))
 
     entries = (
-        lookup_join(parsed, fetches, FETCH_KEY)
+        lookup_join(parsed.select(*PAGE_KEY, "entries"), outcomes, FETCH_KEY)
         .where(F.col("page_no") <= F.col("last_page"))
-        .select(*PAGE_KEY, "game_order", "status", F.inline("entries"))
+        .select(*PAGE_KEY, "game_order", "status", "fetched", F.inline("entries"))
     )
-    runs = facts.select("run_id").distinct()
-    # There is one run a day, so their ids fit in an array. Each game gets a row per run, even without pages.
-    run_ids = runs.agg(F.collect_list("run_id")).scalar()
-    every_fetch = tracked.select("appid", F.explode(run_ids).alias("run_id"))
+    reviews, failed = entries.where(~present("reason")), F.col("status") == "failed"
+    notes = ("status", "fetched", "reason", "raw_id")
     return Extract(
-        runs=runs,
-        outcomes=every_fetch.join(fetches, list(FETCH_KEY), "left").fillna({"status": "empty", "fetched": 0}),
-        candidates=entries.where(~present("reason") & (F.col("status") != "failed")).drop("status", "reason", "raw_id"),
+        run_ids=run_ids,
+        outcomes=outcomes.rows,
+        candidates=reviews.where(~failed).drop(*notes),
+        held_back=reviews.where(failed & (F.col("fetched") > 0)).drop(*notes, "game_order"),
         malformed=entries.where(present("reason")).select(*ENTRY_KEY, "raw_id", "reason"),
     )
 
 
 def load_report(found: Extract, added: DataFrame) -> DataFrame:
-    """Per run and tracked game: its status and the rows fetched, inserted and skipped as repeats."""
+    """Per run and tracked game: its status and cause, and what became of its entries."""
     inserted = added.groupBy(*FETCH_KEY).agg(F.count("*").alias("inserted"))
-    skipped = F.when(F.col("status") == "failed", 0).otherwise(F.col("fetched") - F.col("inserted"))
+    scored = (F.col("fetched") - F.col("blank")).alias("scored")
+    skipped = F.when(F.col("status") == "failed", 0).otherwise(F.col("fetched") - F.col("inserted")).alias("skipped")
     return (
         found.outcomes.join(inserted, list(FETCH_KEY), "left")
         .fillna({"inserted": 0})
-        .select(*FETCH_KEY, "status", "fetched", "inserted", skipped.alias("skipped"))
+        .select(*FETCH_KEY, "status", "cause", "fetched", "malformed", scored, "blank", "inserted", skipped)
     )
 
 
 def run_totals(found: Extract, report: DataFrame) -> DataFrame:
     """The four totals of each run. A game whose requests failed still counts as processed."""
+    run_ids = F.explode(F.lit(found.run_ids).cast("array<long>")).alias("run_id")
     return (
-        report.unionByName(found.runs, allowMissingColumns=True)
+        report.unionByName(report.sparkSession.range(1, numPartitions=1).select(run_ids), allowMissingColumns=True)
         .groupBy("run_id")
-        .agg(
-            sum_or_zero("fetched").alias("total_fetched"),
-            sum_or_zero("inserted").alias("total_inserted"),
-            F.count_if(F.col("status") != "failed").alias("games_processed"),
-            F.count_if(F.col("status") == "failed").alias("games_failed"),
-        )
+        .agg(*[total.alias(name) for name, total in _totals().items()])
     )
 
 
-def _parse(pages: DataFrame, paging: Paging, with_text: bool) -> DataFrame:
-    """Pages with typed entries. Those of untracked games stay without a body, as evidence of their run."""
-    body = F.when(present("game_order"), F.col("body")).alias("body")
-    classified = classify_pages(distinct_pages(pages.select(*PAGE_KEY, "game_order", "error", body)), paging.page_size)
-    well_formed = F.filter("entries", lambda entry: entry["reason"].isNull())
-    misfit = F.exists(well_formed, lambda entry: any_of(value_violations(entry.getField).values()))
-    typed = classified.select(*PAGE_KEY, "game_order", "kind", _typed_entries(with_text).alias("entries"))
-    return typed.withColumns({"n_parsed": F.coalesce(F.array_size(well_formed), F.lit(0)), "misfit": misfit})
+def failure_costs(store: ReviewStore) -> DataFrame:
+    """Every recorded cause of a failed game, with how many of its held-back reviews the store still lacks."""
+    held_back = store.table(HELD_BACK_REVIEWS).read().select(*FETCH_KEY, "review_id")
+    stored = narrow_to(store.reviews().select("review_id"), held_back, ["review_id"])
+    missing = held_back.distinct().join(stored, "review_id", "left_anti")
+    lost = missing.groupBy(*FETCH_KEY).agg(F.count("*").alias("never_stored"))
+    return store.table(FAILURE_CAUSES).read().join(lost, list(FETCH_KEY), "left").fillna({"never_stored": 0})
+
 
+def _totals() -> dict[str, Column]:
+    return {
+        "total_fetched": sum_or_zero("fetched"),
+        "total_inserted": sum_or_zero("inserted"),
+        "games_processed": F.count_if(F.col("status") != "failed"),
+        "games_failed": F.count_if(F.col("status") == "failed"),
+    }
 
-@functools.cache
-def _typed_entries(with_text: bool) -> Column:
-    def typed(entry: Column, position: Column) -> Column:
-        notes = [position.alias("pos"), reject_reason(entry).alias("reason"), raw_id(entry).alias("raw_id")]
-        review = F.struct(*notes, *review_fields(entry))
-        return review if with_text else review.dropFields("review_text")
 
-    return F.transform("entries", typed)
+def _load(store: ReviewStore, found: Extract, score: Scorer) -> tuple[int, dict[str, int]]:
+    """Write the reviews and all records, the summary last. Returns the reviews added now, and the runs' totals."""
 
+    def record(table: str, rows: DataFrame, *key: str) -> functools.partial:
+        return functools.partial(store.table(table).add_missing, rows, key)
 
-def _outcome_per_fetch(kept_pages: DataFrame) -> DataFrame:
-    fatal = F.bool_or(F.col("kind") == "fatal")
-    status = (
-        F.when(fatal | F.bool_or("misfit"), "failed")
-        .when(F.bool_or(F.col("kind") == "failed"), "fetch_error")
-        .when(F.sum("n_parsed") == 0, "empty")
-        .otherwise("ok")
+    causes = found.outcomes.select(*FETCH_KEY, F.inline("offences"), F.col("fetched").alias("held_back"))
+    added, *_ = side_by_side(
+        store.spark,
+        lambda: store.insert_reviews(found.candidates, ARRIVAL_ORDER, score),
+        record(MALFORMED_ENTRIES, found.malformed, *ENTRY_KEY),
+        record(HELD_BACK_REVIEWS, found.held_back, *ENTRY_KEY),
+        record(FAILURE_CAUSES, causes, *FETCH_KEY, "cause"),
     )
-    return kept_pages.groupBy(*FETCH_KEY).agg(
-        status.alias("status"),
-        F.when(fatal, 0).otherwise(F.sum("n_parsed")).alias("fetched"),
-        F.max("page_no").alias("last_page"),
+    from_these_runs = store.added_reviews().where(F.col("run_id").isin(found.run_ids))
+    log, totals = stage_and_measure(load_report(found, from_these_runs), *_totals().values())
+    side_by_side(
+        store.spark,
+        record(RUN_LOG, log.withColumn("logged_at", utc_now()), *FETCH_KEY),
+        record(LOAD_REPORT, log.select(*FETCH_KEY, "status", "fetched", "inserted", "skipped"), *FETCH_KEY),
     )
+    store.table(RUN_SUMMARY).add_missing(run_totals(found, log), ["run_id"])
+    return added, dict(zip(_totals(), totals, strict=True))

@@ -3,11 +3,12 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playerpulse.operators.ordering import split_in_order
-from playerpulse.sources.dataset import table_path
+from playerpulse.sources.dataset import read_table, table_path
 from playerpulse.sources.landing import DropFolder
-from playerpulse.sources.store import ReviewStore
+from playerpulse.sources.store import ReviewStore, as_stored
 from playerpulse.workspace import new_folder
 
 
@@ -17,6 +18,18 @@ def own_store(spark: SparkSession, data_dir: str) -> ReviewStore:
     return store.create(table_path(data_dir, "games"), table_path(data_dir, "reviews"))
 
 
+def store_by_load_day(spark: SparkSession, data_dir: str) -> ReviewStore:
+    """A new store with the folder's reviews, unchanged, in the files that an append on each load day would leave."""
+    reviews = as_stored(read_table(spark, data_dir, "reviews"))
+    day = F.unix_date(F.col("ingested_at").cast("date"))
+    days = reviews.agg(F.collect_set(day)).first()[0]
+    # A task writes files of its own, and task 0 takes the rows without a load day.
+    task = F.zeroifnull(F.array_position(F.lit(days).cast("array<int>"), day)).cast("int")
+    store = ReviewStore(spark, new_folder(spark, "store")).create(table_path(data_dir, "games"))
+    store.replace_files([], reviews.repartitionById(len(days) + 1, task))
+    return store
+
+
 def as_files(rows: DataFrame) -> str:
     """Land a table, unchanged, as JSON-lines files, and return their path."""
     landing = DropFolder(rows.sparkSession, new_folder(rows.sparkSession, "landing"))

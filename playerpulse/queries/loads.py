@@ -10,8 +10,9 @@ from playerpulse.operators.deliveries import reconcile
 from playerpulse.operators.joins import broadcast_if_small
 from playerpulse.operators.scoring import lexicon_scorer
 from playerpulse.plans import database_load, delivery_load, page_load
+from playerpulse.plans.compaction import compact
 from playerpulse.plans.watermark_load import extract_newer
-from playerpulse.queries._sandbox import as_files, own_store
+from playerpulse.queries._sandbox import as_files, own_store, store_by_load_day
 from playerpulse.reports.store_health import store_inventory
 from playerpulse.sources.database import session_database
 from playerpulse.sources.dataset import read_table, read_tables
@@ -25,19 +26,22 @@ REVIEW_VALUES = [name for name in schemas.column_types(schemas.REVIEWS) if name
 
 def daily_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily run: fetch, parse, validate and score each tracked game's newest reviews, and add the unseen ones."""
-    responses, catalogue, lexicon = read_tables(spark, data_dir, "feed_responses", "game_catalogue", "lexicon")
-    store = own_store(spark, data_dir)
-    page_load.daily_run(store, RecordedFeed(responses), catalogue, lexicon_scorer(lexicon))
-    return store.added_reviews().select(*REVIEW_VALUES)
+    return _store_after_daily_run(spark, data_dir).added_reviews().select(*REVIEW_VALUES)
+
+
+def daily_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a daily run: per game, what was fetched, malformed, scored, blank, inserted and skipped, and why."""
+    return _store_after_daily_run(spark, data_dir).table(page_load.RUN_LOG).read().drop("run_id", "logged_at")
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a backlog of landed runs, and account for every tracked game in each."""
-    pages, catalogue, lexicon = read_tables(spark, data_dir, "review_pages", "game_catalogue", "lexicon")
-    store = own_store(spark, data_dir)
-    store.insert_games(catalogue)
-    page_load.load_runs(store, read_pages(spark, as_files(pages)), catalogue, lexicon_scorer(lexicon))
-    return store.table(page_load.LOAD_REPORT).read()
+    return _store_after_backlog(spark, data_dir).table(page_load.LOAD_REPORT).read()
+
+
+def failed_game_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a backlog of landed runs, and explain each failed game: why, where first, and the reviews that it cost."""
+    return page_load.failure_costs(_store_after_backlog(spark, data_dir))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +108,15 @@ def merge_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.join(broadcast_if_small(outcomes), "review_id", "left").fillna({"outcome": "unchanged"})
 
 
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of daily appends, and return the whole store with each row's file before and after."""
+    store = store_by_load_day(spark, data_dir)
+    before = store.reviews_with_files().select("review_id", F.col("file_path").alias("file_before"))
+    compact(store)
+    after = store.reviews_with_files().withColumnRenamed("file_path", "file_after")
+    return after.join(before, "review_id").select(*schemas.column_types(schemas.REVIEWS), "file_before", "file_after")
+
+
 def watermark_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take only reviews newer than each game's last seen time, and count the late ones that this misses."""
     return extract_newer(*read_tables(spark, data_dir, "incoming_reviews", "reviews"), new_folder(spark, "watermarks"))
@@ -126,3 +139,18 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_incoming_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game, the delivered reviews that the store lacks and the edits that it does not show."""
     return reconcile(*read_tables(spark, data_dir, "incoming_reviews", "reviews"))
+
+
+def _store_after_daily_run(spark: SparkSession, data_dir: str) -> ReviewStore:
+    responses, catalogue, lexicon = read_tables(spark, data_dir, "feed_responses", "game_catalogue", "lexicon")
+    store = own_store(spark, data_dir)
+    page_load.daily_run(store, RecordedFeed(responses), catalogue, lexicon_scorer(lexicon))
+    return store
+
+
+def _store_after_backlog(spark: SparkSession, data_dir: str) -> ReviewStore:
+    pages, catalogue, lexicon = read_tables(spark, data_dir, "review_pages", "game_catalogue", "lexicon")
+    store = own_store(spark, data_dir)
+    store.insert_games(catalogue)
+    page_load.load_runs(store, read_pages(spark, as_files(pages)), catalogue, lexicon_scorer(lexicon))
+    return store

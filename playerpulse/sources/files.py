@@ -1,6 +1,9 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Collection, Sequence
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -23,11 +26,11 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The names of its direct children."""
-        if not self.has("."):
+    def names(self, inside: str = ".") -> list[str]:
+        """The names of its direct children, or of those of a folder inside it."""
+        if not self.has(inside):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._child("."))]
+        return [status.getPath().getName() for status in self._system.listStatus(self._child(inside))]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -57,5 +60,34 @@ class Folder:
         if not self._system.rename(self._child(draft), self._child(name)):
             raise OSError(f"Could not rename {draft} to {name} in {self.path}.")
 
+    def swap_in(self, draft: str, name: str) -> None:
+        """Like ``reveal``, for a name that may be taken. What had it is kept, whole, as ``_superseded-*``."""
+        if not self.has(name):
+            return self.reveal(draft, name)
+        superseded = f"_superseded-{uuid.uuid4().hex}"
+        self.reveal(name, superseded)
+        try:
+            self.reveal(draft, name)
+        except BaseException:
+            self.reveal(superseded, name)
+            raise
+
+    def all_but(self, paths: Sequence[str], files: Collection[str]) -> list[str]:
+        """Relative paths that cover the same data as ``paths``, less the ``files`` that a Spark scan has named.
+
+        A folder stays one path unless it holds one of the files. The empty path is this folder itself.
+        """
+        root = PurePosixPath(self._system.makeQualified(self._child(".")).toUri().getPath())
+        left_out = {PurePosixPath(unquote(urlsplit(file).path)) for file in files}
+        holding = {folder for file in left_out for folder in file.parents}
+
+        def remaining(path: str) -> list[str]:
+            if root / path not in holding:
+                return [] if root / path in left_out else [path]
+            names = [name for name in self.names(path or ".") if not name.startswith(("_", "."))]
+            return [kept for name in names for kept in remaining(f"{path}/{name}".lstrip("/"))]
+
+        return [kept for path in paths for kept in remaining(path)]
+
     def _child(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self.path, name)

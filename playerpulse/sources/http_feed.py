@@ -67,7 +67,7 @@ class HttpFeed:
     endpoint: Endpoint
     connections: int = 4
 
-    def answer(self, requests: DataFrame, page_size: int) -> DataFrame:
+    def answer(self, requests: DataFrame, page_size: int, cursor: str | None = None) -> DataFrame:
         """Each request with its classified page. Write the result once: evaluating it again asks again."""
         endpoint = self.endpoint
 
@@ -77,4 +77,4 @@ class HttpFeed:
                 yield batch.join(pd.DataFrame(answers, batch.index, ["attempts", "body", "error"]))
 
         schema = f"{requests.schema.toDDL()}, attempts INT, body STRING, error STRING"
-        return classify_pages(requests.repartition(self.connections).mapInPandas(fetch, schema), page_size)
+        return classify_pages(requests.distinct().repartition(self.connections).mapInPandas(fetch, schema), page_size)

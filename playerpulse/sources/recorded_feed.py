@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerpulse.functions.conditions import present
 from playerpulse.operators.chains import REQUEST_KEY
-from playerpulse.operators.joins import broadcast_if_small, narrow_to
+from playerpulse.operators.joins import MAX_PUSHED_KEYS, broadcast_if_small, narrow_to, stack, where_key_in
 from playerpulse.operators.ordering import first_per_key
 from playerpulse.operators.pages import classify_pages
 
@@ -20,22 +21,38 @@ class RecordedFeed:
     responses: DataFrame
     max_attempts: int = 3
 
-    def answer(self, requests: DataFrame, page_size: int) -> DataFrame:
-        """Each request with its classified page. Bodies that nobody asked for are not parsed."""
-        return self.complete(requests, self._successes(narrow_to(self._attempts(), requests, REQUEST_KEY), page_size))
+    def answer(self, requests: DataFrame, page_size: int, cursor: str | None = None) -> DataFrame:
+        """Each request with its classified page.
+
+        A ``cursor`` that all requests share, or the keys of a few requests, become a filter on the scan.
+        """
+        if cursor is not None:
+            wanted = self._attempts().where(F.col("request_cursor") == cursor)
+        elif len(few := requests.select(*REQUEST_KEY).coalesce(1).take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+            game, page = (F.col(name).isin([request[name] for request in few]) for name in REQUEST_KEY)
+            wanted = self._attempts().where(game & page)
+        else:
+            wanted = narrow_to(self._attempts(), requests, REQUEST_KEY)
+
+        # Requests and attempts meet in one aggregation, so bodies are shuffled once.
+        asked = requests.select(*REQUEST_KEY, F.struct("*").alias("request"))
+        tried = _classified(wanted, page_size).select(*REQUEST_KEY, F.struct(*_ANSWER).alias("answer"))
+        first_usable = F.min(F.when(F.col("answer.kind") != "failed", F.col("answer"))).alias("answer")
+        met = stack([asked, tried]).groupBy(*REQUEST_KEY).agg(F.max("request").alias("request"), first_usable)
+        return self._with_failures(met.where(present("request")).select("request.*", "answer.*"))
+
+    def of_games(self, games: DataFrame) -> "RecordedFeed":
+        """The part of the recording that concerns these distinct games."""
+        return RecordedFeed(where_key_in(self.responses, games, "appid"), self.max_attempts)
 
     def index(self, page_size: int) -> DataFrame:
         """What every recorded request that succeeds would bring, without the bodies."""
-        return self._successes(self._attempts(), page_size, without="body")
+        tried = _classified(self._attempts(), page_size).drop("body").withColumn("unusable", F.col("kind") == "failed")
+        return first_per_key(tried, REQUEST_KEY, ["unusable", "attempts"]).where(~F.col("unusable")).drop("unusable")
 
     def complete(self, requests: DataFrame, successes: DataFrame) -> DataFrame:
         """Join requests to their successes. Any other request has used up its attempts and failed."""
-        error = F.when(F.col("kind").isNull(), f"no usable answer in {self.max_attempts} attempts")
-        return (
-            requests.join(successes, list(REQUEST_KEY), "left")
-            .withColumn("error", error)
-            .fillna({"kind": "failed", "attempts": self.max_attempts, "n_entries": 0, "n_parsed": 0})
-        )
+        return self._with_failures(requests.join(successes, list(REQUEST_KEY), "left"))
 
     def with_bodies(self, pages: DataFrame) -> DataFrame:
         """Add ``body`` to pages that were completed from the index."""
@@ -47,9 +64,11 @@ class RecordedFeed:
         made = self.responses.where((F.col("attempt") <= self.max_attempts) & (F.col("http_status") < 400))
         return made.select(*REQUEST_KEY, F.col("attempt").alias("attempts"), "body")
 
-    @staticmethod
-    def _successes(attempts: DataFrame, page_size: int, without: str | None = None) -> DataFrame:
-        classified = classify_pages(attempts.withColumn("error", F.lit(None)), page_size)
-        columns = [name for name in _ANSWER if name != without]
-        tried = classified.select(*REQUEST_KEY, *columns, (F.col("kind") == "failed").alias("unusable"))
-        return first_per_key(tried, REQUEST_KEY, ["unusable", "attempts"]).where(~F.col("unusable")).drop("unusable")
+    def _with_failures(self, answered: DataFrame) -> DataFrame:
+        error = F.when(F.col("kind").isNull(), f"no usable answer in {self.max_attempts} attempts")
+        failure = {"kind": "failed", "attempts": self.max_attempts, "n_entries": 0, "n_parsed": 0}
+        return answered.withColumn("error", error).fillna(failure)
+
+
+def _classified(attempts: DataFrame, page_size: int) -> DataFrame:
+    return classify_pages(attempts.withColumn("error", F.lit(None)), page_size).select(*REQUEST_KEY, *_ANSWER)

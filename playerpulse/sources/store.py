@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playerpulse import schemas
+from playerpulse.functions.conditions import present
 from playerpulse.functions.times import review_month, utc_now
-from playerpulse.operators.joins import fits_broadcast, narrow_to
+from playerpulse.operators.joins import join_null_safe, narrow_to, stack, staged_lookup
 from playerpulse.operators.ordering import first_per_key
 from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.validation import is_invalid_game
 from playerpulse.sources.tables import Table, VersionedTable
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import stage_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -66,6 +67,18 @@ class ReviewStore:
         """The stored reviews, with their provenance."""
         return self._reviews.read()
 
+    def reviews_with_files(self) -> DataFrame:
+        """The stored reviews, each with the ``file_path`` and ``file_size`` of the file that holds it."""
+        return self._reviews.current().read("file_path", "file_size")
+
+    def reviews_in(self, files: Sequence[str]) -> DataFrame:
+        """The reviews of some files. No other file is opened."""
+        return self._reviews.current().read("file_path").where(F.col("file_path").isin(*files)).drop("file_path")
+
+    def has_base_reviews(self) -> bool:
+        """Whether some reviews are still read from the data that the store started from."""
+        return self._reviews.current().base is not None
+
     def added_reviews(self) -> DataFrame:
         """The reviews that came from a run over the feed or from a delivery."""
         loaded = F.col("run_id").isNotNull() | F.col("arrival_no").isNotNull()
@@ -77,8 +90,8 @@ class ReviewStore:
         Nothing is written if there is none, or if one of them cannot be stored.
         """
         listed = first_per_key(catalogue, ["appid"], [order]).select(*schemas.column_types(schemas.GAMES))
-        new = checkpoint(listed.join(self.games(), "appid", "left_anti"))
-        count, invalid = new.agg(F.count("*"), F.count_if(is_invalid_game())).first()
+        unknown = listed.join(self.games(), "appid", "left_anti")
+        new, (count, invalid) = stage_and_measure(unknown, F.count("*"), F.count_if(is_invalid_game()))
         if invalid:
             raise ValueError(f"{invalid} new games lack an id or a name, or have too long a name or genre.")
         if count:
@@ -95,45 +108,37 @@ class ReviewStore:
 
         ``score`` runs last, so no effort goes into repeats and the work is spread as evenly as the files.
         """
-        if count := unseen.count():
-            rows = self.lay_out(unseen)
-            self._reviews.current().append(_sort_for_files(score(rows) if score else rows))
-        logger.info("Added %d reviews to %s.", count, self.root)
-        return count
+        return self._append(unseen, unseen.count(), score)
 
     def insert_reviews(self, candidates: DataFrame, order: Sequence[str], score: Scorer | None = None) -> int:
         """Store the first of the valid ``candidates`` for each new id, and return how many that were."""
-        return self.append_reviews(self.unseen(candidates, order), score)
+        return self._append(*_counted_first_unseen(candidates, self.reviews(), order), score)
 
-    def rewrite_reviews(self, change: Callable[[DataFrame], DataFrame], shuffles: bool = False) -> DataFrame:
+    def rewrite_reviews(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace all reviews by ``change`` of them, in a new version that counts only once it is complete.
 
-        Files that the store wrote are laid out already, and stay so unless the change ``shuffles`` them. The
-        written rows are returned with any columns that it added, which other readers of the store do not see.
+        Files that the store wrote are laid out already and are not shuffled. The written rows are returned with
+        any columns that the change added, which other readers of the store do not see.
         """
         old, new = self._reviews.current(), self._reviews.draft()
-        if shuffles:
-            rows = self.lay_out(change(old.read()))
-        else:
-            rows = change(self.lay_out(old.read()) if old.base else old.read())
+        rows = change(self.lay_out(old.read()) if old.base else old.read())
         _sort_for_files(rows).write.partitionBy(*_PARTITION_BY).parquet(new.path)
         new.create(STORED_REVIEWS, _PARTITION_BY)
         return self.spark.read.schema(rows.schema).parquet(new.path)
 
-    def replace_reviews(self, reviews: DataFrame) -> None:
-        """Write a version in which these rows take the place of stored ones with their ids, or are added."""
-        ids = reviews.select("review_id")
-        few = fits_broadcast(ids)
-
-        def swap(stored: DataFrame) -> DataFrame:
-            kept = stored.join(F.broadcast(ids) if few else ids, "review_id", "left_anti")
-            return kept.unionByName(self.lay_out(reviews))
-
-        self.rewrite_reviews(swap, shuffles=not few)
+    def replace_files(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Write a version in which laid-out ``rows`` take the place of some files. All others are read in place."""
+        old, new = self._reviews.current(), self._reviews.draft()
+        _sort_for_files(rows).write.partitionBy(*_PARTITION_BY).parquet(new.path)
+        new.succeed(old, files)
 
-    def compact(self) -> None:
-        """Lay all reviews out afresh. Late reviews add a small file to many old months with every load."""
-        self.rewrite_reviews(lambda reviews: reviews, shuffles=True)
+    def replace_reviews(self, reviews: DataFrame) -> None:
+        """Let these rows take the place of stored ones with their ids, or add them. Only their files are rewritten."""
+        ids = staged_lookup(reviews.select("review_id")).hinted()
+        holding = self.reviews_with_files().join(ids, "review_id", "left_semi").select("file_path").distinct()
+        files = [file for (file,) in holding.collect()]
+        kept = self.reviews_in(files).join(ids, "review_id", "left_anti")
+        self.replace_files(files, self.lay_out(kept.unionByName(as_stored(reviews))))
 
     def check_unique_ids(self) -> None:
         """Raise if a loaded review is stored twice, which only a second writer can bring about."""
@@ -144,15 +149,41 @@ class ReviewStore:
     @staticmethod
     def lay_out(reviews: DataFrame) -> DataFrame:
         """Give rows the stored columns and deal them into files. The id splits a busy game over many."""
-        stamped = reviews if "ingested_at" in reviews.columns else reviews.withColumn("ingested_at", utc_now())
-        stored = stamped.withColumn("review_month", review_month()).to(StructType.fromDDL(STORED_REVIEWS))
-        return stored.repartitionByRange(*_PARTITION_BY, "appid", "review_id")
+        return as_stored(reviews).repartitionByRange(*_PARTITION_BY, "appid", "review_id")
+
+    def _append(self, unseen: DataFrame, count: int, score: Scorer | None) -> int:
+        if count:
+            rows = self.lay_out(unseen)
+            self._reviews.current().append(_sort_for_files(score(rows) if score else rows))
+        logger.info("Added %d reviews to %s.", count, self.root)
+        return count
 
 
 def first_unseen(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
     """The first candidate for each ``review_id`` that ``stored`` lacks. Only the id column of that is read."""
+    return _counted_first_unseen(candidates, stored, order)[0]
+
+
+def unseen_winners(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The ``review_id`` and ``order`` columns of ``first_unseen``. They are chosen without reading any text."""
     known = narrow_to(stored.select("review_id"), candidates, ["review_id"])
-    return checkpoint(first_per_key(candidates, ["review_id"], order).join(known, "review_id", "left_anti"))
+    # A stored id has no rank, so it sorts before all its candidates.
+    rivals = stack([candidates.select("review_id", *order, F.lit(1).alias("rank")), known])
+    return first_per_key(rivals, ["review_id"], ["rank", *order]).where(present("rank")).drop("rank")
+
+
+def _counted_first_unseen(candidates: DataFrame, stored: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    winners = staged_lookup(unseen_winners(candidates, stored, order))
+    fetched = join_null_safe(candidates, winners.hinted(), ["review_id", *order], "left_semi")
+    rows, (count,) = stage_and_measure(fetched, F.count("*"))
+    # A message that was delivered twice ties with itself.
+    return rows.dropDuplicates(["review_id"]) if count > winners.count else rows, winners.count
+
+
+def as_stored(reviews: DataFrame) -> DataFrame:
+    """Rows with exactly the stored columns and types, stamped with the time unless they have an ``ingested_at``."""
+    stamped = reviews if "ingested_at" in reviews.columns else reviews.withColumn("ingested_at", utc_now())
+    return stamped.withColumn("review_month", review_month()).to(StructType.fromDDL(STORED_REVIEWS))
 
 
 def _sort_for_files(reviews: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ import json
 import re
 import secrets
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from playerpulse.operators.joins import join_null_safe, narrow_to
+from playerpulse.operators.joins import join_null_safe, narrow_to, stack
 from playerpulse.sources.files import Folder
+from playerpulse.workspace import side_by_side
+
+PUBLISHED = "current"
 
 _DECLARATION = "_table.json"
 
@@ -29,12 +30,34 @@ class Table:
         """Whether the table has been created."""
         return self._folder.has(_DECLARATION)
 
-    def create(self, schema: str, partition_by: Sequence[str] = (), base: str | None = None) -> None:
-        """Declare the table unless it exists. With ``base``, it starts as that Parquet data, read in place."""
+    def create(
+        self,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        base: str | None = None,
+        inherited: Mapping[str, list[str]] | None = None,
+    ) -> None:
+        """Declare the table unless it exists. With ``base``, it starts as that Parquet data, read in place.
+
+        ``inherited`` lists the paths to read inside the base and inside neighbouring tables, by their folder names.
+        """
         if not self.exists():
             base = base and Folder(self.spark, base).absolute()
             declaration = {"schema": " ".join(schema.split()), "partition_by": list(partition_by), "base": base}
-            self._folder.write_text(_DECLARATION, json.dumps(declaration, indent=2))
+            self._folder.write_text(_DECLARATION, json.dumps({**declaration, "inherited": inherited}, indent=2))
+
+    def succeed(self, earlier: "Table", replaced_files: Collection[str]) -> None:
+        """Declare the table as its own files and, read in place, all that a neighbour has but the replaced ones."""
+        parent, _, name = earlier.path.rpartition("/")
+        inherited = {
+            folder: Folder(self.spark, folder if folder == earlier.base else f"{parent}/{folder}").all_but(
+                paths, replaced_files
+            )
+            for folder, paths in {**earlier._inherited, name: [""]}.items()
+        }
+        inherited = {folder: paths for folder, paths in inherited.items() if paths}
+        base = earlier.base if earlier.base in inherited else None
+        self.create(earlier.schema, earlier._declaration["partition_by"], base, inherited)
 
     @property
     def schema(self) -> str:
@@ -46,16 +69,14 @@ class Table:
         """The read-only data that the table started from, if any."""
         return self._declaration["base"]
 
-    def read(self) -> DataFrame:
-        """All rows, as of this call."""
-        appended = self.read_appended()
-        if self.base is None:
-            return appended
-        return appended.unionByName(self.spark.read.schema(self.schema).parquet(self.base))
+    def read(self, *file_facts: str) -> DataFrame:
+        """All rows, as of this call, and any facts about their files, such as ``file_path`` or ``file_size``."""
+        facts = [f"_metadata.{fact}" for fact in file_facts]
+        return stack(scan.select("*", *facts) if facts else scan for scan in self._scans(with_base=True))
 
     def read_appended(self) -> DataFrame:
-        """The rows that were written to this table itself."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The rows that are not read from the base."""
+        return stack(self._scans(with_base=False))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, declaring the table from their schema if it is new."""
@@ -70,6 +91,21 @@ class Table:
             rows = join_null_safe(rows, narrow_to(self.read().select(*keys), rows, keys), keys, "left_anti")
         self.append(rows)
 
+    def _scans(self, with_base: bool) -> Iterator[DataFrame]:
+        yield self.spark.read.schema(self.schema).parquet(self.path)
+        for folder, paths in self._inherited.items():
+            reader = self.spark.read.schema(self.schema)
+            if folder != self.base:
+                folder = f"{self.path.rpartition('/')[0]}/{folder}"
+                reader = reader.option("basePath", folder)
+            elif not with_base:
+                continue
+            yield reader.parquet(*[f"{folder}/{path}".rstrip("/") for path in paths])
+
+    @property
+    def _inherited(self) -> dict[str, list[str]]:
+        return self._declaration.get("inherited") or ({self.base: [""]} if self.base else {})
+
     @functools.cached_property
     def _declaration(self) -> dict:
         if not self.exists():
@@ -81,7 +117,7 @@ class VersionedTable:
     """Numbered versions of a table, each in its own folder.
 
     A version is declared only after all its files are written. Until then readers see the one before, and a
-    write that never finishes is never seen. Old versions are left to the storage's retention policy.
+    write that never finishes is never seen. Old versions are never removed, and a later one may inherit their files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -137,14 +173,21 @@ class VersionedTable:
 
 
 def publish_all(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Publish independent tables side by side, so that small writes fill the gaps of large ones, and read them back."""
+    """Publish tables as one set of plain Parquet folders, ``current/NAME``, that any tool can read. Returns them.
+
+    All are written out of sight first, and then the set takes the place of the earlier one by renaming its folder.
+    """
+    target = Folder(spark, folder)
+    draft = target.draft_name()
+    writes = [functools.partial(rows.write.parquet, f"{target.path}/{draft}/{name}") for name, rows in tables.items()]
+    side_by_side(spark, *writes)
+    target.swap_in(draft, PUBLISHED)
+    return {name: spark.read.schema(rows.schema).parquet(published_path(folder, name)) for name, rows in tables.items()}
 
-    def publish(name: str) -> DataFrame:
-        return VersionedTable(spark, f"{folder}/{name}").publish(tables[name]).read()
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in tables}
-    return {name: write.result() for name, write in writes.items()}
+def published_path(folder: str, name: str) -> str:
+    """Where ``publish_all`` keeps the named table."""
+    return f"{str(folder).rstrip('/')}/{PUBLISHED}/{name}"
 
 
 def in_written_order(rows: DataFrame) -> DataFrame:

@@ -60,6 +60,9 @@ def test_messages_are_loaded_monitored_and_rescored(spark, games_file, tmp_path,
     assert tuples(ReviewStore(spark, store).reviews(), "sentiment_label") == [("positive",)]
     run("rescore", store=store, lexicon=lexicon(-2))
     assert tuples(ReviewStore(spark, store).reviews(), "sentiment_label") == [("negative",)]
+    run("rescore", store=store)
+    run("compact", store=store)
+    assert tuples(ReviewStore(spark, store).reviews(), "sentiment_label") == [("positive",)]
     run("monitor", "votes", files=messages.files, out=tmp_path / "votes")
     assert "2025-03-01" in capsys.readouterr().out
 

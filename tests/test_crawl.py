@@ -12,7 +12,7 @@ from playerpulse.plans.crawl import fetch_newest
 from playerpulse.sources.http_feed import Endpoint, HttpFeed, http_get
 from playerpulse.sources.recorded_feed import RecordedFeed
 from playerpulse.sources.tables import Table
-from tests.support import Interrupted, body, entry, frame, stop_at, tuples
+from tests.support import Interrupted, body, entry, frame, jobs_started_by, stop_at, tuples
 
 URL = "https://feed.invalid/reviews/{appid}"
 
@@ -81,6 +81,38 @@ def test_a_stopped_fetch_goes_on_and_a_loop_ends_it(spark, catalogue, tmp_path):
     assert tuples(fetch_newest(*arguments), "page_no", "request_cursor") == [(1, "*"), (2, "a"), (3, "b")]
 
 
+def test_a_stopped_live_fetch_asks_only_for_what_is_missing(spark, catalogue, tmp_path):
+    pages = {cursor: body([entry(1)], following) for cursor, following in ("*a", "ab", "ba")}
+
+    def fetch(cursors: str):
+        def get(address: str, _: float) -> str:
+            cursor = parse_qs(urlsplit(address).query)["cursor"][0]
+            assert cursor in cursors
+            return pages[cursor]
+
+        feed = HttpFeed(Endpoint(URL, get=get, sleep=lambda _: None), connections=1)
+        return fetch_newest(feed, catalogue.where("appid = 1"), Table(spark, tmp_path), 1, Paging(50, max_page_size=1))
+
+    with stop_at(Table, "append", call=2, after=True), pytest.raises(Interrupted):
+        fetch("*a")
+    assert tuples(fetch("b"), "page_no", "request_cursor") == [(1, "*"), (2, "a"), (3, "b")]
+
+
+def test_a_recorded_chain_of_malformed_pages_takes_a_logarithmic_number_of_jobs(spark, catalogue, tmp_path):
+    def jobs_for(malformed: int) -> int:
+        """The quota is met two pages after the malformed ones, and one more page is recorded."""
+        texts = [body([entry("bad" if n < malformed else n)], str(n + 1)) for n in range(malformed + 3)]
+        recording = [(1, str(n or "*"), 1, 200, text) for n, text in enumerate(texts)]
+        feed = RecordedFeed(frame(spark, schemas.FEED_RESPONSES, recording))
+        landing = Table(spark, tmp_path / str(malformed))
+        jobs = jobs_started_by(spark, lambda: fetch_newest(feed, catalogue, landing, 1, Paging(2, 1)))
+        assert tuples(landing.read().where("appid = 1"), "page_no", "body") == list(enumerate(texts[:-1], 1))
+        return jobs
+
+    # Eight times the pages are three more doublings.
+    assert jobs_for(200) <= jobs_for(25) + 3 * 6
+
+
 def test_a_long_chain_is_numbered_up_to_its_loop(spark):
     length = 300
     links = [(1, str(n), str(n + 1 if n < length else 100)) for n in range(1, length + 1)] + [(1, "unreached", "5")]

@@ -11,7 +11,7 @@ from playerpulse.plans.watermark_load import extract_newer
 from playerpulse.sources.recorded_feed import RecordedFeed
 from playerpulse.sources.store import ReviewStore
 from playerpulse.sources.tables import Table
-from tests.support import NOON, Interrupted, body, deliveries, delivery, entry, frame, records, stop_at, tuples
+from tests.support import NOON, Interrupted, body, deliveries, delivery, entry, frame, page, records, stop_at, tuples
 
 FIRST_RUN = {"run_id": 1, "total_fetched": 5, "total_inserted": 2, "games_processed": 1, "games_failed": 1}
 
@@ -46,6 +46,40 @@ def test_a_daily_run_stopped_after_its_insert_is_completed_with_true_counts(stor
     assert (store.reviews().count(), store.table(page_load.MALFORMED_ENTRIES).read().count()) == (2, 1)
 
 
+def test_the_log_keeps_every_run_with_causes_and_scored_and_blank_counts(store, feed, catalogue, scorer):
+    for _ in range(2):
+        page_load.daily_run(store, feed, catalogue, scorer)
+    log = store.table(page_load.RUN_LOG).read()
+    assert tuples(log.drop("logged_at")) == [
+        (1, 1, "failed", "language_too_long", 2, 0, 2, 0, 0, 0),
+        (1, 2, "ok", None, 3, 1, 2, 1, 2, 1),
+        (2, 1, "failed", "language_too_long", 2, 0, 2, 0, 0, 0),
+        (2, 2, "ok", None, 3, 1, 2, 1, 0, 3),
+    ]
+    assert [run_id for _, run_id in tuples(log.select("logged_at", "run_id").distinct())] == [1, 2]
+
+
+def test_a_fatal_page_is_told_from_a_value_out_of_range(spark, store, catalogue, scorer):
+    too_helpful = [entry(1), entry(2, votes_up=2**31), entry(2, votes_up=2**31), entry(3, language="x" * 21)]
+    pages = [
+        page(body(too_helpful)),
+        page(body([entry(4, votes_up=2**31), None, 7]), appid=2),
+        page(body([entry(1)]), run_id=2),
+        page("[]", appid=2, run_id=2),
+        page('{"reviews": {}}', appid=2, run_id=3),
+    ]
+    page_load.load_runs(store, frame(spark, schemas.PAGES, pages * 2), catalogue, scorer)
+    assert tuples(page_load.failure_costs(store)) == [
+        (1, 1, "language_too_long", 1, 1, 3, 3, 4, 2),
+        (1, 1, "votes_out_of_range", 2, 1, 1, 2, 4, 2),
+        (1, 2, "entry_not_object", 2, 1, 1, None, 0, 0),
+        (2, 2, "body_not_object", 1, 1, None, None, 0, 0),
+        (3, 2, "reviews_not_array", 1, 1, None, None, 0, 0),
+    ]
+    held_back = store.table(page_load.HELD_BACK_REVIEWS).read()
+    assert tuples(held_back, "run_id", "review_id") == [(1, 1), (1, 2), (1, 2), (1, 3)]
+
+
 def test_a_failed_group_is_recorded_once_and_claims_no_id(spark, store):
     rows = deliveries(spark, delivery(1, 7, appid=None), delivery(2, None, appid=None, votes_up=2**31), delivery(3, 7))
     for _ in range(2):
@@ -75,7 +109,7 @@ def test_a_resumed_load_adds_only_what_is_missing(spark, store):
     rows = deliveries(spark, *[delivery(n, n % 9, batch_id=n // 6) for n in range(12)], delivery(12, None, batch_id=1))
     assert not delivery_load.load_batches(store, rows, instalments=3, must_stop=iter([False, True]).__next__)
     written = tuples(store.reviews())
-    assert 0 < len(written) < 9 and not store.table(delivery_load.FINISHED_BATCHES).exists()
+    assert 0 < len(written) < 9 and not store.table(delivery_load.RECEIPTS).exists()
 
     for _ in range(2):
         assert delivery_load.load_batches(store, rows)
@@ -83,6 +117,35 @@ def test_a_resumed_load_adds_only_what_is_missing(spark, store):
     assert tuples(delivery_load.batch_report(store)) == [(0, 6, 0, 6, 0, 6), (1, 7, 1, 3, 3, 9)]
 
 
+def test_a_late_row_of_a_finished_batch_is_stored_and_counted_once(spark, store):
+    early, late = delivery(1, 1), delivery(2, 2)
+    for rows in ([early], [late, delivery(3, None)], [early, late]):
+        delivery_load.load_batches(store, deliveries(spark, *rows))
+    assert tuples(store.reviews(), "review_id") == [(1,), (2,)]
+    assert tuples(delivery_load.batch_report(store)) == [(1, 3, 1, 2, 0, 2)]
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_an_edit(spark, store):
+    monthly = [delivery(n, n, timestamp_created=NOON.replace(month=n)) for n in (1, 2, 3)]
+    store.append_reviews(deliveries(spark, *monthly, delivery(4, 4, timestamp_created=None)))
+    for edited in (2, 4, 2):
+        before = dict(tuples(store.reviews_with_files(), "review_id", "file_path"))
+        delivery_load.merge_latest(store, deliveries(spark, delivery(9, edited, review_text=before[edited])))
+        after = tuples(store.reviews_with_files(), "review_id", "file_path")
+        assert [(n, file != before[n]) for n, file in after] == [(n, n == edited) for n in (1, 2, 3, 4)]
+    assert store.added_reviews().count() == 4
+
+
+def test_a_merge_leaves_unedited_files_of_the_starting_data_in_place(spark, games_file, tmp_path):
+    base = tmp_path / "given 100% as is"
+    for review_id in (1, 2):
+        frame(spark, schemas.REVIEWS, [{"review_id": review_id}]).write.parquet(str(base), mode="append")
+    store = ReviewStore(spark, tmp_path / "store").create(games_file, str(base))
+    delivery_load.merge_latest(store, deliveries(spark, delivery(1, 1)))
+    rows = tuples(store.reviews_with_files(), "review_id", "review_text", "file_path")
+    assert [(n, text, "/store/" in file) for n, text, file in rows] == [(1, "good", True), (2, None, False)]
+
+
 def test_a_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, store, scorer):
     originals = deliveries(spark, *[delivery(n, n) for n in (1, 2, 3)])
     store.append_reviews(originals, scorer)

@@ -5,9 +5,11 @@ from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playerpulse import schemas
@@ -17,7 +19,8 @@ from playerpulse.plans.dashboard_refresh import read_dashboard_table, refresh_da
 from playerpulse.queries import reports as queries
 from playerpulse.reports import overview, playtime
 from playerpulse.sources.dataset import read_table
-from tests.support import data_folder, frame, in_order, records, tuples
+from playerpulse.sources.files import Folder
+from tests.support import Interrupted, data_folder, frame, in_order, records, stop_at, tuples
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +94,19 @@ def test_a_refresh_replaces_the_dashboard_tables(spark, reviews, games, tmp_path
     for rows in (reviews, reviews.where("appid = 2")):
         refresh_dashboard(rows, games, str(tmp_path))
     assert tuples(read_dashboard_table(spark, str(tmp_path), "matrix")) == [("Alpha", 1, 0, 0)]
+    assert pq.read_table(tmp_path / "current/matrix").num_rows == 1
+
+
+@pytest.mark.parametrize(("owner", "step"), [(DataFrameWriter, "parquet"), (Folder, "reveal")])
+def test_a_refresh_that_stops_leaves_the_earlier_tables_whole(reviews, games, tmp_path, owner, step):
+    def published() -> dict:
+        return {folder.name: pq.read_table(folder) for folder in (tmp_path / "current").iterdir()}
+
+    refresh_dashboard(reviews, games, str(tmp_path))
+    before = published()
+    with stop_at(owner, step, call=2), pytest.raises(Interrupted):
+        refresh_dashboard(reviews.where("appid = 2"), games, str(tmp_path))
+    assert published() == before and len(before) == 5
 
 
 def test_the_column_profile_counts_nulls(spark, awkward_dir):

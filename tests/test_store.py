@@ -1,13 +1,19 @@
 """The store and the tables under it."""
 
+import math
+import random
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 
 from playerpulse import schemas
+from playerpulse.plans.compaction import compact
+from playerpulse.queries.loads import compact_store
 from playerpulse.reports.dashboard import find_reviews
+from playerpulse.sources.dataset import read_table
 from playerpulse.sources.store import ReviewStore
 from playerpulse.sources.tables import Table, VersionedTable, in_written_order
 from tests.support import Interrupted, deliveries, delivery, frame, physical_plan, stop_at, tuples
@@ -93,11 +99,51 @@ def test_compaction_keeps_every_value_in_fewer_files(spark, store):
     for review_id in range(3):
         store.append_reviews(deliveries(spark, delivery(review_id, review_id)))
     before = store.reviews()
-    store.compact()
+    compact(store)
     assert tuples(store.reviews()) == tuples(before)
     assert (len(before.inputFiles()), len(store.reviews().inputFiles())) == (3, 1)
 
 
+def test_compaction_aims_at_its_target_survives_a_stop_and_leaves_compact_files_alone(spark, store):
+    def load(first_id: int, count: int, month: int) -> None:
+        posted, ids = datetime(2024, month, 1), range(first_id, first_id + count)
+        texts = {n: random.Random(n).randbytes(1_000).hex() for n in ids}
+        rows = [delivery(n, n, appid=1 + (n % 9 == 0), review_text=texts[n], timestamp_created=posted) for n in ids]
+        store.append_reviews(deliveries(spark, *rows))
+
+    load(0, 60, month=1)
+    load(60, 1, month=2)
+    compact_already = set(store.reviews().inputFiles())
+    for first_id in range(100, 220, 15):
+        load(first_id, 15, month=1)
+    before = tuples(store.reviews())
+    small = set(store.reviews().inputFiles()) - compact_already
+    small_bytes = sum(Path(urlsplit(file).path).stat().st_size for file in small)
+
+    with stop_at(Table, "create"), pytest.raises(Interrupted):
+        compact(store, target_bytes=100_000)
+    assert tuples(store.reviews()) == before
+    compact(store, target_bytes=100_000)
+    files, on_disk = set(store.reviews().inputFiles()), files_of(store)
+    assert tuples(store.reviews()) == before and compact_already < files
+    assert 1 < len(files - compact_already) == math.ceil(small_bytes / 100_000) < 8
+    compact(store, target_bytes=100_000)
+    assert files_of(store) == on_disk
+
+
+def test_compacting_daily_loads_changes_no_row(spark, awkward_dir):
+    compacted = compact_store(spark, awkward_dir)
+    assert tuples(compacted.drop("file_before", "file_after")) == tuples(read_table(spark, awkward_dir, "reviews"))
+    files = compacted.selectExpr("file_before", "file_after", "date(ingested_at) AS day").toPandas()
+    assert files.groupby("file_before").day.nunique(dropna=False).max() == 1
+    assert 2 * files.file_after.nunique() <= files.file_before.nunique()
+
+
+def test_a_message_delivered_twice_is_stored_once(spark, store):
+    assert store.insert_reviews(deliveries(spark, delivery(1, 5), delivery(1, 5)), ["arrival_no"]) == 1
+    assert store.reviews().count() == 1
+
+
 def test_tasks_that_a_killed_job_left_behind_are_not_adopted(spark, tmp_path):
     spark.range(5).write.parquet(str(tmp_path / "_temporary/0/task_202503010900_0001_m_000000"))
     table = Table(spark, tmp_path)
