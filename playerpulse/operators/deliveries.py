@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import any_of, present
 from playerpulse.functions.text import digest
-from playerpulse.operators.joins import narrow_to
-from playerpulse.operators.ordering import first_per_key, last_per_key, top_per_group
+from playerpulse.operators.joins import narrow_to, staged_lookup
+from playerpulse.operators.ordering import last_per_key, top_per_group
 from playerpulse.operators.tallies import per_game_and_overall
 from playerpulse.schemas import SCORED_LANGUAGE
 
@@ -23,9 +23,17 @@ def filter_language(reviews: DataFrame, language: str = SCORED_LANGUAGE) -> Data
 
 def most_recent_per_game(deliveries: DataFrame, count: int = 100) -> DataFrame:
     """Each game's newest reviews as they first arrived, with their ``recency_rank``. Undated ones come last."""
-    firsts = first_per_key(deliveries.where(present("review_id")), ["review_id"], ["arrival_no"])
+    chosen = staged_lookup(most_recent_arrivals(deliveries, count))
+    return deliveries.join(chosen.hinted(), "arrival_no").select(*deliveries.columns, "recency_rank")
+
+
+def most_recent_arrivals(deliveries: DataFrame, count: int = 100) -> DataFrame:
+    """The ``arrival_no`` and ``recency_rank`` of those reviews, chosen without reading any text."""
+    narrow = deliveries.where(present("review_id")).select("review_id", "arrival_no", "appid", "timestamp_created")
+    first_values = [F.min_by(name, "arrival_no").alias(name) for name in narrow.columns[1:]]
+    firsts = narrow.groupBy("review_id").agg(*first_values).where(present("appid"))
     newest_first = [F.desc_nulls_last("timestamp_created"), F.desc("review_id")]
-    return top_per_group(firsts.where(present("appid")), ["appid"], newest_first, count, "recency_rank")
+    return top_per_group(firsts, ["appid"], newest_first, count, "recency_rank").select("arrival_no", "recency_rank")
 
 
 def approx_distinct_reviews(deliveries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
 from playerpulse.functions.text import snippet
-from playerpulse.operators.joins import lookup_join, stack
+from playerpulse.operators.joins import lookup_join, stack, where_key_in
 from playerpulse.operators.tallies import SCORES, add_up, mean_score, measure, tally_by_name
 from playerpulse.reports.playtime import correlation, timed_and_scored
 from playerpulse.schemas import LABELS
@@ -44,14 +44,19 @@ def vote_label_agreement(reviews: DataFrame) -> DataFrame:
 def sample_reviews(reviews: DataFrame, games: DataFrame, count: int = 5, seed: int | None = None) -> DataFrame:
     """A few random reviews for a spot check; the same seed gives the same ones.
 
-    Every stored ``appid`` names a game, so the draw comes first and only the drawn rows are joined.
+    The draw reads ids alone, and the drawn ones become a filter on the scan that fetches their text.
     """
+    drawn = where_key_in(reviews, draw_review_ids(reviews, count, seed), "review_id")
+    shown = (snippet(F.col("review_text")).alias("snippet"), "sentiment_compound", "sentiment_label")
+    return drawn.join(games, "appid").select("review_id", "game_name", *shown)
+
+
+def draw_review_ids(reviews: DataFrame, count: int, seed: int | None) -> DataFrame:
+    """Random ids of reviews that have a game. Every stored ``appid`` names one, so this needs no join."""
     seed = random.getrandbits(32) if seed is None else seed
     lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col("review_id").cast("string")))
-    shown = ("snippet", "sentiment_compound", "sentiment_label")
-    candidates = reviews.where(present("appid")).withColumns({"snippet": snippet(F.col("review_text")), "lot": lot})
-    drawn = candidates.select("lot", "review_id", "appid", *shown).orderBy("lot", "review_id").limit(count)
-    return drawn.join(games, "appid").select("review_id", "game_name", *shown)
+    lots = reviews.where(present("appid")).select(lot.alias("lot"), "review_id")
+    return lots.orderBy("lot", "review_id").limit(count).drop("lot")
 
 
 def sentiment_extremes(reviews: DataFrame, games: DataFrame) -> DataFrame:

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from playerpulse.operators.deliveries import most_recent_arrivals
+from playerpulse.operators.pages import repeated_pages
 from playerpulse.operators.scoring import score_reviews
 from playerpulse.queries import named_queries
-from playerpulse.sources.dataset import read_table
+from playerpulse.reports.overview import draw_review_ids
+from playerpulse.sources.dataset import read_table, read_tables
+from playerpulse.sources.store import unseen_winners
 from tests.support import data_folder, physical_plan
 
 
@@ -28,7 +32,8 @@ def test_scoring_tokenises_once_and_neither_shuffles_nor_leaves_the_jvm(spark, l
 
 @pytest.mark.parametrize("name", ["normalise_reviews", "unnest_reviews"])
 def test_a_body_is_parsed_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+    steps = plan(name)
+    assert steps.count("parseJson") == len(re.findall(r"ReadSchema: .*\bbody:", steps)) > 0
 
 
 @pytest.mark.parametrize(
@@ -48,10 +53,25 @@ def test_windows_work_on_tallies_from_a_single_scan(plan, name):
     assert steps.count("Scan") == 1 and steps.index("HashAggregate") < steps.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["most_helpful_reviews", "most_recent_per_game", "stratified_scatter_sample"])
+@pytest.mark.parametrize("name", ["most_helpful_reviews", "stratified_scatter_sample"])
 def test_top_rows_are_chosen_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
 
 
+def test_the_newest_reviews_are_chosen_before_the_shuffle_and_their_text_is_not_shuffled(spark, plan):
+    choice = physical_plan(most_recent_arrivals(read_table(spark, data_folder("sf0.001"), "incoming_reviews")))
+    assert re.search(r"row_number\(\), \d+, Partial", choice) and "review_text" not in choice
+    assert "Exchange" not in operators(plan("most_recent_per_game"))
+
+
+def test_samples_unseen_reviews_and_repeated_pages_are_found_without_their_text(spark, plan):
+    folder = data_folder("sf0.001")
+    reviews, deliveries, pages = read_tables(spark, folder, "reviews", "incoming_reviews", "review_pages")
+    assert "review_text" not in physical_plan(draw_review_ids(reviews, 5, seed=1))
+    assert re.search(r"PushedFilters: \[.*In\(review_id", plan("sample_reviews"))
+    assert "review_text" not in physical_plan(unseen_winners(deliveries, reviews, ["arrival_no"]))
+    assert "body" not in physical_plan(repeated_pages(pages))
+
+
 def test_the_slicer_filters_in_the_scan(plan):
     assert re.search(r"PushedFilters: \[.*In\(appid", plan("slice_by_game"))
