@@ -25,7 +25,7 @@ def whole_text(name: str = "text") -> Column:
 
 
 def add_columns(rows: DataFrame, schema: str, compute: BatchFunction, *inputs: Column | str) -> DataFrame:
-    """Add or replace the columns of ``schema``. ``compute`` takes one Arrow array per input and returns them by name."""
+    """Add or replace the columns of ``schema``. ``compute`` takes an Arrow array per input and gives them by name."""
     _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)

@@ -20,7 +20,7 @@ _HEX_PER_RUNG = 16
 
 
 def with_fingerprint(rows: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint of a whole text. Equal texts have equal fingerprints, and a null text that of the empty one."""
+    """Add the fingerprint of a whole text. Equal texts have equal fingerprints, and a null text is empty."""
     return add_columns(rows, f"`{output}` string", lambda texts: {output: _fingerprints(texts)}, whole_text(text))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from playerpulse.llm.batches import add_columns, derive_rows, whole_text
 from playerpulse.llm.texts import factorize, owners, scramble, sum_by_text, utf8_bytes
 from playerpulse.llm.weights import MAX_BROADCAST_ENTRIES, SortedHashes, WeightTable, add_tail_weights, keys_by_text
-from playerpulse.operators.joins import lookup_join, stack
+from playerpulse.operators.joins import lookup_join, stack, staged_lookup
 from playerpulse.workspace import stage
 
 MAX_ORDER = 5
@@ -140,7 +140,8 @@ def _discounted(counts: DataFrame) -> DataFrame:
         estimate = times - (times + 1) * ratio * F.try_divide(having[times + 1], having[times])
         return F.when((estimate > 0) & (estimate <= times), estimate).otherwise(FALLBACK_DISCOUNTS[times - 1])
 
-    discounts = stage(counts.groupBy("language", "length").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts")))
+    by_count = F.array(*map(discount, (1, 2, 3))).alias("discounts")
+    discounts = staged_lookup(counts.groupBy("language", "length").agg(by_count))
     taken = F.col("discounts")[F.least("count", F.lit(3)).cast("int") - 1]
     # A context has at most one row per byte value.
     context = Window.partitionBy("language", "length", F.shiftright("gram", 8))

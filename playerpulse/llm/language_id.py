@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from playerpulse.llm.batches import add_columns, whole_text
 from playerpulse.llm.byte_network import FILTER_WIDTHS, PADDING, WINDOW_BYTES, ByteNetwork, padded, train_network
 from playerpulse.llm.texts import offsets_of, owners, utf8_bytes
-from playerpulse.operators.joins import lookup_join
-from playerpulse.workspace import stage
+from playerpulse.operators.joins import lookup_join, staged_lookup
 
 UNDETERMINED = "und"
 
@@ -78,9 +77,8 @@ def fit_language_identifier(
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     pieces = pc.list_flatten(sample["windows"]).to_pylist()
     windows = np.frombuffer(b"".join(piece.ljust(WINDOW_BYTES, bytes([PADDING])) for piece in pieces), np.uint8)
-    network = train_network(
-        windows.reshape(-1, WINDOW_BYTES), classes.repeat(_TRAINING_WINDOWS_PER_DOCUMENT), filters_per_width, steps, seed
-    )
+    window_classes = classes.repeat(_TRAINING_WINDOWS_PER_DOCUMENT)
+    network = train_network(windows.reshape(-1, WINDOW_BYTES), window_classes, filters_per_width, steps, seed)
     return LanguageIdentifier(tuple(languages), network)
 
 
@@ -104,8 +102,8 @@ def keep_languages(
 
 def _training_windows(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
-    sizes = stage(labelled.groupBy("lang").count())
-    per_language = max_documents / max(sizes.count(), 1)
+    sizes = staged_lookup(labelled.groupBy("lang").count())
+    per_language = max_documents / max(sizes.count, 1)
     uniform = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(2**52)) / 2**52
     drawn = (
         lookup_join(labelled, sizes, ["lang"])

@@ -47,7 +47,7 @@ class MixSettings:
 class Mix:
     """A planned mix. It refers to a document by its ``doc_id`` and a ``doc_key`` hashed from id, source and text.
 
-    - ``documents``: ``doc_id``, ``doc_key``, ``source``, ``size`` in words, ``source_size``, and the source's ``target``.
+    - ``documents``: ``doc_id``, ``doc_key``, ``source``, ``size`` in words, ``source_size`` and its ``target``.
     - ``spans``: what fills each slot. ``shard``, ``source`` and ``slot`` name the slot, ``epoch`` and ``block`` its
       block, and ``n_words`` words of a document from ``first_word`` on lie at ``offset`` in it. All count from 0.
     """
@@ -174,7 +174,8 @@ def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     while True:
         full = ceiling <= level * weight
         left_over = settings.budget * F.sum("source_size") - F.sum(F.when(full, ceiling).otherwise(0))
-        now_full, next_level = sources.agg(F.count_if(full), F.try_divide(left_over, F.sum(F.when(~full, weight)))).first()
+        open_weight = F.sum(F.when(~full, weight))
+        now_full, next_level = sources.agg(F.count_if(full), F.try_divide(left_over, open_weight)).first()
         if now_full == n_full or next_level is None:
             return sources.withColumn("target", F.least(ceiling, level * weight))
         level, n_full = max(level, next_level), now_full

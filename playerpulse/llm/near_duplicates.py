@@ -135,7 +135,8 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     buckets = _buckets(members)
     sized = buckets.groupBy("bucket").agg(F.max_by("doc_id", "centrality").alias("pivot"), F.count("*").alias("size"))
     pivots = stage(sized.where(F.col("size") > 1).drop("size"))
-    meetings = buckets.join(pivots, "bucket").where(F.col("doc_id") != F.col("pivot")).groupBy("doc_id", "pivot").count()
+    others = buckets.join(pivots, "bucket").where(F.col("doc_id") != F.col("pivot"))
+    meetings = others.groupBy("doc_id", "pivot").count()
     likeliest = top_per_group(meetings, ["doc_id"], [F.desc("count"), "pivot"], _PIVOTS_TRIED_FIRST, "place")
     return likeliest.select("doc_id", "pivot")
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playerpulse.llm.batches import add_columns, from_matrix, to_matrix, whole_text
 from playerpulse.llm.text_statistics import text_profile
-from playerpulse.operators.joins import fits_broadcast
+from playerpulse.operators.joins import staged_lookup
 from playerpulse.workspace import stage
 
 _FOLDS = 5
@@ -121,14 +121,14 @@ def isotonic_curve(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _labelled_profiles(docs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
     """Texts become statistics before they meet their labels, so no text is shuffled."""
     quality = F.col("quality").try_cast("double")
-    targets = stage(labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label")))
+    targets = staged_lookup(labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label")))
     texts = docs.select("doc_id", "text")
-    if fits_broadcast(targets):
-        texts = texts.join(F.broadcast(targets.select("doc_id")), "doc_id", "left_semi")
+    if targets.is_small:
+        texts = texts.join(targets.hinted(), "doc_id", "left_semi")
     profiles = add_columns(
         texts, "profile array<double>", lambda batch: {"profile": from_matrix(text_profile(batch))}, whole_text()
     )
-    examples = profiles.select("doc_id", "profile").distinct().join(targets, "doc_id")
+    examples = profiles.select("doc_id", "profile").distinct().join(targets.rows, "doc_id")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_FOLDS))
     return stage(examples.select("profile", "label", fold.alias("fold")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playerpulse.llm.batches import add_columns, whole_text
 from playerpulse.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, score_perplexity
 from playerpulse.llm.text_statistics import COUNT_COLUMNS, text_counts
-from playerpulse.operators.joins import lookup_join
+from playerpulse.operators.joins import lookup_join, staged_lookup
 from playerpulse.workspace import stage
 
 # The least distance from a quartile to the edge of the band, in log10 perplexity. It holds where copies of one text
@@ -45,7 +45,7 @@ def apply_quality_rules(
 
     # Rounding bounds the number of different values, and with it the state of the exact percentile.
     level = F.round(F.log10("perplexity"), 3)
-    quartiles = stage(scored.groupBy("lang").agg(F.percentile(level, [0.25, 0.75]).alias("quartiles")))
+    quartiles = staged_lookup(scored.groupBy("lang").agg(F.percentile(level, [0.25, 0.75]).alias("quartiles")))
     low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     by_chance = SHORT_TEXT_MARGIN / F.sqrt(F.col("n_bytes") + 1)
     margin = F.greatest(band_width * (high - low), by_chance, F.lit(MIN_MARGIN))

@@ -13,7 +13,7 @@ from playerpulse.llm.quality_rules import apply_quality_rules
 from playerpulse.llm.suffix_tree import fit_suffix_tree, score_with_suffix_tree
 from playerpulse.llm.token_counts import with_token_counts
 from playerpulse.llm.vocabularies import tokenizer_file
-from playerpulse.sources.dataset import table_path
+from playerpulse.sources.dataset import spread, table_path
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
@@ -35,9 +35,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for heavy work on their text. A table too small to fill the cores is dealt out to them."""
+    return spread(read_corpus_table(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a network that never saw the held-out fifth."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(0, of=5)
     judged = with_language(docs.select("doc_id", "text"), fit_language_identifier(docs.where(~held_out)))
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -45,12 +50,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and perplexity, and whether it passes the rules and its language's band."""
-    return apply_quality_rules(read_corpus_table(spark, data_dir))
+    return apply_quality_rules(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, learned without the labels of the held-out third."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     held_out = _in_fold(1, of=3)
     classifier = fit_quality_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return with_quality(docs, classifier).select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -58,12 +63,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies by pairs of words, and whether it is the one to keep."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir), MinHashSettings(shingle_words=2))
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHashSettings(shingle_words=2))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a context of 4,096 tokens."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return with_token_counts(docs, tokenizer_file(COUNTING_TOKENIZER)).drop("text")
 
 
@@ -76,7 +81,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give checksums of both for comparing one tokenising job with another."""
-    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return with_round_trip(docs, tokenizer_file(ENCODING_TOKENIZER)).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
@@ -87,7 +92,7 @@ def encoding_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a suffix tree that never saw the held-out tenth."""
-    docs = read_corpus_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(0, of=10)
     scores = score_with_suffix_tree(docs, fit_suffix_tree(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

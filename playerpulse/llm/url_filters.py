@@ -93,7 +93,7 @@ def unwanted_content_rules(spark: SparkSession) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Per row: ``page_id``, the ``host`` and ``path`` of its ``url``, the deciding ``rule`` or ``pattern``, ``verdict``.
+    """Per row: ``page_id``, ``host`` and ``path`` of its ``url``, the deciding ``rule`` or ``pattern``, ``verdict``.
 
     ``rules`` is a union of compiled rules. Site rules go before patterns, then the longest wins, then block before
     allow, then the name. A URL that no rule fits gets ``default``.

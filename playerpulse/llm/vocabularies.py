@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from playerpulse.llm.texts import Words, offsets_of, utf8_bytes
+from playerpulse.llm.texts import Words, utf8_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 

@@ -73,7 +73,7 @@ def keys_by_text(keys: np.ndarray, text_of: np.ndarray, n_texts: int) -> pa.List
 
 
 def add_tail_weights(rows: DataFrame, tables: dict[str, WeightTable]) -> DataFrame:
-    """Replace each named column of keys with a struct: how many are ``found`` in its table's tail, and their ``weight``.
+    """Replace each named column of keys with how many are ``found`` in its table's tail, and their ``weight``.
 
     The rows are written once, so they should hold no text. Each row is summed on its own, whatever its id.
     """

@@ -28,7 +28,8 @@ QUALITY = [1] * len(GOOD) + [0] * len(BAD)
 def classifier(spark):
     """Fitted on repeated rows and labels, with some labels that cannot be used."""
     docs = documents(spark, GOOD + BAD)
-    labels = frame(spark, LABELS, [*enumerate(QUALITY), *enumerate(QUALITY[:9]), (None, 0), (0, None), (1, 7), (999, 0)])
+    unusable = [(None, 0), (0, None), (1, 7), (999, 0)]
+    labels = frame(spark, LABELS, [*enumerate(QUALITY), *enumerate(QUALITY[:9]), *unusable])
     return fit_quality_classifier(with_clashes(docs.union(docs.limit(20)), "label", "profile").repartition(4), labels)
 
 

@@ -39,7 +39,8 @@ def texts() -> list[str | None]:
     rng = random.Random(8)
     bits = [*"aetS1.'<|>é\u0301中😀▁ \n\t\u00a0\u3000\x1c", "  ", " the", "ing", "'s", "<|endoftext|>"]
     jumbles = ["".join(rng.choices(bits, k=rng.randint(1, 30))) for _ in range(1_500)]
-    any_characters = ["".join(chr(rng.choice([32, rng.randrange(0xD800), rng.randrange(0xE000, 0x20000)])) for _ in range(40)) for _ in range(300)]
+    blocks = [range(0x20, 0x7F), range(0xC0, 0x180), range(0x400), range(0xD800), range(0xE000, 0x20000)] * 100
+    any_characters = [" ".join("".join(map(chr, rng.choices(block, k=3))) for _ in range(20)) for block in blocks]
     return [*ODD_TEXTS, *ODD_TEXTS, *jumbles, *any_characters, prose(rng, 100_000), "ab" * 50_000, " " * 5_000]
 
 
@@ -99,7 +100,8 @@ def test_checksums_are_those_of_the_library(spark):
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
-    rows = spark.createDataFrame([(0, None), (1, []), (2, [64, None, -1, 10**6, 65])], "doc_id long, token_ids array<int>")
+    lists = [None, [], [64, None, -1, 10**6, 65]]
+    rows = spark.createDataFrame(enumerate(lists), "doc_id long, token_ids array<int>")
     assert [row["decoded_text"] for row in by_id(with_decoded_text(rows, path_of(WORD_BPE)))] == ["", "", "a b"]
 
 
