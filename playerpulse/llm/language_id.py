@@ -39,7 +39,7 @@ class LanguageIdentifier:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         return {
             "lang_pred": np.where(has_letter, np.array(self.languages, object)[shares.argmax(axis=1)], UNDETERMINED),
-            "score": np.where(has_letter, shares.max(axis=1), 0.0),
+            "score": np.where(has_letter, shares.max(axis=1).round(6), 0.0),
         }
 
     def _mean_probabilities(self, texts: pa.Array) -> np.ndarray:
