@@ -112,8 +112,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     addresses = stage(located.select("host", "path").distinct())
     tokens = addresses.withColumn("token", F.explode(F.array_distinct(F.array_append(words, _ANY_TOKEN))))
 
-    # The conditional keeps the regular expressions from running before the join has picked the candidates.
-    fits = F.when(F.regexp_like("host", "host_regex"), F.regexp_like("path", "path_regex"))
+    fits = F.regexp_like("host", "host_regex") & F.regexp_like("path", "path_regex")
     precedence = F.struct("is_site", F.length("name"), F.col("verdict") == BLOCK, "name", "verdict")
     matches = tokens.join(_index(stage(rules), tokens), "token").where(fits)
     winners = stage(matches.groupBy("host", "path").agg(F.max(precedence).alias("winner")))
