@@ -38,8 +38,8 @@ def fetch_outcomes(kept_pages: DataFrame, catalogue: DataFrame, run_ids: list[in
         .when(F.col("fetched") == 0, "empty")
         .otherwise("ok")
     )
-    cause = F.coalesce(offence, F.when(F.col("request_failed"), "request_failed"))
-    return fetches.withColumns({"status": status, "cause": cause}).drop("request_failed")
+    cause = F.coalesce(F.when(F.col("fatal"), "fatal_page"), offence, F.when(F.col("request_failed"), "request_failed"))
+    return fetches.withColumns({"status": status, "cause": cause}).drop("fatal", "request_failed")
 
 
 @functools.cache
@@ -88,6 +88,7 @@ def _fetch_facts() -> list[Column]:
     return [
         F.min("game_order").alias("game_order"),
         F.max("page_no").alias("last_page"),
+        fatal.alias("fatal"),
         F.bool_or(F.col("kind") == "failed").alias("request_failed"),
         F.when(fatal, F.array(defect)).otherwise(misfits).alias("offences"),
         *[F.when(fatal, 0).otherwise(sum_or_zero(source)).alias(name) for name, source in counts.items()],

@@ -16,7 +16,7 @@ from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.plans.crawl import Feed, fetch_newest
 from playerpulse.sources.store import ReviewStore, unseen_winners
-from playerpulse.workspace import side_by_side, stage_and_measure
+from playerpulse.workspace import side_by_side, stage, stage_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def daily_run(
     logger.info("Fetching run %d.", run_id)
     # The fetch lands each page once and none beyond the quota, so all of them count.
     pages = fetch_newest(feed, catalogue, store.table(f"landing/run-{run_id}"), run_id, paging)
-    _, totals = _load(store, extract(pages, catalogue, paging.page_size), score)
+    _, totals = _load(store, extract(pages, catalogue, paging, all_count=True), score)
     return {"run_id": run_id, **totals}
 
 
@@ -72,27 +72,31 @@ def load_runs(
     The store must have the catalogue's games. The report counts the stored rows that name each run, so it is
     also right when an earlier attempt wrote some of them.
     """
-    return _load(store, extract(distinct_pages(pages), catalogue, paging.page_size, paging.quota), score)[0]
+    return _load(store, extract(pages, catalogue, paging), score)[0]
 
 
 def preview_runs(pages: DataFrame, catalogue: DataFrame, stored: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """The totals that loading the runs would give, without scoring or storing anything."""
-    found = extract(distinct_pages(pages), catalogue, paging.page_size, paging.quota, with_text=False)
+    found = extract(pages, catalogue, paging, with_text=False)
     added = unseen_winners(found.candidates, stored, [*ARRIVAL_ORDER, "appid"])
     return run_totals(found, load_report(found, added))
 
 
 def extract(
-    pages: DataFrame, catalogue: DataFrame, page_size: int, quota: int | None = None, with_text: bool = True
+    pages: DataFrame, catalogue: DataFrame, paging: Paging, all_count: bool = False, with_text: bool = True
 ) -> Extract:
-    """Parse distinct pages into one columnar table and decide, per run, which tracked games load."""
+    """Parse pages once, where they are read, into a columnar table, and decide which tracked games load in each run.
+
+    Copies of a page and pages beyond the quota are passed over, unless it is known that ``all_count``.
+    """
     # There is one run a day, so their ids fit in a list.
     parsed, (listed_runs,) = stage_and_measure(
-        typed_pages(pages, page_size, with_text), F.array_join(F.collect_set(F.col("run_id").cast("string")), " ")
+        typed_pages(pages, paging.page_size, with_text), F.concat_ws(" ", F.collect_set(F.col("run_id").cast("string")))
     )
     run_ids = sorted(map(int, listed_runs.split()))
-    facts = parsed.drop("entries")
-    outcomes = staged_lookup(fetch_outcomes(facts if quota is None else within_quota(facts, quota), catalogue, run_ids))
+    parsed = parsed if all_count else distinct_pages(parsed)
+    kept = parsed.drop("entries") if all_count else within_quota(stage(parsed.drop("entries")), paging.quota)
+    outcomes = staged_lookup(fetch_outcomes(kept, catalogue, run_ids))
 
     entries = (
         lookup_join(parsed.select(*PAGE_KEY, "entries"), outcomes, FETCH_KEY)

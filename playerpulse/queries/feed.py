@@ -7,7 +7,7 @@ from playerpulse.operators.ordering import first_per_key
 from playerpulse.plans import crawl
 from playerpulse.queries._sandbox import as_files
 from playerpulse.reports import feed_health, store_health
-from playerpulse.sources.dataset import read_table, read_tables
+from playerpulse.sources.dataset import read_table, read_tables, spread
 from playerpulse.sources.landing import read_pages
 from playerpulse.sources.recorded_feed import RecordedFeed
 from playerpulse.sources.tables import Table
@@ -40,7 +40,7 @@ def crawl_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_off_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed pages that a quota of 100 reviews per game and run would have read."""
-    return pages.cut_off_pages(read_table(spark, data_dir, "review_pages"))
+    return pages.cut_off_pages(_landed_pages(spark, data_dir))
 
 
 def unnest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +50,19 @@ def unnest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed feed entries as typed, flat reviews."""
-    return pages.normalise_reviews(read_table(spark, data_dir, "review_pages"))
+    return pages.normalise_reviews(_landed_pages(spark, data_dir))
 
 
 def quarantine_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed entries that cannot be read to a quarantine table, with id and reason."""
     quarantine = Table(spark, new_folder(spark, "quarantine"))
-    quarantine.add_missing(pages.malformed_entries(read_table(spark, data_dir, "review_pages")), pages.ENTRY_KEY)
+    quarantine.add_missing(pages.malformed_entries(_landed_pages(spark, data_dir)), pages.ENTRY_KEY)
     return quarantine.read()
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed sent in each run, to see drift early."""
-    return feed_health.payload_field_profile(read_table(spark, data_dir, "review_pages"))
+    return feed_health.payload_field_profile(_landed_pages(spark, data_dir))
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +91,7 @@ def most_recent_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different reviews the deliveries hold, per game and overall."""
     return deliveries.approx_distinct_reviews(read_table(spark, data_dir, "incoming_reviews"))
+
+
+def _landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "review_pages"))

@@ -76,6 +76,8 @@ def test_a_fatal_page_is_told_from_a_value_out_of_range(spark, store, catalogue,
         (2, 2, "body_not_object", 1, 1, None, None, 0, 0),
         (3, 2, "reviews_not_array", 1, 1, None, None, 0, 0),
     ]
+    failed = store.table(page_load.RUN_LOG).read().where("status = 'failed'")
+    assert tuples(failed, "appid", "cause") == [(1, "language_too_long"), *[(2, "fatal_page")] * 3]
     held_back = store.table(page_load.HELD_BACK_REVIEWS).read()
     assert tuples(held_back, "run_id", "review_id") == [(1, 1), (1, 2), (1, 2), (1, 3)]
 
