@@ -17,7 +17,6 @@ from playerpulse.operators.joins import lookup_join, staged_lookup
 
 UNDETERMINED = "und"
 
-_TRAINING_WINDOWS_PER_DOCUMENT = 6
 _WINDOWS_PER_PASS = 128
 
 # Windows overlap by this much, so that every run of bytes as wide as a filter lies inside one of them.
@@ -62,22 +61,27 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, max_documents: int = 8_000, filters_per_width: int = 16, steps: int = 600, seed: int = 0
+    docs: DataFrame,
+    max_documents: int = 8_000,
+    windows_per_document: int = 6,
+    filters_per_width: int = 16,
+    steps: int = 600,
+    seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn the values of ``lang`` from ``text``. Rows with a null ``lang`` or without a letter teach nothing.
 
     The network is fitted on at most ``max_documents`` labelled rows, drawn evenly from the languages by a hash.
-    Each gives a few windows spread over its whole text, so the sample's size does not depend on text lengths.
-    The same rows give the same network however they are partitioned. Many or close languages need more
-    ``filters_per_width`` and ``steps``.
+    Each gives ``windows_per_document`` windows spread over its whole text, so the sample's size does not depend on
+    text lengths. The same rows give the same network however they are partitioned. Many or close languages need
+    more ``filters_per_width`` and ``steps``.
     """
-    sample = _training_windows(docs, max_documents, seed)
+    sample = _training_windows(docs, max_documents, windows_per_document, seed)
     if not sample.num_rows:
         return LanguageIdentifier((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     pieces = pc.list_flatten(sample["windows"]).to_pylist()
     windows = np.frombuffer(b"".join(piece.ljust(WINDOW_BYTES, bytes([PADDING])) for piece in pieces), np.uint8)
-    window_classes = classes.repeat(_TRAINING_WINDOWS_PER_DOCUMENT)
+    window_classes = classes.repeat(windows_per_document)
     network = train_network(windows.reshape(-1, WINDOW_BYTES), window_classes, filters_per_width, steps, seed)
     return LanguageIdentifier(tuple(languages), network)
 
@@ -100,7 +104,7 @@ def keep_languages(
     return judged.where(F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)).select("row.*")
 
 
-def _training_windows(docs: DataFrame, max_documents: int, seed: int) -> pa.Table:
+def _training_windows(docs: DataFrame, max_documents: int, n_windows: int, seed: int) -> pa.Table:
     labelled = docs.select("doc_id", F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
     sizes = staged_lookup(labelled.groupBy("lang").count())
     per_language = max_documents / max(sizes.count, 1)
@@ -111,10 +115,7 @@ def _training_windows(docs: DataFrame, max_documents: int, seed: int) -> pa.Tabl
         .where((F.col("draw") < 1) & F.col("text").rlike(r"\p{L}"))
         .select("draw", "lang", F.col("text").cast("binary").alias("bytes"))
     )
-    gap = F.greatest(F.length("bytes") - WINDOW_BYTES, F.lit(0)) / (_TRAINING_WINDOWS_PER_DOCUMENT - 1)
-    windows = [
-        F.substring("bytes", 1 + (gap * number).cast("int"), WINDOW_BYTES)
-        for number in range(_TRAINING_WINDOWS_PER_DOCUMENT)
-    ]
+    gap = F.greatest(F.length("bytes") - WINDOW_BYTES, F.lit(0)) / max(n_windows - 1, 1)
+    windows = [F.substring("bytes", 1 + (gap * number).cast("int"), WINDOW_BYTES) for number in range(n_windows)]
     sample = drawn.select("draw", "lang", F.array(*windows).alias("windows"))
     return sample.orderBy("draw", "lang").limit(max_documents).toArrow()

@@ -11,7 +11,7 @@ from playerpulse.workspace import stage
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, split, with_clashes
 from tests.support import data_folder, frame, records, tuples
 
-EXACT_COPY, NEAR_COPY, JUNK, NO_LETTERS = range(10_000, 10_004)
+EXACT_COPY, NEAR_COPY, JUNK, NO_LETTERS, NO_MAIN_LANGUAGE = range(10_000, 10_005)
 
 
 @pytest.fixture(scope="module")
@@ -20,9 +20,10 @@ def tables(spark):
     folder = data_folder("sf0.01")
     given = read_corpus_table(spark, folder)
     good = given.join(read_corpus_table(spark, folder, "labels").where("quality = 1"), "doc_id", "left_semi")
-    text = by_id(good.where("n_chars > 3000"))[0]["text"]
+    per_language = {row["lang"]: row["text"] for row in by_id(good.where("n_chars > 3000"))}
+    text, medley = per_language["en"], " ".join(own[:1_000] for own in per_language.values())
     numbers = " ".join(map(str, random.Random(0).sample(range(10**5), 200)))
-    added = [text, f"{text} with an ending", text.replace(" ", "### "), numbers, *ODD_TEXTS, "la", "la"]
+    added = [text, f"{text} with an ending", text.replace(" ", "### "), numbers, medley, *ODD_TEXTS, "la", "la"]
     ids = [*range(EXACT_COPY, EXACT_COPY + len(added) - 2), None, None]
     found = [stage(with_clashes(given.union(documents(spark, added, doc_id=ids)), "score", "kept", "token_ids"))]
     for _, apply in corpus_pipeline.STAGES:
@@ -38,6 +39,7 @@ def test_filters_drop_what_was_planted_and_keep_the_columns(tables):
     given, of_quality, in_language, distinct, mixed, _ = map(ids_of, tables)
     assert given > of_quality > in_language > distinct >= mixed
     assert JUNK not in of_quality and NO_LETTERS not in in_language
+    assert NO_MAIN_LANGUAGE in of_quality - in_language
     assert {EXACT_COPY, NEAR_COPY} <= in_language - distinct
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
