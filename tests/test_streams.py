@@ -152,7 +152,7 @@ def test_edits_are_numbered_across_restarts_and_logged_once(spark, land, tmp_pat
 
 def test_messages_are_stored_and_quarantined_once_despite_a_crash(land, store, scorer):
     stream = land(delivery(1, 1, appid=404), delivery(2, 1, language="french"), delivery(3, 1), delivery(4, 1))
-    crash_after(ReviewStore, "append_reviews", lambda: load_delivery_stream(store, stream, scorer))
+    crash_after(ReviewStore, "insert_reviews", lambda: load_delivery_stream(store, stream, scorer))
     load_delivery_stream(store, stream, scorer)
     assert tuples(store.reviews(), "review_id", "arrival_no", "sentiment_label") == [(1, 3, "positive")]
     assert tuples(store.table(delivery_load.REJECTED_ROWS).read(), "arrival_no", "reasons") == [(1, ["unknown_game"])]
