@@ -96,9 +96,9 @@ def with_language(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, identifier: LanguageIdentifier, languages: Collection[str] | None = None, min_score: float = 0.65
+    docs: DataFrame, identifier: LanguageIdentifier, languages: Collection[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, that are clearly in one of ``languages``; by default, in any that was learned."""
+    """The rows, unchanged, that are mostly in one of ``languages``; by default, in any that was learned."""
     wanted = set(identifier.languages if languages is None else languages) - {UNDETERMINED}
     judged = with_language(docs.select(F.struct("*").alias("row"), "text"), identifier)
     return judged.where(F.col("lang_pred").isin(sorted(wanted)) & (F.col("score") >= min_score)).select("row.*")
