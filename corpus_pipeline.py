@@ -23,7 +23,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` names.
+    """Drop texts that are null, have no letter, or are not mostly in one of the languages that ``lang`` names.
 
     A row with a null ``lang`` is judged like any other. If no row names a language, none is recognised and all go.
     """
