@@ -12,7 +12,8 @@ No bucket is expanded into all its pairs, and none is cut short:
 3. Where a bucket still holds several groups, its members are settled exactly by a prefix filter (Xiao et al., 2008),
    which pairs documents of different groups only if their rarest shingles leave a link possible.
 
-Counts are summed before they are shuffled. Joins on hot keys read written tables, so Spark can split them.
+Counts are summed before they are shuffled. Joins that multiply texts or comparisons are salted. The other joins on
+hot keys carry only ids and read written tables, so Spark can split them.
 """
 
 from dataclasses import dataclass
@@ -25,12 +26,13 @@ from pyspark.sql import functions as F
 
 from playerpulse.llm.batches import add_columns, derive_rows, from_matrix, whole_text
 from playerpulse.llm.components import connected_components
-from playerpulse.llm.shingles import half_keys, overlaps, shingle_sets
+from playerpulse.llm.shingles import PARITY_WORDS, half_keys, overlaps, parity_bits, shingle_sets
 from playerpulse.operators.joins import broadcast_if_small
 from playerpulse.operators.ordering import first_per_key, top_per_group
-from playerpulse.workspace import stage
+from playerpulse.workspace import releasing_shuffles, stage
 
 _PIVOTS_TRIED_FIRST = 2
+_ROWS_PER_BLOCK = 500
 
 
 @dataclass(frozen=True)
@@ -63,18 +65,10 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
     hash counts. Rows without an id are left out.
     """
     texts = docs.select("doc_id", whole_text().alias("text")).dropna().withColumn("text_hash", F.xxhash64("text"))
-    sketches = stage(first_per_key(_sketches(texts, settings), ["doc_id"], ["text_hash"]))
-    sets = stage(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-
-    members = _with_shared_half_keys(sketches.join(sets, "doc_id", "left_semi"))
-    wanted = broadcast_if_small(members.select("doc_id", "text_hash"))
-    member_texts = stage(texts.join(wanted, ["doc_id", "text_hash"], "left_semi").drop("text_hash").distinct())
-
-    groups = connected_components(_confirmed(_pivot_pairs(members), member_texts, settings))
-    unsettled = _in_mixed_buckets(_with_component(members, groups)).join(member_texts, "doc_id")
-    late_links = stage(_confirmed(_prefix_pairs(unsettled, settings), member_texts, settings))
-    if not late_links.isEmpty():
-        groups = connected_components(groups.union(late_links))
+    with releasing_shuffles(docs.sparkSession):
+        sketches = stage(first_per_key(_sketches(texts, settings), ["doc_id"], ["text_hash"]))
+        sets = stage(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        groups = _linked_groups(sketches.join(sets, "doc_id", "left_semi"), texts, settings)
 
     component = F.coalesce("component", "doc_id")
     return sketches.join(_with_component(sets, groups).drop("doc_id"), "digest", "left").select(
@@ -88,6 +82,18 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
+def _linked_groups(sketches: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The ``connected_components`` of documents whose sets all differ."""
+    members = _with_shared_half_keys(sketches)
+    wanted = broadcast_if_small(members.select("doc_id", "text_hash"))
+    member_texts = stage(texts.join(wanted, ["doc_id", "text_hash"], "left_semi").drop("text_hash").distinct())
+
+    groups = connected_components(_confirmed(_pivot_pairs(members), member_texts, settings))
+    unsettled = _in_mixed_buckets(_with_component(members, groups)).join(member_texts, "doc_id")
+    late_links = stage(_confirmed(_prefix_pairs(unsettled, settings), member_texts, settings))
+    return groups if late_links.isEmpty() else connected_components(groups.union(late_links))
+
+
 def _sketches(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     def sketch(batch: pa.Array) -> dict[str, list | pa.Array]:
         sets = shingle_sets(batch, settings.shingle_words)
@@ -142,22 +148,40 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The pairs of ids whose full shingle sets are similar enough."""
+    """The pairs of ids whose full shingle sets are similar enough.
+
+    A document on the right of many pairs is sent to one task for each block of them, before its text is multiplied.
+    """
 
     def compare(left: pa.Array, right: pa.Array, left_texts: pa.Array, right_texts: pa.Array) -> dict[str, pa.Array]:
         shared, united = overlaps(left_texts, right_texts, settings.shingle_words)
         linked = 100 * shared >= settings.min_percent * united
         return {"left": left.filter(linked), "right": right.filter(linked)}
 
+    pairs = stage(pairs.toDF("left", "right"))
+    blocks = _blocks_per_key(pairs, "right")
     with_texts = (
-        pairs.toDF("left", "right")
-        .join(texts.toDF("right", "right_text"), "right")
+        _in_one_block(pairs.join(blocks, "right"), "left")
+        .join(_in_every_block(texts.toDF("right", "right_text").join(blocks, "right")), ["right", "block"])
         .join(texts.toDF("left", "left_text"), "left")
     )
     ids = [F.col(name).cast("long") for name in ("left", "right")]
     return derive_rows(with_texts, "left long, right long", compare, *ids, "left_text", "right_text")
 
 
+def _blocks_per_key(rows: DataFrame, key: str) -> DataFrame:
+    return stage(rows.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks")))
+
+
+def _in_one_block(rows: DataFrame, by: str) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64(by), F.col("blocks"))).drop("blocks")
+
+
+def _in_every_block(rows: DataFrame) -> DataFrame:
+    """Spark would judge the copies by the rows that they unfold from, so they are kept from being broadcast."""
+    return rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks").hint("merge")
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     joined = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
@@ -172,18 +196,43 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _prefix_pairs(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Every pair from different components that can still be a link.
+    """Every pair from different components that neither of two upper bounds on its overlap rules out.
 
     With shingles ordered from rare to common, a shingle's ``reach`` is the number of the document's shingles from
-    it on. Two documents cannot overlap by more than the reach of the first shingle they share.
+    it on. Two documents cannot overlap by more than the reach of the first shingle they share, nor by more than
+    their ``parity_bits`` allow. Both tests are part of the join, which runs in blocks under a crowded shingle.
     """
-    percent = settings.min_percent
 
-    def enough(overlap: Column, size: Column, other_size: Column) -> Column:
-        return (100 + percent) * overlap >= percent * (size + other_size)
+    def parities(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"parity": from_matrix(parity_bits(shingle_sets(texts, settings.shingle_words)))}
+
+    docs = stage(add_columns(docs, "parity array<long>", parities, "text"))
+    contenders = stage(_contenders(stage(_prefixes(docs, settings)), settings))
+    blocks = _blocks_per_key(contenders.where("asks"), "shingle")
+    rows = contenders.join(blocks, "shingle").join(docs.select("doc_id", "parity"), "doc_id")
+
+    sizes = F.col("a.size") + F.col("b.size")
+    differing = F.expr(" + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_WORDS)))
+    overlap_bound = F.least("a.reach", "b.reach", F.shiftright(sizes - differing, 1))
+    return (
+        _in_one_block(rows.where("asks"), "doc_id")
+        .alias("a")
+        .join(_in_every_block(rows).alias("b"), ["shingle", "block"])
+        .where((F.col("a.component") != F.col("b.component")) & _can_link(overlap_bound, sizes, settings))
+        .select(F.least("a.doc_id", "b.doc_id"), F.greatest("a.doc_id", "b.doc_id"))
+        .distinct()
+    )
+
 
-    prefixes = stage(_prefixes(docs, settings))
-    # The largest component under a shingle only answers the others, so it is never paired with itself.
+def _can_link(overlap: Column, sum_of_sizes: Column, settings: MinHashSettings) -> Column:
+    return (100 + settings.min_percent) * overlap >= settings.min_percent * sum_of_sizes
+
+
+def _contenders(prefixes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The prefix rows that can start a link with another component.
+
+    The largest component under a shingle never ``asks`` and only answers, so it is not compared with itself.
+    """
     contested = stage(
         prefixes.groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -195,18 +244,10 @@ def _prefix_pairs(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         )
         .where(F.col("components") > 1)
     )
-    asking = stage(
-        prefixes.join(contested, "shingle")
-        .where((F.col("component") != F.col("largest")) & enough(F.col("reach"), F.col("size"), F.col("smallest")))
-        .select(*prefixes.columns)
-    )
     return (
-        asking.alias("a")
-        .join(prefixes.alias("b"), "shingle")
-        .where(F.col("a.component") != F.col("b.component"))
-        .where(enough(F.least("a.reach", "b.reach"), F.col("a.size"), F.col("b.size")))
-        .select(F.least("a.doc_id", "b.doc_id"), F.greatest("a.doc_id", "b.doc_id"))
-        .distinct()
+        prefixes.join(contested, "shingle")
+        .where(_can_link(F.col("reach"), F.col("size") + F.col("smallest"), settings))
+        .select(*prefixes.columns, (F.col("component") != F.col("largest")).alias("asks"))
     )
 
 
@@ -218,7 +259,6 @@ def _prefixes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         sizes = np.array(list(map(len, sets)))
         return {"doc_id": ids.to_numpy().repeat(sizes), "size": sizes.repeat(sizes), "shingle": np.concatenate(sets)}
 
-    docs = stage(docs)
     shingles = derive_rows(docs, "doc_id long, size long, shingle long", listed, "doc_id", "text")
     frequencies = stage(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     reach = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY count DESC, shingle)").cast("long")

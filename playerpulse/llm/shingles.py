@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 from playerpulse.llm.texts import Words, offsets_of, scramble
 
+PARITY_WORDS = 32
+
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Per text, the sorted 64-bit hashes of its distinct runs of ``shingle_words`` words, with A-Z in lower case.
@@ -46,6 +48,16 @@ def half_keys(sets: list[np.ndarray], collections: int, hashes_each: int, seed:
     return keys
 
 
+def parity_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, ``PARITY_WORDS`` words of bits, of which each shingle flips one (Sandes, Teodoro and Melo, 2020).
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+    width = 64 * PARITY_WORDS
+    packed = [np.packbits(np.bincount(shingles % width, minlength=width) & 1) for shingles in sets]
+    return np.array(packed).view(np.int64)
+
+
 def overlaps(left: pa.Array, right: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of the full sets of each pair of texts."""
     texts = pa.concat_arrays([left, right]).dictionary_encode()

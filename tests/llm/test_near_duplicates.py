@@ -71,14 +71,29 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert tuples(groups, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 
 
-def test_a_large_group_and_a_shared_passage_take_a_linear_number_of_comparisons(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The numbers of pairs whose texts are compared."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_a_family_just_under_the_threshold_is_not_expanded_into_pairs(spark, compared):
+    rng = random.Random(15)
+    template = prose(rng, 200)
+    texts = [edited(rng, template, 4) for _ in range(900)]
+    expected = all_pairs_groups(texts, 5)
+    assert tuples(near_duplicate_groups(documents(spark, texts))) == expected
+    assert sum(compared) < 8 * len(texts) and 1 < len({row[2] for row in expected}) < len(texts)
+
+
+def test_a_large_group_and_a_shared_passage_take_a_linear_number_of_comparisons(spark, compared):
     rng = random.Random(6)
     original, passage = prose(rng, 200), prose(rng, 150)
     texts = [*(edited(rng, original, rng.randint(1, 4)) for _ in range(1_000)), *[original] * 500]
