@@ -15,6 +15,8 @@ from playerpulse.session import temporary_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PARTITIONS_PER_NARROW_FILE = 8
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
@@ -55,6 +57,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_narrow(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for ids and numbers. Shuffle partitions are sized for text, so a task here writes several."""
+    spark = rows.sparkSession
+    share_of_partitions = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_NARROW_FILE
+    return stage(rows.coalesce(max(2 * spark.sparkContext.defaultParallelism, share_of_partitions)))
+
+
 def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Like ``stage``, with the values of some aggregates. They are taken during the write and cost no further job."""
     observation, names = Observation(), [f"value_{number}" for number in range(len(aggregates))]
