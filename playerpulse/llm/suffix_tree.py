@@ -22,7 +22,7 @@ from playerpulse.llm.batches import add_columns, derive_rows, whole_text
 from playerpulse.llm.texts import Words, factorize, owners, scramble, sum_by_text
 from playerpulse.llm.weights import MAX_BROADCAST_ENTRIES, SortedHashes, WeightTable, add_tail_weights, keys_by_text
 from playerpulse.operators.joins import stack
-from playerpulse.workspace import stage
+from playerpulse.workspace import releasing_shuffles, stage
 
 ROOT_PSEUDO_COUNT = 0.1
 
@@ -58,22 +58,13 @@ def fit_suffix_tree(
     or if a longer context that ends in it does. The vocabulary and each state's successors are kept in full, as
     tables that grow with the corpus; ``max_broadcast_entries`` only decides how many are read without a join.
     """
-    vocabulary = stage(_count_successors(docs, []).drop("state"))
-    distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    mass = total + ROOT_PSEUDO_COUNT * (distinct + 1)
-    root_probability = (F.col("count") + ROOT_PSEUDO_COUNT) / mass
-    level = vocabulary.withColumns({"state": F.lit(_ROOT), "probability": root_probability})
-
-    states, estimated = [_State((), _ROOT, total)], []
-    for _ in range(max_depth):
-        frequent = (F.col("count") >= max(2, min_context_probability * total)) & (F.col("word") != _END)
-        first_new = len(states)
-        states += _longer_contexts(states, level.where(frequent).select("state", "word", "count").collect())
-        if len(states) == first_new:
-            break
-        counts = _count_successors(docs, _levels(states, range(1, len(states))))
-        level = _estimate(stage(counts.where(F.col("count") > 1)), level, states, first_new)
-        estimated.append(level)
+    with releasing_shuffles(docs.sparkSession):
+        vocabulary = stage(_count_successors(docs, []).drop("state"))
+        distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+        mass = total + ROOT_PSEUDO_COUNT * (distinct + 1)
+        root = {"state": F.lit(_ROOT), "probability": (F.col("count") + ROOT_PSEUDO_COUNT) / mass}
+        min_count = max(2, min_context_probability * total)
+        states, estimated = _grow(docs, vocabulary.withColumns(root), total, max_depth, min_count)
 
     retained = _retained(states, min_divergence)
     spark = docs.sparkSession
@@ -170,6 +161,23 @@ class _Tokens:
             yield states, positions
 
 
+def _grow(
+    docs: DataFrame, level: DataFrame, total: int, max_depth: int, min_count: float
+) -> tuple[list[_State], list[DataFrame]]:
+    """From the root's ``level`` down: all examined states, and a table of smoothed successors for each depth."""
+    states, estimated = [_State((), _ROOT, total)], []
+    for _ in range(max_depth):
+        frequent = level.where((F.col("count") >= min_count) & (F.col("word") != _END))
+        first_new = len(states)
+        states += _longer_contexts(states, frequent.select("state", "word", "count").collect())
+        if len(states) == first_new:
+            break
+        counts = _count_successors(docs, _levels(states, range(1, len(states))))
+        level = _estimate(stage(counts.where(F.col("count") > 1)), level, states, first_new)
+        estimated.append(level)
+    return states, estimated
+
+
 def _count_successors(docs: DataFrame, levels: list[SortedHashes]) -> DataFrame:
     """How often each word follows each state of the deepest level."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
