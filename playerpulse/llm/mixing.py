@@ -69,7 +69,7 @@ class Mix:
         """
         pieces = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("pieces")
         takes = self.spans.groupBy("doc_id", "doc_key", "size", "epoch").agg(pieces, F.sum("n_words").alias("taken"))
-        rows = join_null_safe(self._keyed(docs), takes, ["doc_id", "doc_key"])
+        rows = self._with_rows(takes, docs)
         cut = F.array_join(F.flatten(_pieces_with_words(_WORD_AND_SPACE)["words"]), "")
         text = F.when(F.col("taken") == F.col("size"), F.col("row.text")).otherwise(F.rtrim(cut, F.lit(_SPACES)))
         return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -82,7 +82,7 @@ class Mix:
         slot = ("shard", "source", "slot")
         pieces = F.collect_list(F.struct(*slot, "offset", "first_word", "n_words")).alias("pieces")
         by_document = self.spans.groupBy("doc_id", "doc_key").agg(pieces)
-        rows = join_null_safe(self._keyed(docs.select("doc_id", "source", "text")), by_document, ["doc_id", "doc_key"])
+        rows = self._with_rows(by_document, docs.select("doc_id", "source", "text"))
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "words")))
         return (
             rows.select("doc_id", F.inline(_pieces_with_words(_WORD)))
@@ -91,9 +91,11 @@ class Mix:
             .select("shard", F.xxhash64(*slot, F.lit(self.settings.seed)).alias("order"), "source", "doc_ids", "words")
         )
 
-    def _keyed(self, docs: DataFrame) -> DataFrame:
-        keyed = docs.select("doc_id", _doc_key(self.settings.seed), F.struct("*").alias("row"))
-        return keyed.dropDuplicates(["doc_id", "doc_key"])
+    def _with_rows(self, takes: DataFrame, docs: DataFrame) -> DataFrame:
+        """Add each document's ``row``. With keys that are never null, dropping copies and joining share a shuffle."""
+        id_key, keys = F.xxhash64("doc_id").alias("id_key"), ["id_key", "doc_key"]
+        keyed = docs.select(id_key, _doc_key(self.settings.seed), F.struct("*").alias("row"))
+        return keyed.dropDuplicates(keys).join(takes.select("*", id_key), keys)
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> Mix:
