@@ -89,8 +89,11 @@ class MergeVocabulary:
 
     def __init__(self, content: bytes) -> None:
         """Raises ``ValueError`` for a file with options that would change the ids."""
-        config, self._library = json.loads(content), Tokenizer.from_buffer(content)
+        config = json.loads(content)
         _refuse_unsupported(config)
+        # The library only normalises and splits, so it is given no vocabulary to hold.
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self._library = Tokenizer.from_str(json.dumps(config | no_model))
         model = config["model"]
         self._suffix = model.get("end_of_word_suffix")
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
