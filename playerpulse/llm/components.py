@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerpulse.workspace import stage
+from playerpulse.workspace import stage_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     ordered = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("lower"))
-    edges = stage(ordered.where(F.col("node") != F.col("lower")))
+    edges = stage_narrow(ordered.where(F.col("node") != F.col("lower")))
     while True:
-        parents = stage(edges.groupBy("node").agg(F.min("lower").alias("parent")))
+        parents = stage_narrow(edges.groupBy("node").agg(F.min("lower").alias("parent")))
         near_end = F.when(F.col("lower") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far_end = F.coalesce("next", "lower")
         moved = (F.col("lower") != F.col("parent")) | F.col("next").isNotNull()
-        edges = stage(
+        edges = stage_narrow(
             edges.join(parents, "node")
             .join(parents.toDF("lower", "next"), "lower", "left")
             .where(near_end != far_end)

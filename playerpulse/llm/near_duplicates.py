@@ -29,7 +29,7 @@ from playerpulse.llm.components import connected_components
 from playerpulse.llm.shingles import PARITY_WORDS, half_keys, overlaps, parity_bits, shingle_sets
 from playerpulse.operators.joins import broadcast_if_small
 from playerpulse.operators.ordering import first_per_key, top_per_group
-from playerpulse.workspace import releasing_shuffles, stage
+from playerpulse.workspace import releasing_shuffles, stage, stage_narrow
 
 _PIVOTS_TRIED_FIRST = 2
 _ROWS_PER_BLOCK = 500
@@ -66,8 +66,9 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
     """
     texts = docs.select("doc_id", whole_text().alias("text")).dropna().withColumn("text_hash", F.xxhash64("text"))
     with releasing_shuffles(docs.sparkSession):
-        sketches = stage(first_per_key(_sketches(texts, settings), ["doc_id"], ["text_hash"]))
-        sets = stage(sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+        sketches = stage_narrow(first_per_key(_sketches(texts, settings), ["doc_id"], ["text_hash"]))
+        with_words = sketches.where(F.col("n_shingles") > 0)
+        sets = stage_narrow(with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
         groups = _linked_groups(sketches.join(sets, "doc_id", "left_semi"), texts, settings)
 
     component = F.coalesce("component", "doc_id")
@@ -78,7 +79,7 @@ def near_duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSe
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """The rows, unchanged, of each group's smallest id. Rows without an id or without words all stay."""
-    dropped = stage(near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id"))
+    dropped = stage_narrow(near_duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id"))
     return docs.join(broadcast_if_small(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -90,7 +91,7 @@ def _linked_groups(sketches: DataFrame, texts: DataFrame, settings: MinHashSetti
 
     groups = connected_components(_confirmed(_pivot_pairs(members), member_texts, settings))
     unsettled = _in_mixed_buckets(_with_component(members, groups)).join(member_texts, "doc_id")
-    late_links = stage(_confirmed(_prefix_pairs(unsettled, settings), member_texts, settings))
+    late_links = stage_narrow(_confirmed(_prefix_pairs(unsettled, settings), member_texts, settings))
     return groups if late_links.isEmpty() else connected_components(groups.union(late_links))
 
 
@@ -113,10 +114,10 @@ def _with_shared_half_keys(sketches: DataFrame) -> DataFrame:
     Most half keys are unique, so most table keys are never formed. ``centrality`` is how common a document's half
     keys are; the original of a group of edited copies has the highest. A hash breaks its ties.
     """
-    halves = stage(sketches.select("doc_id", "text_hash", "halves")).withColumn("half", F.explode("halves"))
-    shared = stage(halves.groupBy("half").count().where(F.col("count") > 1))
+    halves = stage_narrow(sketches.select("doc_id", "text_hash", "halves")).withColumn("half", F.explode("halves"))
+    shared = stage_narrow(halves.groupBy("half").count().where(F.col("count") > 1))
     centrality = F.sum("count") + F.xxhash64("doc_id") / 2.0**65
-    return stage(
+    return stage_narrow(
         halves.drop("halves")
         .join(shared, "half")
         .groupBy("doc_id", "text_hash")
@@ -140,7 +141,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Each document with the central members that it meets in the most buckets."""
     buckets = _buckets(members)
     sized = buckets.groupBy("bucket").agg(F.max_by("doc_id", "centrality").alias("pivot"), F.count("*").alias("size"))
-    pivots = stage(sized.where(F.col("size") > 1).drop("size"))
+    pivots = stage_narrow(sized.where(F.col("size") > 1).drop("size"))
     others = buckets.join(pivots, "bucket").where(F.col("doc_id") != F.col("pivot"))
     meetings = others.groupBy("doc_id", "pivot").count()
     likeliest = top_per_group(meetings, ["doc_id"], [F.desc("count"), "pivot"], _PIVOTS_TRIED_FIRST, "place")
@@ -158,7 +159,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) ->
         linked = 100 * shared >= settings.min_percent * united
         return {"left": left.filter(linked), "right": right.filter(linked)}
 
-    pairs = stage(pairs.toDF("left", "right"))
+    pairs = stage_narrow(pairs.toDF("left", "right"))
     blocks = _blocks_per_key(pairs, "right")
     with_texts = (
         _in_one_block(pairs.join(blocks, "right"), "left")
@@ -170,7 +171,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, settings: MinHashSettings) ->
 
 
 def _blocks_per_key(rows: DataFrame, key: str) -> DataFrame:
-    return stage(rows.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks")))
+    return stage_narrow(rows.groupBy(key).agg(F.ceil(F.count("*") / _ROWS_PER_BLOCK).alias("blocks")))
 
 
 def _in_one_block(rows: DataFrame, by: str) -> DataFrame:
@@ -189,9 +190,9 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The documents, with their component, that share a bucket with another component."""
-    buckets = _buckets(stage(members))
+    buckets = _buckets(stage_narrow(members))
     spans = buckets.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    mixed = stage(spans.where("mixed").select("bucket"))
+    mixed = stage_narrow(spans.where("mixed").select("bucket"))
     return buckets.join(mixed, "bucket", "left_semi").select("doc_id", "component").distinct()
 
 
@@ -207,7 +208,7 @@ def _prefix_pairs(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         return {"parity": from_matrix(parity_bits(shingle_sets(texts, settings.shingle_words)))}
 
     docs = stage(add_columns(docs, "parity array<long>", parities, "text"))
-    contenders = stage(_contenders(stage(_prefixes(docs, settings)), settings))
+    contenders = stage_narrow(_contenders(stage_narrow(_prefixes(docs, settings)), settings))
     blocks = _blocks_per_key(contenders.where("asks"), "shingle")
     rows = contenders.join(blocks, "shingle").join(docs.select("doc_id", "parity"), "doc_id")
 
@@ -233,7 +234,7 @@ def _contenders(prefixes: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     The largest component under a shingle never ``asks`` and only answers, so it is not compared with itself.
     """
-    contested = stage(
+    contested = stage_narrow(
         prefixes.groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
         .groupBy("shingle")
@@ -260,7 +261,7 @@ def _prefixes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         return {"doc_id": ids.to_numpy().repeat(sizes), "size": sizes.repeat(sizes), "shingle": np.concatenate(sets)}
 
     shingles = derive_rows(docs, "doc_id long, size long, shingle long", listed, "doc_id", "text")
-    frequencies = stage(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    frequencies = stage_narrow(shingles.groupBy("shingle").count().where(F.col("count") > 1))
     reach = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY count DESC, shingle)").cast("long")
     return (
         shingles.join(frequencies, "shingle")
