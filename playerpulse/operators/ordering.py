@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playerpulse.functions.conditions import present
-from playerpulse.operators.joins import join_null_safe, lookup_join
+from playerpulse.operators.joins import join_null_safe, lookup_join, staged_lookup
 from playerpulse.workspace import checkpoint
 
 _TOP_K_SALTS = 256
@@ -74,13 +74,14 @@ def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_rank(rows: DataFrame, keys: Sequence[str], value: Column, step: float | None, rank: str) -> DataFrame:
     """Add 1 plus the number of the group's rows with a lower ``value``; nulls come first and ties share a rank.
 
-    Only distinct values are sorted, in blocks that are ``step`` wide. Pass no step where they are few.
+    Only distinct values are sorted, in blocks that are ``step`` wide. Pass no step where they are few. The rows of a
+    large tie get their rank by broadcast, so they never meet in one task.
     """
     valued = rows.withColumn("_value", value)
     block = None if step is None else F.floor(F.col("_value") / step)
     places = sum_before(valued.groupBy(*keys, "_value").count(), keys, "_value", block, {"_lower": "count"})
     ranks = places.select(*keys, "_value", (F.col("_lower") + 1).cast("int").alias(rank))
-    return join_null_safe(valued, ranks, [*keys, "_value"]).drop("_value")
+    return lookup_join(valued, staged_lookup(ranks), [*keys, "_value"], null_safe=True).drop("_value")
 
 
 def exact_median(rows: DataFrame, key: str, value: Column, step: int) -> DataFrame:

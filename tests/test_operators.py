@@ -67,6 +67,17 @@ def test_ties_share_a_rank(rows, step):
     assert tuples(ordering.with_rank(rows, ["key"], F.col("value"), step, "n")) == tuples(plain)
 
 
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_a_large_tie_is_ranked_without_meeting_in_one_task(spark, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_ROWS_SETTING, broadcast_rows)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ranked = ordering.with_rank(session.range(400, numPartitions=4), [], F.least("id", F.lit(50)), 10, "n")
+    placed = tuples(ranked.select("n", F.spark_partition_id()))
+    assert [rank for rank, _ in placed] == [*range(1, 51), *[51] * 350]
+    assert len({task for rank, task in placed if rank == 51}) == 4
+
+
 @pytest.mark.parametrize(("column", "step"), [("value", 7), ("place", 1), ("place", 10**5)])
 def test_the_median_is_exact(rows, column, step):
     plain = rows.where("key IS NOT NULL").groupBy("key").agg(F.median(column))
