@@ -83,14 +83,14 @@ def store_growth_history(reviews: DataFrame) -> DataFrame:
     loaded = reviews.where(present("ingested_at")).withColumn("ingest_day", F.col("ingested_at").cast("date"))
     ingested = F.col("ingested_at")
     late = F.count_if(is_late(ingested)).alias("n_late")
-    added = loaded.groupBy("ingest_day").agg(*measure("n_reviews", *SCORES), late)
-    debuts = loaded.where(present("appid")).groupBy("appid").agg(F.min("ingest_day").alias("ingest_day"))
+    added = loaded.groupBy("appid", "ingest_day").agg(*measure("n_reviews", *SCORES), late)
     lags = exact_median(loaded, "ingest_day", micros_between(F.col("timestamp_created"), ingested), MICROS_PER_MINUTE)
 
-    # This window sees one row per calendar day.
+    # Both windows see one row per calendar day.
+    is_debut = present("appid") & (F.col("ingest_day") == F.min("ingest_day").over(Window.partitionBy("appid")))
     so_far = {name: F.sum(name).over(Window.orderBy("ingest_day")) for name in ("n_reviews", "n_debuts", *SCORES)}
     return (
-        stack([added, debuts.withColumn("n_debuts", F.lit(1)), lags])
+        stack([added.withColumn("n_debuts", is_debut.cast("int")), lags])
         .groupBy("ingest_day")
         .agg(*add_up(*so_far, "n_late"), F.max("median").alias("median"))
         .select(

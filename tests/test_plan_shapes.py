@@ -73,5 +73,9 @@ def test_samples_unseen_reviews_and_repeated_pages_are_found_without_their_text(
     assert "body" not in physical_plan(repeated_pages(pages))
 
 
+def test_growth_history_takes_its_counts_and_debuts_from_one_scan(plan):
+    assert len(re.findall(r"ReadSchema: .*\b(?:appid|sentiment_compound):", plan("store_growth_history"))) == 1
+
+
 def test_the_slicer_filters_in_the_scan(plan):
     assert re.search(r"PushedFilters: \[.*In\(appid", plan("slice_by_game"))
