@@ -6,10 +6,13 @@ and hands what that frees to its parent's distribution.
 
 A state stores its distribution as the step from its parent's: a log back-off weight, and a gain for each word seen
 after it more than once. Walking from the root to the longest matching state adds up to that state's log probability.
+
+An n-gram is a state with a successor, and also the context of the next token, so one weight holds both its gain and
+its back-off weight. All ancestors of a retained state are retained, so a text's walks are the sum over its n-grams.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,19 +29,21 @@ from playerpulse.workspace import releasing_shuffles, stage
 
 ROOT_PSEUDO_COUNT = 0.1
 
-# Words are known by their 64-bit hashes. This one stands for the end of a text.
+# Words and n-grams are known by their 64-bit hashes. This one stands for the end of a text.
 _END = 0
 _ROOT = 0
 
+_STATES = "state long, parent long, total long, backoff double, divergence double"
+
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The retained states by depth, their back-off weights, and the weights of all words and successors."""
+    """The table of retained states below the root, the weights of all words at the root, and those of the n-grams."""
 
-    levels: list[SortedHashes]
-    log_backoffs: np.ndarray
+    states: DataFrame
     words: WeightTable
-    successors: WeightTable
+    ngrams: WeightTable
+    max_depth: int
     train_tokens: int
     unseen_probability: float
 
@@ -46,41 +51,40 @@ class SuffixTree:
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_context_probability: float = 1e-4,
+    min_count: int = 2,
     min_divergence: float = 0.05,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> SuffixTree:
     """Grow the tree from every token of every ``text``, one depth per pass.
 
     Tokens are the words, with A-Z in lower case, and one end per text; a null text is only an end. A context is
-    examined if it makes up ``min_context_probability`` of the tokens, which also bounds the states of a depth by
-    its inverse. It is retained if its smoothed distribution diverges from its parent's by ``min_divergence`` nats,
-    or if a longer context that ends in it does. The vocabulary and each state's successors are kept in full, as
-    tables that grow with the corpus; ``max_broadcast_entries`` only decides how many are read without a join.
+    examined if it occurs ``min_count`` times and some word follows it twice. The default loses nothing, as a context
+    without such a word predicts exactly as its parent does. It is retained if its smoothed distribution diverges
+    from its parent's by ``min_divergence`` nats, or if a longer context that ends in it does. The vocabulary, the
+    states and their successors are kept in full, as tables that grow with the corpus; ``max_broadcast_entries``
+    only decides how many are read without a join.
     """
     with releasing_shuffles(docs.sparkSession):
-        vocabulary = stage(_count_successors(docs, []).drop("state"))
+        vocabulary = stage(_count_successors(docs, 0))
         distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         mass = total + ROOT_PSEUDO_COUNT * (distinct + 1)
-        root = {"state": F.lit(_ROOT), "probability": (F.col("count") + ROOT_PSEUDO_COUNT) / mass}
-        min_count = max(2, min_context_probability * total)
-        states, estimated = _grow(docs, vocabulary.withColumns(root), total, max_depth, min_count)
-
-    retained = _retained(states, min_divergence)
-    spark = docs.sparkSession
-    salts = spark.createDataFrame(pa.table({"state": retained.astype(np.int32), "salt": scramble(retained)}))
-    no_entries = spark.createDataFrame([], "state int, word long, count long, weight double")
-    successors = stack(estimated or [no_entries]).join(F.broadcast(salts), "state")
-    word_gain = F.log10(1 + F.col("count") / ROOT_PSEUDO_COUNT)
+        root = {"key": F.col("word"), "suffix": F.col("state"), "gain": F.lit(0.0)}
+        root["probability"] = (F.col("count") + ROOT_PSEUDO_COUNT) / mass
+        levels = [vocabulary.where(F.col("count") > 1).withColumns(root)]
+        for depth in range(1, max_depth + 1):
+            repeated = stage(_count_successors(docs, depth).where(F.col("count") > 1))
+            levels.append(_estimate(repeated, levels[-1], min_count))
+        states = _retained(levels, min_divergence)
+        ngrams = stage(_ngram_weights(levels, states))
 
     def table(entries: DataFrame) -> WeightTable:
         return WeightTable.of(entries.toDF("key", "weight", "uses"), max_broadcast_entries)
 
     return SuffixTree(
-        levels=_levels(states, retained),
-        log_backoffs=np.log10([state.backoff for state in states]),
-        words=table(vocabulary.select("word", word_gain, "count")),
-        successors=table(successors.select(F.col("salt").bitwiseXOR(F.col("word")), "weight", "count")),
+        states=states,
+        words=table(vocabulary.select("word", F.log10(1 + F.col("count") / ROOT_PSEUDO_COUNT), "count")),
+        ngrams=table(ngrams),
+        max_depth=max_depth,
         train_tokens=total,
         unseen_probability=ROOT_PSEUDO_COUNT / mass,
     )
@@ -93,39 +97,29 @@ def score_with_suffix_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     before each token. Null and empty texts are one end token. Repeated rows each get their own row. A tree from no
     text knows a single unseen token, so every score is 0.
     """
-    shape = docs.sparkSession.sparkContext.broadcast((tree.levels, tree.log_backoffs))
-    words, successors = tree.words.head, tree.successors.head
-    has_rare_words, has_rare_successors = tree.words.tail is not None, tree.successors.tail is not None
+    words, ngrams, max_depth = tree.words.head, tree.ngrams.head, tree.max_depth
+    has_rare_words, has_rare_ngrams = tree.words.tail is not None, tree.ngrams.tail is not None
 
     def scan(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         tokens = _Tokens.of(texts)
         return {
             **_root_sums(tokens, words.value, has_rare_words),
-            **_step_sums(tokens, *shape.value, successors.value, has_rare_successors),
+            **_step_sums(tokens, max_depth, ngrams.value, has_rare_ngrams),
         }
 
-    schema = "n_tokens long, known long, root double, words array<long>, steps double, successors array<long>"
+    schema = "n_tokens long, known long, root double, words array<long>, steps double, ngrams array<long>"
     scanned = add_columns(docs.select("doc_id", "text"), schema, scan, whole_text()).drop("text")
     base = F.col("n_tokens") * math.log10(tree.unseen_probability) + F.col("root") + F.col("words.weight")
-    return add_tail_weights(scanned, {"words": tree.words, "successors": tree.successors}).select(
+    return add_tail_weights(scanned, {"words": tree.words, "ngrams": tree.ngrams}).select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.col("words.found")).alias("n_known"),
         F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("steps") + F.col("successors.weight")).alias("score"),
+        (base + F.col("steps") + F.col("ngrams.weight")).alias("score"),
     )
 
 
-@dataclass
-class _State:
-    context: tuple[int, ...]
-    parent: int
-    count: int
-    backoff: float = 1.0
-    divergence: float = 0.0
-
-
 @dataclass(frozen=True)
 class _Tokens:
     """The tokens of a batch, as ``codes`` into the hashes of its ``distinct`` tokens."""
@@ -140,101 +134,75 @@ class _Tokens:
         codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
         return cls(codes, np.append(words.distinct_hashes(), _END), words.offsets + np.arange(len(texts) + 1))
 
-    def pairs(self, states: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pair each state with the token at a position. Returns codes, and the distinct pairs' states and words."""
-        codes, distinct = factorize(states * len(self.distinct) + self.codes[positions])
-        return codes, distinct // len(self.distinct), self.distinct[distinct % len(self.distinct)]
-
-    def descend(self, levels: Sequence[SortedHashes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down, the states of a depth that match what precedes a token, and those tokens' positions.
+    def descend(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """From the root down: the positions that have a context of that depth, the contexts, and their n-grams.
 
-        No context holds an end, so none matches across the start of a text.
+        No context holds an end, so none reaches across the start of a text.
         """
         positions = np.arange(len(self.codes))
         states = np.full(len(positions), _ROOT)
-        yield states, positions
-        for depth, level in enumerate(levels, 1):
-            codes, parents, older_words = self.pairs(states, positions - depth)
-            found, children = level.look_up(scramble(parents) ^ older_words)
-            matched = found[codes]
-            states, positions = children[codes[matched]], positions[matched]
-            yield states, positions
-
-
-def _grow(
-    docs: DataFrame, level: DataFrame, total: int, max_depth: int, min_count: float
-) -> tuple[list[_State], list[DataFrame]]:
-    """From the root's ``level`` down: all examined states, and a table of smoothed successors for each depth."""
-    states, estimated = [_State((), _ROOT, total)], []
-    for _ in range(max_depth):
-        frequent = level.where((F.col("count") >= min_count) & (F.col("word") != _END))
-        first_new = len(states)
-        states += _longer_contexts(states, frequent.select("state", "word", "count").collect())
-        if len(states) == first_new:
-            break
-        counts = _count_successors(docs, _levels(states, range(1, len(states))))
-        level = _estimate(stage(counts.where(F.col("count") > 1)), level, states, first_new)
-        estimated.append(level)
-    return states, estimated
-
-
-def _count_successors(docs: DataFrame, levels: list[SortedHashes]) -> DataFrame:
-    """How often each word follows each state of the deepest level."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-
-    def batch_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-        tokens = _Tokens.of(texts)
-        *_, deepest = tokens.descend(shared.value)
-        codes, states, words = tokens.pairs(*deepest)
-        return {"state": states, "word": words, "count": np.bincount(codes)}
+        for _ in range(max_depth + 1):
+            words = self.distinct[self.codes[positions]]
+            keys = scramble(states) ^ words
+            yield positions, states, keys
+            goes_on = words != _END
+            positions, states = positions[goes_on] + 1, keys[goes_on]
 
-    partial = derive_rows(docs, "state int, word long, count long", batch_counts, whole_text())
-    return partial.groupBy("state", "word").agg(F.sum("count").alias("count"))
 
+def _count_successors(docs: DataFrame, depth: int) -> DataFrame:
+    """How often each word follows each context of ``depth`` words."""
 
-def _longer_contexts(states: list[_State], frequent: list[tuple[int, int, int]]) -> list[_State]:
-    """A state and a frequent successor make a context. Its parent is at least as frequent, so it is there already."""
-    numbers = {state.context: number for number, state in enumerate(states)}
-    contexts = sorted(((*states[number].context, word), count) for number, word, count in frequent)
-    return [_State(context, numbers[context[1:]], count) for context, count in contexts]
+    def batch_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+        *_, (_, contexts, keys) = _Tokens.of(texts).descend(depth)
+        codes, distinct = factorize(keys)
+        states = np.empty_like(distinct)
+        states[codes] = contexts
+        return {"state": states, "word": scramble(states) ^ distinct, "count": np.bincount(codes)}
 
+    partial = derive_rows(docs, "state long, word long, count long", batch_counts, whole_text())
+    return partial.groupBy("state", "word").agg(F.sum("count").alias("count"))
 
-def _levels(states: list[_State], numbers: Sequence[int]) -> list[SortedHashes]:
-    """Per depth, the chosen states by their parent and their oldest word."""
-    edges = [(len(states[n].context), states[n].parent, states[n].context[0], n) for n in numbers]
-    depths, parents, words, children = np.array(edges, np.int64).reshape(-1, 4).T
-    keys = scramble(parents) ^ words
-    return [SortedHashes.of(keys[depths == depth], children[depths == depth]) for depth in np.unique(depths)]
 
+def _estimate(counts: DataFrame, parent_level: DataFrame, min_count: int) -> DataFrame:
+    """Smooth the successors of one depth. Each has its n-gram's ``key``, and the ``suffix`` without the oldest word."""
+    contexts = parent_level.where(F.col("count") >= min_count).select("key", "suffix", "count")
+    kept = counts.groupBy("state").agg(F.sum(F.col("count") - 1).alias("kept"))
+    states = kept.join(contexts.toDF("state", "parent", "total"), "state")
+    states = stage(states.select("state", "parent", "total", (1 - F.col("kept") / F.col("total")).alias("backoff")))
+    salted = add_columns(states, "salt long", lambda state: {"salt": scramble(state.to_numpy())}, "state")
 
-def _estimate(counts: DataFrame, parent_level: DataFrame, states: list[_State], first_new: int) -> DataFrame:
-    """Smooth the new states' successors, and note each state's back-off weight and divergence in ``states``."""
-    for number, kept in counts.groupBy("state").agg(F.sum(F.col("count") - 1)).collect():
-        states[number].backoff = 1 - kept / states[number].count
-    described = [
-        {"state": number, "parent": state.parent, "total": state.count, "backoff": state.backoff}
-        for number, state in enumerate(states[first_new:], first_new)
-    ]
-    inherited = parent_level.select(F.col("state").alias("parent"), "word", F.col("probability").alias("inherited"))
+    inherited = parent_level.select("state", "word", "key", "probability").toDF("parent", "word", "suffix", "inherited")
     own, backed_off = (F.col("count") - 1) / F.col("total"), F.col("backoff") * F.col("inherited")
-    level = stage(
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame(pa.Table.from_pylist(described))), "state")
+    return stage(
+        counts.join(salted, "state")
         .join(inherited, ["parent", "word"])
-        .withColumns({"probability": own + backed_off, "weight": F.log10(1 + own / backed_off)})
-        .select("state", "word", "count", "probability", "weight")
+        .withColumn("key", F.col("salt").bitwiseXOR(F.col("word")))
+        .withColumns({"probability": own + backed_off, "gain": F.log10(1 + own / backed_off)})
+        .drop("salt", "inherited")
     )
-    # The Kullback-Leibler divergence is the expected step: the back-off weight for every word, plus the gains.
-    for number, gain in level.groupBy("state").agg(F.sum(F.col("probability") * F.col("weight"))).collect():
-        states[number].divergence = math.log(states[number].backoff) + gain * math.log(10)
-    return level
 
 
-def _retained(states: list[_State], min_divergence: float) -> np.ndarray:
-    keep = np.array([state.divergence >= min_divergence for state in states])
-    for number in range(len(states) - 1, _ROOT, -1):
-        keep[states[number].parent] |= keep[number]
-    keep[_ROOT] = False
-    return np.flatnonzero(keep)
+def _retained(levels: list[DataFrame], min_divergence: float) -> DataFrame:
+    """From the deepest level up, the states that pass the divergence test or have a retained child."""
+    # The Kullback-Leibler divergence is the expected step: the back-off weight for every word, plus the gains.
+    divergence = F.log(F.first("backoff")) + F.sum(F.col("probability") * F.col("gain")) * math.log(10)
+    facts = [F.first(name).alias(name) for name in ("parent", "total", "backoff")]
+    retained = [levels[0].sparkSession.createDataFrame([], _STATES)]
+    for level in reversed(levels[1:]):
+        tested = level.groupBy("state").agg(*facts, divergence.alias("divergence"))
+        parents = retained[-1].groupBy(F.col("parent").alias("state")).agg(F.count("*").alias("children"))
+        keep = (F.col("divergence") >= min_divergence) | F.col("children").isNotNull()
+        retained.append(stage(tested.join(parents, "state", "left").where(keep).drop("children")))
+    return stack(retained)
+
+
+def _ngram_weights(levels: list[DataFrame], states: DataFrame) -> DataFrame:
+    """The weight and uses of each repeated n-gram. Those of weight 0 stay, so that no frequent one meets the join."""
+    successors = stack(levels).join(states.select("state", F.lit(True).alias("retained")), "state", "left")
+    gains = successors.select("key", F.when(F.col("retained"), F.col("gain")).otherwise(0.0), "count")
+    backoffs = states.select("state", F.log10("backoff"), "total")
+    parts = gains.union(backoffs).toDF("key", "weight", "uses")
+    return parts.groupBy("key").agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
 
 
 def _root_sums(tokens: _Tokens, words: SortedHashes, has_tail: bool) -> dict[str, np.ndarray | pa.Array]:
@@ -251,20 +219,17 @@ def _root_sums(tokens: _Tokens, words: SortedHashes, has_tail: bool) -> dict[str
 
 
 def _step_sums(
-    tokens: _Tokens, levels: list[SortedHashes], log_backoffs: np.ndarray, successors: SortedHashes, has_tail: bool
+    tokens: _Tokens, max_depth: int, ngrams: SortedHashes, has_tail: bool
 ) -> dict[str, np.ndarray | pa.Array]:
     steps, text_of = np.zeros(len(tokens.codes)), owners(tokens.offsets)
-    rare_keys, rare_texts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    _, *below_root = tokens.descend(levels)
-    for states, positions in below_root:
-        codes, pair_states, pair_words = tokens.pairs(states, positions)
-        keys = scramble(pair_states) ^ pair_words
-        found, gains = successors.look_up(keys)
-        steps[positions] += log_backoffs[states] + gains[codes]
-        rare = ~found[codes] & has_tail
-        rare_keys.append(keys[codes[rare]])
+    rare_keys, rare_texts = [], []
+    for positions, _, keys in tokens.descend(max_depth):
+        found, weights = ngrams.look_up(keys)
+        steps[positions] += weights
+        rare = ~found & has_tail
+        rare_keys.append(keys[rare])
         rare_texts.append(text_of[positions[rare]])
     return {
         "steps": sum_by_text(steps, tokens.offsets),
-        "successors": keys_by_text(np.concatenate(rare_keys), np.concatenate(rare_texts), len(tokens.offsets) - 1),
+        "ngrams": keys_by_text(np.concatenate(rare_keys), np.concatenate(rare_texts), len(tokens.offsets) - 1),
     }

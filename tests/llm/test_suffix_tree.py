@@ -65,12 +65,26 @@ def test_scores_match_the_plain_tree_however_much_is_broadcast(spark, broadcast_
     assert {len(state) for state in plain.states} == {0, 1, 2, 3} and len(plain.states) < 0.8 * len(plain.examined)
 
     docs = with_clashes(documents(spark, training), "word", "state").repartition(3)
-    tree = fit_suffix_tree(docs, 3, 0.002, 0.2, broadcast_entries)
+    tree = fit_suffix_tree(docs, 3, math.ceil(0.002 * plain.root.total()), 0.2, broadcast_entries)
     scored = with_clashes(documents(spark, texts, doc_id=[*range(len(texts) - 2), None, None]), "score", "words")
     for row, text in zip(by_id(score_with_suffix_tree(scored, tree)), texts, strict=True):
         assert list(row.values())[1:] == pytest.approx(plain.row(text))
 
 
+@pytest.mark.parametrize("broadcast_entries", [10**6, 5])
+def test_a_context_seen_twice_is_examined_however_large_the_corpus(spark, broadcast_entries):
+    rng = random.Random(14)
+    training = [*["p q r s", "t q r u"] * 2, *(phrased(rng, 40) for _ in range(10)), "la " * 100_000]
+    texts = [*training, "p q r u", phrased(rng, 200)]
+    plain = PlainTree(training, 3, 0, 0.05)
+    assert ("p", "q", "r") in plain.states
+
+    tree = fit_suffix_tree(documents(spark, training), max_broadcast_entries=broadcast_entries)
+    for row, text in zip(by_id(score_with_suffix_tree(documents(spark, texts), tree)), texts, strict=True):
+        assert list(row.values())[1:] == pytest.approx(plain.row(text))
+    assert tree.states.count() == len(plain.states - {()})
+
+
 def test_context_helps_on_held_out_documents(spark):
     held_out = queries.language_model_scores(spark, data_folder("sf0.01")).where("held_out").toPandas()
     assert held_out.base_score.sum() < held_out.score.sum() < 0
