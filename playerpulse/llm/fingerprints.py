@@ -28,11 +28,21 @@ def with_likeness(rows: DataFrame, left: str, right: str, output: str = "likenes
     """Add, from two fingerprint columns, the share of the longer text that a common start and end are known to cover.
 
     It is 1 for equal texts, empty ones included, below 1 for all others, and null if a fingerprint is null. The
-    ladder sees at least two thirds of a common start or end.
+    ladder sees at least two thirds of a common start or end; ``with_text_likeness`` sees all of it, from the texts.
     """
     return add_columns(rows, f"`{output}` double", lambda a, b: {output: _likeness(a, b)}, left, right)
 
 
+def with_text_likeness(rows: DataFrame, left: str, right: str, output: str = "likeness") -> DataFrame:
+    """Add, from two text columns, the exact share of the longer text that their common start and end cover.
+
+    It is 1 for equal texts and below 1 for all others, and a null text is empty. No character counts twice, and
+    none counts that lies between the first difference and the last.
+    """
+    texts = whole_text(left), whole_text(right)
+    return add_columns(rows, f"`{output}` double", lambda a, b: {output: _text_likeness(a, b)}, *texts)
+
+
 def with_common_extension(
     rows: DataFrame,
     left: str,
@@ -93,3 +103,12 @@ def _likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     equal = (shorter == longer) & (wholes[0] == wholes[1])
     missing = both.is_null().to_numpy(zero_copy_only=False).reshape(2, -1).any(axis=0)
     return pa.array(np.where(equal, 1.0, covered / np.maximum(longer, 1)), mask=missing)
+
+
+def _text_likeness(left: pa.Array, right: pa.Array) -> np.ndarray:
+    hashes = PrefixHashes(pa.concat_arrays([left, right]))
+    starts, lengths = hashes.starts.reshape(2, -1), hashes.lengths.reshape(2, -1)
+    shorter, longer = np.sort(lengths, axis=0)
+    common_start = hashes.common_extensions(*starts, shorter)
+    common_end = last_true(shorter - common_start, lambda n: hashes.spans_equal(*(starts + lengths - n), n))
+    return np.where(longer == 0, 1.0, (common_start + common_end) / np.maximum(longer, 1))

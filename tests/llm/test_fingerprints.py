@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from playerpulse.llm.fingerprints import with_common_extension, with_fingerprint, with_likeness
+from playerpulse.llm.fingerprints import with_common_extension, with_fingerprint, with_likeness, with_text_likeness
 from playerpulse.llm.prefix_hashes import MODULI_AND_BASES, PrefixHashes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, long_text, with_clashes
 from tests.support import frame
@@ -76,6 +76,23 @@ def test_likeness_sees_most_of_a_common_start_and_end_and_never_more(spark):
         assert row["likeness"] == 1 if a == b else 2 / 3 * shared <= row["likeness"] <= shared < 1
 
 
+def test_text_likeness_counts_all_of_a_common_start_and_end(spark):
+    rng = random.Random(14)
+
+    def text(letters: str) -> str:
+        return "".join(rng.choices(letters, k=rng.choice([0, 1, 5, 90, 700])))
+
+    pairs = [(None, ""), (None, "a"), ("a", "aa"), ("aaaa", "aaaaa"), ("xaay", "vaaw")]
+    for _ in range(200):
+        start, end = text("a😀"), text("a😀")
+        pairs.append((start + text("ax") + end, start + text("av") + end))
+    rows = frame(spark, PAIRS, [(number, a, b, 0, 0) for number, (a, b) in enumerate(pairs)])
+    for row in by_id(with_text_likeness(rows, "a", "b")):
+        a, b = row["a"] or "", row["b"]
+        shared = min(common_start(a, b) + common_start(a[::-1], b[::-1]), len(a), len(b))
+        assert row["likeness"] == (1 if a == b else shared / max(len(a), len(b)))
+
+
 def test_the_likeness_to_a_missing_fingerprint_is_unknown(spark):
     rows = with_fingerprint(frame(spark, PAIRS, [(0, "a", None, 0, 0)]), "a", "a")
     assert with_likeness(rows, "a", "b").first().likeness is None
