@@ -9,40 +9,71 @@ after it more than once. Walking from the root to the longest matching state add
 
 An n-gram is a state with a successor, and also the context of the next token, so one weight holds both its gain and
 its back-off weight. All ancestors of a retained state are retained, so a text's walks are the sum over its n-grams.
+
+Fitting counts the repeated n-grams, and then groups them by their context's newest word, which makes a subtree. The
+weights are stored in shards. Scoring sends each token's window to the one shard that has all n-grams which it ends.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerpulse.llm.batches import add_columns, derive_rows, whole_text
-from playerpulse.llm.texts import Words, factorize, owners, scramble, sum_by_text
+from playerpulse.llm import blocks
+from playerpulse.llm.batches import Columns, add_columns, derive_rows, stream_rows, to_lists, whole_text
+from playerpulse.llm.ngram_counts import END, Counts, count_repeated, extend_keys, group_keys, ngram_keys, windows_of
+from playerpulse.llm.texts import Words, factorize, owners, sum_by_text
 from playerpulse.llm.weights import MAX_BROADCAST_ENTRIES, SortedHashes, WeightTable, add_tail_weights, keys_by_text
 from playerpulse.operators.joins import stack
-from playerpulse.workspace import releasing_shuffles, stage
+from playerpulse.session import temporary_defaults
+from playerpulse.workspace import releasing_shuffles, stage, temporary_stage
 
 ROOT_PSEUDO_COUNT = 0.1
 
-# Words and n-grams are known by their 64-bit hashes. This one stands for the end of a text.
-_END = 0
-_ROOT = 0
+# How many tokens a task counts. One that grows subtrees takes the n-grams of 4 times as many, one that scores of 8.
+TOKENS_PER_TASK = 500_000
+
+_FITTING_PASSES = 3
+_SCORING_PASSES = 6
+
+# The n-grams that end in one of this many commonest words are dealt to the shards by their last two words.
+_SPLIT_WORDS = 1024
+_SHARD_FACTORS = (0x2545F4914F6CDD1D, 0x61C8864680B583EB)
 
-_STATES = "state long, parent long, total long, backoff double, divergence double"
+# Multiples of this add up without rounding, so a score does not depend on the order in which the shards answer.
+_WEIGHT_UNIT = 2.0**-36
+
+# Lists of gains or back-off weights. In a state's own shard, its back-off weight comes with its other facts.
+_STATE_FACTS = ("parent", "total", "backoff", "divergence")
+_WEIGHTS = (
+    "shard int, key array<long>, weight array<double>, "
+    "parent array<long>, total array<long>, backoff array<double>, divergence array<double>"
+)
+_WEIGHTS_KIND, _WINDOWS_KIND = 0, 1
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The table of retained states below the root, the weights of all words at the root, and those of the n-grams."""
+    """The table of retained states below the root, the weights of all words at the root, and those of the n-grams.
+
+    ``ngrams`` holds lists of keys and weights for the shards of ``slices``. ``ranks`` numbers the broadcast words.
+    A word's code in an n-gram is that number, or else its 64-bit hash.
+    """
 
     states: DataFrame
     words: WeightTable
-    ngrams: WeightTable
+    ngrams: DataFrame
+    slices: list[blocks.KeySlice]
+    ranks: Broadcast[np.ndarray]
     max_depth: int
     train_tokens: int
     unseen_probability: float
@@ -54,36 +85,49 @@ def fit_suffix_tree(
     min_count: int = 2,
     min_divergence: float = 0.05,
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    tokens_per_task: int = TOKENS_PER_TASK,
 ) -> SuffixTree:
-    """Grow the tree from every token of every ``text``, one depth per pass.
+    """Grow the tree from every token of every ``text``.
 
     Tokens are the words, with A-Z in lower case, and one end per text; a null text is only an end. A context is
     examined if it occurs ``min_count`` times and some word follows it twice. The default loses nothing, as a context
     without such a word predicts exactly as its parent does. It is retained if its smoothed distribution diverges
     from its parent's by ``min_divergence`` nats, or if a longer context that ends in it does. The vocabulary, the
-    states and their successors are kept in full, as tables that grow with the corpus; ``max_broadcast_entries``
-    only decides how many are read without a join.
+    states and their successors are kept in full, as tables that grow with the corpus. ``max_broadcast_entries``
+    only decides how many words are read without a join, and ``tokens_per_task`` how finely the work is divided.
     """
-    with releasing_shuffles(docs.sparkSession):
-        vocabulary = stage(_count_successors(docs, 0))
+    spark = docs.sparkSession
+    with _saving_disk(spark), ExitStack() as until_grown:
+        vocabulary = stage(_count_words(docs))
         distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
         mass = total + ROOT_PSEUDO_COUNT * (distinct + 1)
-        root = {"key": F.col("word"), "suffix": F.col("state"), "gain": F.lit(0.0)}
-        root["probability"] = (F.col("count") + ROOT_PSEUDO_COUNT) / mass
-        levels = [vocabulary.where(F.col("count") > 1).withColumns(root)]
-        for depth in range(1, max_depth + 1):
-            repeated = stage(_count_successors(docs, depth).where(F.col("count") > 1))
-            levels.append(_estimate(repeated, levels[-1], min_count))
-        states = _retained(levels, min_divergence)
-        ngrams = stage(_ngram_weights(levels, states))
-
-    def table(entries: DataFrame) -> WeightTable:
-        return WeightTable.of(entries.toDF("key", "weight", "uses"), max_broadcast_entries)
-
+        weighted = vocabulary.select("word", F.log10(1 + F.col("count") / ROOT_PSEUDO_COUNT), "count")
+        words = WeightTable.of(weighted.toDF("key", "weight", "uses"), max_broadcast_entries)
+        head = words.head
+        ranks, frequent_counts = _rank_words(vocabulary, head.value, tokens_per_task // 2)
+
+        def encode(texts: pa.Array) -> Columns:
+            return _Tokens.of(texts).packed(head.value, ranks.value)
+
+        counting = blocks.key_slices(spark, total, tokens_per_task, _FITTING_PASSES)
+        growing = blocks.key_slices(spark, total, 4 * tokens_per_task, _FITTING_PASSES)
+        scoring = blocks.key_slices(spark, total, 8 * tokens_per_task, _SCORING_PASSES)
+        with temporary_stage(derive_rows(docs, blocks.PACKED, encode, whole_text())) as coded:
+            counted = [count_repeated(coded, max_depth + 1, frequent_counts, keys) for keys in counting]
+            counts = until_grown.enter_context(temporary_stage(*counted))
+        pieces = 1 + frequent_counts // tokens_per_task
+        growth = _Growth(max_depth, min_count, min_divergence, mass, pieces, scoring[0])
+        first_shard = F.col("shard") - F.col("shard") % scoring[0].size
+        grown = [growth.weights(counts, keys).withColumn("first_shard", first_shard) for keys in growing]
+        ngrams = stack([stage(weights, partition_by="first_shard") for weights in grown])
+
+    states = ngrams.where(F.col("total").isNotNull()).withColumnRenamed("key", "state")
     return SuffixTree(
-        states=states,
-        words=table(vocabulary.select("word", F.log10(1 + F.col("count") / ROOT_PSEUDO_COUNT), "count")),
-        ngrams=table(ngrams),
+        states=states.select(F.inline(F.arrays_zip("state", *_STATE_FACTS))),
+        words=words,
+        ngrams=ngrams.select("first_shard", "shard", "key", "weight"),
+        slices=scoring,
+        ranks=ranks,
         max_depth=max_depth,
         train_tokens=total,
         unseen_probability=ROOT_PSEUDO_COUNT / mass,
@@ -97,29 +141,35 @@ def score_with_suffix_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     before each token. Null and empty texts are one end token. Repeated rows each get their own row. A tree from no
     text knows a single unseen token, so every score is 0.
     """
-    words, ngrams, max_depth = tree.words.head, tree.ngrams.head, tree.max_depth
-    has_rare_words, has_rare_ngrams = tree.words.tail is not None, tree.ngrams.tail is not None
+    words, ranks, has_rare_words = tree.words.head, tree.ranks, tree.words.tail is not None
 
-    def scan(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    def scan(texts: pa.Array) -> Columns:
         tokens = _Tokens.of(texts)
-        return {
-            **_root_sums(tokens, words.value, has_rare_words),
-            **_step_sums(tokens, max_depth, ngrams.value, has_rare_ngrams),
-        }
+        return {**_root_sums(tokens, words.value, has_rare_words), **tokens.packed(words.value, ranks.value)}
 
-    schema = "n_tokens long, known long, root double, words array<long>, steps double, ngrams array<long>"
+    schema = f"n_tokens long, known long, root double, words array<long>, {blocks.PACKED}"
     scanned = add_columns(docs.select("doc_id", "text"), schema, scan, whole_text()).drop("text")
+    numbered = scanned.withColumn("text_number", F.monotonically_increasing_id())
+    with _saving_disk(docs.sparkSession), temporary_stage(numbered) as coded:
+        steps = _sum_steps(stack([stage(_sum_steps(_steps(coded, tree, keys))) for keys in tree.slices]))
+        at_root = add_tail_weights(coded.drop(*blocks.PACKED_COLUMNS), {"words": tree.words})
     base = F.col("n_tokens") * math.log10(tree.unseen_probability) + F.col("root") + F.col("words.weight")
-    return add_tail_weights(scanned, {"words": tree.words, "ngrams": tree.ngrams}).select(
+    return at_root.join(steps, "text_number", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.col("words.found")).alias("n_known"),
         F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("steps") + F.col("ngrams.weight")).alias("score"),
+        (base + F.zeroifnull("steps")).alias("score"),
     )
 
 
+@contextmanager
+def _saving_disk(spark: SparkSession) -> Iterator[None]:
+    with releasing_shuffles(spark), temporary_defaults(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        yield
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """The tokens of a batch, as ``codes`` into the hashes of its ``distinct`` tokens."""
@@ -132,80 +182,184 @@ class _Tokens:
     def of(cls, texts: pa.Array) -> "_Tokens":
         words = Words.of(pc.ascii_lower(texts))
         codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-        return cls(codes, np.append(words.distinct_hashes(), _END), words.offsets + np.arange(len(texts) + 1))
-
-    def descend(self, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """From the root down: the positions that have a context of that depth, the contexts, and their n-grams.
-
-        No context holds an end, so none reaches across the start of a text.
-        """
-        positions = np.arange(len(self.codes))
-        states = np.full(len(positions), _ROOT)
-        for _ in range(max_depth + 1):
-            words = self.distinct[self.codes[positions]]
-            keys = scramble(states) ^ words
-            yield positions, states, keys
-            goes_on = words != _END
-            positions, states = positions[goes_on] + 1, keys[goes_on]
-
-
-def _count_successors(docs: DataFrame, depth: int) -> DataFrame:
-    """How often each word follows each context of ``depth`` words."""
-
-    def batch_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-        *_, (_, contexts, keys) = _Tokens.of(texts).descend(depth)
-        codes, distinct = factorize(keys)
-        states = np.empty_like(distinct)
-        states[codes] = contexts
-        return {"state": states, "word": scramble(states) ^ distinct, "count": np.bincount(codes)}
-
-    partial = derive_rows(docs, "state long, word long, count long", batch_counts, whole_text())
-    return partial.groupBy("state", "word").agg(F.sum("count").alias("count"))
-
-
-def _estimate(counts: DataFrame, parent_level: DataFrame, min_count: int) -> DataFrame:
-    """Smooth the successors of one depth. Each has its n-gram's ``key``, and the ``suffix`` without the oldest word."""
-    contexts = parent_level.where(F.col("count") >= min_count).select("key", "suffix", "count")
-    kept = counts.groupBy("state").agg(F.sum(F.col("count") - 1).alias("kept"))
-    states = kept.join(contexts.toDF("state", "parent", "total"), "state")
-    states = stage(states.select("state", "parent", "total", (1 - F.col("kept") / F.col("total")).alias("backoff")))
-    salted = add_columns(states, "salt long", lambda state: {"salt": scramble(state.to_numpy())}, "state")
-
-    inherited = parent_level.select("state", "word", "key", "probability").toDF("parent", "word", "suffix", "inherited")
-    own, backed_off = (F.col("count") - 1) / F.col("total"), F.col("backoff") * F.col("inherited")
-    return stage(
-        counts.join(salted, "state")
-        .join(inherited, ["parent", "word"])
-        .withColumn("key", F.col("salt").bitwiseXOR(F.col("word")))
-        .withColumns({"probability": own + backed_off, "gain": F.log10(1 + own / backed_off)})
-        .drop("salt", "inherited")
-    )
+        return cls(codes, np.append(words.distinct_hashes(), END), words.offsets + np.arange(len(texts) + 1))
 
+    def packed(self, head: SortedHashes, ranks: np.ndarray) -> Columns:
+        """Each text in the word codes that all batches share."""
+        ranked, rank = SortedHashes(head.keys, ranks).look_up(self.distinct)
+        return blocks.pack(np.where(ranked, rank, self.distinct)[self.codes], self.offsets)
 
-def _retained(levels: list[DataFrame], min_divergence: float) -> DataFrame:
-    """From the deepest level up, the states that pass the divergence test or have a retained child."""
-    # The Kullback-Leibler divergence is the expected step: the back-off weight for every word, plus the gains.
-    divergence = F.log(F.first("backoff")) + F.sum(F.col("probability") * F.col("gain")) * math.log(10)
-    facts = [F.first(name).alias(name) for name in ("parent", "total", "backoff")]
-    retained = [levels[0].sparkSession.createDataFrame([], _STATES)]
-    for level in reversed(levels[1:]):
-        tested = level.groupBy("state").agg(*facts, divergence.alias("divergence"))
-        parents = retained[-1].groupBy(F.col("parent").alias("state")).agg(F.count("*").alias("children"))
-        keep = (F.col("divergence") >= min_divergence) | F.col("children").isNotNull()
-        retained.append(stage(tested.join(parents, "state", "left").where(keep).drop("children")))
-    return stack(retained)
 
+def _count_words(docs: DataFrame) -> DataFrame:
+    def batch_counts(texts: pa.Array) -> Columns:
+        tokens = _Tokens.of(texts)
+        counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
+        return {"word": tokens.distinct[counts > 0], "count": counts[counts > 0]}
 
-def _ngram_weights(levels: list[DataFrame], states: DataFrame) -> DataFrame:
-    """The weight and uses of each repeated n-gram. Those of weight 0 stay, so that no frequent one meets the join."""
-    successors = stack(levels).join(states.select("state", F.lit(True).alias("retained")), "state", "left")
-    gains = successors.select("key", F.when(F.col("retained"), F.col("gain")).otherwise(0.0), "count")
-    backoffs = states.select("state", F.log10("backoff"), "total")
-    parts = gains.union(backoffs).toDF("key", "weight", "uses")
-    return parts.groupBy("key").agg(F.sum("weight").alias("weight"), F.max("uses").alias("uses"))
+    partial = derive_rows(docs, "word long, count long", batch_counts, whole_text())
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _root_sums(tokens: _Tokens, words: SortedHashes, has_tail: bool) -> dict[str, np.ndarray | pa.Array]:
+def _rank_words(vocabulary: DataFrame, head: SortedHashes, frequent_above: int) -> tuple[Broadcast, np.ndarray]:
+    """Ranks for the broadcast words, the end first and then the commonest, and the frequent ones' counts by rank."""
+    by_count = np.argsort(-head.values, kind="stable")
+    by_count = by_count[head.keys[by_count] != END]
+    ranks = np.full(len(head.keys), END, np.int32)
+    ranks[by_count] = 1 + np.arange(len(by_count))
+    ordered = np.append(END, head.keys[by_count])
+    frequent = vocabulary.where((F.col("count") > frequent_above) | (F.col("word") == END)).toArrow()
+    counts = SortedHashes.of(frequent["word"].to_numpy(), frequent["count"].to_numpy())
+    return vocabulary.sparkSession.sparkContext.broadcast(ranks), counts.look_up(ordered[: len(frequent)])[1]
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Examined states of one depth, each a row of ``contexts``, and their repeated successors, rows of ``ngrams``."""
+
+    contexts: np.ndarray
+    total: np.ndarray
+    backoff: np.ndarray
+    divergence: np.ndarray
+    parent_of: np.ndarray
+    retained: np.ndarray
+    ngrams: np.ndarray
+    keys: pd.Index
+    state_of: np.ndarray
+    probability: np.ndarray
+    gain: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Growth:
+    """From counts to weights. Below its top state, a frequent word's subtree is read in ``pieces``, one at a time."""
+
+    max_depth: int
+    min_count: int
+    min_divergence: float
+    root_mass: float
+    pieces: np.ndarray
+    scoring: blocks.KeySlice
+
+    def weights(self, counts: DataFrame, keys: blocks.KeySlice) -> DataFrame:
+        """The weights in the subtrees of one slice of the words."""
+        scattered = stream_rows(counts, blocks.BLOCKS, lambda batches: self._scatter(batches, keys))
+        return blocks.map_shards(scattered, keys, _WEIGHTS, self._grow)
+
+    def _scatter(self, batches: Iterator[pa.RecordBatch], keys: blocks.KeySlice) -> Iterator[Columns]:
+        """Each n-gram as a successor, whose kind is its state's depth, and as a context, with minus its depth."""
+
+        def to_subtrees(rows: np.ndarray, contexts: np.ndarray, kind: int) -> Columns:
+            places, shards = keys.select(ngram_keys(contexts[:, :1]))
+            if abs(kind) == 1:
+                return blocks.to_blocks(rows[places], shards, kind)
+            pairs = contexts[places, :2]
+            n_pieces = np.append(self.pieces, 1)[np.minimum(pairs[:, 0].view(np.uint64), len(self.pieces))]
+            pieces = 1 + ngram_keys(pairs) % n_pieces
+            order = blocks.stable_order(pieces)
+            return blocks.to_blocks(rows[places[order]], shards[order], kind, pieces[order])
+
+        for batch in batches:
+            counted = [Counts.of(batch, length) for length in range(1, self.max_depth + 2)]
+            for depth, (contexts, successors) in enumerate(itertools.pairwise(counted), 1):
+                yield to_subtrees(contexts.rows[:, : depth + 1], contexts.ngrams, -depth)
+                yield to_subtrees(successors.rows, successors.ngrams[:, 1:], depth)
+
+    def _grow(self, runs: Iterator[blocks.Run]) -> Iterator[Columns]:
+        """Estimate from the top down. From the deepest level up, a retained state then retains its parent."""
+        top = self._estimate({}, 1, None)
+        for piece, its_runs in itertools.groupby(runs, lambda run: run.piece):
+            numbers = blocks.numbers_by_kind(its_runs)
+            if piece == 0:
+                top = self._estimate(numbers, 1, None)
+                continue
+            levels = [top]
+            for depth in range(2, self.max_depth + 1):
+                levels.append(self._estimate(numbers, depth, levels[-1]))
+            for level, above in itertools.pairwise(reversed(levels)):
+                above.retained[level.parent_of[level.retained]] = True
+                yield from self._stored(level)
+        yield from self._stored(top)
+
+    def _estimate(self, numbers: dict[int, np.ndarray], depth: int, above: _Level | None) -> _Level:
+        """Smooth the successors of one depth, and give each of their states the divergence test."""
+        seen = blocks.pop_rows(numbers, -depth, depth + 1)
+        rows = blocks.pop_rows(numbers, depth, Counts.width(depth + 1))
+        context_of = pd.Index(ngram_keys(seen[:, :depth])).get_indexer(ngram_keys(rows[:, 1 : depth + 1]))
+        examined = np.flatnonzero(seen[context_of, depth] >= self.min_count)
+        successors, context_of = Counts(rows.take(examined, axis=0), depth + 1), context_of[examined]
+        state_of, members = group_keys(context_of)
+        total = seen[context_of[members], depth]
+        backoff = 1 - np.bincount(state_of, successors.counts - 1) / total
+
+        suffixes = ngram_keys(successors.ngrams[:, :depth])
+        if above is None:
+            inherited, parent_of = (successors.word_counts + ROOT_PSEUDO_COUNT) / self.root_mass, np.zeros_like(members)
+        else:
+            suffix_of = above.keys.get_indexer(suffixes)
+            inherited, parent_of = above.probability[suffix_of], above.state_of[suffix_of[members]]
+        own, backed_off = (successors.counts - 1) / total[state_of], backoff[state_of] * inherited
+        probability, gain = own + backed_off, np.log10(1 + own / backed_off)
+        # The Kullback-Leibler divergence is the expected step: the back-off weight for every word, plus the gains.
+        divergence = np.log(backoff) + np.bincount(state_of, probability * gain) * math.log(10)
+        return _Level(
+            contexts=successors.ngrams[members, 1:],
+            total=total,
+            backoff=backoff,
+            divergence=divergence,
+            parent_of=parent_of,
+            retained=divergence >= self.min_divergence,
+            ngrams=successors.ngrams,
+            keys=pd.Index(extend_keys(suffixes, successors.ngrams[:, depth])),
+            state_of=state_of,
+            probability=probability,
+            gain=gain,
+        )
+
+    def _stored(self, level: _Level) -> Iterator[Columns]:
+        """The ``_WEIGHTS`` of a level's retained states and of their successors."""
+        places = np.flatnonzero(level.retained[level.state_of])
+        shards = self.scoring.shards_of(_scoring_keys(level.ngrams[places, :2]))
+        yield _lists_by_shard(places, shards, {"key": level.keys.to_numpy(), "weight": _rounded(level.gain)})
+
+        places = np.flatnonzero(level.retained)
+        shards = self.scoring.shards_of(_scoring_keys(level.contexts[places, :2]))
+        parents = ngram_keys(level.contexts[:, :-1])
+        facts = dict(zip(_STATE_FACTS, (parents, level.total, level.backoff, level.divergence), strict=True))
+        weights = {"key": extend_keys(parents, level.contexts[:, -1]), "weight": _rounded(np.log10(level.backoff))}
+        yield _lists_by_shard(places, shards, weights | facts)
+        if level.contexts.shape[1] == 1:
+            # The windows that end in a split word go to all shards, so each needs the weight of that word alone.
+            split = _is_split(level.contexts[places, 0])
+            copied, other_shards = np.nonzero(shards[split, None] != np.arange(self.scoring.n_shards))
+            yield _lists_by_shard(places[split][copied], other_shards, weights)
+
+
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    return np.rint(weights / _WEIGHT_UNIT) * _WEIGHT_UNIT
+
+
+def _lists_by_shard(places: np.ndarray, shards: np.ndarray, columns: dict[str, np.ndarray]) -> Columns:
+    order = blocks.stable_order(shards)
+    places, shards = places[order], shards[order]
+    offsets = blocks.run_offsets(shards)
+    lists = {name: to_lists(values[places], offsets) for name, values in columns.items()}
+    return {"shard": shards[offsets[:-1]], **dict.fromkeys(_STATE_FACTS, [None] * (len(offsets) - 1)), **lists}
+
+
+def _is_split(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint64) < _SPLIT_WORDS
+
+
+def _scoring_keys(ngrams: np.ndarray) -> np.ndarray:
+    """The hashes that give n-grams their shard: of the newest word, and for a split word also of the one before."""
+    keys = ngrams[:, 1] * _SHARD_FACTORS[0] if ngrams.shape[1] > 1 else np.zeros(len(ngrams), np.int64)
+    keys *= _is_split(ngrams[:, 0])
+    keys += ngrams[:, 0]
+    keys *= _SHARD_FACTORS[1]
+    return keys
+
+
+def _root_sums(tokens: _Tokens, words: SortedHashes, has_tail: bool) -> Columns:
     found, gains = words.look_up(tokens.distinct)
     known = found[tokens.codes]
     rare = ~known & has_tail
@@ -218,18 +372,62 @@ def _root_sums(tokens: _Tokens, words: SortedHashes, has_tail: bool) -> dict[str
     }
 
 
-def _step_sums(
-    tokens: _Tokens, max_depth: int, ngrams: SortedHashes, has_tail: bool
-) -> dict[str, np.ndarray | pa.Array]:
-    steps, text_of = np.zeros(len(tokens.codes)), owners(tokens.offsets)
-    rare_keys, rare_texts = [], []
-    for positions, _, keys in tokens.descend(max_depth):
-        found, weights = ngrams.look_up(keys)
-        steps[positions] += weights
-        rare = ~found & has_tail
-        rare_keys.append(keys[rare])
-        rare_texts.append(text_of[positions[rare]])
-    return {
-        "steps": sum_by_text(steps, tokens.offsets),
-        "ngrams": keys_by_text(np.concatenate(rare_keys), np.concatenate(rare_texts), len(tokens.offsets) - 1),
-    }
+def _steps(coded: DataFrame, tree: SuffixTree, keys: blocks.KeySlice) -> DataFrame:
+    """Sums of n-gram weights per text and shard, for the shards of one slice."""
+    length = tree.max_depth + 1
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            codes, offsets = blocks.unpack(batch)
+            windows = windows_of(codes, length)
+            places, shards = keys.select(_scoring_keys(windows))
+            # A block names its first text, and from there on only the distance to the text before.
+            texts = np.repeat(batch["text_number"].to_numpy(), np.diff(offsets))[places]
+            distances, starts = np.diff(texts, prepend=0), blocks.run_offsets(shards)[:-1]
+            distances[starts] = texts[starts]
+            yield blocks.to_blocks(np.column_stack((windows[places], distances)), shards, _WINDOWS_KIND)
+
+    windows = stream_rows(coded.select("text_number", *blocks.PACKED_COLUMNS), blocks.BLOCKS, scatter)
+    weights = tree.ngrams.where(F.col("first_shard") == keys.first).drop("first_shard")
+    both = stack([windows, weights.withColumns({"piece": F.lit(0), "kind": F.lit(_WEIGHTS_KIND)})])
+    return blocks.map_shards(both, keys, "text_number long, steps double", lambda runs: _score_shard(runs, length))
+
+
+def _score_shard(runs: Iterator[blocks.Run], length: int) -> Iterator[Columns]:
+    """Hold a shard's weights, which come first, while any number of windows pass."""
+    known, weights = pd.Index([], np.int64), np.empty(0)
+    for kind, alike in itertools.groupby(runs, lambda run: run.kind):
+        if kind == _WEIGHTS_KIND:
+            known, weights = _merged_weights(pa.Table.from_batches([run.blocks for run in alike]))
+            continue
+        for run in alike:
+            values, offsets = run.unpack()
+            rows, offsets = values.reshape(-1, length + 1), offsets // (length + 1)
+            travelled = np.cumsum(rows[:, -1])
+            texts = travelled - np.repeat(np.append(0, travelled)[offsets[:-1]], np.diff(offsets))
+            by_text = blocks.run_offsets(texts)
+            steps = sum_by_text(_walk(rows[:, :-1], known, weights), by_text)
+            yield {"text_number": texts[by_text[:-1]], "steps": steps}
+
+
+def _merged_weights(lists: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """One weight per n-gram: its gain as a successor plus its back-off weight as a state."""
+    groups, distinct = factorize(pc.list_flatten(lists["key"]).to_numpy())
+    return pd.Index(distinct), np.bincount(groups, pc.list_flatten(lists["weight"]).to_numpy())
+
+
+def _walk(windows: np.ndarray, known: pd.Index, weights: np.ndarray) -> np.ndarray:
+    """Each window's sum over the n-grams that it ends in. From pairs on, the first without a weight ends the walk."""
+    steps, places, keys = np.zeros(len(windows)), np.arange(len(windows)), 0
+    for depth, words in enumerate(windows.T):
+        keys = extend_keys(keys, words[places])
+        slots = known.get_indexer(keys)
+        found = np.flatnonzero(slots >= 0)
+        steps[places[found]] += weights[slots[found]]
+        if depth:
+            places, keys = places[found], keys[found]
+    return steps
+
+
+def _sum_steps(steps: DataFrame) -> DataFrame:
+    return steps.groupBy("text_number").agg(F.sum("steps").alias("steps"))

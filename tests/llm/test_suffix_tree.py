@@ -10,7 +10,7 @@ import pytest
 from playerpulse.llm import queries
 from playerpulse.llm.suffix_tree import fit_suffix_tree, score_with_suffix_tree
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, with_clashes
-from tests.support import data_folder, tuples
+from tests.support import data_folder, peak_shuffle_bytes, tuples
 
 END, UNSEEN = " end", " unseen"
 
@@ -85,6 +85,33 @@ def test_a_context_seen_twice_is_examined_however_large_the_corpus(spark, broadc
     assert tree.states.count() == len(plain.states - {()})
 
 
+@pytest.mark.parametrize(("max_depth", "broadcast_entries"), [(0, 10**6), (1, 0), (3, 10**6), (4, 6)])
+def test_words_too_frequent_for_one_task_are_counted_and_scored_in_full(spark, max_depth, broadcast_entries):
+    rng = random.Random(21)
+    training = [*(phrased(rng, 80) for _ in range(40)), "la " * 2_000, *["a", "b c", "", None] * 3]
+    texts = [*training, phrased(rng, 300), "la la b c never"]
+    plain = PlainTree(training, max_depth, 0, 0.05)
+    assert plain.root["b"] > 1_000
+
+    docs = documents(spark, training).repartition(3)
+    tree = fit_suffix_tree(docs, max_depth, max_broadcast_entries=broadcast_entries, tokens_per_task=400)
+    for row, text in zip(by_id(score_with_suffix_tree(documents(spark, texts), tree)), texts, strict=True):
+        assert list(row.values())[1:] == pytest.approx(plain.row(text), rel=1e-8)
+    states = tree.states.collect()
+    expected = sorted(map(plain.divergence, plain.states - {()}))
+    assert sorted(state.divergence for state in states) == pytest.approx(expected)
+    assert {state.parent for state in states} <= {0, *(state.state for state in states)}
+
+
+def test_a_token_takes_few_bytes_of_shuffle_space(spark):
+    rng = random.Random(22)
+    texts = [" ".join(f"w{rng.randrange(2_000)}" for _ in range(1_000)) for _ in range(400)]
+    docs = documents(spark, [*texts, *texts[:40]])
+    peak, scores = peak_shuffle_bytes(spark, lambda: by_id(score_with_suffix_tree(docs, fit_suffix_tree(docs))))
+    assert 0 < peak < 8 * sum(row["n_tokens"] for row in scores)
+    assert [row["score"] for row in scores[:40]] == [row["score"] for row in scores[400:]]
+
+
 def test_context_helps_on_held_out_documents(spark):
     held_out = queries.language_model_scores(spark, data_folder("sf0.01")).where("held_out").toPandas()
     assert held_out.base_score.sum() < held_out.score.sum() < 0

@@ -6,6 +6,8 @@ import itertools
 import json
 import math
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
@@ -13,6 +15,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from playerpulse import schemas
@@ -139,3 +142,22 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def peak_shuffle_bytes(spark: SparkSession, job: Callable[[], object]) -> tuple[int, object]:
+    """The most disk space that a job's shuffle files take at once in a local session, and the job's result."""
+    local_dirs = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in itertools.chain.from_iterable(Path(folder).glob("*/shuffle_*.data") for folder in local_dirs):
+            with contextlib.suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    earlier, peak = sizes(), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(job))
+        while wait([running], timeout=0.02).not_done:
+            peak = max(peak, sum(size for path, size in sizes().items() if path not in earlier))
+    return peak, running.result()
