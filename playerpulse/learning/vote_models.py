@@ -13,24 +13,28 @@ from playerpulse.functions.scores import label_for
 from playerpulse.learning.evaluation import has_text_and_vote, is_held_out, publish_quality
 from playerpulse.learning.terms import english_terms, multilingual_terms
 from playerpulse.operators.deliveries import filter_language
-from playerpulse.operators.scoring import attach_lexicon
+from playerpulse.operators.joins import counted_lookup_join
 from playerpulse.operators.tallies import sum_or_zero
 from playerpulse.schemas import SCORED_LANGUAGE
 from playerpulse.sources.tables import VersionedTable
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import stage
 
 # Every term is credited with this much evidence of being neutral, which keeps rare terms near zero.
 SMOOTHING = 3.0
 _MIN_VARIANCE = 1e-3
 
+# Whole numbers of this unit add up without rounding, so equal texts get equal sums in any order of their terms.
+_WEIGHT_UNIT = 2.0**-40
+
 
 class VoteModel:
     """A model kept in a folder as two tables: ``weights`` per term, and a one-row ``calibration``.
 
-    Its input has a ``review_id`` and an array of distinct ``terms``.
+    Its input has an array of distinct ``terms``, and a ``key`` column that identifies a row.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key: str = "review_id"):
+        self.key = key
         self.weights = VersionedTable(spark, f"{folder}/weights")
         self.calibration = VersionedTable(spark, f"{folder}/calibration")
 
@@ -46,11 +50,13 @@ class VoteModel:
         return self._with_evidence(rows).select(*rows.columns, chance.alias("p_up"))
 
     def _with_evidence(self, rows: DataFrame) -> DataFrame:
-        lexicon = self.weights.read().selectExpr("term AS token", "'word' AS kind", "weight AS valence")
-        rated, entries_of = attach_lexicon(rows, F.col("terms"), lexicon, "review_id")
-        weights = F.array_compact(entries_of(F.col("terms"))["word"])
-        total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-        return rated.withColumn("evidence", total * _share_per_term())
+        """Sum each row's weights where it is read. What is shuffled is that one number, not the row's terms."""
+        weights = self.weights.read().withColumn("weight", F.rint(F.col("weight") / _WEIGHT_UNIT))
+        terms = rows.select(self.key, F.explode("terms").alias("term"))
+        uses = counted_lookup_join(terms, weights, "term", "n_reviews")
+        totals = uses.groupBy(self.key).agg((F.sum("weight") * _WEIGHT_UNIT).alias("_total"))
+        summed = rows.withColumn("_share", _share_per_term()).join(totals, self.key, "left")
+        return summed.select(*rows.columns, (F.zeroifnull("_total") * F.col("_share")).alias("evidence"))
 
 
 def learn_vote_classifier(reviews: DataFrame, folder: str) -> DataFrame:
@@ -82,11 +88,12 @@ def learn_multilingual_sentiment(reviews: DataFrame, folder: str) -> DataFrame:
 def _learn(reviews: DataFrame, terms: Column, folder: str) -> DataFrame:
     """Fit on the rows that are not held out, and write what the saved model says about all rows."""
     spark = reviews.sparkSession
-    columns = {"held_out": is_held_out(), "terms": F.array_distinct(terms)}
-    examples = checkpoint(reviews.where(has_text_and_vote()).withColumns(columns).drop("review_text"))
-    model = VoteModel(spark, f"{folder}/model")
+    columns = {"held_out": is_held_out(), "terms": F.array_distinct(terms), "row_no": F.monotonically_increasing_id()}
+    examples = stage(reviews.where(has_text_and_vote()).withColumns(columns).drop("review_text"))
+    model = VoteModel(spark, f"{folder}/model", key="row_no")
     model.fit(examples.where(~F.col("held_out")))
-    return VersionedTable(spark, f"{folder}/predictions").publish(model.predict(examples).drop("terms")).read()
+    predictions = model.predict(examples).drop("terms", "row_no")
+    return VersionedTable(spark, f"{folder}/predictions").publish(predictions).read()
 
 
 def _share_per_term() -> Column:

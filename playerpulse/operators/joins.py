@@ -84,6 +84,28 @@ def lookup_join(
     return hot.unionByName(rest)
 
 
+def counted_lookup_join(facts: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFrame:
+    """An inner ``lookup_join`` on one text key, for a lookup whose column ``uses`` says how common each key is.
+
+    As many of the commonest keys as fit are broadcast, so only the facts of the rarest ones are ever shuffled.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key)
+
+    room, last_rare_tier = _broadcast_rows(lookup), -1
+    is_short = F.octet_length(key) <= MAX_BROADCAST_TEXT_BYTES // max(room, 1)
+    tier = F.floor(4 * F.log2(F.col(uses) + 1))
+    for number, size in sorted(lookup.where(is_short).groupBy(tier).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            last_rare_tier = number
+            break
+    is_common = is_short & (tier > last_rare_tier)
+    common = F.broadcast(lookup.where(is_common))
+    rare = facts.join(common, key, "left_anti").join(lookup.where(~is_common), key)
+    return facts.join(common, key).unionByName(rare)
+
+
 def narrow_to(table: DataFrame, probe: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop, as a large table is read, nearly all rows whose key is not in ``probe``. The caller still joins.
 
@@ -113,6 +135,9 @@ def _size_measures(rows: DataFrame) -> list[Column]:
     return [F.count("*"), F.zeroifnull(F.sum(sum(lengths, F.lit(0).cast("long"))))]
 
 
+def _broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _within_limits(rows: DataFrame, count: int, text_bytes: int) -> bool:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return count <= limit and text_bytes <= MAX_BROADCAST_TEXT_BYTES
+    return count <= _broadcast_rows(rows) and text_bytes <= MAX_BROADCAST_TEXT_BYTES

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from playerpulse import schemas
 from playerpulse.learning import calibration, clusters, network, neural, topics, vote_models
+from playerpulse.operators.joins import BROADCAST_ROWS_SETTING
 from playerpulse.queries import models as queries
+from playerpulse.session import temporary_defaults
 from playerpulse.sources.dataset import read_table, read_tables
 from playerpulse.sources.tables import VersionedTable
-from tests.support import data_folder, frame, tuples
+from tests.support import data_folder, frame, peak_shuffle_bytes, tuples
 
 
 def held_out_auc(predictions: pd.DataFrame, score: str) -> float:
@@ -97,6 +99,35 @@ def test_the_rarest_of_very_many_terms_moves_a_prediction(spark, tmp_path):
     assert VersionedTable(spark, tmp_path / "votes/model/weights").read().count() == 52_004
 
 
+def test_a_large_vocabulary_does_not_send_every_term_through_a_shuffle(spark, tmp_path):
+    n_reviews, n_terms = 6_000, 300
+    reviews = spark.range(n_reviews, numPartitions=2).selectExpr(
+        "id AS review_id",
+        "'english' AS language",
+        "id % 2 = 0 AS voted_up",
+        "0.0D AS sentiment_compound",
+        f"concat_ws(' ', transform(sequence(1, {n_terms}), n -> 'term' || pmod(hash(id, n), 60000))) AS review_text",
+    )
+    peak, rows = peak_shuffle_bytes(spark, lambda: vote_models.learn_vote_classifier(reviews, str(tmp_path)).count())
+    assert rows == n_reviews and 0 < peak < 3 * n_reviews * n_terms
+
+
+def test_predictions_are_the_same_however_few_weights_are_broadcast(spark, tmp_path):
+    rows = [(f"game kind{n % 2} group{n % 7} rare{n % 30}", n % 2 == 0 or n % 7 == 0) for n in range(60)]
+    reviews = voted_texts(spark, [*rows, ("unheard", True)])
+    reviews = reviews.union(reviews).union(reviews.withColumn("review_id", F.lit(None).cast("long")))
+
+    def predict(name):
+        predictions = vote_models.learn_vote_classifier(reviews, str(tmp_path / name))
+        return predictions.orderBy("review_id", "p_up").toPandas()
+
+    whole = predict("whole")
+    with temporary_defaults(spark, {BROADCAST_ROWS_SETTING: "10"}):
+        split = predict("split")
+    assert len(split) == 183 and split.p_up.tolist() == pytest.approx(whole.p_up.tolist())
+    assert (split.p_up.value_counts() % 3 == 0).all()
+
+
 def test_the_gradient_of_the_network_matches_finite_differences():
     batch = pa.record_batch({"term_ids": [[0, 2], [], [2]], "voted_up": [True, False, False]})
     parameters = np.random.default_rng(0).normal(size=(5, 3))
