@@ -116,9 +116,9 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> Columns:
     heads = values.astype(np.uint16)
     heads[longer] = _SHORT + (clipped >> 8)
     return {
-        "heads": _to_binary(heads, offsets),
-        "extras": _to_binary(clipped.astype(np.uint8), np.searchsorted(longer, offsets)),
-        "wholes": _to_binary(values[longest], np.searchsorted(longest, offsets)),
+        "heads": to_binary(heads, offsets),
+        "extras": to_binary(clipped.astype(np.uint8), np.searchsorted(longer, offsets)),
+        "wholes": to_binary(values[longest], np.searchsorted(longest, offsets)),
     }
 
 
@@ -145,6 +145,12 @@ def stable_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
-def _to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes between consecutive offsets. Spark copies them at once, whereas it converts a list value by value."""
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(values)])
+
+
+def from_binary(column: pa.Array, dtype: type) -> np.ndarray:
+    """The values of all rows of ``to_binary``."""
+    return utf8_bytes(column)[0].view(dtype)

@@ -10,12 +10,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playerpulse.llm import blocks
 from playerpulse.llm.batches import Columns, stream_rows
-from playerpulse.llm.texts import factorize, scramble
+from playerpulse.llm.texts import scramble
 from playerpulse.llm.weights import SortedHashes
 
 # The hash and the code that stand for the end of a text.
@@ -74,9 +75,14 @@ def windows_of(codes: np.ndarray, length: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, length)[1:, ::-1]
 
 
+def rows_at(view: np.ndarray, places: np.ndarray, *more_columns: np.ndarray) -> np.ndarray:
+    """Some rows of a view, as a matrix with any further columns. NumPy gathers columns faster than short rows."""
+    return np.column_stack([*(words[places] for words in view.T), *more_columns])
+
+
 def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number of each key's group of equal keys, and the place of one member of each group."""
-    groups, distinct = factorize(keys)
+    groups, distinct = pd.factorize(keys)
     members = np.empty(len(distinct), np.int64)
     members[groups] = np.arange(len(keys))
     return groups, members
@@ -106,18 +112,18 @@ def _scatter(codes: np.ndarray, max_length: int, n_frequent: int, chosen: blocks
         frequent = oldest.view(np.uint64) < n_frequent
         places, shards = chosen.select(keys)
         tallied = frequent[places]
-        yield blocks.to_blocks(windows[positions[places[~tallied]]], shards[~tallied], length)
+        yield blocks.to_blocks(rows_at(windows, positions[places[~tallied]]), shards[~tallied], length)
 
         places, shards = places[tallied], shards[tallied]
         groups, members = group_keys(keys[places])
-        tallies = np.column_stack((windows[positions[places[members]], :length], np.bincount(groups)))
+        tallies = rows_at(windows[:, :length], positions[places[members]], np.bincount(groups))
         yield blocks.to_blocks(tallies, shards[members], -length)
 
         if length < max_length:
             going_on = np.flatnonzero(frequent)
-            going_on = going_on[windows[positions[going_on], length] != END]
+            going_on = going_on[windows[:, length][positions[going_on]] != END]
             positions = positions[going_on]
-            oldest = windows[positions, length]
+            oldest = windows[:, length][positions]
             keys = extend_keys(keys[going_on], oldest)
 
 
@@ -131,7 +137,7 @@ def _count_shard(numbers: dict[int, np.ndarray], max_length: int, frequent_count
         groups, members = group_keys(keys)
         counts = np.bincount(groups)
         repeated = counts > 1
-        counted = np.column_stack((windows[members[repeated], :length], counts[repeated]))
+        counted = np.column_stack((windows.take(members[repeated], axis=0)[:, :length], counts[repeated]))
         rows = np.concatenate((counted, _repeated_totals(tallies)))
         if length == 1:
             known = np.concatenate((counted, np.column_stack((np.arange(len(frequent_counts)), frequent_counts))))

@@ -29,9 +29,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerpulse.llm import blocks
-from playerpulse.llm.batches import Columns, add_columns, derive_rows, stream_rows, to_lists, whole_text
-from playerpulse.llm.ngram_counts import END, Counts, count_repeated, extend_keys, group_keys, ngram_keys, windows_of
-from playerpulse.llm.texts import Words, factorize, owners, sum_by_text
+from playerpulse.llm.batches import Columns, add_columns, derive_rows, stream_rows, whole_text
+from playerpulse.llm.ngram_counts import (
+    END,
+    Counts,
+    count_repeated,
+    extend_keys,
+    group_keys,
+    ngram_keys,
+    rows_at,
+    windows_of,
+)
+from playerpulse.llm.texts import owners, sum_by_text, word_hashes
 from playerpulse.llm.weights import MAX_BROADCAST_ENTRIES, SortedHashes, WeightTable, add_tail_weights, keys_by_text
 from playerpulse.operators.joins import stack
 from playerpulse.session import temporary_defaults
@@ -52,12 +61,10 @@ _SHARD_FACTORS = (0x2545F4914F6CDD1D, 0x61C8864680B583EB)
 # Multiples of this add up without rounding, so a score does not depend on the order in which the shards answer.
 _WEIGHT_UNIT = 2.0**-36
 
-# Lists of gains or back-off weights. In a state's own shard, its back-off weight comes with its other facts.
-_STATE_FACTS = ("parent", "total", "backoff", "divergence")
-_WEIGHTS = (
-    "shard int, key array<long>, weight array<double>, "
-    "parent array<long>, total array<long>, backoff array<double>, divergence array<double>"
-)
+# Lists of gains or back-off weights, as bytes. In a state's own shard, its back-off weight comes with its other facts.
+_STATE_FACTS = {"parent": np.int64, "total": np.int64, "backoff": np.float64, "divergence": np.float64}
+_STATES = "state long, parent long, total long, backoff double, divergence double"
+_WEIGHTS = "shard int, key binary, weight binary, parent binary, total binary, backoff binary, divergence binary"
 _WEIGHTS_KIND, _WINDOWS_KIND = 0, 1
 
 
@@ -65,7 +72,7 @@ _WEIGHTS_KIND, _WINDOWS_KIND = 0, 1
 class SuffixTree:
     """The table of retained states below the root, the weights of all words at the root, and those of the n-grams.
 
-    ``ngrams`` holds lists of keys and weights for the shards of ``slices``. ``ranks`` numbers the broadcast words.
+    ``ngrams`` holds the bytes of keys and weights for the shards of ``slices``. ``ranks`` numbers the broadcast words.
     A word's code in an n-gram is that number, or else its 64-bit hash.
     """
 
@@ -121,9 +128,9 @@ def fit_suffix_tree(
         grown = [growth.weights(counts, keys).withColumn("first_shard", first_shard) for keys in growing]
         ngrams = stack([stage(weights, partition_by="first_shard") for weights in grown])
 
-    states = ngrams.where(F.col("total").isNotNull()).withColumnRenamed("key", "state")
+    states = ngrams.where(F.col("total").isNotNull()).select("key", *_STATE_FACTS)
     return SuffixTree(
-        states=states.select(F.inline(F.arrays_zip("state", *_STATE_FACTS))),
+        states=stream_rows(states, _STATES, _state_rows),
         words=words,
         ngrams=ngrams.select("first_shard", "shard", "key", "weight"),
         slices=scoring,
@@ -180,9 +187,8 @@ class _Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Tokens":
-        words = Words.of(pc.ascii_lower(texts))
-        codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
-        return cls(codes, np.append(words.distinct_hashes(), END), words.offsets + np.arange(len(texts) + 1))
+        hashes, offsets = word_hashes(pc.ascii_lower(texts))
+        return cls(*pd.factorize(np.insert(hashes, offsets[1:], END)), offsets + np.arange(len(texts) + 1))
 
     def packed(self, head: SortedHashes, ranks: np.ndarray) -> Columns:
         """Each text in the word codes that all batches share."""
@@ -193,8 +199,7 @@ class _Tokens:
 def _count_words(docs: DataFrame) -> DataFrame:
     def batch_counts(texts: pa.Array) -> Columns:
         tokens = _Tokens.of(texts)
-        counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
-        return {"word": tokens.distinct[counts > 0], "count": counts[counts > 0]}
+        return {"word": tokens.distinct, "count": np.bincount(tokens.codes)}
 
     partial = derive_rows(docs, "word long, count long", batch_counts, whole_text())
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
@@ -251,12 +256,12 @@ class _Growth:
         def to_subtrees(rows: np.ndarray, contexts: np.ndarray, kind: int) -> Columns:
             places, shards = keys.select(ngram_keys(contexts[:, :1]))
             if abs(kind) == 1:
-                return blocks.to_blocks(rows[places], shards, kind)
-            pairs = contexts[places, :2]
+                return blocks.to_blocks(rows.take(places, axis=0), shards, kind)
+            pairs = rows_at(contexts[:, :2], places)
             n_pieces = np.append(self.pieces, 1)[np.minimum(pairs[:, 0].view(np.uint64), len(self.pieces))]
             pieces = 1 + ngram_keys(pairs) % n_pieces
             order = blocks.stable_order(pieces)
-            return blocks.to_blocks(rows[places[order]], shards[order], kind, pieces[order])
+            return blocks.to_blocks(rows.take(places[order], axis=0), shards[order], kind, pieces[order])
 
         for batch in batches:
             counted = [Counts.of(batch, length) for length in range(1, self.max_depth + 2)]
@@ -318,11 +323,11 @@ class _Growth:
     def _stored(self, level: _Level) -> Iterator[Columns]:
         """The ``_WEIGHTS`` of a level's retained states and of their successors."""
         places = np.flatnonzero(level.retained[level.state_of])
-        shards = self.scoring.shards_of(_scoring_keys(level.ngrams[places, :2]))
+        shards = self.scoring.shards_of(_scoring_keys(rows_at(level.ngrams[:, :2], places)))
         yield _lists_by_shard(places, shards, {"key": level.keys.to_numpy(), "weight": _rounded(level.gain)})
 
         places = np.flatnonzero(level.retained)
-        shards = self.scoring.shards_of(_scoring_keys(level.contexts[places, :2]))
+        shards = self.scoring.shards_of(_scoring_keys(rows_at(level.contexts[:, :2], places)))
         parents = ngram_keys(level.contexts[:, :-1])
         facts = dict(zip(_STATE_FACTS, (parents, level.total, level.backoff, level.divergence), strict=True))
         weights = {"key": extend_keys(parents, level.contexts[:, -1]), "weight": _rounded(np.log10(level.backoff))}
@@ -342,10 +347,16 @@ def _lists_by_shard(places: np.ndarray, shards: np.ndarray, columns: dict[str, n
     order = blocks.stable_order(shards)
     places, shards = places[order], shards[order]
     offsets = blocks.run_offsets(shards)
-    lists = {name: to_lists(values[places], offsets) for name, values in columns.items()}
+    lists = {name: blocks.to_binary(values[places], offsets) for name, values in columns.items()}
     return {"shard": shards[offsets[:-1]], **dict.fromkeys(_STATE_FACTS, [None] * (len(offsets) - 1)), **lists}
 
 
+def _state_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for lists in batches:
+        facts = {name: blocks.from_binary(lists[name], dtype) for name, dtype in _STATE_FACTS.items()}
+        yield {"state": blocks.from_binary(lists["key"], np.int64), **facts}
+
+
 def _is_split(words: np.ndarray) -> np.ndarray:
     return words.view(np.uint64) < _SPLIT_WORDS
 
@@ -385,7 +396,7 @@ def _steps(coded: DataFrame, tree: SuffixTree, keys: blocks.KeySlice) -> DataFra
             texts = np.repeat(batch["text_number"].to_numpy(), np.diff(offsets))[places]
             distances, starts = np.diff(texts, prepend=0), blocks.run_offsets(shards)[:-1]
             distances[starts] = texts[starts]
-            yield blocks.to_blocks(np.column_stack((windows[places], distances)), shards, _WINDOWS_KIND)
+            yield blocks.to_blocks(rows_at(windows, places, distances), shards, _WINDOWS_KIND)
 
     windows = stream_rows(coded.select("text_number", *blocks.PACKED_COLUMNS), blocks.BLOCKS, scatter)
     weights = tree.ngrams.where(F.col("first_shard") == keys.first).drop("first_shard")
@@ -398,7 +409,7 @@ def _score_shard(runs: Iterator[blocks.Run], length: int) -> Iterator[Columns]:
     known, weights = pd.Index([], np.int64), np.empty(0)
     for kind, alike in itertools.groupby(runs, lambda run: run.kind):
         if kind == _WEIGHTS_KIND:
-            known, weights = _merged_weights(pa.Table.from_batches([run.blocks for run in alike]))
+            known, weights = _merged_weights([run.blocks for run in alike])
             continue
         for run in alike:
             values, offsets = run.unpack()
@@ -410,10 +421,11 @@ def _score_shard(runs: Iterator[blocks.Run], length: int) -> Iterator[Columns]:
             yield {"text_number": texts[by_text[:-1]], "steps": steps}
 
 
-def _merged_weights(lists: pa.Table) -> tuple[pd.Index, np.ndarray]:
+def _merged_weights(batches: list[pa.RecordBatch]) -> tuple[pd.Index, np.ndarray]:
     """One weight per n-gram: its gain as a successor plus its back-off weight as a state."""
-    groups, distinct = factorize(pc.list_flatten(lists["key"]).to_numpy())
-    return pd.Index(distinct), np.bincount(groups, pc.list_flatten(lists["weight"]).to_numpy())
+    groups, distinct = pd.factorize(np.concatenate([blocks.from_binary(lists["key"], np.int64) for lists in batches]))
+    weights = np.concatenate([blocks.from_binary(lists["weight"], np.float64) for lists in batches])
+    return pd.Index(distinct), np.bincount(groups, weights)
 
 
 def _walk(windows: np.ndarray, known: pd.Index, weights: np.ndarray) -> np.ndarray:

@@ -7,6 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_SPACE, _TAB, _RETURN = b" \t\r"
+_CHUNK_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Words:
@@ -40,6 +43,28 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every whole word, in order, and the texts' offsets. No string is made or compared for it."""
+    data, offsets = utf8_bytes(pc.binary_replace_slice(texts, 0, 0, " "))
+    data = np.append(data, np.full(_CHUNK_BYTES, _SPACE, np.uint8))
+    blank = (data == _SPACE) | ((data >= _TAB) & (data <= _RETURN))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    # Only a space becomes 0, so a short chunk that is filled up with zeros equals no other chunk.
+    chunks = np.ndarray(len(data) - _CHUNK_BYTES, "<i8", data ^ _SPACE, strides=(1,))
+
+    def chunk_hashes(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return scramble(chunks[places] << 8 * np.maximum(_CHUNK_BYTES - bytes_left, 0))
+
+    hashes, longer = chunk_hashes(starts, lengths), np.flatnonzero(lengths > _CHUNK_BYTES)
+    by_word = offsets_of((lengths[longer] - 1) // _CHUNK_BYTES)
+    owner = owners(by_word)
+    words, skipped = longer[owner], _CHUNK_BYTES * (1 + np.arange(len(owner)) - by_word[owner])
+    later_chunks = chunk_hashes(starts[words] + skipped, lengths[words] - skipped)
+    hashes[longer] += sum_by_text(scramble(later_chunks + skipped), by_word)
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without a copy, and their offsets."""
     wide = texts.cast(pa.large_binary())

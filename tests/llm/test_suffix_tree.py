@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from playerpulse.llm import queries
@@ -112,6 +113,16 @@ def test_a_token_takes_few_bytes_of_shuffle_space(spark):
     assert [row["score"] for row in scores[:40]] == [row["score"] for row in scores[400:]]
 
 
+def test_weights_are_stored_in_bulk_and_not_value_by_value(spark):
+    rng = random.Random(23)
+    texts = [" ".join(f"w{rng.randrange(20_000)}" for _ in range(1_000)) for _ in range(200)]
+    tree = fit_suffix_tree(documents(spark, texts * 2))
+    files = [pq.read_metadata(name) for name in tree.ngrams.inputFiles()]
+    groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+    stored = sum(max(group.column(number).num_values for number in range(group.num_columns)) for group in groups)
+    assert 0 < stored < tree.states.count()
+
+
 def test_context_helps_on_held_out_documents(spark):
     held_out = queries.language_model_scores(spark, data_folder("sf0.01")).where("held_out").toPandas()
     assert held_out.base_score.sum() < held_out.score.sum() < 0
