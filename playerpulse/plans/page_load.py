@@ -156,9 +156,10 @@ def _totals() -> dict[str, Column]:
 
 def _load(store: ReviewStore, found: Extract, score: Scorer) -> tuple[int, dict[str, int]]:
     """Write the reviews and all records, the summary last. Returns the reviews added now, and the runs' totals."""
+    in_these_runs = F.col("run_id").isin(found.run_ids)
 
     def record(table: str, rows: DataFrame, *key: str) -> functools.partial:
-        return functools.partial(store.table(table).add_missing, rows, key)
+        return functools.partial(store.table(table).add_missing, rows, key, in_these_runs)
 
     causes = found.outcomes.select(*FETCH_KEY, F.inline("offences"), F.col("fetched").alias("held_back"))
     added, *_ = side_by_side(
@@ -168,12 +169,12 @@ def _load(store: ReviewStore, found: Extract, score: Scorer) -> tuple[int, dict[
         record(HELD_BACK_REVIEWS, found.held_back, *ENTRY_KEY),
         record(FAILURE_CAUSES, causes, *FETCH_KEY, "cause"),
     )
-    from_these_runs = store.added_reviews().where(F.col("run_id").isin(found.run_ids))
+    from_these_runs = store.added_reviews().where(in_these_runs)
     log, totals = stage_and_measure(load_report(found, from_these_runs), *_totals().values())
     side_by_side(
         store.spark,
         record(RUN_LOG, log.withColumn("logged_at", utc_now()), *FETCH_KEY),
         record(LOAD_REPORT, log.select(*FETCH_KEY, "status", "fetched", "inserted", "skipped"), *FETCH_KEY),
     )
-    store.table(RUN_SUMMARY).add_missing(run_totals(found, log), ["run_id"])
+    store.table(RUN_SUMMARY).add_missing(run_totals(found, log), ["run_id"], in_these_runs)
     return added, dict(zip(_totals(), totals, strict=True))

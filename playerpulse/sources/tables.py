@@ -7,7 +7,7 @@ import secrets
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from playerpulse.operators.joins import join_null_safe, narrow_to, stack
 from playerpulse.sources.files import Folder
@@ -85,10 +85,16 @@ class Table:
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(*self._declaration["partition_by"]).parquet(self.path)
 
-    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose key is not there yet, which makes repeating a write harmless."""
+    def add_missing(self, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> None:
+        """Add the rows whose key is not there yet, which makes repeating a write harmless.
+
+        ``within`` is a condition on the keys that all the rows meet. Only that part of the table is searched, and if
+        it is empty, the rows are computed once and not joined.
+        """
         if self.exists():
-            rows = join_null_safe(rows, narrow_to(self.read().select(*keys), rows, keys), keys, "left_anti")
+            known = (self.read() if within is None else self.read().where(within)).select(*keys)
+            if within is None or not known.isEmpty():
+                rows = join_null_safe(rows, narrow_to(known, rows, keys), keys, "left_anti")
         self.append(rows)
 
     def _scans(self, with_base: bool) -> Iterator[DataFrame]:

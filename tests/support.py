@@ -6,7 +6,7 @@ import itertools
 import json
 import math
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from pathlib import Path
@@ -16,7 +16,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playerpulse import schemas
 from playerpulse.sources.dataset import TABLES, table_path
@@ -67,6 +67,19 @@ def jobs_started_by(spark: SparkSession, action) -> int:
     return next_job_id() - before
 
 
+@contextlib.contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """The physical plan of the rows that a block writes to each Parquet folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[path] = writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def data_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)

@@ -11,9 +11,30 @@ from playerpulse.plans.watermark_load import extract_newer
 from playerpulse.sources.recorded_feed import RecordedFeed
 from playerpulse.sources.store import ReviewStore
 from playerpulse.sources.tables import Table
-from tests.support import NOON, Interrupted, body, deliveries, delivery, entry, frame, page, records, stop_at, tuples
+from tests.support import (
+    NOON,
+    Interrupted,
+    body,
+    deliveries,
+    delivery,
+    entry,
+    frame,
+    page,
+    records,
+    stop_at,
+    tuples,
+    written_plans,
+)
 
 FIRST_RUN = {"run_id": 1, "total_fetched": 5, "total_inserted": 2, "games_processed": 1, "games_failed": 1}
+RECORDS = (
+    page_load.MALFORMED_ENTRIES,
+    page_load.HELD_BACK_REVIEWS,
+    page_load.FAILURE_CAUSES,
+    page_load.RUN_LOG,
+    page_load.LOAD_REPORT,
+    page_load.RUN_SUMMARY,
+)
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +103,31 @@ def test_a_fatal_page_is_told_from_a_value_out_of_range(spark, store, catalogue,
     assert tuples(held_back, "run_id", "review_id") == [(1, 1), (1, 2), (1, 2), (1, 3)]
 
 
+def troubled_run(run_id: int | None) -> list[tuple]:
+    """Pages that leave a row in every record. Their faults are made up for the tests."""
+    return [
+        page(body([entry(1, language="x" * 21)]), run_id=run_id),
+        page(body([entry("oops"), entry(2, review=None), entry(2)]), appid=2, run_id=run_id),
+    ]
+
+
+def test_the_records_of_a_new_run_are_not_compared_with_those_of_earlier_runs(spark, store, catalogue, scorer):
+    page_load.load_runs(store, frame(spark, schemas.PAGES, troubled_run(1)), catalogue, scorer)
+    with written_plans() as plans:
+        page_load.load_runs(store, frame(spark, schemas.PAGES, troubled_run(2)), catalogue, scorer)
+    assert [name for name in RECORDS if name in plans[store.table(name).path]] == []
+
+
+def test_records_are_written_once_when_known_new_and_unnumbered_runs_come_together(spark, store, catalogue, scorer):
+    with stop_at(page_load, "load_report"), pytest.raises(Interrupted):
+        page_load.load_runs(store, frame(spark, schemas.PAGES, troubled_run(1)), catalogue, scorer)
+    for pages in (troubled_run(1) + troubled_run(2) + troubled_run(None), []):
+        page_load.load_runs(store, frame(spark, schemas.PAGES, pages), catalogue, scorer)
+    assert [store.table(name).read().count() for name in RECORDS] == [2, 2, 2, 4, 4, 2]
+    assert tuples(store.table(page_load.RUN_SUMMARY).read()) == [(1, 3, 1, 1, 1), (2, 3, 0, 1, 1)]
+    assert tuples(store.reviews(), "review_id", "run_id", "review_text") == [(2, 1, None)]
+
+
 def test_a_failed_group_is_recorded_once_and_claims_no_id(spark, store):
     rows = deliveries(spark, delivery(1, 7, appid=None), delivery(2, None, appid=None, votes_up=2**31), delivery(3, 7))
     for _ in range(2):
