@@ -20,7 +20,7 @@ from playerpulse.functions.variants import (
 )
 from playerpulse.operators.joins import lookup_join, staged_lookup
 from playerpulse.operators.ordering import top_per_group
-from playerpulse.workspace import checkpoint
+from playerpulse.workspace import checkpoint, stage
 
 FETCH_KEY = ("run_id", "appid")
 PAGE_KEY = (*FETCH_KEY, "page_no")
@@ -40,20 +40,30 @@ class Paging:
         return min(self.quota, self.max_page_size)
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Count a page that was landed several times once. While such pages are few, only their bodies are shuffled."""
-    repeated, key = staged_lookup(repeated_pages(pages)), list(PAGE_KEY)
+def distinct_pages(pages: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Count a page that was landed several times once. While such pages are few, only their bodies are shuffled.
+
+    For a result with several readers, name a stored column that tells all rows apart as ``row_id``. The copy to keep
+    is then chosen once, and each reader needs a single scan and no shuffle.
+    """
+    first_copy = [F.min(row_id).alias("_first_copy")] if row_id else []
+    repeated, key = staged_lookup(repeated_pages(pages, *first_copy)), list(PAGE_KEY)
     if not repeated.count:
         return pages
     if not repeated.is_small:
-        return pages.dropDuplicates(key)
+        distinct = pages.dropDuplicates(key)
+        return stage(distinct) if row_id else distinct
+    if row_id:
+        is_kept = F.col("_first_copy").isNull() | (F.col("_first_copy") == F.col(row_id))
+        return pages.join(repeated.hinted(), key, "left").where(is_kept).drop("_first_copy")
     copies = pages.join(repeated.hinted(), key, "left_semi")
     return pages.join(repeated.hinted(), key, "left_anti").unionByName(copies.dropDuplicates(key))
 
 
-def repeated_pages(pages: DataFrame) -> DataFrame:
-    """The keys of the pages that were landed more than once."""
-    return pages.groupBy(*PAGE_KEY).count().where(F.col("count") > 1).drop("count")
+def repeated_pages(pages: DataFrame, *aggregates: Column) -> DataFrame:
+    """The keys of the pages that were landed more than once, with any ``aggregates`` over their copies."""
+    counted = pages.groupBy(*PAGE_KEY).agg(F.count("*").alias("count"), *aggregates)
+    return counted.where(F.col("count") > 1).drop("count")
 
 
 def with_entries(pages: DataFrame, element_type: str = RAW_ENTRY) -> DataFrame:

@@ -89,12 +89,11 @@ def extract(
 
     Copies of a page and pages beyond the quota are passed over, unless it is known that ``all_count``.
     """
+    typed = typed_pages(pages, paging.page_size, with_text).withColumn("row_id", F.monotonically_increasing_id())
     # There is one run a day, so their ids fit in a list.
-    parsed, (listed_runs,) = stage_and_measure(
-        typed_pages(pages, paging.page_size, with_text), F.concat_ws(" ", F.collect_set(F.col("run_id").cast("string")))
-    )
+    parsed, (listed_runs,) = stage_and_measure(typed, F.concat_ws(" ", F.collect_set(F.col("run_id").cast("string"))))
     run_ids = sorted(map(int, listed_runs.split()))
-    parsed = parsed if all_count else distinct_pages(parsed)
+    parsed = parsed if all_count else distinct_pages(parsed, "row_id").drop("row_id")
     kept = parsed.drop("entries") if all_count else within_quota(stage(parsed.drop("entries")), paging.quota)
     outcomes = staged_lookup(fetch_outcomes(kept, catalogue, run_ids))
 

@@ -1,10 +1,13 @@
 """What loads write, and that a stop at any point is repaired by running them again."""
 
+import re
 from datetime import timedelta
 
 import pytest
 
 from playerpulse import schemas
+from playerpulse.operators.joins import BROADCAST_ROWS_SETTING
+from playerpulse.operators.pages import Paging
 from playerpulse.plans import delivery_load, page_load
 from playerpulse.plans.rescore import rescore
 from playerpulse.plans.watermark_load import extract_newer
@@ -20,6 +23,7 @@ from tests.support import (
     entry,
     frame,
     page,
+    physical_plan,
     records,
     stop_at,
     tuples,
@@ -128,6 +132,40 @@ def test_records_are_written_once_when_known_new_and_unnumbered_runs_come_togeth
     assert tuples(store.reviews(), "review_id", "run_id", "review_text") == [(2, 1, None)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [100, 2], ids=["few copies", "many copies"])
+def test_readers_of_repeated_pages_scan_them_once_and_shuffle_nothing(spark, catalogue, broadcast_rows):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, str(broadcast_rows))
+    pages = [*troubled_run(1), page(body([entry(3)]), page_no=2)]
+    found = page_load.extract(frame(session, schemas.PAGES, pages * 3), catalogue, Paging())
+    for rows, count in ((found.candidates, 2), (found.held_back, 1), (found.malformed, 1)):
+        plan = physical_plan(rows)
+        assert rows.count() == count
+        assert len(re.findall(r"ReadSchema: .*\bentries:", plan)) == 1 and "hashpartitioning" not in plan
+
+
+def test_copies_count_once_beside_null_keys_null_texts_and_repeated_ids(spark, catalogue):
+    # The odd pages are made up for this test.
+    once = [page(body([entry(1, review=None), entry(1)]))]
+    repeated = [
+        page(body([entry(2), entry(None)]), page_no=2),
+        page(None, appid=2),
+        page(body([]), run_id=2),
+        page(body([entry(3)]), appid=None),
+        page(body([entry(4)]), run_id=None),
+    ]
+    pages = frame(spark, schemas.PAGES, repeated + once + repeated * 2)
+    found = page_load.extract(pages, catalogue, Paging(quota=9, max_page_size=2))
+    assert tuples(found.candidates, "review_id", "review_text") == [(1, None), (1, "good"), (2, "good")]
+    assert tuples(found.malformed) == [(1, 1, 2, 1, "unknown", "bad_id")]
+    assert tuples(found.outcomes, "run_id", "appid", "status", "fetched") == [
+        (1, 1, "ok", 3),
+        (1, 2, "fetch_error", 0),
+        (2, 1, "empty", 0),
+        (2, 2, "empty", 0),
+    ]
+
+
 def test_a_failed_group_is_recorded_once_and_claims_no_id(spark, store):
     rows = deliveries(spark, delivery(1, 7, appid=None), delivery(2, None, appid=None, votes_up=2**31), delivery(3, 7))
     for _ in range(2):
