@@ -8,7 +8,7 @@ from playerpulse.functions.times import is_late, review_day
 from playerpulse.operators.deliveries import filter_language
 from playerpulse.operators.scoring import Scorer
 from playerpulse.operators.tallies import SCORES, mean_score, measure, tally_by_name
-from playerpulse.schemas import LABELS
+from playerpulse.schemas import LABELS, SCORED_LANGUAGE
 from playerpulse.sources.tables import VersionedTable
 from playerpulse.streaming.state import run_on_first_arrivals, running_totals
 from playerpulse.workspace import stage
@@ -32,7 +32,10 @@ class GameSummary:
             scored = score(stage(filter_language(firsts)))
             self._totals.add(tally_by_name(scored, games, [], self._MEASURES), batch)
 
-        run_on_first_arrivals(deliveries, ["appid", "language", "review_text"], self._progress, add, every)
+        # A row in another language still claims its id, but its text need not be shuffled.
+        to_score = F.when(F.col("language") == SCORED_LANGUAGE, F.col("review_text"))
+        trimmed = deliveries.withColumn("review_text", to_score)
+        run_on_first_arrivals(trimmed, ["appid", "language", "review_text"], self._progress, add, every)
 
     def read(self) -> DataFrame:
         """The summary as it stands."""

@@ -26,18 +26,18 @@ def run_on_first_arrivals(
 ) -> None:
     """Like ``run_stream``, with only the id and ``columns`` of each review's first row, in the batch that brings it.
 
-    The state is one number per review: its deliveries so far. It travels beside the batch's own rows, and a review
-    is new if all its deliveries are among those. ``dropDuplicates`` would keep an arbitrary row and send every copy
-    through the shuffle. A repeat may follow after any length of time, so nothing expires.
+    The state is one number per review: its deliveries so far. Unless that is 1, it travels beside the batch's own rows,
+    and a review is new if all its deliveries are among those. ``dropDuplicates`` would keep an arbitrary row and send
+    every copy through the shuffle. A repeat may follow after any length of time, so nothing expires.
     """
 
     def write_firsts(rows_and_counts: DataFrame, batch: int) -> None:
-        is_new = (F.count("row") == F.max("so_far")).alias("is_new")
+        is_new = (F.count("row") == F.coalesce(F.max("so_far"), F.lit(1))).alias("is_new")
         firsts = rows_and_counts.groupBy("review_id").agg(F.min_by("row", "arrival_no").alias("first"), is_new)
         write(firsts.where("is_new").select("review_id", "first.*"), batch)
 
     rows = deliveries.where(present("review_id")).select("review_id", "arrival_no", F.struct(*columns).alias("row"))
-    counts = rows.groupBy("review_id").agg(F.count("*").alias("so_far"))
+    counts = rows.groupBy("review_id").agg(F.count("*").alias("so_far")).where(F.col("so_far") > 1)
     run_stream(stack([rows, counts]), progress, write_firsts, every)
 
 

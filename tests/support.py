@@ -67,6 +67,17 @@ def jobs_started_by(spark: SparkSession, action) -> int:
     return next_job_id() - before
 
 
+def shuffled_by(spark: SparkSession, action) -> tuple[int, int]:
+    """The rows and the bytes that an action writes to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    jobs = range(first_job, first_job + jobs_started_by(spark, action))
+    context.listenerBus().waitUntilEmpty()
+    ids = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in ids]
+    return sum(stage.shuffleWriteRecords() for stage in stages), sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 @contextlib.contextmanager
 def written_plans() -> Iterator[dict[str, str]]:
     """The physical plan of the rows that a block writes to each Parquet folder."""

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, and after a crash inside a micro-batch."""
 
 import os
+import random
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,7 @@ from tests.support import (
     frame,
     page,
     run_sql,
+    shuffled_by,
     stop_at,
     tuples,
 )
@@ -104,6 +106,32 @@ def test_a_review_first_seen_in_another_language_never_enters_the_summary(spark,
     assert tuples(summary.read()) == [("Alpha", 2, 0.4588, 1, 0, 0)]
 
 
+def test_the_summary_shuffles_neither_unscored_text_nor_counts_of_one(spark, land, store, scorer, tmp_path):
+    # The texts are random noise that does not compress, made up for this test.
+    texts = [random.Random(n).randbytes(1_000).hex() for n in range(200)]
+    stream = land(*[delivery(n, n, language="french", review_text=text) for n, text in enumerate(texts)])
+    summary = GameSummary(spark, str(tmp_path))
+    rows, size = shuffled_by(spark, lambda: summary.update(stream, store.games(), scorer))
+    assert rows == 2 * len(texts)
+    assert size < sum(map(len, texts)) / 4
+
+
+def test_the_summary_counts_first_rows_among_nulls_and_copies(spark, land, store, scorer, tmp_path):
+    first = [
+        delivery(1, None),
+        delivery(2, 1, language=None),
+        delivery(3, 1),
+        delivery(4, 2, appid=None),
+        delivery(6, 3),
+        *[delivery(5, 3, review_text=None)] * 2,
+    ]
+    second = [delivery(7, 1), delivery(8, 2), delivery(9, 3), delivery(10, 4), delivery(11, 5), delivery(12, 5)]
+    summary = GameSummary(spark, str(tmp_path))
+    for rows in (first, [], second):
+        summary.update(land(*rows), store.games(), scorer)
+    assert tuples(summary.read()) == [("Alpha", 3, 0.4588, 2, 0, 0)]
+
+
 def test_the_summary_is_the_same_with_a_lexicon_too_large_for_the_plan(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set(INLINE_TOKENS_SETTING, "0")
